@@ -21,7 +21,7 @@ def _column(name: str) -> Column:
 
 def _convert(value: Column, data_type: DataType, target: DecimalType) -> Column:
     if isinstance(data_type, (DoubleType, FloatType)):
-        exact = _shortest_text(value, data_type).try_cast(target)
+        exact = _shortest_decimal(value, data_type, target)
         message = F.concat(value.cast("string"), F.lit(f" does not fit {target.simpleString()}"))
         return F.when(value.isNotNull(), F.coalesce(exact, F.raise_error(message)))
     if isinstance(data_type, ArrayType):
@@ -35,9 +35,21 @@ def _convert(value: Column, data_type: DataType, target: DecimalType) -> Column:
     return value
 
 
-def _shortest_text(value: Column, data_type: DataType) -> Column:
-    """Before Java 19 large floats print with needless digits, so shorter spellings are tried first."""
-    lengths = (15, 16, 17) if isinstance(data_type, DoubleType) else (6, 7, 8)
-    spellings = [F.format_string(f"%.{digits - 1}e", value) for digits in lengths]
-    shorter = F.coalesce(*[F.when(text.try_cast(data_type) == value, text) for text in spellings])
-    return F.coalesce(F.when(F.abs(value) >= 10 ** lengths[0], shorter), value.cast("string"))
+def _shortest_decimal(value: Column, data_type: DataType, target: DecimalType) -> Column:
+    """Java before version 19 prints floats that are large whole numbers with needless digits.
+
+    Those are taken at their exact value, to the coarsest power of ten that still reads back as the same float.
+    """
+    all_whole_from = 2**53 if isinstance(data_type, DoubleType) else 2**24
+    large = (F.abs(value) >= all_whole_from) & (F.abs(value) < 10.0 ** (target.precision - target.scale))
+    high = (value / 2.0**62).cast("long")
+    exact = (high.cast("decimal(19,0)") * 2**62 + (value - high * 2.0**62).cast("long")).cast("decimal(38,0)")
+
+    def nearest_multiple(digits: Column) -> Column:
+        unit = F.concat(F.lit("1e"), digits.cast("string")).cast("decimal(38,0)")
+        rest = F.pmod(exact, unit)
+        return exact - rest + F.when(rest > unit - rest, unit).otherwise(0)
+
+    coarse_to_fine = F.transform(F.sequence(F.lit(target.precision - 2), F.lit(0)), nearest_multiple)
+    shortest = F.get(F.filter(coarse_to_fine, lambda candidate: candidate.cast(data_type) == value), 0)
+    return F.when(large, shortest.try_cast(target)).otherwise(value.cast("string").try_cast(target))

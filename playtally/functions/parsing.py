@@ -27,9 +27,19 @@ def readable_long(text: Column) -> Column:
 
 def readable_instant(text: Column) -> Column:
     """An ISO-style date or time, in UTC unless it states a zone. Omitted fields take their earliest value."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    as_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
-    return F.when(text.rlike(_TIME_WITHOUT_ZONE), as_utc).when(text.rlike(_TIME_WITH_ZONE), text.try_cast("timestamp"))
+    # Nearly all values look like '2024-06-25 17:43:13', which is far cheaper to see than to match.
+    usual = (F.octet_length(text) == 19) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 17, 1) == ":")
+    return F.when(usual | text.rlike(_TIME_WITHOUT_ZONE), _as_utc(text)).when(
+        text.rlike(_TIME_WITH_ZONE), text.try_cast("timestamp")
+    )
+
+
+def _as_utc(text: Column) -> Column:
+    """A plain cast would apply the session's zone. Spark settles the choice below once, while planning."""
+    since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    from_wall_clock = F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    in_utc_session = F.current_timezone().isin("UTC", "Etc/UTC")
+    return F.when(in_utc_session, text.try_cast("timestamp")).otherwise(from_wall_clock)
 
 
 def evaluated_once(**columns: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import day_text
 
 HORIZON_DAYS = 7
-HALF_LIFE_DAYS = 10
+HALF_LIFE_DAYS = 7
 
 
 def forecast_listens(genre_counts: DataFrame, first_day: date, cutoff: date) -> DataFrame:

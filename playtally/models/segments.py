@@ -1,51 +1,91 @@
-"""Listeners clustered by taste, which is the vector of their shares of listens per genre."""
+"""Listeners clustered by taste, which is the vector of their shares of listens per genre.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+This is k-means started from the listeners' favourite genres. MLlib's cannot be given a start, and
+its random one often ends worse than that plain grouping. From this start every pass can only
+tighten the segments, and their numbers mean the same from one run to the next.
+"""
+
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.workspace import Scratch, materialize
 
-# A taste vector and the centres have one entry per genre, and the centres are sent to every task.
-MAX_GENRES = 100_000
+# The centres have one entry per genre and are sent to every task.
+MAX_GENRES = 10_000
+
 
+def segment_listeners(tallies: DataFrame, segments: int = 8, settled_share: float = 0.99) -> DataFrame:
+    """Each listener's `listen_count`, `taste` and `segment`.
 
-def segment_listeners(tallies: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Each listener's `listen_count`, `listens_by_genre` and k-means `segment`."""
+    Passes go on until `settled_share` of the listeners are nearest to their own segment's centre.
+    """
     with Scratch(tallies.sparkSession) as scratch:
-        listeners = scratch.keep(
-            tallies.groupBy("user_id", "track_genre")
-            .agg(F.sum("listen_count").alias("listens"))
-            .groupBy("user_id")
-            .agg(
-                F.sum("listens").alias("listen_count"),
-                F.map_from_entries(F.collect_list(F.struct("track_genre", "listens"))).alias("listens_by_genre"),
-            )
-        )
-        genre_rows = listeners.select(F.explode(F.map_keys("listens_by_genre"))).distinct().take(MAX_GENRES + 1)
-        if len(genre_rows) > MAX_GENRES:
-            raise ValueError(f"taste vectors over more than {MAX_GENRES} genres would be too large")
-        if not genre_rows:
-            return materialize(listeners.withColumn("segment", F.lit(0)))
-
-        shares = F.transform(
-            F.lit(sorted(genre for (genre,) in genre_rows)),
-            lambda genre: F.coalesce(F.try_element_at("listens_by_genre", genre), F.lit(0)) / F.col("listen_count"),
-        )
-        tastes = listeners.withColumn("features", array_to_vector(shares))
-        model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(tastes)
-        return materialize(model.transform(tastes).drop("features"))
+        listens = scratch.keep(tallies.groupBy("user_id", "track_genre").agg(F.sum("listen_count").alias("listens")))
+        genres = sorted(genre for (genre,) in listens.select("track_genre").distinct().take(MAX_GENRES + 1))
+        if len(genres) > MAX_GENRES:
+            raise ValueError(f"centres over more than {MAX_GENRES} genres would be too large")
+        listeners = scratch.keep(_tastes(listens, genres))
+
+        favourites = listeners.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(segments - 1)
+        place = F.array_position(_constant([row.favourite for row in favourites], "array<string>"), F.col("favourite"))
+        segment = F.when(place > 0, place - 1).otherwise(len(favourites)).cast("int")
+        while True:
+            centres = segment_centres(listeners.withColumn("segment", segment)).collect()
+            if not centres:
+                break
+            nearest = _nearest(sorted(centres), genres)
+            if listeners.agg(F.avg((nearest == segment).cast("int"))).first()[0] >= settled_share:
+                break
+            segment = nearest
+        return materialize(listeners.select("user_id", "listen_count", "taste", segment.alias("segment")))
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's `size` and its `centre`, the members' mean share per genre."""
-    sizes = segmented.groupBy("segment").agg(F.count("*").alias("size"))
+    shares = segmented.select("segment", F.posexplode("taste").alias("position", "entry"))
     return (
-        segmented.select("segment", "listen_count", F.explode("listens_by_genre").alias("track_genre", "listens"))
-        .groupBy("segment", "track_genre")
-        .agg(F.sum(F.col("listens") / F.col("listen_count")).alias("shares"))
-        .join(sizes, "segment")
-        .groupBy("segment", "size")
-        .agg(F.map_from_entries(F.collect_list(F.struct("track_genre", F.col("shares") / F.col("size")))).alias("centre"))
+        shares.groupBy("segment", "entry.track_genre")
+        .agg(F.sum("entry.share").alias("shares"), F.count_if(F.col("position") == 0).alias("members"))
+        .groupBy("segment")
+        .agg(
+            F.sum("members").alias("size"),
+            F.map_from_entries(F.collect_list(F.struct("track_genre", "shares"))).alias("sums"),
+        )
+        .select("segment", "size", F.transform_values("sums", lambda _, total: total / F.col("size")).alias("centre"))
     )
+
+
+def _constant(value: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _tastes(listens: DataFrame, genres: list[str]) -> DataFrame:
+    """One row per listener. Each entry of `taste` also has its genre's `index` in `genres`."""
+    index = (F.array_position(_constant(genres, "array<string>"), F.col("track_genre")) - 1).cast("int")
+    listeners = listens.groupBy("user_id").agg(
+        F.sum("listens").alias("listen_count"),
+        F.min_by("track_genre", F.struct(-F.col("listens"), "track_genre")).alias("favourite"),
+        F.sort_array(F.collect_list(F.struct("track_genre", index.alias("index"), "listens"))).alias("taste"),
+    )
+
+    def with_share(entry: Column) -> Column:
+        return entry.withField("share", entry["listens"] / F.col("listen_count")).dropFields("listens")
+
+    return listeners.withColumn("taste", F.transform("taste", with_share))
+
+
+def _nearest(centres: list, genres: list[str]) -> Column:
+    """The segment with the least |centre|² - 2 centre·taste, which needs only the genres a listener plays."""
+    by_genre = _constant([[row.centre.get(genre, 0.0) for row in centres] for genre in genres], "array<array<double>>")
+    squared_lengths = _constant([sum(share**2 for share in row.centre.values()) for row in centres], "array<double>")
+
+    def add_genre(distances: Column, entry: Column) -> Column:
+        return F.zip_with(distances, F.get(by_genre, entry["index"]), lambda d, centre: d - 2 * centre * entry["share"])
+
+    def best(distances: Column) -> Column:
+        numbers = _constant([row.segment for row in centres], "array<int>")
+        return F.get(numbers, F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+    return F.aggregate("taste", squared_lengths, add_genre, best)

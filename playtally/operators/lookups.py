@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.loads import stack
+from playtally.operators.frames import stack
 from playtally.operators.skew import join_lookup
 from playtally.schemas import ResultTable
 

@@ -9,7 +9,7 @@ from playtally.functions.dates import MICROS_PER_SECOND, day_text, utc_day
 from playtally.functions.numbers import floor_div
 from playtally.functions.parsing import empty_to_null, readable_instant, readable_long
 from playtally.operators.cleaning import is_valid_play, is_valid_track, type_catalog, type_plays
-from playtally.operators.loads import stack
+from playtally.operators.frames import literal_rows, stack
 from playtally.operators.quantiles import exact_quantiles
 from playtally.operators.skew import join_lookup
 from playtally.schemas import REQUIRED_COLUMNS
@@ -130,9 +130,7 @@ def column_profiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
     # A row that counts for nothing keeps the columns of an empty dataset in the report.
     every_column = [
-        F.struct(F.lit(dataset).alias("dataset"), F.lit(name).alias("column_name"), F.lit(0).alias("rows"))
-        for dataset in datasets
-        for name in REQUIRED_COLUMNS[dataset]
+        {"dataset": dataset, "column_name": name, "rows": 0} for dataset in datasets for name in REQUIRED_COLUMNS[dataset]
     ]
     value = F.col("value")
     unreadable = F.coalesce(
@@ -143,7 +141,7 @@ def column_profiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     return (
-        stack([values, spark.range(0, 1, 1, 1).select(F.inline(F.array(every_column)))])
+        stack([values, literal_rows(spark, every_column)])
         .groupBy("dataset", "column_name")
         .agg(
             F.sum("rows").alias("total_rows"),

@@ -64,10 +64,14 @@ def run_verdicts(files: DataFrame, expected: Mapping[str, str], required: Requir
     )
 
 
-def require_passed(verdicts: DataFrame) -> None:
-    """The gate: raise for the earliest of the given runs that failed."""
-    for failed in verdicts.where(~F.col("passed")).orderBy("run_id").take(1):
-        raise MissingColumnsError(failed.failed_key, failed.missing_columns)
+def require_passed(verdict: DataFrame) -> int:
+    """The gate for one run's verdict: raise `MissingColumnsError`, or return the number of its play files."""
+    outcome = verdict.first()
+    if outcome is None:
+        raise LookupError("the run has no files at all")
+    if not outcome.passed:
+        raise MissingColumnsError(outcome.failed_key, outcome.missing_columns)
+    return outcome.play_files
 
 
 def header_layouts(play_files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS["streams"]) -> DataFrame:

@@ -3,3 +3,22 @@
 Queries that keep tables of their own also take `out_dir`. Each `<module>_sql.py` restates the results
 of `<module>.py` as plain, unoptimised DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("daily", "landing", "store", "serving", "quality", "trends", "listeners", "predictions")
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

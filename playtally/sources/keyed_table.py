@@ -13,10 +13,16 @@ from playtally.workspace import Scratch
 PARTITION = "key_group"
 
 
+def hash_buckets(key: str, buckets: int) -> Callable[[], Column]:
+    """A partitioning for keys that have no natural one."""
+    return lambda: F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 class KeyedTable:
     """`partition_of` derives a row's partition from its key, so a key never moves between partitions.
 
     It must have few distinct values, such as days or hash buckets: they are listed to plan a write.
+    With `small_partitions`, for tables whose partitions cannot grow with the input, each is one file.
     """
 
     def __init__(
@@ -26,12 +32,14 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         partition_of: Callable[[], Column],
+        small_partitions: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self._partition_of = partition_of
+        self._small_partitions = small_partitions
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions without opening any other."""
@@ -45,7 +53,8 @@ class KeyedTable:
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(self._partitioned(rows))
             touched = [row[PARTITION] for row in incoming.select(PARTITION).distinct().collect()]
-            self._write(incoming.unionByName(self._outlasting(incoming, touched)))
+            untouched = self._partitioned(self.read(touched).join(incoming, self.keys, "left_anti"))
+            self._write(incoming.unionByName(untouched))
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of the table.
@@ -55,9 +64,6 @@ class KeyedTable:
         markers = self._stored(partitions).select(PARTITION).distinct()
         self._write(self._partitioned(rows).unionByName(markers, allowMissingColumns=True))
 
-    def _outlasting(self, incoming: DataFrame, partitions: Sequence[str] | None) -> DataFrame:
-        return self._partitioned(self.read(partitions).join(incoming, self.keys, "left_anti"))
-
     def _stored(self, partitions: Sequence[str] | None) -> DataFrame:
         stored = storage.read_table(self.spark, self.path, StructType(list(self.schema)).add(PARTITION, TEXT))
         return stored if partitions is None else stored.where(F.col(PARTITION).isin(list(partitions)))
@@ -67,4 +73,7 @@ class KeyedTable:
         return declared.withColumn(PARTITION, self._partition_of().cast("string"))
 
     def _write(self, rows: DataFrame) -> None:
-        storage.replace_partitions(rows, self.path, PARTITION, sort_by=self.keys)
+        # Rebalancing splits large partitions, but would leave one task to create all the small files.
+        tasks = self.spark.sparkContext.defaultParallelism
+        spread = rows.repartition(tasks, PARTITION) if self._small_partitions else rows.hint("rebalance", PARTITION)
+        storage.replace_partitions(spread, self.path, PARTITION, self.keys)

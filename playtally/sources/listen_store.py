@@ -27,7 +27,8 @@ class ListenStore:
     def replace(self, listens: DataFrame, files: DataFrame) -> None:
         """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""
         rows = listens.select(self.schema.names).unionByName(files, allowMissingColumns=True)
-        storage.replace_partitions(rows, self.path, "source_file", sort_by=["listen_date"])
+        # Rebalancing packs small files into one task and splits a hot file over many.
+        storage.replace_partitions(rows.hint("rebalance", "source_file"), self.path, "source_file", ["listen_date"])
 
     def read_with_markers(self) -> DataFrame:
         return storage.read_table(self.spark, self.path, self.schema)

@@ -17,7 +17,7 @@ _NO_DAY = "other"
 
 
 class ServingTable:
-    """One result under `folder`. Floats are stored as exact decimals.
+    """One result under `folder`. A day has a few rows per genre, however many plays. Floats are stored as decimals.
 
     Beside the result's own columns a row has `written_by`, the run or load that put it, and `stale`,
     which is true once its day was published again without its key.
@@ -26,7 +26,8 @@ class ServingTable:
     def __init__(self, spark: SparkSession, folder: str, table: ResultTable):
         self.table = table
         schema = StructType(list(table.served_schema)).add("written_by", TEXT).add("stale", BooleanType())
-        self._rows = KeyedTable(spark, storage.join(folder, table.name), schema, table.keys, self._day_of_key)
+        path = storage.join(folder, table.name)
+        self._rows = KeyedTable(spark, path, schema, table.keys, self._day_of_key, small_partitions=True)
 
     def upsert(self, rows: DataFrame) -> None:
         """Put whole rows, which carry their own `written_by`, by key. Nothing is deleted."""
@@ -36,7 +37,7 @@ class ServingTable:
         """Put `rows` as the complete result for `days`, or for all days.
 
         Earlier keys of those days that `rows` lacks are deleted if `prune` is set, and otherwise stay
-        served and are marked stale.
+        served and are marked stale, for which `rows` is read twice.
         """
         partitions = None if days is None else sorted(days)
         served = decimalize(rows, SERVED_DECIMALS).withColumns({"written_by": F.lit(run_id), "stale": F.lit(False)})

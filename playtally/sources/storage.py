@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -20,7 +21,7 @@ def literal_path(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
@@ -72,6 +73,12 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that, unlike Spark's default, also takes files much older than the newest it has seen."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
@@ -89,17 +96,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = (), spread_by: Sequence[str] = ()
-) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> None:
     """Replace the partitions for which `rows` has a row, and leave all others alone.
 
-    Rebalancing packs small partitions into one task and splits a hot one over many. The old files
-    stay in place until the job commits, so `rows` may be derived from the table itself.
+    Every task writes one file per partition that it holds, so spread `rows` accordingly first. The old
+    files stay in place until the job commits, so `rows` may be derived from the table itself.
     """
     (
-        rows.hint("rebalance", partition, *spread_by)
-        .sortWithinPartitions(partition, *sort_by)
+        rows.sortWithinPartitions(partition, *sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

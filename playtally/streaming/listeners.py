@@ -8,7 +8,7 @@ from playtally.functions.dates import distinct_days, on_days, utc_day
 from playtally.operators.cleaning import valid_plays
 from playtally.operators.sessions import SESSION_GAP_SECONDS, merge_spans, slot_spans
 from playtally.schemas import DAY, INSTANT, INT, LONG, TEXT, record
-from playtally.sources.keyed_table import KeyedTable
+from playtally.sources.keyed_table import KeyedTable, hash_buckets
 from playtally.streaming.runtime import BatchLog, StreamJob
 from playtally.workspace import Scratch
 
@@ -25,9 +25,7 @@ class ListenerTotals(StreamJob):
         schema = record(
             user_id=LONG, play_count=LONG, active_days=LONG, first_ts=INSTANT, last_ts=INSTANT, last_track_id=TEXT
         )
-        self._totals = KeyedTable(
-            spark, self._path("totals"), schema, ["user_id"], lambda: F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-        )
+        self._totals = KeyedTable(spark, self._path("totals"), schema, ["user_id"], hash_buckets("user_id", buckets))
 
     def start(self, raw_plays: DataFrame, interval: str | None = None) -> StreamingQuery:
         totals = (
