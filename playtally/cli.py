@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, [etl]).add_argument("--run-id")
     add("validate", _validate, [etl])
     add("transform", _transform, [etl])
+    add("archive", _archive, [etl]).add_argument("--run-id")
     watch = add("watch", _watch, [etl])
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when nothing is waiting")
     watch.add_argument("--max-files", type=int, help="the most files that one batch takes")
@@ -119,6 +120,11 @@ def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     EtlRun(spark, _config(args)).transform()
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive everything that is pending in the landing folder without processing it."""
+    print(json.dumps(asdict(EtlRun(spark, _config(args), args.run_id).archive_everything())))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a run whenever play files arrive."""
     ArrivalIngest(spark, _config(args)).start(args.every, args.max_files).awaitTermination()

@@ -72,7 +72,9 @@ def account_signals(plays: DataFrame, tracks: DataFrame, scratch: Scratch) -> Da
     )
 
 
-def score_accounts(plays: DataFrame, tracks: DataFrame, profiles: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
+def score_accounts(
+    plays: DataFrame, tracks: DataFrame, profiles: DataFrame, flag_score: float = FLAG_SCORE
+) -> DataFrame:
     """Every account's signals, `score`, the `reason` for it, and whether it is `flagged` and `registered`."""
     with Scratch(plays.sparkSession) as scratch:
         signals = materialize(account_signals(plays, tracks, scratch))

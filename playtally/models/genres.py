@@ -18,19 +18,22 @@ def track_labels(catalog: DataFrame) -> DataFrame:
 
 def _votes(links: DataFrame, known: DataFrame, targets: DataFrame) -> DataFrame:
     """The mean genre mix of the voters that `links` ties to each target track."""
-    share = F.col("tracks") / F.sum("tracks").over(Window.partitionBy("voter"))
+
+    def share(amount: str, within: str) -> Column:
+        return F.col(amount) / F.sum(amount).over(Window.partitionBy(within))
+
     mixes = (
         join_lookup(links, known, ["track_id"])
         .groupBy("voter", "track_genre")
         .agg(F.count("*").alias("tracks"))
-        .select("voter", "track_genre", share.alias("share"))
+        .select("voter", "track_genre", share("tracks", "voter").alias("share"))
     )
     asked = join_lookup(links, targets.select("track_id"), ["track_id"], "left_semi")
     return (
         join_lookup(asked, mixes, ["voter"])
         .groupBy("track_id", "track_genre")
         .agg(F.sum("share").alias("share"))
-        .select("track_id", "track_genre", (F.col("share") / F.sum("share").over(Window.partitionBy("track_id"))).alias("vote"))
+        .select("track_id", "track_genre", share("share", "track_id").alias("vote"))
     )
 
 
@@ -69,7 +72,7 @@ def infer_genres(plays: DataFrame, catalog: DataFrame, hold_out: Column) -> Data
 
 def evaluate_genres(predictions: DataFrame, catalog: DataFrame) -> dict:
     """The share of held-out tracks that were given one of their own genres."""
-    right = track_labels(catalog).select("track_id", F.col("track_genre").alias("predicted_genre"), F.lit(1).alias("right"))
+    right = track_labels(catalog).toDF("track_id", "predicted_genre").withColumn("right", F.lit(1))
     checked = predictions.where("held_out").join(right, ["track_id", "predicted_genre"], "left")
     report = checked.agg(F.count("*").alias("held_out_tracks"), F.avg(F.coalesce("right", F.lit(0))).alias("accuracy"))
     return report.first().asDict()

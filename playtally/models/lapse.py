@@ -46,10 +46,11 @@ def _snapshot(active_days: DataFrame, cutoff: date) -> DataFrame:
 def predict_lapses(plays: DataFrame, cutoff: date) -> DataFrame:
     """Each recent listener's `lapse_probability` for the week from `cutoff`, beside what really happened."""
     training_cutoff = cutoff - timedelta(HORIZON_DAYS)
-    needed = F.col("listen_date").between(training_cutoff - timedelta(HISTORY_DAYS), cutoff + timedelta(HORIZON_DAYS - 1))
+    first_day, last_day = training_cutoff - timedelta(HISTORY_DAYS), cutoff + timedelta(HORIZON_DAYS - 1)
+    needed = plays.where(F.col("listen_date").between(first_day, last_day))
     features = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     with Scratch(plays.sparkSession) as scratch:
-        active_days = scratch.keep(plays.where(needed).groupBy("user_id", "listen_date").agg(F.count("*").alias("plays")))
+        active_days = scratch.keep(needed.groupBy("user_id", "listen_date").agg(F.count("*").alias("plays")))
         training = scratch.keep(_snapshot(active_days, training_cutoff))
         listeners = _snapshot(active_days, cutoff)
         total, lapsed = training.agg(F.count("*"), F.count_if("lapsed")).first()

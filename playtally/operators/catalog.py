@@ -34,7 +34,7 @@ def catalog_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The tracks whose valid rows differ between two editions, counting repeats, and in which columns."""
     fields = {"name": "track_name", "genre": "track_genre", "duration": "duration_ms"}
     editions = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
-    # Each track is counted by whole row and by each field alone; `kept` tells how many fields a count is by.
+    # One pass counts each track's rows in both editions, by whole row and by each field alone.
     sets = [["track_id", *fields.values()], *[["track_id", column] for column in fields.values()]]
     counts = editions.groupingSets(sets, "track_id", *fields.values()).agg(
         F.count_if(~F.col("is_after")).alias("before"),
@@ -48,7 +48,9 @@ def catalog_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def rows(side: str) -> Column:
         return F.sum(F.when(by_row, F.col(side))).alias(f"rows_{side}")
 
-    change_type = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    change_type = (
+        F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    )
     return (
         counts.groupBy("track_id")
         .agg(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_text, week_start
+from playtally.operators import listens
 from playtally.operators.kpis import DAY_AND_GENRE
-from playtally.operators.listens import song_tallies
 from playtally.operators.ranking import Limits, genre_order, song_order, top_per_group
+from playtally.operators.skew import join_lookup
 
 
 def _days_earlier(value: str, days: int, series: str, day: str) -> Column:
@@ -30,7 +31,8 @@ def genre_share_trend(genre_counts: DataFrame) -> DataFrame:
                 "week_ago_count": F.coalesce(_days_earlier("listen_count", 7, "track_genre", "listen_date"), F.lit(0)),
             }
         )
-        .withColumns({"week_ratio": F.try_divide("listen_count", "week_ago_count"), "listen_date": day_text("listen_date")})
+        .withColumn("week_ratio", F.try_divide("listen_count", "week_ago_count"))
+        .withColumn("listen_date", day_text("listen_date"))
     )
 
 
@@ -40,7 +42,8 @@ def weekly_song_chart(plays: DataFrame, tracks: DataFrame, places: int = 100) ->
         F.count("*").alias("play_count"), F.count_distinct("user_id").alias("unique_listeners")
     )
     names = tracks.groupBy("track_id").agg(F.min("track_name").alias("track_name"))
-    chart = top_per_group(weekly.join(names, "track_id"), ["week_start"], [F.desc("play_count"), F.asc("track_id")], places)
+    order = [F.desc("play_count"), F.asc("track_id")]
+    chart = top_per_group(weekly.join(names, "track_id"), ["week_start"], order, places)
     return chart.withColumns(
         {
             "previous_rank": _days_earlier("rank", 7, "track_id", "week_start"),
@@ -82,7 +85,55 @@ def top_song_streaks(song_counts: DataFrame, places: int = Limits.top_songs) ->
 
 def top_songs_by_country(plays: DataFrame, tracks: DataFrame, places: int = Limits.top_songs) -> DataFrame:
     """The most played songs per week, country and genre, from plays that carry a `user_country`."""
-    weekly = song_tallies(plays.withColumn("week_start", week_start("listen_date")), tracks, "week_start", "user_country")
+    in_weeks = plays.withColumn("week_start", week_start("listen_date"))
+    weekly = listens.song_counts(in_weeks, tracks, "week_start", "user_country")
     return top_per_group(weekly, ["week_start", "user_country", "track_genre"], song_order(), places).select(
         day_text("week_start"), "user_country", "track_genre", "rank", "track_id", "track_name", "listen_count"
     )
+
+
+def top_songs_by_listeners(plays: DataFrame, tracks: DataFrame, places: int = Limits.top_songs) -> DataFrame:
+    """The tracks with the most different listeners per day and genre, which playing on a loop cannot lift."""
+    daily = plays.groupBy("listen_date", "track_id").agg(
+        F.count_distinct("user_id").alias("unique_listeners"), F.count("*").alias("play_count")
+    )
+    genres = tracks.groupBy("track_id", "track_genre").agg(F.min("track_name").alias("track_name"))
+    order = [F.desc("unique_listeners"), F.asc("track_id")]
+    return top_per_group(daily.join(genres, "track_id"), DAY_AND_GENRE, order, places).select(
+        day_text("listen_date"), "track_genre", "rank", "track_id", "track_name", "unique_listeners", "play_count"
+    )
+
+
+def weekly_artist_chart(plays: DataFrame, tracks: DataFrame, places: int = 20) -> DataFrame:
+    """Each week's most played artists. A play counts once for every artist that its track is listed under."""
+    artists = tracks.select("track_id", "artist_name").where(F.col("artist_name") != "").distinct()
+    weekly = (
+        join_lookup(plays, artists, ["track_id"])
+        .groupBy(week_start("listen_date").alias("week_start"), "artist_name")
+        .agg(F.count("*").alias("play_count"), F.count_distinct("user_id").alias("unique_listeners"))
+    )
+    chart = top_per_group(weekly, ["week_start"], [F.desc("play_count"), F.asc("artist_name")], places)
+    previous_rank = _days_earlier("rank", 7, "artist_name", "week_start")
+    return chart.withColumn("previous_rank", previous_rank).select(
+        day_text("week_start"), "rank", "artist_name", "play_count", "unique_listeners", "previous_rank"
+    )
+
+
+def rising_tracks(plays: DataFrame, places: int = 10, days: int = 7) -> DataFrame:
+    """Each day's tracks whose listeners most exceed their own daily average over the `days` days before.
+
+    `surge` is the excess in standard deviations of a count, with one listener added to the average,
+    so that a hit's ordinary swing and a first listener both rank below a real breakout.
+    """
+    before = Window.partitionBy("track_id").orderBy(F.unix_date("listen_date")).rangeBetween(-days, -1)
+    usual = F.col("usual_listeners")
+    daily = (
+        plays.groupBy("listen_date", "track_id")
+        .agg(F.count_distinct("user_id").alias("listeners"))
+        .withColumn("usual_listeners", F.coalesce(F.sum("listeners").over(before), F.lit(0)) / days)
+        .withColumn("surge", (F.col("listeners") - usual) / F.sqrt(usual + 1))
+        .where(F.col("surge") > 0)
+    )
+    return top_per_group(daily, ["listen_date"], [F.desc("surge"), F.asc("track_id")], places).select(
+        day_text("listen_date"), "rank", "track_id", "listeners", "usual_listeners", "surge"
+    )

@@ -30,7 +30,9 @@ def is_valid_play() -> Column:
 
 
 def valid_plays(raw: DataFrame) -> DataFrame:
-    return type_plays(raw).where(is_valid_play())
+    # Unlike the tests on parsed values, these reach the scan.
+    filled = raw.where(F.col("user_id").isNotNull() & (F.col("track_id") != "") & F.col("listen_time").isNotNull())
+    return type_plays(filled).where(is_valid_play())
 
 
 def type_catalog(raw: DataFrame) -> DataFrame:
@@ -50,7 +52,8 @@ def is_valid_track() -> Column:
 
 
 def valid_tracks(raw: DataFrame) -> DataFrame:
-    return type_catalog(raw).where(is_valid_track())
+    filled = raw.where((F.col("track_id") != "") & (F.col("track_genre") != "") & F.col("duration_ms").isNotNull())
+    return type_catalog(filled).where(is_valid_track())
 
 
 def user_profiles(raw: DataFrame) -> DataFrame:

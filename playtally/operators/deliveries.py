@@ -1,10 +1,12 @@
 """Play files as deliveries: when each arrived, and what is left after files were sent again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import utc_day
+from playtally.functions.parsing import empty_to_null
 from playtally.operators.skew import join_lookup
+from playtally.schemas import REQUIRED_COLUMNS
 from playtally.workspace import materialize
 
 
@@ -34,3 +36,43 @@ def after_resends(raw_plays: DataFrame, resent: DataFrame) -> DataFrame:
     """The plays as they stand once every resent file has replaced its earlier rows."""
     untouched = join_lookup(raw_plays, materialize(file_names(resent)), ["source_file"], "left_anti")
     return untouched.unionByName(latest_deliveries(resent))
+
+
+def compare_deliveries(raw_plays: DataFrame, resent: DataFrame) -> DataFrame:
+    """One row per resent delivery, with the raw rows it adds to and removes from the file's previous content.
+
+    `kind` is 'new' for an unknown name, 'retry' if nothing differs, 'shortened' or 'extended' if rows
+    were only removed or only added, and otherwise 'correction'. Row order does not matter; repeats do.
+    """
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("arrived_at"))
+    numbered = materialize(resent.select("source_file", "arrived_at").distinct().withColumn("delivery", number))
+    first = rows_of(raw_plays, numbered.where(F.col("delivery") == 1)).withColumn("delivery", F.lit(0))
+    later = join_lookup(resent, numbered, ["source_file", "arrived_at"])
+
+    # Every row is part of its own delivery's content, and of the previous content of the next delivery.
+    roles = [F.struct((F.col("delivery") + step).alias("delivery"), F.lit(step == 0).alias("own")) for step in (0, 1)]
+    fields = [empty_to_null(F.col(name)).alias(name) for name in REQUIRED_COLUMNS["streams"]]
+    surplus = F.col("now") - F.col("before")
+    differences = (
+        first.unionByName(later)
+        .select("source_file", F.struct(*fields).alias("row"), F.inline(F.array(roles)))
+        .groupBy("source_file", "delivery", "row")
+        .agg(F.count_if("own").alias("now"), F.count_if(~F.col("own")).alias("before"))
+        .groupBy("source_file", "delivery")
+        .agg(
+            F.sum("before").alias("rows_before"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
+        )
+    )
+    adds, removes = F.col("rows_added") > 0, F.col("rows_removed") > 0
+    kind = (
+        F.when(F.col("rows_before") == 0, "new")
+        .when(adds & removes, "correction")
+        .when(adds, "extended")
+        .when(removes, "shortened")
+        .otherwise("retry")
+    )
+    return numbered.join(differences, ["source_file", "delivery"]).select(
+        "source_file", "arrived_at", kind.alias("kind"), "rows_before", "rows_added", "rows_removed"
+    )

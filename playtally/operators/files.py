@@ -89,10 +89,9 @@ def records(files: DataFrame, columns: Sequence[str], *carried: Column | str) ->
 def archive_moves(objects: DataFrame, layout: RawLayout) -> DataFrame:
     """Everything in the landing folder except folder markers, with the `to_key` it is archived under."""
     key = F.col("object_key")
-    to_key = F.concat(F.lit(layout.archive_prefix), F.col("run_id").cast("string"), F.lit("/"), layout.key_within_plays())
-    return with_sizes(objects.where(key.startswith(layout.plays_prefix) & ~key.endswith("/"))).withColumn(
-        "to_key", to_key
-    )
+    landed = objects.where(key.startswith(layout.plays_prefix) & ~key.endswith("/"))
+    run_folder = F.concat(F.lit(layout.archive_prefix), F.col("run_id").cast("string"), F.lit("/"))
+    return with_sizes(landed).withColumn("to_key", F.concat(run_folder, layout.key_within_plays()))
 
 
 def first_listings(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.frames import stack
 from playtally.operators.skew import join_lookup
 from playtally.workspace import Scratch, materialize
 
@@ -18,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, other = F.col("node"), F.col("other")
     with Scratch(links.sparkSession) as scratch:
-        edges = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-        edges = scratch.keep(edges.distinct())
+        downwards = links.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+        edges = scratch.keep(downwards.where(node != other).distinct())
         while not _are_stars(edges):
             edges = scratch.keep(_small_star(_large_star(edges)))
         return materialize(edges.withColumnRenamed("other", "component"))
@@ -45,13 +46,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either points to exactly one other or is only pointed to."""
-    ends = edges.select(F.inline(F.array(F.struct("node", F.lit(1).alias("out")), F.struct(F.col("other").alias("node"), F.lit(0).alias("out")))))
+    ends = edges.select("node", F.lit(1).alias("out")).union(edges.select("other", F.lit(0)))
     degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.count("*").alias("all"))
     return degrees.where((F.col("out") > 0) & (F.col("all") > 1)).isEmpty()
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004, steps_per_pass: int = 4
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.004, steps_per_pass: int = 5
 ) -> DataFrame:
     """The long-run `score` of each `node` for a walk that follows `edges` (`source`, `target`, `weight`).
 
@@ -62,33 +63,28 @@ def page_rank(
     """
     with Scratch(nodes.sparkSession) as scratch:
         totals = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-        shares = join_lookup(edges, totals, ["source"]).select(
-            "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
-        moves = scratch.keep(shares)
-        nodes = scratch.keep(nodes.select("node"))
-
-        def step(scores: DataFrame) -> DataFrame:
-            flows = join_lookup(moves, scores.select(F.col("node").alias("source"), "x"), ["source"]).select(
-                F.col("target").alias("node"), (F.col("x") * F.col("share")).alias("x")
-            )
-            return flows.unionByName(nodes.withColumn("x", F.lit(1.0))).groupBy("node").agg(F.sum("x").alias("x"))
+        share = damping * F.col("weight") / F.col("outgoing")
+        moves = scratch.keep(join_lookup(edges, totals, ["source"]).select("source", "target", share.alias("share")))
+        jumps = scratch.keep(nodes.select("node", F.lit(1.0).alias("x")))
+
+        def arrivals(scores: DataFrame) -> DataFrame:
+            flows = join_lookup(moves, scores.select(F.col("node").alias("source"), "x"), ["source"])
+            return flows.select(F.col("target").alias("node"), (F.col("x") * F.col("share")).alias("x")).union(jumps)
 
-        scores = nodes.withColumn("x", F.lit(1.0))
+        scores = jumps
         while True:
             for _ in range(steps_per_pass - 1):
-                scores = step(scores)
+                scores = arrivals(scores).groupBy("node").agg(F.sum("x").alias("x"))
             scores = scratch.keep(scores)
-            compared = scratch.keep(step(scores).join(scores.withColumnRenamed("x", "previous"), "node"))
+            last_step = stack([arrivals(scores), scores.withColumnRenamed("x", "previous")])
+            compared = scratch.keep(last_step.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("x", "previous")]))
             change = F.col("x") - F.col("previous")
-            state = compared.agg(
-                F.max(F.abs(change)).alias("largest"), F.avg(change).alias("growth"), F.sum("x").alias("total")
-            ).first()
-            if state.largest is None or state.largest <= tolerance:
-                return materialize(compared.select("node", (F.col("x") / F.lit(state.total)).alias("score")))
+            largest, growth, total = compared.agg(F.max(F.abs(change)), F.avg(change), F.sum("x")).first()
+            if largest is None or largest <= tolerance:
+                return materialize(compared.select("node", (F.col("x") / F.lit(total)).alias("score")))
             # The total converges slowest of all, so it is corrected at once: scaled like this, the
             # previous scores lose exactly as much per step as the jumps bring in.
-            scores = compared.select("node", (1 + (F.col("x") - 1) / (1 - state.growth)).alias("x"))
+            scores = compared.select("node", (1 + (F.col("x") - 1) / (1 - growth)).alias("x"))
 
 
 def propagate_labels(edges: DataFrame, passes: int = 3) -> DataFrame:
@@ -102,7 +98,8 @@ def propagate_labels(edges: DataFrame, passes: int = 3) -> DataFrame:
     def strongest(label: str) -> Column:
         return F.min_by(label, F.struct(-F.col("pull"), label))
 
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("source", "target"), ("target", "source"))]
+    directions = [("source", "target"), ("target", "source")]
+    ends = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node, other in directions]
     with Scratch(edges.sparkSession) as scratch:
         both_ways = edges.select("weight", F.inline(F.array(ends)))
         links = scratch.keep(both_ways.groupBy("node", "other").agg(F.sum("weight").alias("weight")))

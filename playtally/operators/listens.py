@@ -17,6 +17,8 @@ from playtally.functions.dates import day_text
 from playtally.operators.skew import join_lookup
 from playtally.schemas import LISTENS
 
+_SUMS = ("listen_count", "total_listening_time_ms")
+
 
 def enrich_plays(plays: DataFrame, tracks: DataFrame, on: Sequence[str] = ("track_id",)) -> DataFrame:
     """One row per listen, with the name, genre and duration that the catalog has now."""
@@ -32,38 +34,40 @@ def as_tallies(listens: DataFrame) -> DataFrame:
     return listens.withColumns({"listen_count": F.lit(1).cast("long"), "total_listening_time_ms": F.col("duration_ms")})
 
 
-def genre_tallies(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """One tally per play and genre of its track, with all columns of the play."""
-    per_play = tracks.groupBy("track_id", "track_genre").agg(
+def _per_play(tracks: DataFrame, *columns: str) -> DataFrame:
+    """What one play of a track adds to the tally of each value of `columns`."""
+    return tracks.groupBy("track_id", *columns).agg(
         F.count("*").alias("listen_count"), F.sum("duration_ms").alias("total_listening_time_ms")
     )
-    return join_lookup(plays, per_play, ["track_id"])
 
 
-def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
-    return tallies.groupBy(*keys).agg(
-        F.sum("listen_count").alias("listen_count"),
-        F.sum("total_listening_time_ms").alias("total_listening_time_ms"),
+def _count_then_join(plays: DataFrame, per_play: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Plays are counted before the join, so it never shuffles them one by one however large the catalog."""
+    counted = plays.groupBy(*keys, "track_id").agg(F.count("*").alias("plays"))
+    return (
+        join_lookup(counted, per_play, ["track_id"])
+        .withColumns({name: F.col("plays") * F.col(name) for name in _SUMS})
+        .drop("plays")
     )
 
 
-def song_tallies(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:
-    """One tally per value of `keys`, genre and song, where a song is a track id under one name.
+def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
+    return tallies.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _SUMS])
 
-    Plays are counted before the join, so it never shuffles them one by one however large the catalog.
-    """
-    counted = plays.groupBy(*keys, "track_id").agg(F.count("*").alias("plays"))
-    songs = tracks.groupBy("track_id", "track_genre", "track_name").agg(
-        F.count("*").alias("catalog_rows"), F.sum("duration_ms").alias("catalog_ms")
-    )
-    return join_lookup(counted, songs, ["track_id"]).select(
-        *keys,
-        "track_genre",
-        "track_id",
-        "track_name",
-        (F.col("plays") * F.col("catalog_rows")).alias("listen_count"),
-        (F.col("plays") * F.col("catalog_ms")).alias("total_listening_time_ms"),
-    )
+
+def genre_tallies(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """One tally per play and genre of its track, with all columns of the play."""
+    return join_lookup(plays, _per_play(tracks, "track_genre"), ["track_id"])
+
+
+def genre_counts(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:
+    """One tally per value of `keys` and genre."""
+    return sum_tallies(_count_then_join(plays, _per_play(tracks, "track_genre"), keys), *keys, "track_genre")
+
+
+def song_counts(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:
+    """One tally per value of `keys`, genre and song, where a song is a track id under one name."""
+    return _count_then_join(plays, _per_play(tracks, "track_genre", "track_name"), keys)
 
 
 def song_daily_counts(listens: DataFrame) -> DataFrame:
@@ -71,8 +75,3 @@ def song_daily_counts(listens: DataFrame) -> DataFrame:
     return listens.groupBy("listen_date", "track_genre", "track_id", "track_name").agg(
         F.count("*").alias("listen_count")
     )
-
-
-def genre_daily_counts(plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """One tally per day and genre."""
-    return sum_tallies(song_tallies(plays, tracks, "listen_date"), "listen_date", "track_genre")

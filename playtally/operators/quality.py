@@ -130,7 +130,9 @@ def column_profiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
     # A row that counts for nothing keeps the columns of an empty dataset in the report.
     every_column = [
-        {"dataset": dataset, "column_name": name, "rows": 0} for dataset in datasets for name in REQUIRED_COLUMNS[dataset]
+        {"dataset": dataset, "column_name": name, "rows": 0}
+        for dataset in datasets
+        for name in REQUIRED_COLUMNS[dataset]
     ]
     value = F.col("value")
     unreadable = F.coalesce(

@@ -31,7 +31,9 @@ def check_headers(files: DataFrame, required: RequiredColumns = REQUIRED_COLUMNS
     )
 
 
-def run_verdicts(files: DataFrame, expected: Mapping[str, str], required: RequiredColumns = REQUIRED_COLUMNS) -> DataFrame:
+def run_verdicts(
+    files: DataFrame, expected: Mapping[str, str], required: RequiredColumns = REQUIRED_COLUMNS
+) -> DataFrame:
     """One row per `run_id` that says whether the run may go ahead, and if not, names its first failure.
 
     `expected` maps the datasets that every run must have to their keys. They are checked first and

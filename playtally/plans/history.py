@@ -42,16 +42,18 @@ def rebuild_store(landed: DataFrame, warehouse: Warehouse, report_path: str, lay
     """
     with Scratch(landed.sparkSession) as scratch:
         outcomes = scratch.keep(verdicts(landed, layout))
-        storage.write_table(outcomes.where(~F.col("passed")).select("run_id", "failed_key", "missing_columns"), report_path)
+        storage.write_table(outcomes.where(~F.col("passed")).drop("play_files", "passed"), report_path)
 
         play_files = landed.where(layout.is_top_level_play_file()).withColumn("source_file", files.source_file())
         passing = join_lookup(play_files, outcomes.where("passed").select("run_id"), ["run_id"], "left_semi")
         latest = scratch.keep(passing.groupBy("source_file").agg(F.max("run_id").alias("run_id")))
 
         deciding = join_lookup(play_files, latest, ["source_file", "run_id"], "left_semi")
-        catalogs = landed.where(F.col("object_key") == layout.songs_key).join(latest, "run_id", "left_semi")
-        plays = files.records(files.with_headers(deciding, layout), REQUIRED_COLUMNS["streams"], "run_id", "source_file")
-        songs = files.records(files.with_headers(catalogs, layout), REQUIRED_COLUMNS["songs"], "run_id")
+        deciding_runs = latest.select("run_id").distinct()
+        catalogs = landed.where(F.col("object_key") == layout.songs_key).join(deciding_runs, "run_id", "left_semi")
+        deciding, catalogs = files.with_headers(deciding, layout), files.with_headers(catalogs, layout)
+        plays = files.records(deciding, REQUIRED_COLUMNS["streams"], "run_id", "source_file")
+        songs = files.records(catalogs, REQUIRED_COLUMNS["songs"], "run_id")
         listens = enrich_plays(valid_plays(plays), valid_tracks(songs), on=["run_id", "track_id"])
         warehouse.replace_slices(listens, latest.select("source_file"))
 

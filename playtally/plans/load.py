@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import loads
-from playtally.operators.skew import join_lookup
 from playtally.plans.parallel import for_each
 from playtally.schemas import RESULT_TABLES, ResultTable
 from playtally.sources import exports, storage
@@ -50,9 +49,8 @@ def apply_loads(export_files: DataFrame, serving_folder: str, report_folder: str
     """
     spark = export_files.sparkSession
     with Scratch(spark) as scratch:
-        records = scratch.keep(loads.parse_records(loads.lines_of(loads.data_files(export_files))))
-        failures = loads.failed_loads(records)
-        failed = storage.write_table(failures, storage.join(report_folder, "failed_loads"))
-        loaded = _upsert(join_lookup(records, failed.select("load_id"), ["load_id"], "left_anti"), serving_folder)
+        records = scratch.keep(loads.records_in(export_files))
+        failed = storage.write_table(loads.failed_loads(records), storage.join(report_folder, "failed_loads"))
+        loaded = _upsert(loads.of_passing_loads(records, failed), serving_folder)
     storage.write_json(spark, storage.join(report_folder, "loaded_records.json"), loaded)
     return loaded

@@ -1,14 +1,19 @@
 """Independent Spark actions run side by side, so that small writes do not leave the cluster idle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def for_each(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """The results of `action` for all `items`. A failure is raised only after all have stopped."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of all `actions`. A failure is raised only after all have stopped."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    return side_by_side(spark, *[partial(action, item) for item in items])

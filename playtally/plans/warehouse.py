@@ -14,7 +14,7 @@ from playtally.operators.deliveries import file_names
 from playtally.operators.kpis import genre_daily_kpis
 from playtally.operators.listens import as_tallies, enrich_plays, song_daily_counts
 from playtally.operators.ranking import Limits
-from playtally.plans.parallel import for_each
+from playtally.plans.parallel import for_each, side_by_side
 from playtally.schemas import GENRE_KPIS, LISTENS, RESULT_TABLES, TOP_GENRES, TOP_SONGS, ResultTable
 from playtally.sources import exports, storage
 from playtally.sources.listen_store import ListenStore, days_in_slices
@@ -50,7 +50,7 @@ def compute_results(
         return {TOP_SONGS: scratch.keep(ranking.top_songs(song_daily_counts(listens), limits.top_songs))}
 
     steps = {song_results if table == TOP_SONGS else genre_results for table in tables}
-    computed = for_each(listens.sparkSession, lambda step: step(), list(steps))
+    computed = side_by_side(listens.sparkSession, *steps)
     return {table: rows for results in computed for table, rows in results.items() if table in tables}
 
 

@@ -27,12 +27,12 @@ class Inputs(RawTables):
     @property
     def song_counts(self) -> DataFrame:
         """One row per day, genre and song."""
-        return listens.song_tallies(self.valid_plays, self.tracks, "listen_date")
+        return listens.song_counts(self.valid_plays, self.tracks, "listen_date")
 
     @property
     def genre_counts(self) -> DataFrame:
         """One row per day and genre."""
-        return listens.genre_daily_counts(self.valid_plays, self.tracks)
+        return listens.genre_counts(self.valid_plays, self.tracks, "listen_date")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:

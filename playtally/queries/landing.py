@@ -26,7 +26,9 @@ def discover_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.play_files(Inputs(spark, data_dir).landing_files, LAYOUT)
 
 
-def check_required_columns(spark: SparkSession, data_dir: str, required: RequiredColumns = REQUIRED_COLUMNS) -> DataFrame:
+def check_required_columns(
+    spark: SparkSession, data_dir: str, required: RequiredColumns = REQUIRED_COLUMNS
+) -> DataFrame:
     """Every input file's header names and the required ones that it lacks."""
     inputs = Inputs(spark, data_dir).landing_files.where(LAYOUT.dataset().isNotNull())
     return _checked_files(inputs, required).select(

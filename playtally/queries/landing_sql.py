@@ -6,7 +6,8 @@ from playtally.schemas import REQUIRED_COLUMNS
 
 
 def _records(files: str, dataset: str, carried: str) -> str:
-    values = [f"nullif(fields[list_position(header_names, '{name}')], '') AS {name}" for name in REQUIRED_COLUMNS[dataset]]
+    names = REQUIRED_COLUMNS[dataset]
+    values = [f"nullif(fields[list_position(header_names, '{name}')], '') AS {name}" for name in names]
     return rf"""(
         SELECT {carried}, {", ".join(values)}
         FROM (SELECT *, {sql.csv_fields("line")} AS fields

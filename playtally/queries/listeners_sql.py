@@ -1,7 +1,7 @@
 """DuckDB statements of the exact results in `listeners.py`."""
 
 from playtally.queries import sql_fragments as sql
-from playtally.queries.sql_fragments import LISTENS, PROFILES, VALID_PLAYS
+from playtally.queries.sql_fragments import LISTENS, PROFILES, TRACKS, VALID_PLAYS
 
 GENRE_KPIS_BY_AUDIENCE = f"""
 SELECT listen_date, track_genre, coalesce(user_country, 'unknown') AS user_country,
@@ -69,7 +69,8 @@ WHERE track_id <> next_track_id AND next_ts <= listen_ts + INTERVAL 30 MINUTE GR
 """
 
 NEXT_TRACK_LEADERS = f"""
-SELECT track_id, CAST(row_number() OVER (PARTITION BY track_id ORDER BY transitions DESC, next_track_id) AS INT) AS rank,
+SELECT track_id,
+       CAST(row_number() OVER (PARTITION BY track_id ORDER BY transitions DESC, next_track_id) AS INT) AS rank,
        next_track_id, transitions, transitions / sum(transitions) OVER (PARTITION BY track_id) AS share
 FROM ({TRACK_TRANSITIONS}) QUALIFY rank <= 3
 """
@@ -84,3 +85,20 @@ SELECT a.track_id AS track_a, b.track_id AS track_b, count(*) AS shared_listener
 FROM audiences a JOIN audiences b ON a.user_id = b.user_id AND a.track_id < b.track_id
 GROUP BY a.track_id, b.track_id, a.n, b.n HAVING 3 * count(*) >= a.n + b.n
 """
+
+GENRE_PLAYED_TIME = f"""
+WITH gaps AS (
+    SELECT *, lead(epoch_us(listen_ts)) OVER (PARTITION BY user_id ORDER BY listen_ts, track_id)
+              - epoch_us(listen_ts) AS us
+    FROM (SELECT DISTINCT user_id, track_id, listen_ts, listen_date FROM {VALID_PLAYS})
+),
+timed AS (
+    SELECT *, CASE WHEN us <= 1800000000 AND us // 1000 < full_ms THEN us // 1000 ELSE full_ms END AS ms
+    FROM gaps JOIN (SELECT track_id, track_genre, greatest(max(duration_ms), 0) AS full_ms
+                    FROM {TRACKS} GROUP BY track_id, track_genre) USING (track_id)
+)
+SELECT listen_date, track_genre, count(*) AS play_count, count(*) FILTER (ms < full_ms AND ms < 30000) AS skipped_plays,
+       CAST(sum(full_ms) AS BIGINT) AS credited_ms, CAST(sum(ms) AS BIGINT) AS played_ms,
+       sum(ms) / nullif(sum(full_ms), 0) AS played_share
+FROM timed GROUP BY listen_date, track_genre
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import audience, catalog, quality
+from playtally.operators import audience, catalog, deliveries, quality
 from playtally.operators.cleaning import valid_tracks
 from playtally.queries.inputs import Inputs, output_folder
 from playtally.sources import storage
@@ -66,3 +66,9 @@ def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track ids that are re-releases of one recording in either catalog edition, with their plays together."""
     inputs = Inputs(spark, data_dir)
     return catalog.recording_groups(valid_tracks(inputs.songs.unionByName(inputs.songs_next)), inputs.valid_plays)
+
+
+def classify_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each resent delivery is a plain retry, a correction or a new file, and how many rows it changes."""
+    inputs = Inputs(spark, data_dir)
+    return deliveries.compare_deliveries(inputs.plays, inputs.resent_plays)

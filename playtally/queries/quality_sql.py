@@ -73,7 +73,8 @@ FROM delays GROUP BY listen_date
 IMPLAUSIBLE_LISTENING_DAYS = f"""
 WITH timed AS (
     SELECT *, count(*) OVER (PARTITION BY user_id, listen_date, track_id) AS times
-    FROM {VALID_PLAYS} LEFT JOIN (SELECT track_id, max(duration_ms) AS ms FROM {TRACKS} GROUP BY track_id) USING (track_id)
+    FROM {VALID_PLAYS}
+    LEFT JOIN (SELECT track_id, max(duration_ms) AS ms FROM {TRACKS} GROUP BY track_id) USING (track_id)
 )
 SELECT user_id, listen_date, CAST(sum(ms) AS BIGINT) AS listening_time_ms, count(*) AS play_count,
        count(DISTINCT track_id) AS tracks, first(track_id ORDER BY times DESC, track_id) AS top_track_id
@@ -93,7 +94,8 @@ FROM repeated LEFT JOIN {_PLAY_COUNTS} USING (track_id)
 
 def _edition(tracks: str) -> str:
     return f"""(
-        SELECT track_id, count(*) AS n, list_sort(list((coalesce(track_name, ''), track_genre, duration_ms))) AS content,
+        SELECT track_id, count(*) AS n,
+               list_sort(list((coalesce(track_name, ''), track_genre, duration_ms))) AS content,
                list_sort(list(DISTINCT coalesce(track_name, ''))) AS titles,
                list_sort(list(DISTINCT track_genre)) AS genres, list_sort(list(DISTINCT duration_ms)) AS durations
         FROM {tracks} GROUP BY track_id)"""
@@ -101,7 +103,8 @@ def _edition(tracks: str) -> str:
 
 CATALOG_CHANGES = f"""
 SELECT track_id, CASE WHEN b.n IS NULL THEN 'added' WHEN a.n IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
-       coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after, b.titles IS DISTINCT FROM a.titles AS name_changed,
+       coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       b.titles IS DISTINCT FROM a.titles AS name_changed,
        b.genres IS DISTINCT FROM a.genres AS genre_changed, b.durations IS DISTINCT FROM a.durations AS duration_changed
 FROM {_edition(TRACKS)} b FULL JOIN {_edition(_TRACKS_NEXT)} a USING (track_id)
 WHERE b.content IS DISTINCT FROM a.content
@@ -133,3 +136,31 @@ SELECT reach.track_id, min(other) AS group_id, count(*) AS group_size,
        CAST(coalesce(sum(play_count), 0) AS BIGINT) AS group_plays
 FROM reach LEFT JOIN {_PLAY_COUNTS} played ON played.track_id = other GROUP BY reach.track_id
 """
+
+CLASSIFY_RESENT_FILES = f"""
+WITH delivered AS (
+    SELECT source_file, version,
+           (coalesce(user_id, ''), coalesce(track_id, ''), coalesce(listen_time, '')) AS line,
+           row_number() OVER (PARTITION BY source_file, version, line) AS occurrence
+    FROM (SELECT *, TIMESTAMP '-infinity' AS version FROM plays
+          UNION ALL SELECT *, {sql.utc("arrived_at")} FROM resent_plays)
+),
+versions AS (
+    SELECT *, lag(version) OVER (PARTITION BY source_file ORDER BY version) AS previous
+    FROM (SELECT source_file, version, count(*) AS size FROM delivered GROUP BY ALL)
+),
+compared AS (
+    SELECT v.source_file, v.version, v.size, coalesce(any_value(p.size), 0) AS rows_before, count(old.line) AS shared
+    FROM versions v
+    JOIN delivered new USING (source_file, version)
+    LEFT JOIN versions p ON p.source_file = v.source_file AND p.version = v.previous
+    LEFT JOIN delivered old ON old.source_file = v.source_file AND old.version = v.previous
+                           AND old.line = new.line AND old.occurrence = new.occurrence
+    WHERE isfinite(v.version) GROUP BY v.source_file, v.version, v.size
+)
+SELECT source_file, version AS arrived_at,
+       CASE WHEN rows_before = 0 THEN 'new' WHEN shared = size AND shared = rows_before THEN 'retry'
+            WHEN shared = size THEN 'shortened' WHEN shared = rows_before THEN 'extended' ELSE 'correction' END AS kind,
+       rows_before, size - shared AS rows_added, rows_before - shared AS rows_removed
+FROM compared
+"""

@@ -11,9 +11,11 @@ _EXPORT_LINES = rf"""(
     SELECT *, partition_key IS NOT NULL AND rank IS NOT NULL AS usable
     FROM (
         SELECT *, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS item,
-               item ->> CASE target_table WHEN 'top_genres' THEN '$.listen_date' ELSE '$.date_genre' END AS partition_key,
+               item ->> CASE target_table WHEN 'top_genres' THEN '$.listen_date' ELSE '$.date_genre' END
+                   AS partition_key,
                CASE target_table WHEN 'genre_daily_kpis' THEN 0 ELSE TRY_CAST(item ->> '$.rank' AS INT) END AS rank
-        FROM (SELECT load_id, target_table, object_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
+        FROM (SELECT load_id, target_table, object_key, unnest(lines) AS line,
+                     generate_subscripts(lines, 1) AS line_number
               FROM (SELECT *, regexp_split_to_array(file_text, '\r\n|\r|\n') AS lines FROM {_DATA_FILES}))
         WHERE NOT regexp_full_match(line, '[[:space:]]*')))"""
 
@@ -64,7 +66,8 @@ FROM wanted LEFT JOIN files USING (load_id, target_table) LEFT JOIN lines USING
 LOAD_SERVING_TABLES = f"""
 WITH lines AS {_EXPORT_LINES}
 SELECT target_table, partition_key, rank, load_id, item ->> '$.listen_date' AS listen_date,
-       item ->> '$.track_genre' AS track_genre, item ->> '$.track_id' AS track_id, item ->> '$.track_name' AS track_name,
+       item ->> '$.track_genre' AS track_genre, item ->> '$.track_id' AS track_id,
+       item ->> '$.track_name' AS track_name,
        CAST(item ->> '$.listen_count' AS BIGINT) AS listen_count,
        CAST(item ->> '$.unique_listeners' AS BIGINT) AS unique_listeners,
        CAST(item ->> '$.total_listening_time_ms' AS BIGINT) AS total_listening_time_ms,
@@ -73,3 +76,28 @@ FROM lines WHERE load_id NOT IN (SELECT load_id FROM lines WHERE NOT usable)
 QUALIFY row_number() OVER (PARTITION BY target_table, partition_key, rank
                            ORDER BY load_id DESC, object_key DESC, line_number DESC) = 1
 """
+
+AUDIT_LOADED_LEADERBOARDS = f"""
+WITH served AS ({LOAD_SERVING_TABLES}),
+boards AS (
+    SELECT b.*, k.partition_key AS kpi_key, k.listen_count AS genre_listens,
+           lag(b.rank, 1, 0) OVER places AS rank_above, lag(b.listen_count) OVER places AS count_above,
+           min(b.rank) OVER (PARTITION BY b.target_table, b.partition_key, b.track_id, b.track_name,
+                             CASE WHEN b.target_table = 'top_genres' THEN b.track_genre END) AS best_rank
+    FROM served b
+    LEFT JOIN served k ON k.target_table = 'genre_daily_kpis' AND k.partition_key =
+        CASE b.target_table WHEN 'top_songs' THEN b.partition_key ELSE concat_ws('#', b.listen_date, b.track_genre) END
+    WHERE b.target_table <> 'genre_daily_kpis'
+    WINDOW places AS (PARTITION BY b.target_table, b.partition_key ORDER BY b.rank)
+)
+SELECT * FROM (
+    SELECT target_table, partition_key, rank, unnest([
+        CASE WHEN kpi_key IS NULL THEN 'no_kpi_row' END,
+        CASE WHEN listen_count > genre_listens OR (target_table = 'top_genres' AND listen_count < genre_listens)
+             THEN 'contradicts_kpis' END,
+        CASE WHEN rank <> rank_above + 1 THEN 'rank_gap' END,
+        CASE WHEN listen_count > count_above THEN 'out_of_order' END,
+        CASE WHEN rank > best_rank THEN 'listed_twice' END]) AS problem
+    FROM boards)
+WHERE problem IS NOT NULL
+"""

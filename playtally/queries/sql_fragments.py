@@ -5,7 +5,8 @@ from playtally.schemas import REQUIRED_COLUMNS
 
 def readable_long(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match({text}, '[[:space:]]*[+-]?(\d+(\.\d*)?|\.\d*)[[:space:]]*')
-        THEN TRY_CAST(regexp_extract({text}, '[+-]') || '0' || regexp_extract({text}, '^[^\d.]*(\d*)', 1) AS BIGINT) END"""
+        THEN TRY_CAST(regexp_extract({text}, '[+-]') || '0'
+                      || regexp_extract({text}, '^[^\d.]*(\d*)', 1) AS BIGINT) END"""
 
 
 def readable_instant(text: str) -> str:
@@ -109,7 +110,8 @@ def sessions(plays: str) -> str:
     return f"""(
         SELECT *, CAST(sum(opens) OVER (PARTITION BY user_id ORDER BY listen_ts) AS INT) AS session_number
         FROM (SELECT *, CASE WHEN epoch_us(listen_ts) - lag(epoch_us(listen_ts))
-                                  OVER (PARTITION BY user_id ORDER BY listen_ts) <= 1800000000 THEN 0 ELSE 1 END AS opens
+                                  OVER (PARTITION BY user_id ORDER BY listen_ts) <= 1800000000
+                             THEN 0 ELSE 1 END AS opens
               FROM {plays}))"""
 
 

@@ -3,7 +3,9 @@
 from playtally.queries import sql_fragments as sql
 from playtally.queries.sql_fragments import LISTENS, REPLAYED_LISTENS
 
-BUILD_LISTEN_STORE = f"SELECT source_file, listen_date, track_genre, user_id, track_id, track_name, duration_ms FROM {LISTENS}"
+BUILD_LISTEN_STORE = f"""
+SELECT source_file, listen_date, track_genre, user_id, track_id, track_name, duration_ms FROM {LISTENS}
+"""
 
 COMPACT_STORE_BY_DAY = f"""
 SELECT listen_date, count(*) AS listen_count, count(DISTINCT source_file) AS source_files,
@@ -23,10 +25,12 @@ REPLAY_RESENT_FILES = f"SELECT * FROM {sql.genre_kpis(REPLAYED_LISTENS)}"
 
 REFRESH_AFFECTED_DAYS = f"""
 SELECT listen_date, track_genre,
-       CASE WHEN o.listen_count IS NULL THEN 'insert' WHEN n.listen_count IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN o.listen_count IS NULL THEN 'insert' WHEN n.listen_count IS NULL THEN 'delete' ELSE 'update' END
+           AS change_type,
        o.listen_count AS old_listen_count, n.listen_count AS new_listen_count,
        o.unique_listeners AS old_unique_listeners, n.unique_listeners AS new_unique_listeners,
-       o.total_listening_time_ms AS old_total_listening_time_ms, n.total_listening_time_ms AS new_total_listening_time_ms
+       o.total_listening_time_ms AS old_total_listening_time_ms,
+       n.total_listening_time_ms AS new_total_listening_time_ms
 FROM {sql.genre_kpis(LISTENS)} o FULL JOIN {sql.genre_kpis(REPLAYED_LISTENS)} n USING (listen_date, track_genre)
 WHERE o.listen_count IS DISTINCT FROM n.listen_count OR o.unique_listeners <> n.unique_listeners
    OR o.total_listening_time_ms <> n.total_listening_time_ms

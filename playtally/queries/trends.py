@@ -54,7 +54,8 @@ def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def mergeable_listener_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a listener sketch per day and genre in `sketches/`, and answer longer periods from those alone."""
     path = storage.join(output_folder(spark, out_dir, "reach"), "sketches")
-    return estimates.estimated_reach(storage.write_table(estimates.listener_sketches(Inputs(spark, data_dir).tallies), path))
+    stored = storage.write_table(estimates.listener_sketches(Inputs(spark, data_dir).tallies), path)
+    return estimates.estimated_reach(stored)
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,20 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread behind the per-listener average: estimated quantiles per day and genre."""
     return estimates.listening_time_quantiles(Inputs(spark, data_dir).tallies)
+
+
+def top_songs_by_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day and genre's tracks with the most different listeners: a board that looping cannot rig."""
+    inputs = Inputs(spark, data_dir)
+    return charts.top_songs_by_listeners(inputs.valid_plays, inputs.tracks)
+
+
+def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's twenty most played artists, with their listeners and last week's place."""
+    inputs = Inputs(spark, data_dir)
+    return charts.weekly_artist_chart(inputs.valid_plays, inputs.tracks)
+
+
+def rising_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten tracks whose listeners most exceed their own previous week."""
+    return charts.rising_tracks(Inputs(spark, data_dir).valid_plays)

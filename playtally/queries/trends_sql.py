@@ -60,7 +60,8 @@ WITH board AS (
     FROM {sql.top_songs(LISTENS)} GROUP BY ALL
 ),
 marked AS (
-    SELECT *, CASE WHEN lag(day) OVER (PARTITION BY track_genre, track_id ORDER BY day) = day - 1 THEN NULL ELSE day END AS opens
+    SELECT *, CASE WHEN lag(day) OVER (PARTITION BY track_genre, track_id ORDER BY day) = day - 1
+                   THEN NULL ELSE day END AS opens
     FROM board
 )
 SELECT track_genre, track_id, CAST(first_day AS VARCHAR) AS first_date, CAST(max(day) AS VARCHAR) AS last_date,
@@ -79,7 +80,8 @@ SELECT * FROM {sql.ranked_songs("located", "week_start, user_country, track_genr
 
 CATALOG_COVERAGE = f"""
 WITH counted AS (
-    SELECT track_genre, track_id, count(user_id) AS n FROM {TRACKS} LEFT JOIN {VALID_PLAYS} USING (track_id) GROUP BY ALL
+    SELECT track_genre, track_id, count(user_id) AS n
+    FROM {TRACKS} LEFT JOIN {VALID_PLAYS} USING (track_id) GROUP BY ALL
 ),
 running AS (
     SELECT *, sum(n) OVER (PARTITION BY track_genre ORDER BY n DESC, track_id) - n AS above,
@@ -91,3 +93,40 @@ SELECT track_genre, count(*) AS catalog_tracks, count(*) FILTER (n > 0) AS playe
        count(*) FILTER (5 * above < 4 * total) AS tracks_for_80_percent
 FROM running GROUP BY track_genre
 """
+
+TOP_SONGS_BY_LISTENERS = f"""
+SELECT listen_date, track_genre,
+       CAST(row_number() OVER (PARTITION BY listen_date, track_genre
+                               ORDER BY count(DISTINCT user_id) DESC, track_id) AS INT) AS rank,
+       track_id, track_name, count(DISTINCT user_id) AS unique_listeners, count(*) AS play_count
+FROM {VALID_PLAYS}
+JOIN (SELECT track_id, track_genre, min(track_name) AS track_name FROM {TRACKS} GROUP BY ALL) USING (track_id)
+GROUP BY listen_date, track_genre, track_id, track_name QUALIFY rank <= 3
+"""
+
+WEEKLY_ARTIST_CHART = f"""
+WITH chart AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY play_count DESC, artist_name) AS INT) AS rank
+    FROM (SELECT {sql.monday("day")} AS week, artist_name, count(*) AS play_count,
+                 count(DISTINCT user_id) AS unique_listeners
+          FROM {VALID_PLAYS}
+          JOIN (SELECT DISTINCT track_id, artist_name FROM {TRACKS} WHERE artist_name <> '') USING (track_id)
+          GROUP BY ALL)
+    QUALIFY rank <= 20
+)
+SELECT CAST(c.week AS VARCHAR) AS week_start, c.rank, c.artist_name, c.play_count, c.unique_listeners,
+       p.rank AS previous_rank
+FROM chart c LEFT JOIN chart p ON p.artist_name = c.artist_name AND p.week = c.week - 7
+"""
+
+RISING_TRACKS = f"""
+WITH daily AS (SELECT listen_date, day, track_id, count(DISTINCT user_id) AS listeners FROM {VALID_PLAYS} GROUP BY ALL),
+compared AS (
+    SELECT d.listen_date, d.track_id, d.listeners, coalesce(sum(b.listeners), 0) / 7 AS usual_listeners
+    FROM daily d LEFT JOIN daily b ON b.track_id = d.track_id AND b.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL
+)
+SELECT listen_date, CAST(row_number() OVER (PARTITION BY listen_date ORDER BY surge DESC, track_id) AS INT) AS rank,
+       track_id, listeners, usual_listeners, surge
+FROM (SELECT *, (listeners - usual_listeners) / sqrt(usual_listeners + 1) AS surge FROM compared)
+WHERE surge > 0 QUALIFY rank <= 10
+"""

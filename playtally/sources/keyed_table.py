@@ -45,6 +45,11 @@ class KeyedTable:
         """All rows, or those of the given partitions without opening any other."""
         return self._stored(partitions).where(F.col(self.keys[0]).isNotNull()).drop(PARTITION)
 
+    def read_partition(self, partition: str) -> DataFrame:
+        """The rows of one partition, named by plain letters, digits and signs. No other is even listed."""
+        rows = storage.read_table(self.spark, storage.join(self.path, f"{PARTITION}={partition}"), self.schema)
+        return rows.where(F.col(self.keys[0]).isNotNull())
+
     def upsert(self, rows: DataFrame) -> None:
         """Put whole rows by key. `rows` has each key once; stored keys that it lacks stay."""
         if not storage.exists(self.spark, self.path):

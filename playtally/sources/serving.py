@@ -61,8 +61,9 @@ class ServingTable:
     def lookup(self, key: str) -> DataFrame:
         """The rows whose first key column is exactly `key`, in rank order. Only the key's day is read."""
         day = re.match(_LEADING_DAY, key)
-        rows = self._rows.read([day.group() if day else _NO_DAY]).where(F.col(self.table.lookup_column) == key)
-        return self._as_result(rows).orderBy(*self.table.keys)
+        rows = self._rows.read_partition(day.group() if day else _NO_DAY).where(F.col(self.table.lookup_column) == key)
+        # A key has a handful of rows, which one task puts in order without a shuffle.
+        return self._as_result(rows).coalesce(1).sortWithinPartitions(*self.table.keys)
 
     def _day_of_key(self) -> Column:
         day = F.regexp_extract(self.table.lookup_column, _LEADING_DAY, 0)

@@ -53,7 +53,8 @@ class LiveTopSongs(StreamJob):
             changed = scratch.keep(arrived.join(held, "source_file", "left").where(current).select(_DELIVERY))
 
             added = enrich_plays(valid_plays(join_lookup(raw_plays, changed, _DELIVERY, "left_semi")), tracks)
-            kept = join_lookup(stored.where(~is_marker & (F.col("batch_id") != batch_id)), changed, _DELIVERY, "left_semi")
+            from_other_batches = stored.where(~is_marker & (F.col("batch_id") != batch_id))
+            kept = join_lookup(from_other_batches, changed, _DELIVERY, "left_semi")
             listens = added.withColumn("batch_id", F.lit(batch_id)).select(self._schema.names).unionByName(kept)
             self.warehouse.replace_slices(listens, changed)
         self.warehouse.publish(f"batch-{batch_id}", self.limits, prune=True)

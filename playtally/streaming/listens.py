@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.dates import distinct_days, on_days
 from playtally.functions.numbers import floor_div
 from playtally.operators.cleaning import valid_plays, valid_tracks
-from playtally.operators.listens import enrich_plays, song_tallies, sum_tallies
+from playtally.operators.listens import enrich_plays, genre_counts, sum_tallies
 from playtally.schemas import DAY, INSTANT, LISTENS, LONG, TEXT, record
 from playtally.sources import storage
 from playtally.streaming.runtime import BatchLog, StreamJob
@@ -75,7 +75,7 @@ class SlidingGenreCounts(StreamJob):
 
     def apply(self, plays: DataFrame, tracks: DataFrame, batch_id: int) -> None:
         hour = F.timestamp_seconds(floor_div(F.unix_seconds("listen_ts"), _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
-        hourly = sum_tallies(song_tallies(plays.withColumn("hour", hour), tracks, "hour"), "hour", "track_genre")
+        hourly = genre_counts(plays.withColumn("hour", hour), tracks, "hour")
         windowed = hourly.withColumn("window", F.window("hour", f"{self.hours} hours", "1 hour")).withColumns(
             {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         )

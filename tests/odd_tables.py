@@ -58,10 +58,11 @@ def _resent_plays(dice: random.Random, plays: list[tuple]) -> list[tuple]:
 
 def _songs(dice: random.Random) -> list[tuple]:
     def song(track: str | None) -> tuple:
-        return track, dice.choice(NAMES), dice.choice(DURATIONS), dice.choice(GENRES + ["", None]), dice.choice(["A", "B", None])
+        return track, *map(dice.choice, (NAMES, DURATIONS, GENRES + ["", None], ["A", "B", None]))
 
     rows = [song(dice.choice(TRACKS + ["unplayed", "", None])) for _ in range(60)]
-    return rows + dice.sample(rows, 6) + [("t0", "Hit", "200001", "acoustic", "A"), ("quiet", "Quiet", "1", "silence", "C")]
+    rows += dice.sample(rows, 6)
+    return rows + [("t0", "Hit", "200001", "acoustic", "A"), ("quiet", "Quiet", "1", "silence", "C")]
 
 
 def _users(dice: random.Random) -> list[tuple]:
@@ -82,11 +83,14 @@ def _landing_files() -> list[tuple]:
     good = f"{PLAY_HEADER}\n1,t1,2024-06-25\n1,t1,2024-06-25\n   \n2,t2,2024-06-25\n,,\n3,t1\n"
     fixed = {"raw/reference/songs.csv": songs, "raw/reference/users.csv": USER_HEADER, "raw/streams/": ""}
     runs = {
-        1: fixed | {"raw/streams/a.csv": good, "raw/streams/é [1].x.csv": good.replace("\n", "\r"), "raw/streams/b.csv": good},
+        1: fixed
+        | {"raw/streams/a.csv": good, "raw/streams/é [1].x.csv": good.replace("\n", "\r"), "raw/streams/b.csv": good},
         2: fixed | {"raw/streams/a.csv": good, "raw/streams/deep/bad.csv": "user_id\n", "raw/streams/z.csv": ""},
         3: fixed
         | {
-            "raw/reference/songs.csv": "\ufefftrack_genre,duration_ms,track_id,track_name,track_id\r\nrock,5,t1,N,t9\r\n",
+            "raw/reference/songs.csv": (
+                "\ufefftrack_genre,duration_ms,track_id,track_name,track_id\r\nrock,5,t1,N,t9\r\n"
+            ),
             "raw/streams/a.csv": '"listen_time",x,"user_id",,track_id\r\n2024-06-26,"a,b",5,,"t1",surplus\r\n',
             "raw/streams/b.csv": PLAY_HEADER,
             "raw/streams/deep/ok.csv": good,
@@ -119,7 +123,7 @@ def _export_files() -> list[tuple]:
     kpi = {"date_genre": "2023-01-02#é", "listen_date": "2023-01-02", "listen_count": 1}
     song = {"date_genre": "2023-01-02#pop", "rank": 1, "track_id": "t1", "track_name": "N", "listen_count": 2}
     genre = {"listen_date": "2023-01-02", "rank": 1, "track_genre": "pop", "listen_count": 3}
-    bad_lines = ['{"rank":1,"listen_date":"2023', "[]", "7", "null", "{'rank':1}", json.dumps(genre) + " x", {"rank": 1}]
+    bad_lines = ['{"rank":1,"listen_date":"2023', "[]", "7", "null", "{'rank':1}", json.dumps(genre) + " x"]
     return [
         (1, "processed/genre_daily_kpis/a.json", lines(kpi | {"avg_listening_time_per_user_ms": 0.1}, " ", "\t")),
         (1, "processed/genre_daily_kpis/b.json", '{"date_genre":"no day","avg_listening_time_per_user_ms":-1.005}\r'),
@@ -131,7 +135,7 @@ def _export_files() -> list[tuple]:
         (2, "processed/genre_daily_kpis/a.json", json.dumps(kpi | {"listen_count": 9}, ensure_ascii=False) + "\r\n"),
         (2, "processed/top_songs/empty.json", ""),
         (3, "processed/top_songs/a.json", lines(song | {"listen_count": 99})),
-        (3, "processed/top_genres/a.json", lines(*bad_lines, genre | {"listen_date": None})),
+        (3, "processed/top_genres/a.json", lines(*bad_lines, {"rank": 1}, genre | {"listen_date": None})),
         (10, "processed/top_songs/a.json", lines(song | {"rank": 2, "track_id": "t2"})),
         (11, "processed/top_songs_old/a.json", "{"),
     ]

@@ -59,7 +59,8 @@ def test_daily_listeners_are_within_five_percent(spark, folder):
     truths = exact(folder, daily_sql.GENRE_DAILY_KPIS, "listen_date", "track_genre")
     estimates = keyed(estimated.to_pylist(), "listen_date", "track_genre")
     assert_close_listeners(estimates, truths)
-    assert all(row["total_listening_time_ms"] == truths[key]["total_listening_time_ms"] for key, row in estimates.items())
+    for key, row in estimates.items():
+        assert row["total_listening_time_ms"] == truths[key]["total_listening_time_ms"]
 
     database = duckdb_over(folder).register("estimated", estimated)
     average = time_per_listener("total_listening_time_ms", "approx_listeners")
@@ -90,7 +91,8 @@ def test_heavy_tracks_include_all_above_one_percent_and_none_below_half(spark, f
 def test_quantiles_are_within_one_percent_in_rank(spark, folder):
     per_user = f"SELECT listen_date, track_genre, sum(duration_ms) AS ms FROM {LISTENS} GROUP BY 1, 2, user_id"
     key = ("listen_date", "track_genre")
-    truths = exact(folder, f"SELECT listen_date, track_genre, list(ms ORDER BY ms) AS sums FROM ({per_user}) GROUP BY ALL", *key)
+    in_order = f"SELECT listen_date, track_genre, list(ms ORDER BY ms) AS sums FROM ({per_user}) GROUP BY ALL"
+    truths = exact(folder, in_order, *key)
     estimates = keyed(records(trends.approx_listening_time_quantiles(spark, folder)), *key)
     assert estimates.keys() == truths.keys()
     for key, row in estimates.items():

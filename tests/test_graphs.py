@@ -93,8 +93,11 @@ def test_similar_audiences_are_all_found(spark, threshold):
     plays = table(spark, "track_id string, user_id long", [(t, u) for t in audiences for u in [*audiences[t]] * 2])
 
     large_enough = sorted(track for track, users in audiences.items() if len(users) >= 10)
-    pairs = [(a, b, len(audiences[a] & audiences[b]), len(audiences[a] | audiences[b])) for a, b in combinations(large_enough, 2)]
-    expected = [(a, b, shared, shared / either) for a, b, shared, either in pairs if Fraction(shared, either) >= threshold]
+    expected = []
+    for a, b in combinations(large_enough, 2):
+        shared, either = len(audiences[a] & audiences[b]), len(audiences[a] | audiences[b])
+        if Fraction(shared, either) >= threshold:
+            expected.append((a, b, shared, shared / either))
     assert ("edge a", "edge b", 10, 0.5) in expected
     assert bag(similar_audiences(plays, threshold=threshold)) == bag(expected)
 

@@ -54,7 +54,8 @@ def test_the_gate_names_the_first_failing_file_and_its_columns(landed):
 def test_a_failed_run_is_reported_and_replaces_no_slice(spark, tmp_path, landed):
     warehouse = Warehouse(spark, str(tmp_path))
     history.rebuild_store(landed, warehouse, str(tmp_path / "failed"))
-    assert bag(spark.read.parquet(str(tmp_path / "failed"))) == bag([(2, "raw/streams/b.csv", ["listen_time", "user_id"])])
+    failed = spark.read.parquet(str(tmp_path / "failed"))
+    assert bag(failed) == bag([(2, "raw/streams/b.csv", ["listen_time", "user_id"])])
     assert bag(warehouse.store.read().groupBy("source_file").count()) == bag([("a", 7)])
 
 

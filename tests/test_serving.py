@@ -37,10 +37,11 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
 
 def test_an_upsert_replaces_whole_rows_and_touches_only_their_days(spark, tmp_path, board):
     other_day = file_states(tmp_path / f"top_genres/key_group={NEXT_DAY}")
-    rows = table(spark, TOP_GENRES.schema, [(DAY, 1, None, 9), ("someday", 1, "pop", 1)]).withColumn("written_by", F.lit("2"))
+    changed = [(DAY, 1, None, 9), ("someday", 1, "pop", 1)]
+    rows = table(spark, TOP_GENRES.schema, changed).withColumn("written_by", F.lit("2"))
     for _ in range(2):
         board.upsert(rows)
-        assert bag(board.read()) == bag([(DAY, 1, None, 9), ("someday", 1, "pop", 1), *BOARD[1:]])
+        assert bag(board.read()) == bag(changed + BOARD[1:])
     assert file_states(tmp_path / f"top_genres/key_group={NEXT_DAY}") == other_day
     assert board.lookup("someday").count() == 1
 
@@ -80,7 +81,8 @@ def test_exports_load_into_the_serving_tables_unchanged(spark, tmp_path):
     assert len(list((exports / "top_songs").glob("*.json"))) == 1
 
     for load_id in ("a", "b"):
-        assert load_exports(spark, str(exports), serving, load_id) == {name: len(rows) for name, rows in RESULTS.items()}
+        loaded = load_exports(spark, str(exports), serving, load_id)
+        assert loaded == {name: len(rows) for name, rows in RESULTS.items()}
     for result in RESULT_TABLES:
         assert bag(ServingTable(spark, serving, result).read()) == bag(RESULTS[result.name])
     stored = ServingTable(spark, serving, GENRE_KPIS).read_stored().where(F.col("date_genre") == f"{DAY}#rock").first()
@@ -125,5 +127,6 @@ def test_a_history_of_loads_adds_to_stored_rows_and_reports_failures(spark, tmp_
 
     assert loaded == {"genre_daily_kpis": 0, "top_songs": 0, "top_genres": 3}
     assert json.loads((tmp_path / "reports/loaded_records.json").read_text()) == loaded
-    assert bag(spark.read.parquet(str(tmp_path / "reports/failed_loads"))) == bag([(2, 2, "processed/top_songs/a.json")])
+    failed = spark.read.parquet(str(tmp_path / "reports/failed_loads"))
+    assert bag(failed) == bag([(2, 2, "processed/top_songs/a.json")])
     assert bag(board.read()) == bag([(DAY, 1, None, 11), (DAY, 2, None, 32), *BOARD[2:]])

@@ -4,6 +4,7 @@ import os
 import random
 import uuid
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -119,7 +120,7 @@ def test_a_late_play_merges_sessions_across_days_and_an_old_file_is_still_read(s
         return arrow_table(RAW_PLAYS, [("f", at("2024-07-01"), "1", "t", time) for time in times])
 
     job, feed = LiveSessions(spark, str(tmp_path / "job")), Feed(spark, tmp_path / "feed")
-    marathon = [f"2024-06-{day} {hour:02}:{minute}" for day in (20, 21, 22, 23) for hour in range(24) for minute in ("00", "30")]
+    marathon = [f"{at('2024-06-20') + timedelta(minutes=30 * n):%Y-%m-%d %H:%M}" for n in range(4 * 48)]
     feed.drop(plays_at([*marathon, "2024-06-24 00:30"]))
     job.start(feed.stream).awaitTermination()
     assert job.read().count() == 2

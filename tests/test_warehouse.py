@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 import pytest
-from hypothesis import HealthCheck, Phase, example, given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
 from playtally.operators.ranking import Limits
@@ -39,7 +39,7 @@ play_lists = st.lists(st.tuples(st.integers(1, 3), st.sampled_from("abx"), st.sa
 batches = st.dictionaries(st.sampled_from(["1", "001", "x=y"]), play_lists, min_size=1)
 
 
-@settings(max_examples=3, deadline=None, database=None, phases=[Phase.explicit, Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(max_examples=3, deadline=None, database=None, phases=[Phase.explicit, Phase.generate])
 @given(st.lists(st.tuples(batches, st.booleans()), min_size=2, max_size=4))
 @example([({"1": [(1, "a", DAYS[0])]}, True), ({"1": [(1, "a", DAYS[1])]}, False), ({"1": [], "001": []}, True)])
 def test_any_sequence_of_batches_publishes_what_a_full_recomputation_would(spark, tmp_path_factory, steps):
@@ -94,5 +94,6 @@ def test_the_copy_by_day_holds_the_same_rows_and_leaves_the_store_alone(spark, t
     before = file_states(tmp_path / "listens")
 
     assert bag(copy_by_day(warehouse.store, str(tmp_path / "by_day"))) == bag(warehouse.store.read())
-    assert sorted(path.name for path in (tmp_path / "by_day").glob("listen_date=*")) == [f"listen_date={day}" for day in DAYS[:2]]
+    folders = sorted(path.name for path in (tmp_path / "by_day").glob("listen_date=*"))
+    assert folders == [f"listen_date={day}" for day in DAYS[:2]]
     assert file_states(tmp_path / "listens") == before
