@@ -11,7 +11,7 @@ from playtally.functions.dates import day_text, utc_day, week_start
 from playtally.functions.numbers import floor_div
 from playtally.operators.kpis import DAY_AND_GENRE
 from playtally.operators.listens import sum_tallies
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import join_dimension
 
 UNKNOWN_COUNTRY = "unknown"
 UNKNOWN_DECADE = -1
@@ -29,7 +29,7 @@ def with_audience(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     age = F.col("user_age")
     decade = F.when(age.between(0, OLDEST_AGE), (age - age % 10).cast("int"))
     segments = profiles.select("user_id", "user_country", decade.alias("age_decade"))
-    return join_lookup(rows, segments, ["user_id"], "left").fillna(
+    return join_dimension(rows, segments, ["user_id"], "left").fillna(
         {"user_country": UNKNOWN_COUNTRY, "age_decade": UNKNOWN_DECADE}
     )
 
@@ -73,7 +73,7 @@ def implausible_days(plays: DataFrame, tracks: DataFrame, limit_ms: int = MS_PER
     longest = tracks.groupBy("track_id").agg(F.max("duration_ms").alias("duration_ms"))
     counted = plays.groupBy("user_id", "listen_date", "track_id").agg(F.count("*").alias("plays"))
     return (
-        join_lookup(counted, longest, ["track_id"], "left")
+        join_dimension(counted, longest, ["track_id"], "left")
         .groupBy("user_id", "listen_date")
         .agg(
             F.sum(F.col("plays") * F.coalesce("duration_ms", F.lit(0))).alias("listening_time_ms"),

@@ -7,7 +7,7 @@ from playtally.functions.dates import day_text, week_start
 from playtally.operators import listens
 from playtally.operators.kpis import DAY_AND_GENRE
 from playtally.operators.ranking import Limits, genre_order, song_order, top_per_group
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import join_dimension
 
 
 def _days_earlier(value: str, days: int, series: str, day: str) -> Column:
@@ -108,7 +108,7 @@ def weekly_artist_chart(plays: DataFrame, tracks: DataFrame, places: int = 20) -
     """Each week's most played artists. A play counts once for every artist that its track is listed under."""
     artists = tracks.select("track_id", "artist_name").where(F.col("artist_name") != "").distinct()
     weekly = (
-        join_lookup(plays, artists, ["track_id"])
+        join_dimension(plays, artists, ["track_id"])
         .groupBy(week_start("listen_date").alias("week_start"), "artist_name")
         .agg(F.count("*").alias("play_count"), F.count_distinct("user_id").alias("unique_listeners"))
     )

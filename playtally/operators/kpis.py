@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_genre_key, day_text
 from playtally.functions.numbers import average
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import join_dimension
 from playtally.schemas import GENRE_KPIS
 
 DAY_AND_GENRE = ("listen_date", "track_genre")
@@ -44,7 +44,7 @@ def kpis_without_repeats(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     genres = tracks.groupBy("track_id", "track_genre").agg(
         F.count("*").alias("catalog_rows"), F.max("duration_ms").alias("total_listening_time_ms")
     )
-    merged = join_lookup(distinct_plays, genres, ["track_id"]).withColumn("listen_count", F.lit(1))
+    merged = join_dimension(distinct_plays, genres, ["track_id"]).withColumn("listen_count", F.lit(1))
     return genre_daily_kpis(merged, F.sum(F.col("copies") * F.col("catalog_rows")).alias("raw_listen_count"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_text
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import fits_broadcast, join_dimension
 from playtally.schemas import LISTENS
 
 _SUMS = ("listen_count", "total_listening_time_ms")
@@ -22,7 +22,7 @@ _SUMS = ("listen_count", "total_listening_time_ms")
 
 def enrich_plays(plays: DataFrame, tracks: DataFrame, on: Sequence[str] = ("track_id",)) -> DataFrame:
     """One row per listen, with the name, genre and duration that the catalog has now."""
-    return join_lookup(plays, tracks.select(*on, "track_name", "track_genre", "duration_ms"), on)
+    return join_dimension(plays, tracks.select(*on, "track_name", "track_genre", "duration_ms"), on)
 
 
 def with_text_days(listens: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _count_then_join(plays: DataFrame, per_play: DataFrame, keys: Sequence[str])
     """Plays are counted before the join, so it never shuffles them one by one however large the catalog."""
     counted = plays.groupBy(*keys, "track_id").agg(F.count("*").alias("plays"))
     return (
-        join_lookup(counted, per_play, ["track_id"])
+        join_dimension(counted, per_play, ["track_id"])
         .withColumns({name: F.col("plays") * F.col(name) for name in _SUMS})
         .drop("plays")
     )
@@ -57,12 +57,15 @@ def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
 
 def genre_tallies(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """One tally per play and genre of its track, with all columns of the play."""
-    return join_lookup(plays, _per_play(tracks, "track_genre"), ["track_id"])
+    return join_dimension(plays, _per_play(tracks, "track_genre"), ["track_id"])
 
 
 def genre_counts(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:
-    """One tally per value of `keys` and genre."""
-    return sum_tallies(_count_then_join(plays, _per_play(tracks, "track_genre"), keys), *keys, "track_genre")
+    """One tally per value of `keys` and genre. With a broadcast catalog, nothing but these tallies is shuffled."""
+    per_play = _per_play(tracks, "track_genre")
+    if fits_broadcast(per_play):
+        return sum_tallies(plays.join(F.broadcast(per_play), "track_id"), *keys, "track_genre")
+    return sum_tallies(_count_then_join(plays, per_play, keys), *keys, "track_genre")
 
 
 def song_counts(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:

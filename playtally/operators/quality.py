@@ -11,7 +11,7 @@ from playtally.functions.parsing import empty_to_null, readable_instant, readabl
 from playtally.operators.cleaning import is_valid_play, is_valid_track, type_catalog, type_plays
 from playtally.operators.frames import literal_rows, stack
 from playtally.operators.quantiles import exact_quantiles
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import join_dimension
 from playtally.schemas import REQUIRED_COLUMNS
 from playtally.workspace import materialize
 
@@ -28,7 +28,7 @@ _READERS = {
 def _with_valid_rows(plays: DataFrame, raw_songs: DataFrame, name: str = "valid_rows") -> DataFrame:
     """Add the number of valid catalog rows of each track: 0 if all are invalid, null if it is not listed."""
     listed = type_catalog(raw_songs).groupBy("track_id").agg(F.count_if(is_valid_track()).alias(name))
-    return join_lookup(plays, listed, ["track_id"], "left")
+    return join_dimension(plays, listed, ["track_id"], "left")
 
 
 def _plays_where(condition: Column) -> Column:

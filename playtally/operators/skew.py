@@ -4,9 +4,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from playtally.workspace import materialize
 
+# The most that a table may measure, as uncompressed rows, and still be sent to every executor.
+BROADCAST_BYTES = 128 * 2**20
+
+_BYTES_PER_FIELD = 16
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of text and numbers is small enough to broadcast. Never in a session that forbids it.
+
+    Spark's own threshold is low because it is held against an estimate from compressed files. A table
+    whose estimate lies between that threshold and `BROADCAST_BYTES` is read once and measured.
+    """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if threshold < 0 or estimate > BROADCAST_BYTES:
+        return False
+    if estimate <= threshold:
+        return True
+    lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType == StringType()]
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_lookup` for the catalog or the users, which are worth measuring to spare the facts a shuffle."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return join_lookup(facts, dimension, keys, how)
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join a large, skewed table to a lookup table of any size.

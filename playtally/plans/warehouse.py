@@ -7,17 +7,18 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.functions.dates import on_days
+from playtally.functions.dates import distinct_days, on_days
 from playtally.operators import ranking
 from playtally.operators.cleaning import valid_plays, valid_tracks
 from playtally.operators.deliveries import file_names
 from playtally.operators.kpis import genre_daily_kpis
 from playtally.operators.listens import as_tallies, enrich_plays, song_daily_counts
 from playtally.operators.ranking import Limits
+from playtally.operators.skew import fits_broadcast
 from playtally.plans.parallel import for_each, side_by_side
 from playtally.schemas import GENRE_KPIS, LISTENS, RESULT_TABLES, TOP_GENRES, TOP_SONGS, ResultTable
 from playtally.sources import exports, storage
-from playtally.sources.listen_store import ListenStore, days_in_slices
+from playtally.sources.listen_store import ListenStore, in_slices
 from playtally.sources.serving import ServingTable
 from playtally.workspace import Scratch
 
@@ -75,22 +76,33 @@ class Warehouse:
         self.export_folder = storage.join(folder, "exports")
         self._backlog_path = storage.join(folder, "backlog.json")
 
-    def ingest(self, raw_plays: DataFrame, raw_songs: DataFrame, files: DataFrame | None = None) -> None:
+    def ingest(
+        self, raw_plays: DataFrame, raw_songs: DataFrame, files: DataFrame | None = None, scanned: bool = False
+    ) -> None:
         """Clean plays, join them to the catalog as it is now, and replace the slices of their files.
 
-        Pass `files` when a file may have no rows at all, so that its slice is emptied too.
+        Pass `files` when a file may have no rows at all, so that its slice is emptied too. Plays that
+        were `scanned` straight from their files are stored without a shuffle if the catalog fits a broadcast.
         """
-        listens = enrich_plays(valid_plays(raw_plays), valid_tracks(raw_songs))
-        self.replace_slices(listens, file_names(raw_plays) if files is None else files.select("source_file"))
-
-    def replace_slices(self, listens: DataFrame, files: DataFrame) -> None:
+        tracks = valid_tracks(raw_songs)
+        self.replace_slices(
+            enrich_plays(valid_plays(raw_plays), tracks),
+            file_names(raw_plays) if files is None else files,
+            regroup=not (scanned and fits_broadcast(tracks)),
+        )
+
+    def replace_slices(self, listens: DataFrame, files: DataFrame, regroup: bool = True) -> None:
+        """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""
         backlog = self._read_backlog()
-        if backlog.published_as is not None:
-            names = {row.source_file for row in files.select("source_file").collect()}
-            backlog.files = sorted(names.union(backlog.files))
-            backlog.days = sorted(days_in_slices(self.store.read(), names).union(backlog.days))
+        published = backlog.published_as is not None
+        # A first load has nothing to replace or to remember, so its files need not even be named.
+        names = {name for (name,) in files.select("source_file").collect()} if published or self.store.exists() else ()
+        replaced = self.store.slices(names)
+        if published:
+            backlog.files = sorted({*names, *backlog.files})
+            backlog.days = sorted(distinct_days(replaced).union(backlog.days))
             self._save_backlog(backlog)
-        self.store.replace(listens, files)
+        self.store.replace(listens, replaced, regroup)
 
     def publish(self, run_id: str, limits: Limits = Limits(), prune: bool = False) -> dict[str, int]:
         """Bring the serving tables up to date with the store, and return the rows put into each."""
@@ -99,7 +111,7 @@ class Warehouse:
         listens = self.store.read()
         days: Collection[str] | None = None
         if backlog.published_as == settings:
-            days = days_in_slices(listens, backlog.files).union(backlog.days)
+            days = distinct_days(in_slices(listens, backlog.files)).union(backlog.days)
             listens = listens.where(on_days("listen_date", days))
         else:
             self._save_backlog(_Backlog())

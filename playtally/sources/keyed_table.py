@@ -53,7 +53,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Put whole rows by key. `rows` has each key once; stored keys that it lacks stay."""
         if not storage.exists(self.spark, self.path):
-            self._write(self._partitioned(rows))
+            self.overwrite(rows)
             return
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(self._partitioned(rows))
@@ -61,6 +61,10 @@ class KeyedTable:
             untouched = self._partitioned(self.read(touched).join(incoming, self.keys, "left_anti"))
             self._write(incoming.unionByName(untouched))
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions that they fall into."""
+        self._write(self._partitioned(rows))
+
     def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of the table.
 
@@ -74,8 +78,7 @@ class KeyedTable:
         return stored if partitions is None else stored.where(F.col(PARTITION).isin(list(partitions)))
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        declared = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema])
-        return declared.withColumn(PARTITION, self._partition_of().cast("string"))
+        return rows.to(self.schema).withColumn(PARTITION, self._partition_of().cast("string"))
 
     def _write(self, rows: DataFrame) -> None:
         # Rebalancing splits large partitions, but would leave one task to create all the small files.

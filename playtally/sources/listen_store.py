@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.dates import distinct_days
 from playtally.schemas import LISTENS
 from playtally.sources import storage
 
@@ -16,29 +15,36 @@ from playtally.sources import storage
 class ListenStore:
     """Slices are sorted by day but not partitioned by it, so a corrected file leaves no old day behind.
 
-    Every slice also holds one marker row without a day. It makes a file that no longer has any
-    listens replace its old slice like any other, and readers never see it.
+    A slice that is replaced also gets a marker row without a day, which readers never see. It makes
+    a file that no longer has any listens overwrite its old slice like any other.
     """
 
     spark: SparkSession
     path: str
     schema: StructType = LISTENS
 
-    def replace(self, listens: DataFrame, files: DataFrame) -> None:
-        """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""
-        rows = listens.select(self.schema.names).unionByName(files, allowMissingColumns=True)
-        # Rebalancing packs small files into one task and splits a hot file over many.
-        storage.replace_partitions(rows.hint("rebalance", "source_file"), self.path, "source_file", ["listen_date"])
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.path)
 
-    def read_with_markers(self) -> DataFrame:
-        return storage.read_table(self.spark, self.path, self.schema)
+    def replace(self, listens: DataFrame, replaced: DataFrame, regroup: bool = True) -> None:
+        """Make `listens` the whole content of their slices, and leave nothing of the `replaced` slices.
+
+        Regrouping packs small files into one task and splits a hot file over many. Listens that are
+        still in the order of a scan of their files are laid out like that already and need no shuffle.
+        """
+        markers = replaced.select("source_file").distinct()
+        rows = listens.select(self.schema.names).unionByName(markers, allowMissingColumns=True)
+        spread = rows.hint("rebalance", "source_file") if regroup else rows
+        storage.replace_partitions(spread, self.path, "source_file", ["listen_date"])
+
+    def slices(self, files: Collection[str]) -> DataFrame:
+        """The stored rows of the named files, with their markers."""
+        return in_slices(storage.read_table(self.spark, self.path, self.schema), files)
 
     def read(self) -> DataFrame:
-        return self.read_with_markers().where(F.col("listen_date").isNotNull())
+        return storage.read_table(self.spark, self.path, self.schema).where(F.col("listen_date").isNotNull())
 
 
-def days_in_slices(listens: DataFrame, files: Collection[str]) -> set[str]:
-    """The days on which the named slices have listens. No other slice is opened."""
-    if not files:
-        return set()
-    return distinct_days(listens.where(F.col("source_file").isin(list(files))))
+def in_slices(stored: DataFrame, files: Collection[str]) -> DataFrame:
+    """The rows of the named files. No other slice is opened."""
+    return stored.where(F.col("source_file").isin(list(files)))

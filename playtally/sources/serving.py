@@ -41,10 +41,11 @@ class ServingTable:
         """
         partitions = None if days is None else sorted(days)
         served = decimalize(rows, SERVED_DECIMALS).withColumns({"written_by": F.lit(run_id), "stale": F.lit(False)})
-        if not prune:
+        if prune:
+            self._rows.replace(served, partitions)
+        else:
             vanished = self._rows.read(partitions).join(rows, list(self.table.keys), "left_anti")
-            served = served.unionByName(vanished.withColumn("stale", F.lit(True)))
-        self._rows.replace(served, partitions)
+            self._rows.overwrite(served.unionByName(vanished.withColumn("stale", F.lit(True))))
 
     def read_stored(self) -> DataFrame:
         """Every served row as it is stored, with `written_by` and `stale`."""
@@ -52,22 +53,19 @@ class ServingTable:
 
     def read(self) -> DataFrame:
         """Every served row, in the columns and types of the result."""
-        return self._as_result(self._rows.read())
+        return self._rows.read().to(self.table.schema)
 
     def read_current(self) -> DataFrame:
         """The served rows that are not stale."""
-        return self._as_result(self._rows.read().where(~F.col("stale")))
+        return self._rows.read().where(~F.col("stale")).to(self.table.schema)
 
     def lookup(self, key: str) -> DataFrame:
         """The rows whose first key column is exactly `key`, in rank order. Only the key's day is read."""
         day = re.match(_LEADING_DAY, key)
         rows = self._rows.read_partition(day.group() if day else _NO_DAY).where(F.col(self.table.lookup_column) == key)
         # A key has a handful of rows, which one task puts in order without a shuffle.
-        return self._as_result(rows).coalesce(1).sortWithinPartitions(*self.table.keys)
+        return rows.to(self.table.schema).coalesce(1).sortWithinPartitions(*self.table.keys)
 
     def _day_of_key(self) -> Column:
         day = F.regexp_extract(self.table.lookup_column, _LEADING_DAY, 0)
         return F.when(day != "", day).otherwise(_NO_DAY)
-
-    def _as_result(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(f.name).cast(f.dataType) for f in self.table.schema])

@@ -5,7 +5,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -80,7 +79,7 @@ def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStr
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

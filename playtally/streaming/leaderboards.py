@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.operators.cleaning import valid_plays, valid_tracks
+from playtally.operators.frames import stack
 from playtally.operators.listens import enrich_plays
 from playtally.operators.ranking import Limits
 from playtally.operators.skew import join_lookup
@@ -23,7 +24,7 @@ class LiveTopSongs(StreamJob):
     """Keeps each file's latest delivery in the listen store, and republishes the days that change.
 
     A delivery may be split over batches and may even overtake an older one, so stored rows remember
-    their delivery and their batch.
+    their delivery and their batch, and every slice has a marker with the delivery that it holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits = Limits()):
@@ -44,19 +45,18 @@ class LiveTopSongs(StreamJob):
     def apply(self, raw_plays: DataFrame, tracks: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(raw_plays.groupBy("source_file").agg(F.max("delivery").alias("delivery")))
-            names = [row.source_file for row in arrived.select("source_file").collect()]
-            stored = self.warehouse.store.read_with_markers().where(F.col("source_file").isin(names))
+            stored = self.warehouse.store.slices([name for (name,) in arrived.select("source_file").collect()])
             is_marker = F.col("listen_date").isNull()
 
-            held = stored.where(is_marker).select("source_file", F.col("delivery").alias("held"))
+            held = stored.where(is_marker).groupBy("source_file").agg(F.max("delivery").alias("held"))
             current = F.col("held").isNull() | (F.col("held") <= F.col("delivery"))
             changed = scratch.keep(arrived.join(held, "source_file", "left").where(current).select(_DELIVERY))
 
             added = enrich_plays(valid_plays(join_lookup(raw_plays, changed, _DELIVERY, "left_semi")), tracks)
             from_other_batches = stored.where(~is_marker & (F.col("batch_id") != batch_id))
             kept = join_lookup(from_other_batches, changed, _DELIVERY, "left_semi")
-            listens = added.withColumn("batch_id", F.lit(batch_id)).select(self._schema.names).unionByName(kept)
-            self.warehouse.replace_slices(listens, changed)
+            listens = added.withColumn("batch_id", F.lit(batch_id)).select(self._schema.names)
+            self.warehouse.replace_slices(stack([listens, kept, changed]), changed)
         self.warehouse.publish(f"batch-{batch_id}", self.limits, prune=True)
 
     def read(self) -> DataFrame:
