@@ -64,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, [etl])
     add("transform", _transform, [etl])
     add("archive", _archive, [etl]).add_argument("--run-id")
+    add("refresh", _refresh, [etl]).add_argument("--run-id")
+    add("audit", _audit, [etl])
     watch = add("watch", _watch, [etl])
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when nothing is waiting")
     watch.add_argument("--max-files", type=int, help="the most files that one batch takes")
@@ -125,6 +127,19 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(EtlRun(spark, _config(args), args.run_id).archive_everything())))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish and export every day again from the store, without taking any files."""
+    print(json.dumps(asdict(EtlRun(spark, _config(args), args.run_id).refresh())))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the serving tables with a full recomputation, and fail with the days that differ."""
+    differences = EtlRun(spark, _config(args)).audit()
+    _print_rows(differences.orderBy("result_name", "listen_date"))
+    if not differences.isEmpty():
+        sys.exit("playtally: the serving tables differ from the store; `refresh` publishes them again")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a run whenever play files arrive."""
     ArrivalIngest(spark, _config(args)).start(args.every, args.max_files).awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import floor_div
 
+SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 

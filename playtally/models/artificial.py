@@ -8,6 +8,7 @@ signal, in robust standard deviations above the median, on a logarithmic scale.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.dates import SECONDS_PER_HOUR
 from playtally.functions.numbers import floor_div
 from playtally.operators.skew import join_lookup
 from playtally.workspace import Scratch, materialize
@@ -33,10 +34,11 @@ def account_signals(plays: DataFrame, tracks: DataFrame, scratch: Scratch) -> Da
     `looped_plays` is how many more times the account played `looped_track_id` in one day than the
     track's overall popularity explains, so that fans of a hit do not stand out.
     """
+    hour = floor_div(F.unix_seconds("listen_ts"), SECONDS_PER_HOUR)
     hourly = scratch.keep(
         plays.select("user_id", "listen_date", "track_id", "listen_ts")
         .distinct()
-        .groupBy("user_id", "listen_date", "track_id", floor_div(F.unix_seconds("listen_ts"), 3600).alias("hour"))
+        .groupBy("user_id", "listen_date", "track_id", hour.alias("hour"))
         .agg(F.count("*").alias("plays"))
     )
     all_plays = hourly.agg(F.sum("plays")).first()[0]

@@ -5,15 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import MICROS_PER_SECOND, day_text, utc_day
-from playtally.functions.numbers import floor_div
 from playtally.functions.parsing import empty_to_null, readable_instant, readable_long
 from playtally.operators.cleaning import is_valid_play, is_valid_track, type_catalog, type_plays
 from playtally.operators.frames import literal_rows, stack
-from playtally.operators.quantiles import exact_quantiles
 from playtally.operators.skew import join_dimension
 from playtally.schemas import REQUIRED_COLUMNS
-from playtally.workspace import materialize
 
 # How the typed input columns are read. All others are plain text.
 _READERS = {
@@ -153,24 +149,3 @@ def column_profiles(datasets: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         )
     )
-
-
-def arrival_lateness(plays: DataFrame) -> DataFrame:
-    """Per listening day: how many plays came late or from a clock ahead, and exact quantiles of the delay."""
-    delay = floor_div(F.unix_micros("arrived_at") - F.unix_micros("listen_ts"), MICROS_PER_SECOND)
-    delayed = plays.withColumns({"delay_s": delay, "late": utc_day("arrived_at") > F.col("listen_date")})
-    counts = materialize(
-        delayed.groupingSets(
-            [["listen_date", "delay_s"], ["listen_date", "source_file"]], "listen_date", "delay_s", "source_file"
-        ).agg(F.count("*").alias("count"), F.count_if("late").alias("late"))
-    )
-    by_delay = F.col("delay_s").isNotNull()
-    totals = counts.groupBy("listen_date").agg(
-        F.sum(F.when(by_delay, F.col("count"))).alias("play_count"),
-        F.count("source_file").alias("source_files"),
-        F.sum(F.when(by_delay, F.col("late"))).alias("late_plays"),
-        F.sum(F.when(F.col("delay_s") < 0, F.col("count")).otherwise(0)).alias("future_plays"),
-    )
-    percents = {"median_delay_s": 50, "p95_delay_s": 95, "max_delay_s": 100}
-    quantiles = exact_quantiles(counts.where(by_delay), ["listen_date"], "delay_s", percents)
-    return totals.join(quantiles, "listen_date").withColumn("listen_date", day_text("listen_date"))

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from playtally.workspace import materialize
 
-# The most that a table may measure, as uncompressed rows, and still be sent to every executor.
-BROADCAST_BYTES = 128 * 2**20
+# The most that a broadcast table may measure as uncompressed rows: in bytes, and as a share of any heap.
+MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_HEAP_SHARE = 1 / 32
 
 _BYTES_PER_FIELD = 16
 
@@ -18,17 +19,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of text and numbers is small enough to broadcast. Never in a session that forbids it.
 
     Spark's own threshold is low because it is held against an estimate from compressed files. A table
-    whose estimate lies between that threshold and `BROADCAST_BYTES` is read once and measured.
+    whose estimate lies between that threshold and the limit above is read once and measured.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if threshold < 0 or estimate > BROADCAST_BYTES:
+    if threshold < 0:
         return False
     if estimate <= threshold:
         return True
+    limit = min(MAX_BROADCAST_BYTES, MAX_BROADCAST_HEAP_SHARE * _smallest_heap(spark))
+    return estimate <= limit and _measured_bytes(table) <= limit
+
+
+def _smallest_heap(spark: SparkSession) -> int:
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    context = spark.sparkContext._jsc.sc()
+    return own if context.isLocal() else min(own, context.executorMemory() * 2**20)
+
+
+def _measured_bytes(table: DataFrame) -> int:
     lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType == StringType()]
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

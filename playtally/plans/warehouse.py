@@ -5,12 +5,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions.dates import distinct_days, on_days
 from playtally.operators import ranking
 from playtally.operators.cleaning import valid_plays, valid_tracks
 from playtally.operators.deliveries import file_names
+from playtally.operators.frames import stack
 from playtally.operators.kpis import genre_daily_kpis
 from playtally.operators.listens import as_tallies, enrich_plays, song_daily_counts
 from playtally.operators.ranking import Limits
@@ -20,7 +22,7 @@ from playtally.schemas import GENRE_KPIS, LISTENS, RESULT_TABLES, TOP_GENRES, TO
 from playtally.sources import exports, storage
 from playtally.sources.listen_store import ListenStore, in_slices
 from playtally.sources.serving import ServingTable
-from playtally.workspace import Scratch
+from playtally.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +116,7 @@ class Warehouse:
             days = distinct_days(in_slices(listens, backlog.files)).union(backlog.days)
             listens = listens.where(on_days("listen_date", days))
         else:
-            self._save_backlog(_Backlog())
+            self.forget_publications()
 
         with Scratch(self.spark) as scratch:
             results = compute_results(listens, limits, scratch, self.tables)
@@ -128,6 +130,25 @@ class Warehouse:
         log.info("run %s published %s for %s days", run_id, loaded, "all" if days is None else len(days))
         return loaded
 
+    def forget_publications(self) -> None:
+        """Make the next publication recompute every day."""
+        self._save_backlog(_Backlog())
+
+    def audit(self, limits: Limits = Limits()) -> DataFrame:
+        """The days on which a serving table differs from a full recomputation, by how many rows each way."""
+
+        def differences(table: ResultTable, expected: DataFrame) -> DataFrame:
+            served = self.serving[table].read_current()
+            signed = expected.withColumn("sign", F.lit(1)).unionByName(served.withColumn("sign", F.lit(-1)))
+            net = signed.groupBy(table.schema.names).agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+            return net.groupBy(F.lit(table.name).alias("result_name"), "listen_date").agg(
+                F.count_if(F.col("net") > 0).alias("missing_rows"), F.count_if(F.col("net") < 0).alias("wrong_rows")
+            )
+
+        with Scratch(self.spark) as scratch:
+            results = compute_results(self.store.read(), limits, scratch, self.tables)
+            return materialize(stack(differences(table, rows) for table, rows in results.items()))
+
     def export_published(self) -> None:
         """Replace the exports with the published results, which spares a scan of the whole store."""
         self._export({table: self.serving[table].read_current() for table in self.tables})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import audience, catalog, deliveries, quality
+from playtally.operators import audience, catalog, deliveries, quality, timeliness
 from playtally.operators.cleaning import valid_tracks
 from playtally.queries.inputs import Inputs, output_folder
 from playtally.sources import storage
@@ -35,7 +35,17 @@ def unknown_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's plays arrive, which tells when its figures settle."""
-    return quality.arrival_lateness(Inputs(spark, data_dir).valid_plays)
+    return timeliness.arrival_lateness(Inputs(spark, data_dir).valid_plays)
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day and genre's listens and listeners as they stood 0, 1, 3 and 7 days later, beside the final ones."""
+    return timeliness.kpis_as_known(Inputs(spark, data_dir).tallies)
+
+
+def hourly_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's plays against the same hour of the week before, to show files that are missing or doubled."""
+    return timeliness.hourly_volume(Inputs(spark, data_dir).valid_plays)
 
 
 def implausible_listening_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,3 +164,30 @@ SELECT source_file, version AS arrived_at,
        rows_before, size - shared AS rows_added, rows_before - shared AS rows_removed
 FROM compared
 """
+
+KPI_RESTATEMENTS = f"""
+SELECT listen_date, track_genre, days_after,
+       count(*) FILTER (known) AS listen_count, count(DISTINCT user_id) FILTER (known) AS unique_listeners,
+       count(*) AS final_listen_count, count(DISTINCT user_id) AS final_unique_listeners
+FROM (SELECT *, CAST({sql.utc("arrived_at")} AS DATE) <= day + days_after AS known
+      FROM (SELECT *, unnest([0, 1, 3, 7]) AS days_after FROM {sql.LISTENS}))
+GROUP BY listen_date, track_genre, days_after
+"""
+
+HOURLY_VOLUME_ALERTS = f"""
+WITH hourly AS (SELECT date_trunc('hour', listen_ts) AS hour_start, count(*) AS plays FROM {VALID_PLAYS} GROUP BY ALL),
+calendar AS (SELECT DISTINCT hour_start + to_days(unnest(range(8))) AS hour_start FROM hourly),
+compared AS (
+    SELECT c.hour_start, sum(coalesce(plays, 0)) FILTER (age = 0) AS play_count,
+           quantile_disc(coalesce(plays, 0), 0.5) FILTER (age > 0) AS usual_plays
+    FROM (SELECT *, unnest(range(8)) AS age FROM calendar) c
+    LEFT JOIN hourly h ON h.hour_start = c.hour_start - to_days(age)
+    GROUP BY c.hour_start
+)
+SELECT hour_start, CAST(play_count AS BIGINT) AS play_count, usual_plays,
+       CASE WHEN usual_plays < 10 THEN 'unknown' WHEN 2 * play_count < usual_plays THEN 'drop'
+            WHEN play_count > 2 * usual_plays THEN 'spike' ELSE 'normal' END AS status
+FROM compared
+WHERE play_count > 0
+   OR usual_plays > 0 AND hour_start + INTERVAL 1 HOUR <= (SELECT max({sql.utc("arrived_at")}) FROM {VALID_PLAYS})
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.dates import distinct_days, on_days
+from playtally.functions.dates import SECONDS_PER_HOUR, distinct_days, on_days
 from playtally.functions.numbers import floor_div
 from playtally.operators.cleaning import valid_plays, valid_tracks
 from playtally.operators.listens import enrich_plays, genre_counts, sum_tallies
@@ -13,8 +13,6 @@ from playtally.sources import storage
 from playtally.streaming.runtime import BatchLog, StreamJob
 from playtally.workspace import Scratch
 
-_SECONDS_PER_HOUR = 3600
-
 
 class ListenAppender(StreamJob):
     """Appends the listens of arriving plays. The file sink's log makes each appear exactly once."""
@@ -74,7 +72,7 @@ class SlidingGenreCounts(StreamJob):
         return self._start_batches(plays, lambda batch, batch_id: self.apply(batch, tracks, batch_id), interval)
 
     def apply(self, plays: DataFrame, tracks: DataFrame, batch_id: int) -> None:
-        hour = F.timestamp_seconds(floor_div(F.unix_seconds("listen_ts"), _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
+        hour = F.timestamp_seconds(floor_div(F.unix_seconds("listen_ts"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
         hourly = genre_counts(plays.withColumn("hour", hour), tracks, "hour")
         windowed = hourly.withColumn("window", F.window("hour", f"{self.hours} hours", "1 hour")).withColumns(
             {"window_start": F.col("window.start"), "window_end": F.col("window.end")}

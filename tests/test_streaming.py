@@ -147,6 +147,20 @@ def test_arriving_files_are_served_once_across_a_bad_header_and_a_repeated_batch
     assert sorted(name for _, name in site.ledger()) == ["a b.csv", "c[1].csv", "c[1].csv", "evening[2].csv"]
 
 
+def test_the_watcher_takes_a_correction_that_arrives_alone_and_leaves_no_trace_when_idle(spark, tmp_path):
+    site = Deployment(spark, tmp_path)
+    job = ArrivalIngest(spark, site.config)
+    site.land({"morning.csv": MORNING, "evening.csv": EVENING.splitlines()[0]})
+    job.start().awaitTermination()
+
+    site.land({"evening.csv": EVENING})
+    job.start().awaitTermination()
+    site.assert_serves_the_example()
+
+    job.start().awaitTermination()
+    assert len(list((site.output / "manifests").glob("*.json"))) == 2
+
+
 def test_a_feed_folder_that_looks_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         read_feed(spark, str(tmp_path / "feed[1]"), RAW_PLAYS)

@@ -83,6 +83,14 @@ def test_a_new_limit_or_a_damaged_backlog_republishes_every_day(spark, tmp_path)
     assert warehouse.publish("4") == {"top_genres": 6}
 
 
+def test_an_audit_counts_the_rows_that_an_unpublished_correction_changes(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), [GENRE_KPIS])
+    ingest(warehouse, {"f": [(1, "a", DAYS[0]), (1, "b", DAYS[1])]})
+    warehouse.publish("first")
+    ingest(warehouse, {"f": [(1, "b", DAYS[0]), (1, "b", DAYS[1])]})
+    assert bag(warehouse.audit()) == bag([("genre_daily_kpis", DAYS[0], 1, 2)])
+
+
 def test_a_leaderboard_needs_a_place():
     with pytest.raises(ValueError):
         Limits(top_songs=0)
