@@ -7,7 +7,8 @@ from playtally.functions.dates import day_text, week_start
 from playtally.operators import listens
 from playtally.operators.kpis import DAY_AND_GENRE
 from playtally.operators.ranking import Limits, genre_order, song_order, top_per_group
-from playtally.operators.skew import join_dimension
+from playtally.operators.skew import join_dimension, join_lookup
+from playtally.workspace import materialize
 
 
 def _days_earlier(value: str, days: int, series: str, day: str) -> Column:
@@ -104,6 +105,43 @@ def top_songs_by_listeners(plays: DataFrame, tracks: DataFrame, places: int = Li
     )
 
 
+def top_songs_without(
+    plays: DataFrame, tracks: DataFrame, excluded: DataFrame, places: int = Limits.top_songs
+) -> DataFrame:
+    """The song leaderboard without the plays of the `excluded` pairs of `user_id` and `listen_date`.
+
+    `published_rank` is the song's place on the board of all plays, and null if it is not on it.
+    """
+    user_days = excluded.select("user_id", F.col("listen_date").cast("date"), F.lit(True).alias("excluded"))
+    marked = join_lookup(plays, user_days, ["user_id", "listen_date"], "left")
+    counts = materialize(
+        listens.song_counts(marked, tracks, "listen_date", "excluded")
+        .groupBy(*DAY_AND_GENRE, "track_id", "track_name")
+        .agg(
+            F.sum("listen_count").alias("listen_count"),
+            F.sum(F.when(F.col("excluded"), F.col("listen_count")).otherwise(0)).alias("excluded_listens"),
+        )
+    )
+    song = F.struct(*DAY_AND_GENRE, "track_id", "track_name").alias("song")
+    published = top_per_group(counts, DAY_AND_GENRE, song_order(), places)
+    remaining = counts.withColumn("listen_count", F.col("listen_count") - F.col("excluded_listens"))
+    return (
+        top_per_group(remaining.where(F.col("listen_count") > 0), DAY_AND_GENRE, song_order(), places)
+        .select("*", song)
+        .join(published.select(song, F.col("rank").alias("published_rank")), "song", "left")
+        .select(
+            day_text("listen_date"),
+            "track_genre",
+            "rank",
+            "track_id",
+            "track_name",
+            "listen_count",
+            "excluded_listens",
+            "published_rank",
+        )
+    )
+
+
 def weekly_artist_chart(plays: DataFrame, tracks: DataFrame, places: int = 20) -> DataFrame:
     """Each week's most played artists. A play counts once for every artist that its track is listed under."""
     artists = tracks.select("track_id", "artist_name").where(F.col("artist_name") != "").distinct()

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import day_text, period_label, period_start
+from playtally.functions.dates import day_text, period_label, period_start, week_start
 from playtally.operators.kpis import MEASURES, time_per_listener
 from playtally.operators.listens import sum_tallies
 
@@ -141,3 +141,27 @@ def active_listeners(plays: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFr
         .where(F.col("active_listeners").isNotNull())
         .withColumn("listen_date", day_text("listen_date"))
     )
+
+
+def listener_flows(tallies: DataFrame) -> DataFrame:
+    """Per week and genre: its new, retained and returning listeners, and those of the week before whom it lost.
+
+    Only weeks in which the genre has listeners get a row, so the week after the data ends loses nobody.
+    """
+    by_user = Window.partitionBy("track_genre", "user_id").orderBy("week_start")
+    absence = F.datediff("week_start", F.lag("week_start").over(by_user))
+    weekly = (
+        tallies.select("track_genre", "user_id", week_start("listen_date").alias("week_start"))
+        .distinct()
+        .withColumn("absence", absence)
+        .groupBy("week_start", "track_genre")
+        .agg(
+            F.count("*").alias("listeners"),
+            F.count_if(F.col("absence").isNull()).alias("new_listeners"),
+            F.count_if(F.col("absence") == 7).alias("retained_listeners"),
+            F.count_if(F.col("absence") > 7).alias("returning_listeners"),
+        )
+    )
+    week_before = Window.partitionBy("track_genre").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    lost = F.coalesce(F.max("listeners").over(week_before), F.lit(0)) - F.col("retained_listeners")
+    return weekly.withColumn("lost_listeners", lost).withColumn("week_start", day_text("week_start"))

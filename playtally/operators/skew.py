@@ -1,4 +1,4 @@
-"""Joins and numbering that stay spread out when one key holds a large share of the rows."""
+"""Joins and numbering that shuffle little, and stay spread out when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 MAX_BROADCAST_HEAP_SHARE = 1 / 32
 
 _BYTES_PER_FIELD = 16
+_SMALL_BYTES_PER_CORE = 4 * 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,7 +24,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """
     spark = table.sparkSession
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    estimate = _estimated_bytes(table)
     if threshold < 0:
         return False
     if estimate <= threshold:
@@ -32,6 +33,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate <= limit and _measured_bytes(table) <= limit
 
 
+def is_clustered(rows: DataFrame, key: str) -> bool:
+    """Whether the rows are spread over the cores with few values of `key` in each task, as a shuffle would leave them.
+
+    It takes a scan of the key column, which a small table is not worth.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE:
+        return False
+    pairs = rows.select(F.spark_partition_id().alias("task"), key).distinct()
+    pieces, tasks, keys = pairs.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(key)).first()
+    return 2 * tasks > cores and pieces <= 2 * (tasks + keys)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _smallest_heap(spark: SparkSession) -> int:
     own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     context = spark.sparkContext._jsc.sc()

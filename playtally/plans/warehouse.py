@@ -16,7 +16,7 @@ from playtally.operators.frames import stack
 from playtally.operators.kpis import genre_daily_kpis
 from playtally.operators.listens import as_tallies, enrich_plays, song_daily_counts
 from playtally.operators.ranking import Limits
-from playtally.operators.skew import fits_broadcast
+from playtally.operators.skew import fits_broadcast, is_clustered
 from playtally.plans.parallel import for_each, side_by_side
 from playtally.schemas import GENRE_KPIS, LISTENS, RESULT_TABLES, TOP_GENRES, TOP_SONGS, ResultTable
 from playtally.sources import exports, storage
@@ -83,15 +83,14 @@ class Warehouse:
     ) -> None:
         """Clean plays, join them to the catalog as it is now, and replace the slices of their files.
 
-        Pass `files` when a file may have no rows at all, so that its slice is emptied too. Plays that
-        were `scanned` straight from their files are stored without a shuffle if the catalog fits a broadcast.
+        Pass `files` when a file may have no rows at all, so that its slice is emptied too. If the catalog
+        fits a broadcast, plays that lie file by file are stored without a shuffle. That is so when they
+        were `scanned` straight from their files, and is otherwise found out.
         """
         tracks = valid_tracks(raw_songs)
-        self.replace_slices(
-            enrich_plays(valid_plays(raw_plays), tracks),
-            file_names(raw_plays) if files is None else files,
-            regroup=not (scanned and fits_broadcast(tracks)),
-        )
+        in_place = (scanned or is_clustered(raw_plays, "source_file")) and fits_broadcast(tracks)
+        listens = enrich_plays(valid_plays(raw_plays), tracks)
+        self.replace_slices(listens, file_names(raw_plays) if files is None else files, regroup=not in_place)
 
     def replace_slices(self, listens: DataFrame, files: DataFrame, regroup: bool = True) -> None:
         """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""

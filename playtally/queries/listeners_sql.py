@@ -102,3 +102,19 @@ SELECT listen_date, track_genre, count(*) AS play_count, count(*) FILTER (ms < f
        sum(ms) / nullif(sum(full_ms), 0) AS played_share
 FROM timed GROUP BY listen_date, track_genre
 """
+
+GENRE_LISTENER_FLOWS = f"""
+WITH active AS (SELECT DISTINCT track_genre, user_id, {sql.monday("day")} AS week FROM {LISTENS}),
+states AS (
+    SELECT w.week, w.track_genre, bool_or(a.week = w.week) AS is_active,
+           bool_or(a.week = w.week - 7) AS last_week, bool_or(a.week < w.week) AS ever_before
+    FROM (SELECT DISTINCT track_genre, week FROM active) w JOIN active a USING (track_genre)
+    GROUP BY w.week, w.track_genre, user_id
+)
+SELECT CAST(week AS VARCHAR) AS week_start, track_genre, count(*) FILTER (is_active) AS listeners,
+       count(*) FILTER (is_active AND NOT ever_before) AS new_listeners,
+       count(*) FILTER (is_active AND last_week) AS retained_listeners,
+       count(*) FILTER (is_active AND ever_before AND NOT last_week) AS returning_listeners,
+       count(*) FILTER (last_week AND NOT is_active) AS lost_listeners
+FROM states GROUP BY week, track_genre
+"""

@@ -6,6 +6,7 @@ from playtally.operators import audience, catalog, charts, estimates, periods
 from playtally.operators.listens import enrich_plays
 from playtally.queries.inputs import Inputs, output_folder
 from playtally.sources import storage
+from playtally.workspace import materialize
 
 
 def genre_period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,13 @@ def top_songs_by_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.top_songs_by_listeners(inputs.valid_plays, inputs.tracks)
 
 
+def top_songs_from_plausible_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song leaderboard without accounts' days of over 24 hours of listening, beside the published places."""
+    inputs = Inputs(spark, data_dir)
+    implausible = materialize(audience.implausible_days(inputs.valid_plays, inputs.tracks))
+    return charts.top_songs_without(inputs.valid_plays, inputs.tracks, implausible)
+
+
 def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's twenty most played artists, with their listeners and last week's place."""
     inputs = Inputs(spark, data_dir)

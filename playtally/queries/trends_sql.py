@@ -1,6 +1,7 @@
 """DuckDB statements of the exact results in `trends.py`."""
 
 from playtally.queries import sql_fragments as sql
+from playtally.queries.quality_sql import IMPLAUSIBLE_LISTENING_DAYS
 from playtally.queries.sql_fragments import LISTENS, PROFILES, TRACKS, VALID_PLAYS
 
 _AVERAGE = sql.time_per_listener("sum(duration_ms)", "count(DISTINCT user_id)")
@@ -130,3 +131,14 @@ SELECT listen_date, CAST(row_number() OVER (PARTITION BY listen_date ORDER BY su
 FROM (SELECT *, (listeners - usual_listeners) / sqrt(usual_listeners + 1) AS surge FROM compared)
 WHERE surge > 0 QUALIFY rank <= 10
 """
+
+_PLAUSIBLE_LISTENS = f"(SELECT * FROM {LISTENS} ANTI JOIN ({IMPLAUSIBLE_LISTENING_DAYS}) USING (user_id, listen_date))"
+
+TOP_SONGS_FROM_PLAUSIBLE_DAYS = f"""
+SELECT kept.*, published.listen_count - kept.listen_count AS excluded_listens,
+       CASE WHEN published.rank <= 3 THEN published.rank END AS published_rank
+FROM {sql.ranked_songs(_PLAUSIBLE_LISTENS)} kept JOIN {sql.ranked_songs(LISTENS)} published
+  ON (kept.listen_date, kept.track_genre, kept.track_id, kept.track_name)
+     IS NOT DISTINCT FROM (published.listen_date, published.track_genre, published.track_id, published.track_name)
+WHERE kept.rank <= 3
+"""
