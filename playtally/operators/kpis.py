@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import date_genre_key, day_text
 from playtally.functions.numbers import average
+from playtally.operators.frames import stack
 from playtally.operators.skew import join_dimension
 from playtally.schemas import GENRE_KPIS
 
 DAY_AND_GENRE = ("listen_date", "track_genre")
 MEASURES = ("listen_count", "unique_listeners", "total_listening_time_ms")
 
+_SIDES = ("old", "new")
+
 
 def time_per_listener() -> Column:
     return average(F.col("total_listening_time_ms"), F.col("unique_listeners")).alias("avg_listening_time_per_user_ms")
@@ -54,16 +57,40 @@ def kpi_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     def figures(kpis: DataFrame, side: str) -> DataFrame:
         return kpis.select(*DAY_AND_GENRE, F.struct(*MEASURES).alias(side))
 
-    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
-    return (
-        figures(old, "old")
-        .join(figures(new, "new"), list(DAY_AND_GENRE), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            *DAY_AND_GENRE,
-            change_type.alias("change_type"),
-            *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in MEASURES for side in ("old", "new")],
+    return _changes(figures(old, "old").join(figures(new, "new"), list(DAY_AND_GENRE), "full"))
+
+
+def catalog_switch_impact(plays: DataFrame, tracks: DataFrame, next_tracks: DataFrame) -> DataFrame:
+    """The `kpi_changes` that backfilling all plays with `next_tracks` in place of `tracks` would cause.
+
+    Both editions are joined side by side, so the plays are read and shuffled once.
+    """
+
+    def figures(side: str) -> Column:
+        listeners = F.count(f"{side}_listens")
+        values = (F.sum(f"{side}_listens"), listeners, F.sum(f"{side}_ms"))
+        return F.when(listeners > 0, F.struct(*[value.alias(name) for value, name in zip(values, MEASURES)]))
+
+    editions = stack(
+        edition.select(
+            "track_id", "track_genre", F.lit(1).alias(f"{side}_listens"), F.col("duration_ms").alias(f"{side}_ms")
         )
+        for side, edition in zip(_SIDES, (tracks, next_tracks))
+    )
+    sums = [F.sum(f"{side}_{name}").alias(f"{side}_{name}") for side in _SIDES for name in ("listens", "ms")]
+    per_play = editions.groupBy("track_id", "track_genre").agg(*sums)
+    per_listener = join_dimension(plays, per_play, ["track_id"]).groupBy(*DAY_AND_GENRE, "user_id").agg(*sums)
+    daily = per_listener.groupBy(*DAY_AND_GENRE).agg(*[figures(side).alias(side) for side in _SIDES])
+    return _changes(daily.withColumn("listen_date", day_text("listen_date")))
+
+
+def _changes(compared: DataFrame) -> DataFrame:
+    """The days and genres whose `old` and `new` figures differ. A side without listens is null."""
+    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return compared.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *DAY_AND_GENRE,
+        change_type.alias("change_type"),
+        *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in MEASURES for side in _SIDES],
     )
 
 

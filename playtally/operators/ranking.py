@@ -73,3 +73,30 @@ def top_genres(genre_counts: DataFrame, places: int = Limits.top_genres) -> Data
         .withColumn("listen_date", day_text("listen_date"))
         .select(TOP_GENRES.schema.names)
     )
+
+
+def cutoff_ties(song_counts: DataFrame, places: int = Limits.top_songs) -> DataFrame:
+    """How firm the last place of each day and genre's song leaderboard is.
+
+    That place has `cutoff_listens`. Of the songs with exactly as many, `tied_on_board` are published and
+    `tied_left_out` lose by name or id alone. `lead_listens` is the gap to the best song left out, if any is.
+
+    The window runs over a group's different listen counts, of which n listens give at most sqrt(2n).
+    """
+    tied, reached, listens = F.col("tied"), F.col("reached"), F.col("listen_count")
+    downwards = Window.partitionBy(*DAY_AND_GENRE).orderBy(listens.desc())
+    levels = (
+        song_counts.groupBy(*DAY_AND_GENRE, "listen_count")
+        .agg(F.count("*").alias("tied"))
+        .withColumns({"reached": F.sum(tied).over(downwards), "next_count": F.lead(listens).over(downwards)})
+    )
+    holds_last_place = (reached - tied < places) & ((reached >= places) | F.col("next_count").isNull())
+    left_out = F.greatest(reached - places, F.lit(0))
+    return levels.where(holds_last_place).select(
+        day_text("listen_date"),
+        "track_genre",
+        listens.alias("cutoff_listens"),
+        (tied - left_out).alias("tied_on_board"),
+        left_out.alias("tied_left_out"),
+        F.when(left_out > 0, 0).otherwise(listens - F.col("next_count")).alias("lead_listens"),
+    )

@@ -35,14 +35,14 @@ def validate_run(
     validation.require_passed(verdicts(landed.where(F.col("run_id") == run_id), layout, required))
 
 
-def rebuild_store(landed: DataFrame, warehouse: Warehouse, report_path: str, layout: RawLayout = RawLayout()) -> None:
-    """Store what the runs would have left behind, and write the failed runs to `report_path`.
+def rebuild_store(landed: DataFrame, warehouse: Warehouse, report_folder: str, layout: RawLayout = RawLayout()) -> None:
+    """Store what the runs would have left behind, and write the failed runs to `failed_runs/` in `report_folder`.
 
     Only the last passing run that lists a name decides its slice, so no other version is parsed.
     """
     with Scratch(landed.sparkSession) as scratch:
         outcomes = scratch.keep(verdicts(landed, layout))
-        storage.write_table(outcomes.where(~F.col("passed")).drop("play_files", "passed"), report_path)
+        storage.write_table(outcomes.where(~F.col("passed")).drop("play_files", "passed"), report_folder, "failed_runs")
 
         play_files = landed.where(layout.is_top_level_play_file()).withColumn("source_file", files.source_file())
         passing = join_lookup(play_files, outcomes.where("passed").select("run_id"), ["run_id"], "left_semi")

@@ -50,7 +50,7 @@ def apply_loads(export_files: DataFrame, serving_folder: str, report_folder: str
     spark = export_files.sparkSession
     with Scratch(spark) as scratch:
         records = scratch.keep(loads.records_in(export_files))
-        failed = storage.write_table(loads.failed_loads(records), storage.join(report_folder, "failed_loads"))
+        failed = storage.write_table(loads.failed_loads(records), report_folder, "failed_loads")
         loaded = _upsert(loads.of_passing_loads(records, failed), serving_folder)
     storage.write_json(spark, storage.join(report_folder, "loaded_records.json"), loaded)
     return loaded

@@ -63,7 +63,7 @@ def etl_runs_from_raw_files(spark: SparkSession, data_dir: str, out_dir: str | N
     """The KPIs after all recorded runs, from raw CSV text. Writes the store, the KPIs and `failed_runs/`."""
     folder = output_folder(spark, out_dir, "run-history")
     warehouse = Warehouse(spark, folder, [GENRE_KPIS])
-    history.rebuild_store(Inputs(spark, data_dir).landing_files, warehouse, storage.join(folder, "failed_runs"), LAYOUT)
+    history.rebuild_store(Inputs(spark, data_dir).landing_files, warehouse, folder, LAYOUT)
     warehouse.publish("history", prune=True)
     return warehouse.serving[GENRE_KPIS].read()
 

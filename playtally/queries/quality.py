@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import audience, catalog, deliveries, quality, timeliness
+from playtally.operators import audience, catalog, deliveries, kpis, quality, timeliness
 from playtally.operators.cleaning import valid_tracks
 from playtally.queries.inputs import Inputs, output_folder
 from playtally.sources import storage
@@ -12,7 +12,7 @@ def quarantine_rejected_plays(spark: SparkSession, data_dir: str, out_dir: str |
     """Keep the plays that give no listen, each with its reason, in the table `quarantine/`."""
     inputs = Inputs(spark, data_dir)
     rejected = quality.rejected_plays(inputs.plays, inputs.songs).hint("rebalance")
-    return storage.write_table(rejected, storage.join(output_folder(spark, out_dir, "rejects"), "quarantine"))
+    return storage.write_table(rejected, output_folder(spark, out_dir, "rejects"), "quarantine")
 
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def files_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.files_to_backfill(inputs.valid_plays, inputs.songs, inputs.songs_next)
 
 
+def catalog_switch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily genre metrics that a full backfill with the next catalog edition would add, change or remove."""
+    inputs = Inputs(spark, data_dir)
+    return kpis.catalog_switch_impact(inputs.valid_plays, inputs.tracks, valid_tracks(inputs.songs_next))
+
+
 def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track ids that are re-releases of one recording in either catalog edition, with their plays together."""
     inputs = Inputs(spark, data_dir)

@@ -191,3 +191,5 @@ FROM compared
 WHERE play_count > 0
    OR usual_plays > 0 AND hour_start + INTERVAL 1 HOUR <= (SELECT max({sql.utc("arrived_at")}) FROM {VALID_PLAYS})
 """
+
+CATALOG_SWITCH_IMPACT = f"SELECT * FROM {sql.kpi_changes(sql.LISTENS, sql.listens('plays', 'songs_next'))}"

@@ -77,6 +77,20 @@ def genre_kpis(all_listens: str) -> str:
         FROM {all_listens} GROUP BY listen_date, track_genre)"""
 
 
+def kpi_changes(old_listens: str, new_listens: str) -> str:
+    return f"""(
+        SELECT listen_date, track_genre,
+               CASE WHEN o.listen_count IS NULL THEN 'insert' WHEN n.listen_count IS NULL THEN 'delete'
+                    ELSE 'update' END AS change_type,
+               o.listen_count AS old_listen_count, n.listen_count AS new_listen_count,
+               o.unique_listeners AS old_unique_listeners, n.unique_listeners AS new_unique_listeners,
+               o.total_listening_time_ms AS old_total_listening_time_ms,
+               n.total_listening_time_ms AS new_total_listening_time_ms
+        FROM {genre_kpis(old_listens)} o FULL JOIN {genre_kpis(new_listens)} n USING (listen_date, track_genre)
+        WHERE o.listen_count IS DISTINCT FROM n.listen_count OR o.unique_listeners <> n.unique_listeners
+           OR o.total_listening_time_ms <> n.total_listening_time_ms)"""
+
+
 def ranked_songs(all_listens: str, groups: str = "listen_date, track_genre") -> str:
     return f"""(
         SELECT {groups},

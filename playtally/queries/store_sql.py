@@ -23,18 +23,7 @@ LEFT JOIN {sql.genre_kpis(sql.listens(sql.files_arriving("arrival_day < DATE '20
 
 REPLAY_RESENT_FILES = f"SELECT * FROM {sql.genre_kpis(REPLAYED_LISTENS)}"
 
-REFRESH_AFFECTED_DAYS = f"""
-SELECT listen_date, track_genre,
-       CASE WHEN o.listen_count IS NULL THEN 'insert' WHEN n.listen_count IS NULL THEN 'delete' ELSE 'update' END
-           AS change_type,
-       o.listen_count AS old_listen_count, n.listen_count AS new_listen_count,
-       o.unique_listeners AS old_unique_listeners, n.unique_listeners AS new_unique_listeners,
-       o.total_listening_time_ms AS old_total_listening_time_ms,
-       n.total_listening_time_ms AS new_total_listening_time_ms
-FROM {sql.genre_kpis(LISTENS)} o FULL JOIN {sql.genre_kpis(REPLAYED_LISTENS)} n USING (listen_date, track_genre)
-WHERE o.listen_count IS DISTINCT FROM n.listen_count OR o.unique_listeners <> n.unique_listeners
-   OR o.total_listening_time_ms <> n.total_listening_time_ms
-"""
+REFRESH_AFFECTED_DAYS = f"SELECT * FROM {sql.kpi_changes(LISTENS, REPLAYED_LISTENS)}"
 
 CATALOG_FROZEN_AT_INGEST = f"""
 WITH stored AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import audience, catalog, charts, estimates, periods
+from playtally.operators import audience, catalog, charts, estimates, periods, ranking
 from playtally.operators.listens import enrich_plays
 from playtally.queries.inputs import Inputs, output_folder
 from playtally.sources import storage
@@ -54,8 +54,8 @@ def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mergeable_listener_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a listener sketch per day and genre in `sketches/`, and answer longer periods from those alone."""
-    path = storage.join(output_folder(spark, out_dir, "reach"), "sketches")
-    stored = storage.write_table(estimates.listener_sketches(Inputs(spark, data_dir).tallies), path)
+    sketches = estimates.listener_sketches(Inputs(spark, data_dir).tallies)
+    stored = storage.write_table(sketches, output_folder(spark, out_dir, "reach"), "sketches")
     return estimates.estimated_reach(stored)
 
 
@@ -92,3 +92,8 @@ def weekly_artist_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten tracks whose listeners most exceed their own previous week."""
     return charts.rising_tracks(Inputs(spark, data_dir).valid_plays)
+
+
+def top_song_cutoff_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firm each song leaderboard's last place is: its lead, and the songs left out by name alone."""
+    return ranking.cutoff_ties(Inputs(spark, data_dir).song_counts)

@@ -142,3 +142,13 @@ FROM {sql.ranked_songs(_PLAUSIBLE_LISTENS)} kept JOIN {sql.ranked_songs(LISTENS)
      IS NOT DISTINCT FROM (published.listen_date, published.track_genre, published.track_id, published.track_name)
 WHERE kept.rank <= 3
 """
+
+TOP_SONG_CUTOFF_TIES = f"""
+SELECT listen_date, track_genre, cutoff_listens,
+       count(*) FILTER (rank <= 3 AND listen_count = cutoff_listens) AS tied_on_board,
+       count(*) FILTER (rank > 3 AND listen_count = cutoff_listens) AS tied_left_out,
+       cutoff_listens - max(listen_count) FILTER (rank > 3) AS lead_listens
+FROM (SELECT *, min(listen_count) FILTER (rank <= 3) OVER (PARTITION BY listen_date, track_genre) AS cutoff_listens
+      FROM {sql.ranked_songs(LISTENS)})
+GROUP BY listen_date, track_genre, cutoff_listens
+"""

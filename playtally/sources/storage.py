@@ -89,9 +89,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(literal_path(path)).select(schema.names)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` with `rows`, and return a scan of it."""
-    rows.write.mode("overwrite").parquet(str(path))
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make `rows` the Parquet table `name` in `folder`, and return a scan of it. The rest of the folder stays."""
+    path = join(folder, name)
+    rows.write.mode("overwrite").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 

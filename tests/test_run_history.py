@@ -53,8 +53,10 @@ def test_the_gate_names_the_first_failing_file_and_its_columns(landed):
 
 def test_a_failed_run_is_reported_and_replaces_no_slice(spark, tmp_path, landed):
     warehouse = Warehouse(spark, str(tmp_path))
-    history.rebuild_store(landed, warehouse, str(tmp_path / "failed"))
-    failed = spark.read.parquet(str(tmp_path / "failed"))
+    (tmp_path / "notes.txt").write_text("kept")
+    history.rebuild_store(landed, warehouse, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+    failed = spark.read.parquet(str(tmp_path / "failed_runs"))
     assert bag(failed) == bag([(2, "raw/streams/b.csv", ["listen_time", "user_id"])])
     assert bag(warehouse.store.read().groupBy("source_file").count()) == bag([("a", 7)])
 
