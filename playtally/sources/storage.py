@@ -49,15 +49,19 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, hadoop_path = resolve(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(json.dumps(document, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    write_bytes(spark, path, json.dumps(document, sort_keys=True).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The document at `path`, or None if it is absent or its writer died halfway."""
     file_system, hadoop_path = resolve(spark, path)
