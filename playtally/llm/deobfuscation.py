@@ -40,6 +40,10 @@ class Decoder:
     def __init__(self, characters: CharacterModels):
         self.characters = characters
 
+    def __reduce__(self):
+        """Remembered paths stay in the process that found them."""
+        return Decoder, (self.characters,)
+
     @classmethod
     def train(cls, docs: DataFrame, max_ngrams: int = 2**18) -> "Decoder":
         """Learn how words are spelt from the `text` of all rows, in a model of at most `max_ngrams` n-grams."""
