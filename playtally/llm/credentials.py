@@ -41,7 +41,8 @@ WEAK_KINDS = (
     Kind(
         "linked_identifier",
         IDENTIFIER,
-        rf"(?<![A-Za-z0-9])(?:ASIA[A-Z0-9]{{16}}|(?i:user(?:_?name)?|login|client_?id|account_?sid){_ASSIGNED}[\w.@-]{{3,}})",
+        r"(?<![A-Za-z0-9])(?:ASIA[A-Z0-9]{16}"
+        rf"|(?i:user(?:_?name)?|login|client_?id|account_?sid){_ASSIGNED}[\w.@-]{{3,}})",
     ),
     Kind(
         "linked_secret",
@@ -87,7 +88,10 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
-    """`docs` with MASK in place of each finding of `scan_secrets`, or of each run of overlapping ones. Null stays null."""
+    """`docs` with MASK in place of each finding of `scan_secrets`, or of each run of overlapping ones.
+
+    A null text stays null, and no other column changes.
+    """
     text = F.col("text")
 
     def masked(spans: Column, covered: Column) -> Column:
@@ -116,7 +120,8 @@ def _findings(text: Column, reach: int) -> Column:
 
         return F.when(text.rlike(_LINKABLE), _let(F.concat(*weak), linked)).otherwise(strong)
 
-    return _let(F.sort_array(F.concat(*[_spans(text, kind, rank) for rank, kind in enumerate(STRONG_KINDS)])), completed)
+    strong_spans = [_spans(text, kind, rank) for rank, kind in enumerate(STRONG_KINDS)]
+    return _let(F.sort_array(F.concat(*strong_spans)), completed)
 
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
@@ -161,7 +166,8 @@ def _link(parts: Column, reach: int) -> Column:
         )
 
         def meets(own: Column, others: Column) -> Column:
-            return has_role(own, [role]) & (F.least(own["low"] - others["before"], others["after"] - own["high"]) <= reach)
+            gap = F.least(own["low"] - others["before"], others["after"] - own["high"])
+            return has_role(own, [role]) & (gap <= reach)
 
         return F.zip_with(intervals, nearest, meets)
 

@@ -9,6 +9,7 @@ symbols as the model remembers, so only the short windows around doubtful charac
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +94,11 @@ class Decoder:
 def restore_texts(docs: DataFrame, decoder: Decoder) -> DataFrame:
     """`docs` with `restored`: the words of `text` without disguises. It is empty for a null text."""
     shared = docs.sparkSession.sparkContext.broadcast(decoder)
-    restore = text_function(docs.sparkSession, lambda texts: shared.value.restore(texts.to_pylist()).strings(), "string")
+
+    def restored(texts: pa.Array) -> list[str]:
+        return shared.value.restore(texts.to_pylist()).strings()
+
+    restore = text_function(docs.sparkSession, restored, "string")
     return docs.withColumn("restored", restore("text"))
 
 

@@ -110,7 +110,8 @@ class ProbePlan:
         shares = np.zeros(len(blocks) << _HISTOGRAM_BITS, np.float32)
         shares[cells[0].to_numpy()] = cells[1].to_numpy() / max(total, 1)
         by_block = zip(blocks, shares.reshape(len(blocks), -1))
-        return cls(partitions, {b: _by_distance(share[: 2 ** len(b)], distance) for b, share in by_block}, total, distance)
+        near = {block: _by_distance(share[: 2 ** len(block)], distance) for block, share in by_block}
+        return cls(partitions, near, total, distance)
 
     def costs(self, values: np.ndarray, partition: list[int]) -> np.ndarray:
         """Expected candidates plus the price of the probes, for each threshold. Blocks count as independent."""

@@ -102,7 +102,8 @@ class HiddenMarkovModel:
             going_on *= backward[:width]
 
         by_symbol = [np.bincount(walk.symbols, state, len(self.emissions)) for state in occupancy.T]
-        return np.vstack([occupancy[walk.steps[0]][opens_text].sum(axis=0), moves * transitions, np.transpose(by_symbol)])
+        firsts = occupancy[walk.steps[0]][opens_text].sum(axis=0)
+        return np.vstack([firsts, moves * transitions, np.transpose(by_symbol)])
 
 
 def score_documents(
@@ -131,7 +132,7 @@ def score_documents(
 
     @F.arrow_udf("double")
     def log_odds(sequences: pa.Array) -> pa.Array:
-        """The log probability of the symbols, less their masses. Adding the words' counts makes it that of the words."""
+        """The log probability of the symbols, less their masses. Adding the words' counts gives that of the words."""
         (model, log_masses), results = shared.value, []
         for piece in pieces(pa.record_batch({"symbols": sequences}), "symbols", 16 * _TOKENS_AT_ONCE):
             symbols, lengths = _unpack(piece)
@@ -184,7 +185,8 @@ def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
         lines = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch({"line": lines} | dict(zip(names, counts[lines].T.astype(np.float32))))
 
-    partial = map_batches(encoded.select("symbols"), partial_counts, ", ".join(["line long", *[f"{n} float" for n in names]]))
+    schema = ", ".join(["line long", *[f"{name} float" for name in names]])
+    partial = map_batches(encoded.select("symbols"), partial_counts, schema)
     lines, *sums = (column.to_numpy() for column in partial.groupBy("line").sum(*names).toArrow().columns)
     shared.destroy()
     counts = np.zeros(shape)

@@ -53,7 +53,8 @@ class SortedHashes:
         self._hashes = np.append(self.keys * _SPREAD, ~np.uint64(0))
         bits = len(keys).bit_length() + 2
         self._shift = 64 - bits
-        self._directory = np.searchsorted(self._hashes, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+        patterns = np.arange(2**bits, dtype=np.uint64) << self._shift
+        self._directory = np.searchsorted(self._hashes, patterns).astype(np.int32)
 
     def __len__(self) -> int:
         return len(self.keys)

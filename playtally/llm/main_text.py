@@ -62,7 +62,8 @@ def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
     hosted = pages.select(_host().alias("host"), readable("html").alias("html")).where(F.col("host").isNotNull())
     wrappers = map_batches(hosted, from_pages, _WRAPPERS)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
-        wrappers = map_batches(wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper"), from_wrappers, _WRAPPERS)
+        by_host = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
+        wrappers = map_batches(by_host, from_wrappers, _WRAPPERS)
     return wrappers
 
 
@@ -141,7 +142,9 @@ def _is_furniture(pattern: Pattern, in_article: bool) -> bool:
     )
 
 
-def _content(pattern: Pattern, drop_template: bool, in_article: bool = False, in_heading: bool = False) -> Pattern | None:
+def _content(
+    pattern: Pattern, drop_template: bool, in_article: bool = False, in_heading: bool = False
+) -> Pattern | None:
     """The parts that hold blocks of this page, without furniture, template text and lists of links."""
     if pattern.label == TEXT:
         is_links = pattern.link_chars > _MAX_LINK_SHARE * pattern.chars

@@ -128,4 +128,5 @@ def _cutoffs(draws: DataFrame, budgets: DataFrame) -> DataFrame:
         totals = inside.groupBy("group", inner.alias("bin")).agg(F.sum(size).alias("size"), F.max(rest).alias("rest"))
         before = F.sum(size).over(Window.partitionBy("group").orderBy("bin")) - size
         reached = totals.withColumn("rest", rest - before).where((rest > 0) & (rest <= size))
-    return reached.select("group", F.struct(F.col("bin").alias("key"), (2 * rest >= size).alias("taken")).alias("cutoff"))
+    cutoff = F.struct(F.col("bin").alias("key"), (2 * rest >= size).alias("taken"))
+    return reached.select("group", cutoff.alias("cutoff"))

@@ -20,6 +20,7 @@ from playtally.llm.tasks import map_batches, map_groups
 from playtally.llm.tiles import assign_tiles
 from playtally.workspace import materialize
 
+_FOUND = "query_id long, vec_id long, score double"
 _BACKGROUND_ROWS = 2000
 _QUERIES_AT_ONCE = 256
 _SCORES_AT_ONCE = 2**20
@@ -115,8 +116,8 @@ class _Index:
         neighbours = self.vectors.join(F.broadcast(truth), "vec_id").toArrow()
         chosen, background = chosen.toArrow().sort_by("vec_id"), some(self.vectors, _BACKGROUND_ROWS).toArrow()
         owners = np.searchsorted(chosen["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
-        points = self.sphere.points
-        return TuningSample(self.sphere.query_points(chosen), points(neighbours), owners, points(background), self.total)
+        points, query_points = self.sphere.points, self.sphere.query_points
+        return TuningSample(query_points(chosen), points(neighbours), owners, points(background), self.total)
 
     def search(self, queries: DataFrame, tables: HashTables) -> DataFrame:
         sphere, k, cores = self.sphere, self.k, queries.sparkSession.sparkContext.defaultParallelism
@@ -137,7 +138,7 @@ class _Index:
 
         both = entries(self.vectors, False).union(entries(queries, True))
         tiled = assign_tiles(both, F.col("vec_id"), self.max_tile_side)
-        found = map_groups(tiled, "tile", lambda tile: _Tile(tile, sphere, k).best(), "query_id long, vec_id long, score double")
+        found = map_groups(tiled, "tile", lambda tile: _Tile(tile, sphere, k).best(), _FOUND)
         # A vector that several tables found has the same score each time, and so the same dense rank.
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
@@ -183,7 +184,7 @@ class _Tile:
         asked, stored = (pc.list_flatten(side["keys"]).to_numpy() for side in (self.probes, self.rows))
         askers, members = pc.list_parent_indices(self.probes["keys"]).to_numpy()[np.argsort(asked)], np.argsort(stored)
         asked, stored, common = np.sort(asked), stored[members], np.intersect1d(asked, stored)
-        bounds = [np.searchsorted(keys, common, side).tolist() for keys in (asked, stored) for side in ("left", "right")]
+        bounds = [keys.searchsorted(common, side).tolist() for keys in (asked, stored) for side in ("left", "right")]
         for first_asker, stop_asker, first, stop in zip(*bounds):
             step = max(_SCORES_AT_ONCE // (stop - first), 1)
             for start in range(first_asker, stop_asker, step):

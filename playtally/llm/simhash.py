@@ -73,7 +73,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
         return [fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]
 
     simhash = text_function(docs.sparkSession, fingerprints, "long")
-    return materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("fingerprint")))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return materialize(docs.select("doc_id", text_hash, simhash("text").alias("fingerprint")))
 
 
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:

@@ -29,7 +29,8 @@ class HashTables:
     def draw(cls, tables: int, hashes: int, dimensions: int, width: float, seed: int) -> "HashTables":
         random = np.random.default_rng(seed)
         directions = random.standard_normal((tables, hashes, dimensions)) / width
-        return cls(directions, random.random((tables, hashes)), random.integers(2**64, size=(tables, hashes), dtype=np.uint64))
+        offsets = random.random((tables, hashes))
+        return cls(directions, offsets, random.integers(2**64, size=(tables, hashes), dtype=np.uint64))
 
     @classmethod
     def exhaustive(cls, dimensions: int) -> "HashTables":
@@ -78,7 +79,7 @@ class TuningSample:
         dimensions = self.queries.shape[1]
         distances = np.linalg.norm(self.queries[self.owners] - self.neighbours, axis=1)
         usual = max(np.quantile(distances, 0.75), 1e-3) if len(distances) else 1.0
-        shapes = [HashTables.draw(tables, n, dimensions, usual * width, seed) for n, width in product(_HASH_COUNTS, _WIDTHS)]
+        shapes = [HashTables.draw(tables, n, dimensions, usual * w, seed) for n, w in product(_HASH_COUNTS, _WIDTHS)]
         trials = [self._trial(shape, recall) for shape in shapes if len(distances)]
         return min(filter(None, trials), key=lambda trial: trial[0], default=(0, HashTables.exhaustive(dimensions)))[1]
 
@@ -91,7 +92,8 @@ class TuningSample:
         count = int(np.argmax(found >= recall)) + 1
         occupied, probes = np.sort(shape.buckets(self.background), axis=None), probes[..., :count]
         candidates = (np.searchsorted(occupied, probes, "right") - np.searchsorted(occupied, probes)).sum()
-        return _PROBE_COST * probes.size + candidates * self.total / len(self.background), replace(shape, probe_count=count)
+        cost = _PROBE_COST * probes.size + candidates * self.total / len(self.background)
+        return cost, replace(shape, probe_count=count)
 
 
 @cache

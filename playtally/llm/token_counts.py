@@ -27,7 +27,7 @@ _CACHED = 2**18
 
 
 class PrefixCounter:
-    """Counts as the `tokenizers` library does for a byte-level BPE file, where a special token's string is one token."""
+    """Counts as the `tokenizers` library does for a byte-level BPE file. A special token's string is one token."""
 
     def __init__(self, tokenizer_file: str | Path):
         settings = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -81,7 +81,7 @@ class PrefixCounter:
     def _absorb(self):
         @lru_cache(_CACHED)
         def absorb(left: int, token: int) -> int | None:
-            """What `token` becomes by taking the end of `left`, if that merge precedes the one that would use the end."""
+            """What `token` becomes by taking the end of `left`, if no earlier merge has used that end."""
             grown, taken_by = None, len(self.lengths)
             while left is not None:
                 if (merged := self.merges.get((left, token), taken_by)) < taken_by:
@@ -103,7 +103,8 @@ class PrefixCounter:
             own = [done + table[end] for end in accumulate(len(character.encode()) for character in piece)]
             unsettled = len(piece) if piece in self.specials else 2 * (piece[0] == "'" or previous[-1:].isspace())
             for cut in range(1, min(unsettled, len(piece)) + 1):
-                own[cut - 1] = earlier + sum(map(self._piece_tokens, self._split([previous + piece[:cut]])[0].to_pylist()))
+                resplit, *_ = self._split([previous + piece[:cut]])
+                own[cut - 1] = earlier + sum(map(self._piece_tokens, resplit.to_pylist()))
             counts += own
             earlier, done, previous = done, done + self._piece_tokens(piece), piece
         return counts
@@ -133,7 +134,8 @@ class PrefixCounter:
         offsets, encoded = np.flatnonzero(begins), joined.encode()
         character_starts = np.append(np.flatnonzero(np.frombuffer(encoded, np.int8) >= -64), len(encoded))
         buffers = pa.py_buffer(character_starts[offsets]), pa.py_buffer(encoded)
-        return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers), offsets, np.searchsorted(offsets, text_starts)
+        pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+        return pieces, offsets, np.searchsorted(offsets, text_starts)
 
     def _kinds(self, code_points: np.ndarray) -> np.ndarray:
         kinds = self._known_kinds.take(code_points)
@@ -161,7 +163,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, limit: int) -> Dat
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(PrefixCounter(tokenizer_file))
     result = "n_tokens long, fitting_chars long"
-    measured = text_function(spark, lambda texts: counter.value.measure(texts.to_pylist(), limit), result, 2**21)("text")
+    measure = text_function(spark, lambda texts: counter.value.measure(texts.to_pylist(), limit), result, 2**21)
+    measured = measure("text")
     return docs.withColumns({name: measured[name] for name in ("n_tokens", "fitting_chars")})
 
 

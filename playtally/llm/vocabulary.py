@@ -57,7 +57,8 @@ class Vocabulary:
                 words, counts = tokenize(piece["text"])[0].value_counts().flatten()
                 yield pa.record_batch({"word": words, "ending": _endings(words), "n": counts})
 
-        counts = map_batches(docs.select(readable("text").alias("text")), partial_counts, "word string, ending short, n long")
+        texts = docs.select(readable("text").alias("text"))
+        counts = map_batches(texts, partial_counts, "word string, ending short, n long")
         counts = materialize(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
         endings = counts.groupBy("ending").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toArrow()
         short = counts.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
@@ -69,8 +70,8 @@ class Vocabulary:
         own = own[own >= _MIN_SYMBOL_COUNT] + PSEUDO_COUNT
         shared = np.bincount(ending, tokens + PSEUDO_COUNT * types, ENDINGS)
         shared = shared - np.bincount(common["ending"].to_numpy()[: len(own)], own, ENDINGS) + PSEUDO_COUNT
-        words = common["word"].combine_chunks()
-        return cls(counts.drop("ending"), int(tokens.sum()), int(types.sum()), words, common_counts, np.append(shared, own))
+        words, masses = common["word"].combine_chunks(), np.append(shared, own)
+        return cls(counts.drop("ending"), int(tokens.sum()), int(types.sum()), words, common_counts, masses)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """A stored table of `docs` with `text` replaced by what the models need, and a unique `row`.
@@ -118,8 +119,9 @@ def _encode(texts: pa.Array, common: pa.Array, counts: np.ndarray, symbol_count:
     is_rare = ranks == len(common)
     symbols = np.where(ranks + ENDINGS < symbol_count, ranks + ENDINGS, _endings(words)).astype("<u2")
     rare = np.add.reduceat(is_rare, offsets[:-1], dtype=np.int64)
+    buffers = [None, pa.py_buffer(2 * offsets), pa.py_buffer(symbols)]
     return {
-        "symbols": pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, (2 * offsets, symbols))]),
+        "symbols": pa.BinaryArray.from_buffers(pa.binary(), len(texts), buffers),
         "known": pa.array(lengths - rare),
         "log_counts": pa.array(np.add.reduceat(np.log10(np.append(counts, 0) + PSEUDO_COUNT)[ranks], offsets[:-1])),
         "rare": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype(np.int32), words.filter(is_rare)),

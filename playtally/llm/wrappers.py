@@ -74,7 +74,7 @@ def merge(one: Pattern, other: Pattern) -> Pattern:
 
 
 def prune(wrapper: Pattern, max_patterns: int) -> Pattern:
-    """The wrapper without its least used parts, if it has too many. They become optional again for a page that has them."""
+    """The wrapper without its least used parts, if it has too many. A page that has them brings them back."""
     if sum(1 for _ in wrapper.walk()) <= max_patterns:
         return wrapper
     bar = sorted((pattern.copies for pattern in wrapper.walk()), reverse=True)[max_patterns // 2]

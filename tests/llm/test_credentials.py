@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.llm.credentials import COMPLEMENTS, KINDS, MASK, STRONG_KINDS, redact_secrets, scan_secrets
+from playtally.llm.credentials import COMPLEMENTS, KINDS, MASK, WEAK_KINDS, redact_secrets, scan_secrets
 from tests.llm import corpus
 from tests.support import bag, final_plan
 
@@ -15,8 +15,8 @@ TOKEN = "madeUp0123456789" * 2
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
     ACCESS, ACCESS[:-1], "AKIA", TOKEN, HEX, HEX[:23], "token", "PassWord", "api_key", "apikey", "user", "pwd", "host",
-    "=", ":", " = ", '"', "'", " ", " ", "\n", "\n\n", "\n[other]", "abc", "invented", "😀", "é", "https://db.example.test",
-    "-" * 25 + " ",
+    "=", ":", " = ", '"', "'", " ", " ", "\n", "\n\n", "\n[other]", "abc", "invented", "😀", "é",
+    "https://db.example.test", "-" * 25 + " ",
 ]
 
 
@@ -30,7 +30,7 @@ def strong_findings(text: str) -> list[tuple]:
 def all_findings(text: str, reach: int) -> list[tuple]:
     """Every weak part against every other part."""
     roles, strong = {kind.name: kind.role for kind in KINDS}, strong_findings(text)
-    weak = [(kind.name, *m.span()) for kind in KINDS[len(STRONG_KINDS) :] for m in re.finditer(kind.pattern, text, re.A)]
+    weak = [(kind.name, *match.span()) for kind in WEAK_KINDS for match in re.finditer(kind.pattern, text, re.A)]
     borders = [match.start() for match in re.finditer(r"\n[ \t\r]*(?:\n|\[[^\]\n]{1,80}\])", text)]
 
     def link(one: tuple, other: tuple) -> bool:

@@ -49,7 +49,7 @@ def test_the_search_finds_exactly_the_items_within_their_budget(rate):
         texts.append(" ".join(f"{corpus.prose(draw, draw.randint(0, 9))} {damaged} {corpus.prose(draw, 3)}".split()))
 
     expected = [
-        [(i, edits, len(item)) for i, item in enumerate(items) if (edits := least_edits(item, text)) <= rate * len(item)]
+        [(i, n, len(item)) for i, item in enumerate(items) if (n := least_edits(item, text)) <= rate * len(item)]
         for text in texts
     ]
     assert 20 < sum(map(bool, expected)) < len(texts)

@@ -45,8 +45,8 @@ def plain_unigram_scores(texts: list[str | None], training: list[str | None]) ->
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     return sorted(
-        (len(own), sum(counts[t] > 0 for t in own), counts.total(), sum(math.log10((counts[t] + 0.1) / total) for t in own))
-        for own in map(tokens, texts)
+        (len(own), np.count_nonzero(own), counts.total(), np.log10((own + 0.1) / total).sum())
+        for own in (np.array([counts[token] for token in tokens(text)]) for text in texts)
     )
 
 
@@ -85,7 +85,8 @@ def test_rare_words_get_their_exact_counts_from_the_join(spark):
     counts = Counter(token for text in texts[:20] for token in tokens(text))
     for row in records(vocabulary.with_rare_words(encoded, encoded)):
         own = [counts[token] for token in tokens(texts[row["doc_id"]])]
-        assert (row["known"], row["log_counts"]) == (np.count_nonzero(own), pytest.approx(np.log10(np.add(own, 0.1)).sum()))
+        assert row["known"] == np.count_nonzero(own)
+        assert row["log_counts"] == pytest.approx(np.log10(np.add(own, 0.1)).sum())
 
 
 def test_latent_states_beat_the_unigram_model_on_held_out_text_and_notice_jumbled_text(spark):

@@ -25,11 +25,13 @@ def unmarked_page(draw: random.Random) -> tuple[str, str]:
     title, paragraphs = corpus.prose(draw, 4), [corpus.prose(draw, 40) for _ in range(draw.randint(1, 5))]
     links = "".join(f"<li><a href=/x>{corpus.prose(draw, 9)}</a>" for _ in range(draw.randint(2, 6)))
     comment_words = [draw.choice([5, 10, 15, 300]) for _ in range(draw.randint(0, 4))]
-    comments = "".join(f"<div class=c><h4>{corpus.prose(draw, 2)}</h4><p>{corpus.prose(draw, n)}</div>" for n in comment_words)
+    comments = "".join(
+        f"<div class=c><h4>{corpus.prose(draw, 2)}</h4><p>{corpus.prose(draw, words)}</div>" for words in comment_words
+    )
     html = (
         f"<div class=a><ul>{links}</ul></div>"
         + draw.choice(["", "<div class=n><p>We keep small files on your device.</p></div>"])
-        + f"<div class=b><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<div class=s>Tell your friends about this</div></div>"
+        + f"<div class=b><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<div class=s>Tell your friends</div></div>"
         + f"<div class=d>{comments}</div><div class=e><p>{'All rights are reserved. ' * 40}</p></div>"
     )
     return html, "\n".join([title, *paragraphs])
@@ -38,9 +40,11 @@ def unmarked_page(draw: random.Random) -> tuple[str, str]:
 def marked_page(draw: random.Random) -> tuple[str, str]:
     blocks = [(draw.choice(["p", "p", "h2", "blockquote"]), corpus.prose(draw, 12)) for _ in range(draw.randint(1, 9))]
     title, other = corpus.prose(draw, 3), corpus.prose(draw, 90)
-    body = "".join(f"<{tag}>{text}</{tag}>" + draw.choice(["", f"<div class='ad-7'>{other}</div>"]) for tag, text in blocks)
+    adverts = ["", f"<div class='ad-7'>{other}</div>"]
+    body = "".join(f"<{tag}>{text}</{tag}>{draw.choice(adverts)}" for tag, text in blocks)
     html = (
-        f"<header><h1>The site</h1><nav><a>Home</a></nav></header><main><article><header><h1>{title}</h1></header>{body}"
+        "<header><h1>The site</h1><nav><a>Home</a></nav></header>"
+        f"<main><article><header><h1>{title}</h1></header>{body}"
         f"<section id=comments><article><p>{other}</article></section></article><aside><p>{other}</aside></main>"
         f"<form><label>Search</label><button>Go</button></form><footer>{other}"
     )
@@ -62,7 +66,10 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
     "html, text",
     [
         ("<p>a &amp; b&nbsp;\n\t c &#x1F600; &lt;p&gt; 1 < 2", "a & b c 😀 <p> 1 < 2"),
-        ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- <p>no --><P>un<B>bro</b>ken<br>next", "unbroken\nnext"),
+        (
+            "<title>t</title><style>p{}</style><script>x='</p>'</script><!-- <p>no --><P>un<B>bro</b>ken<br>next",
+            "unbroken\nnext",
+        ),
         ('<p title="a > b">kept</p><p style="display: none">gone</p><p>cut <a href="', "kept\ncut"),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</p></div></form>", "Title\nBody"),
         ("<nav><p>only a menu</p></nav>", ""),
@@ -86,7 +93,8 @@ def test_matching_any_page_against_any_wrapper_keeps_each_block_once(pages):
 
 def test_each_host_gets_its_own_wrapper_which_finds_articles_that_a_single_page_hides(spark):
     draw = random.Random(1)
-    made = [(f"https://{host}.test/{i}", *page(draw)) for i in range(150) for host, page in [("a", unmarked_page), ("B", marked_page)]]
+    sites = {"a": unmarked_page, "B": marked_page}
+    made = [(f"https://{host}.test/{i}", *page(draw)) for i in range(150) for host, page in sites.items()]
     assert sum(main_text(html, None) != text for _, html, text in made) > 100
 
     pages = table(spark, PAGES, [(i, url, html) for i, (url, html, _) in enumerate(made)]).repartition(5)
@@ -95,7 +103,8 @@ def test_each_host_gets_its_own_wrapper_which_finds_articles_that_a_single_page_
 
 
 def test_a_wrapper_stays_small_when_pages_share_nothing(spark):
-    pages = table(spark, PAGES, [(i, "//a.test/", f"<div class={corpus.prose(random.Random(i), 1)}>text {i}") for i in range(300)])
+    names = corpus.prose(random.Random(2), 300).split()
+    pages = table(spark, PAGES, [(i, "//a.test/", f"<div class={name}>text {i}") for i, name in enumerate(names)])
     small = infer_wrappers(pages, max_patterns=20)
     assert len(list(wrappers.from_json(small.first().wrapper).walk())) <= 20
     assert corpus.values(extract_main_text(pages, small), "text", "page_id") == {i: f"text {i}" for i in range(300)}
@@ -103,8 +112,8 @@ def test_a_wrapper_stays_small_when_pages_share_nothing(spark):
 
 def test_odd_rows(spark):
     lines = [f"line {i}" for i in range(20_000)]
-    copies = [(4, "http://copies.test/", f"<div class=ad>advert {i}</div><h1>Same</h1><p>One article") for i in range(9)]
-    rows = [(1, "http://a.test", None), (None, None, "<p>orphan"), (2, "no url", ""), (3, "http://a.test", "<p>".join(lines))]
+    copies = [(4, "http://b.test/", f"<div class=ad>advert {i}</div><h1>Same</h1><p>One article") for i in range(9)]
+    rows = [(1, "//a.test", None), (None, None, "<p>orphan"), (2, "no url", ""), (3, "//a.test", "<p>".join(lines))]
     pages = corpus.with_clashing_columns(table(spark, PAGES, rows + copies)).withColumn("text", F.lit(0))
     extracted = extract_main_text(pages)
     expected = [(1, ""), (None, "orphan"), (2, ""), (3, "\n".join(lines)), *[(4, "Same\nOne article")] * 9]

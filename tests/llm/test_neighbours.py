@@ -67,6 +67,7 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, [-1.0, -1.0]), (3, [5.0, 5.0])]
-    rows = corpus.with_clashing_columns(table(spark, EMBEDDINGS, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)]))
+    rows = table(spark, EMBEDDINGS, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)])
+    rows = corpus.with_clashing_columns(rows)
     expected = [(1, 1, 2, 3.0), (1, 2, 3, -3.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, -3.0), (3, 2, 2, -3.0)]
     assert bag(nearest_neighbours(rows, rows)) == bag(expected)

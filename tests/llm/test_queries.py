@@ -24,7 +24,9 @@ COLUMNS = {
     queries.document_languages: "doc_id bigint, held_out boolean, lang_pred string, score double",
     queries.document_token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
     queries.page_texts: "page_id bigint, url string, text string, n_chars bigint",
-    queries.document_likelihoods: "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint",
+    queries.document_likelihoods: (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double"
+    ),
     queries.secret_findings: "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string",
     queries.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int",
     corpus_pipeline.run: corpus.DOCUMENTS.replace("long", "bigint"),
@@ -76,7 +78,8 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     # The password is made up for the test.
     planted = {10: "这是另一种语言的文本", 500: clean[100].upper(), 12: f"{clean[101][:600]} {item}"}
     with_secret = corpus.prose(draw, 400) + " password=vinskator"
-    rows = [(i, text, "north" if i > 10 else None, f"s{i % 4}") for i, text in (clean | planted | {13: with_secret}).items()]
+    texts = clean | planted | {13: with_secret}
+    rows = [(i, text, "north" if i > 10 else None, f"s{i % 4}") for i, text in texts.items()]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows + corpus.odd_rows()[:6]))
     benchmark = arrow_table(StructType.fromDDL("item_id long, text string"), [(1, item)])
     pq.write_table(benchmark, tmp_path / "benchmark.parquet")
@@ -98,6 +101,7 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
 
 def test_no_stage_fails_on_odd_rows(spark, test_data):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows()))
+    folder = str(test_data / "sf0.001")
     with ThreadPoolExecutor() as pool:
-        counts = pool.map(lambda stage: stage[1](spark, docs, str(test_data / "sf0.001")).count(), corpus_pipeline.STAGES)
+        counts = pool.map(lambda stage: stage(spark, docs, folder).count(), dict(corpus_pipeline.STAGES).values())
     assert list(counts)[:4] == [6, 6, 10, 10]

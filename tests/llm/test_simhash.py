@@ -59,7 +59,7 @@ def test_correlated_bits_share_a_partition():
 
 
 @pytest.mark.parametrize("partitions, distance", [(4, 3), (2, 3), (1, 0), (3, 4)])
-def test_links_connect_what_all_pairs_would_with_crowded_buckets_cut_into_tiles(spark, monkeypatch, partitions, distance):
+def test_links_connect_what_all_pairs_would_with_buckets_cut_into_tiles(spark, monkeypatch, partitions, distance):
     monkeypatch.setattr(hamming, "_partition_count", lambda *_: partitions)
     draw, values = random.Random(1), [0]
     for _ in range(1200):

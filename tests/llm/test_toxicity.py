@@ -22,7 +22,8 @@ LABELS = "doc_id long, toxic int"
 def examples(seed: int, count: int) -> list[tuple[str, int]]:
     draw = random.Random(seed)
     insults = [draw.choice(INSULTS) if draw.random() < 0.2 else "" for _ in range(count)]
-    return [(f"{corpus.prose(draw, 20)} {word} {corpus.prose(draw, draw.randint(1, 200))}", int(bool(word))) for word in insults]
+    texts = [f"{corpus.prose(draw, 20)} {word} {corpus.prose(draw, draw.randint(1, 200))}" for word in insults]
+    return [(text, int(bool(word))) for text, word in zip(texts, insults)]
 
 
 @pytest.fixture(scope="module")
