@@ -19,18 +19,12 @@ _SMALL_BYTES_PER_CORE = 4 * 2**20
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of text and numbers is small enough to broadcast. Never in a session that forbids it.
 
-    Spark's own threshold is low because it is held against an estimate from compressed files. A table
-    whose estimate lies between that threshold and the limit above is read once and measured.
+    Spark estimates sizes from compressed files, which can be wrong a thousandfold, so a table is
+    read once and measured unless even the estimate is over the limit.
     """
     spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = _estimated_bytes(table)
-    if threshold < 0:
-        return False
-    if estimate <= threshold:
-        return True
     limit = min(MAX_BROADCAST_BYTES, MAX_BROADCAST_HEAP_SHARE * _smallest_heap(spark))
-    return estimate <= limit and _measured_bytes(table) <= limit
+    return _own_threshold(spark) >= 0 and _estimated_bytes(table) <= limit and _measured_bytes(table) <= limit
 
 
 def is_clustered(rows: DataFrame, key: str) -> bool:
@@ -46,6 +40,10 @@ def is_clustered(rows: DataFrame, key: str) -> bool:
     return 2 * tasks > cores and pieces <= 2 * (tasks + keys)
 
 
+def _own_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -63,10 +61,14 @@ def _measured_bytes(table: DataFrame) -> int:
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`join_lookup` for the catalog or the users, which are worth measuring to spare the facts a shuffle."""
+    """`join_lookup` for a table that is worth measuring to spare the facts a shuffle, such as the catalog.
+
+    One that measures too large is kept from the broadcast that Spark would choose by its estimate.
+    """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return join_lookup(facts, dimension, keys, how)
+    looks_small = _estimated_bytes(dimension) <= _own_threshold(dimension.sparkSession)
+    return join_lookup(facts, dimension.hint("merge") if looks_small else dimension, keys, how)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
