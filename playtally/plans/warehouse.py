@@ -1,9 +1,10 @@
 """The listen store and the results derived from it, kept in step as files are added or replaced."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,14 +19,16 @@ from playtally.operators.listens import as_tallies, enrich_plays, song_daily_cou
 from playtally.operators.ranking import Limits
 from playtally.operators.skew import fits_broadcast, is_clustered
 from playtally.plans.parallel import for_each, side_by_side
-from playtally.schemas import GENRE_KPIS, LISTENS, RESULT_TABLES, TOP_GENRES, TOP_SONGS, ResultTable
+from playtally.schemas import DAY, GENRE_KPIS, LISTENS, RESULT_TABLES, TEXT, TOP_GENRES, TOP_SONGS, ResultTable, record
 from playtally.sources import exports, storage
-from playtally.sources.listen_store import ListenStore, in_slices
+from playtally.sources.listen_store import ListenStore
 from playtally.sources.serving import ServingTable
 from playtally.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
+_SLICE_DAYS = record(source_file=TEXT, listen_date=DAY)
+
 
 @dataclass
 class _Backlog:
@@ -33,11 +36,13 @@ class _Backlog:
 
     `published_as` holds the settings of the last complete publication; without it every day is due.
     `days` are those that the replaced slices had, and `files` the slices to ask for their new days.
+    `index` names the table of which slices had which days at that publication.
     """
 
     published_as: dict | None = None
     files: list[str] = field(default_factory=list)
     days: list[str] = field(default_factory=list)
+    index: str | None = None
 
 
 def compute_results(
@@ -57,11 +62,16 @@ def compute_results(
     return {table: rows for results in computed for table, rows in results.items() if table in tables}
 
 
+def _slice_days(listens: DataFrame) -> DataFrame:
+    return listens.select(_SLICE_DAYS.names).distinct()
+
+
 class Warehouse:
     """Everything that runs maintain under `folder`: `listens/`, `serving/` and `exports/`.
 
     All results are per day, so a publication recomputes only the days that changed. It always
     recomputes them from the stored listens, which keeps distinct listeners exact for any lateness.
+    An index of each slice's days tells which slices that takes; no other is listed or opened.
     """
 
     def __init__(
@@ -70,12 +80,14 @@ class Warehouse:
         folder: str,
         tables: Sequence[ResultTable] = RESULT_TABLES,
         listen_schema: StructType = LISTENS,
+        journaled: bool = False,
     ):
         self.spark = spark
         self.tables = list(tables)
-        self.store = ListenStore(spark, storage.join(folder, "listens"), listen_schema)
+        self.store = ListenStore(spark, storage.join(folder, "listens"), listen_schema, journaled)
         self.serving = {table: ServingTable(spark, storage.join(folder, "serving"), table) for table in tables}
         self.export_folder = storage.join(folder, "exports")
+        self._index_folder = storage.join(folder, "slice_days")
         self._backlog_path = storage.join(folder, "backlog.json")
 
     def ingest(
@@ -109,23 +121,29 @@ class Warehouse:
         """Bring the serving tables up to date with the store, and return the rows put into each."""
         settings = {**asdict(limits), "prune": prune, "tables": sorted(table.name for table in self.tables)}
         backlog = self._read_backlog()
-        listens = self.store.read()
-        days: Collection[str] | None = None
-        if backlog.published_as == settings:
-            days = distinct_days(in_slices(listens, backlog.files)).union(backlog.days)
-            listens = listens.where(on_days("listen_date", days))
-        else:
-            self.forget_publications()
+        incremental = backlog.published_as == settings and backlog.index is not None
+        # The index alternates between two names, so a publication that fails leaves the last one intact.
+        index_name = "odd" if backlog.index == "even" else "even"
 
         with Scratch(self.spark) as scratch:
-            results = compute_results(listens, limits, scratch, self.tables)
+            if incremental:
+                days, listens = self._affected(backlog, index_name, scratch)
+                results = compute_results(listens, limits, scratch, self.tables)
+            else:
+                self.forget_publications()
+                days, listens = None, self.store.read()
+                results, _ = side_by_side(
+                    self.spark,
+                    lambda: compute_results(listens, limits, scratch, self.tables),
+                    lambda: storage.write_table(_slice_days(listens), self._index_folder, index_name),
+                )
 
             def put(table: ResultTable) -> tuple[str, int]:
                 self.serving[table].publish(results[table], run_id, days, prune)
                 return table.name, results[table].count()
 
             loaded = dict(for_each(self.spark, put, self.tables))
-        self._save_backlog(_Backlog(published_as=settings))
+        self._save_backlog(_Backlog(published_as=settings, index=index_name))
         log.info("run %s published %s for %s days", run_id, loaded, "all" if days is None else len(days))
         return loaded
 
@@ -157,6 +175,19 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             self._export(compute_results(self.store.read(), limits, scratch, self.tables))
 
+    def _affected(self, backlog: _Backlog, index_name: str, scratch: Scratch) -> tuple[set[str], DataFrame]:
+        """Bring the index up to date, and return the days that the backlog touches with all their listens."""
+        fresh = scratch.keep(_slice_days(self.store.read(backlog.files)))
+        known = storage.read_table(self.spark, storage.join(self._index_folder, backlog.index), _SLICE_DAYS)
+        replaced = self.spark.createDataFrame(pa.table({"source_file": pa.array(backlog.files, pa.string())}))
+        kept = known.join(replaced, "source_file", "left_anti")
+        index = storage.write_table(kept.union(fresh).hint("rebalance"), self._index_folder, index_name)
+
+        days = distinct_days(fresh).union(backlog.days)
+        is_due = on_days("listen_date", days)
+        files = [name for (name,) in index.where(is_due).select("source_file").distinct().collect()]
+        return days, self.store.read(files).where(is_due)
+
     def _export(self, results: dict[ResultTable, DataFrame]) -> None:
         for_each(self.spark, lambda table: exports.write_export(results[table], self.export_folder, table), self.tables)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from playtally.schemas import TEXT
 from playtally.sources import storage
+from playtally.sources.journal import Journal
 from playtally.workspace import Scratch
 
 PARTITION = "key_group"
@@ -23,6 +24,7 @@ class KeyedTable:
 
     It must have few distinct values, such as days or hash buckets: they are listed to plan a write.
     With `small_partitions`, for tables whose partitions cannot grow with the input, each is one file.
+    A write that was killed halfway is finished by the next one, so stored keys are never lost.
     """
 
     def __init__(
@@ -40,6 +42,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._partition_of = partition_of
         self._small_partitions = small_partitions
+        self._journal = Journal(spark, path, StructType(list(schema)).add(PARTITION, TEXT), self._write)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given partitions without opening any other."""
@@ -53,28 +56,32 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Put whole rows by key. `rows` has each key once; stored keys that it lacks stay."""
         if not storage.exists(self.spark, self.path):
-            self.overwrite(rows)
+            self._write(self._partitioned(rows))
             return
         with Scratch(self.spark) as scratch:
             incoming = scratch.keep(self._partitioned(rows))
-            touched = [row[PARTITION] for row in incoming.select(PARTITION).distinct().collect()]
-            untouched = self._partitioned(self.read(touched).join(incoming, self.keys, "left_anti"))
-            self._write(incoming.unionByName(untouched))
+            self.merge(incoming, [row[PARTITION] for row in incoming.select(PARTITION).distinct().collect()])
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions that they fall into."""
-        self._write(self._partitioned(rows))
+    def merge(self, rows: DataFrame, partitions: Sequence[str] | None, **unmatched: Column) -> None:
+        """`upsert` for rows that cover `partitions`, or the table. Other rows stored there get `unmatched` values."""
+        if not storage.exists(self.spark, self.path):
+            self._write(self._partitioned(rows))
+            return
+        self._journal.recover()
+        others = self.read(partitions).join(rows, self.keys, "left_anti").withColumns(unmatched)
+        self._journal.commit(self._partitioned(rows).unionByName(self._partitioned(others)))
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, or of the table.
 
         A partition left without rows is overwritten by a marker with a null key, which readers skip.
         """
+        self._journal.recover()
         markers = self._stored(partitions).select(PARTITION).distinct()
         self._write(self._partitioned(rows).unionByName(markers, allowMissingColumns=True))
 
     def _stored(self, partitions: Sequence[str] | None) -> DataFrame:
-        stored = storage.read_table(self.spark, self.path, StructType(list(self.schema)).add(PARTITION, TEXT))
+        stored = storage.read_table(self.spark, self.path, self._journal.schema)
         return stored if partitions is None else stored.where(F.col(PARTITION).isin(list(partitions)))
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:

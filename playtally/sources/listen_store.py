@@ -9,6 +9,11 @@ from pyspark.sql.types import StructType
 
 from playtally.schemas import LISTENS
 from playtally.sources import storage
+from playtally.sources.journal import Journal
+
+# Spark would store these names as null. They get a leading slash, which no file's name has.
+_NULL_LIKE_NAMES = ("", storage.NULL_PARTITION)
+_ESCAPE = "/"
 
 
 @dataclass(frozen=True)
@@ -17,11 +22,14 @@ class ListenStore:
 
     A slice that is replaced also gets a marker row without a day, which readers never see. It makes
     a file that no longer has any listens overwrite its old slice like any other.
+
+    A store is `journaled` if new slices derive from old ones, and so cannot be made again after a kill.
     """
 
     spark: SparkSession
     path: str
     schema: StructType = LISTENS
+    journaled: bool = False
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -34,17 +42,37 @@ class ListenStore:
         """
         markers = replaced.select("source_file").distinct()
         rows = listens.select(self.schema.names).unionByName(markers, allowMissingColumns=True)
-        spread = rows.hint("rebalance", "source_file") if regroup else rows
-        storage.replace_partitions(spread, self.path, "source_file", ["listen_date"])
+        if self.journaled and self.exists():
+            self._journal().commit(rows)
+        else:
+            self._swap(rows, regroup)
+
+    def recover(self) -> None:
+        """Finish a journaled replacement that was killed."""
+        self._journal().recover()
 
-    def slices(self, files: Collection[str]) -> DataFrame:
-        """The stored rows of the named files, with their markers."""
-        return in_slices(storage.read_table(self.spark, self.path, self.schema), files)
+    def slices(self, files: Collection[str | None]) -> DataFrame:
+        """The stored rows of the named files, with their markers. No other slice is even listed."""
+        keys = [_ESCAPE + name if name in _NULL_LIKE_NAMES or name and name[0] == _ESCAPE else name for name in files]
+        return _with_names(storage.read_partitions(self.spark, self.path, self.schema, "source_file", keys))
 
-    def read(self) -> DataFrame:
-        return storage.read_table(self.spark, self.path, self.schema).where(F.col("listen_date").isNotNull())
+    def read(self, files: Collection[str | None] | None = None) -> DataFrame:
+        """The listens of all files, or of the named ones."""
+        whole = files is None
+        rows = _with_names(storage.read_table(self.spark, self.path, self.schema)) if whole else self.slices(files)
+        return rows.where(F.col("listen_date").isNotNull())
+
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.path, self.schema, self._swap)
+
+    def _swap(self, rows: DataFrame, regroup: bool = True) -> None:
+        name = F.col("source_file")
+        key = F.when(name.isin(*_NULL_LIKE_NAMES) | name.startswith(_ESCAPE), F.concat(F.lit(_ESCAPE), name))
+        keyed = rows.withColumn("source_file", F.coalesce(key, name))
+        spread = keyed.hint("rebalance", "source_file") if regroup else keyed
+        storage.replace_partitions(spread, self.path, "source_file", ["listen_date"])
 
 
-def in_slices(stored: DataFrame, files: Collection[str]) -> DataFrame:
-    """The rows of the named files. No other slice is opened."""
-    return stored.where(F.col("source_file").isin(list(files)))
+def _with_names(stored: DataFrame) -> DataFrame:
+    key = F.col("source_file")
+    return stored.withColumn("source_file", F.when(key.startswith(_ESCAPE), F.substr(key, F.lit(2))).otherwise(key))

@@ -44,8 +44,7 @@ class ServingTable:
         if prune:
             self._rows.replace(served, partitions)
         else:
-            vanished = self._rows.read(partitions).join(rows, list(self.table.keys), "left_anti")
-            self._rows.overwrite(served.unionByName(vanished.withColumn("stale", F.lit(True))))
+            self._rows.merge(served, partitions, stale=F.lit(True))
 
     def read_stored(self) -> DataFrame:
         """Every served row as it is stored, with `written_by` and `stale`."""

@@ -2,12 +2,15 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# The folder name that Spark gives a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -35,11 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     file_system, hadoop_path = resolve(spark, path)
@@ -93,6 +91,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(literal_path(path)).select(schema.names)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partition: str, values: Iterable[str | None]
+) -> DataFrame:
+    """Those of the named partitions of a table that exist, without listing any other."""
+    file_system, _ = resolve(spark, path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    folders = {join(path, folder_name(partition, value)) for value in values}
+    present = sorted(literal_path(folder) for folder in folders if file_system.exists(hadoop_path(folder)))
+    if not present:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", str(path)).parquet(*present).select(schema.names)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make `rows` the Parquet table `name` in `folder`, and return a scan of it. The rest of the folder stays."""
     path = join(folder, name)

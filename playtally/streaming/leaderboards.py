@@ -31,7 +31,7 @@ class LiveTopSongs(StreamJob):
         super().__init__(spark, folder)
         self.limits = limits
         self._schema = StructType(list(LISTENS)).add("delivery", LONG).add("batch_id", LONG)
-        self.warehouse = Warehouse(spark, folder, [TOP_SONGS], self._schema)
+        self.warehouse = Warehouse(spark, folder, [TOP_SONGS], self._schema, journaled=True)
 
     def start(
         self, raw_plays: DataFrame, resent_plays: DataFrame, raw_songs: DataFrame, interval: str | None = None
@@ -43,6 +43,7 @@ class LiveTopSongs(StreamJob):
         return self._start_batches(deliveries, lambda batch, batch_id: self.apply(batch, tracks, batch_id), interval)
 
     def apply(self, raw_plays: DataFrame, tracks: DataFrame, batch_id: int) -> None:
+        self.warehouse.store.recover()
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(raw_plays.groupBy("source_file").agg(F.max("delivery").alias("delivery")))
             stored = self.warehouse.store.slices([name for (name,) in arrived.select("source_file").collect()])

@@ -1,18 +1,23 @@
 """Building small tables, and comparing results with lists of rows or with DuckDB."""
 
+import shutil
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.operators.cleaning import valid_plays
+from playtally.sources import storage
 
 TABLES = {
     "plays": schemas.RAW_PLAYS,
@@ -90,6 +95,36 @@ def file_states(folder: Path) -> dict[str, tuple[int, int]]:
     return {str(path.relative_to(folder)): (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
 
 
+def spoil(folder: Path) -> None:
+    """Make a partition unreadable, to prove that nothing opens it."""
+    files = list(folder.glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+class Killed(Exception):
+    pass
+
+
+@contextmanager
+def killed_during_swap(table_folder: Path) -> Iterator[None]:
+    """Stop the next write to a table when its partitions are gone and their replacements are not yet there."""
+    replace_partitions = storage.replace_partitions
+
+    def interrupted(rows: DataFrame, path: str, *args) -> None:
+        if Path(path) != table_folder:
+            return replace_partitions(rows, path, *args)
+        before = file_states(table_folder)
+        replace_partitions(rows, path, *args)
+        for partition in {name.split("/")[0] for name in file_states(table_folder).keys() - before.keys()}:
+            shutil.rmtree(table_folder / partition)
+        raise Killed
+
+    with mock.patch.object(storage, "replace_partitions", interrupted), pytest.raises(Killed):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was after adaptive execution had run it."""
     rows.collect()

@@ -10,7 +10,7 @@ from playtally.operators.ranking import Limits
 from playtally.plans.compaction import copy_by_day
 from playtally.plans.warehouse import Warehouse
 from playtally.schemas import GENRE_KPIS, RAW_SONGS, TOP_GENRES
-from tests.support import PLAY_COLUMNS, bag, file_states, table
+from tests.support import PLAY_COLUMNS, bag, file_states, spoil, table
 
 CATALOG = [("a", "A", "10", "pop"), ("a", "A", "30", "rock"), ("b", None, "-5", "pop")]
 DAYS = ["2024-06-24", "2024-06-25", "2024-06-26"]
@@ -70,6 +70,38 @@ def test_a_correction_rewrites_only_its_slice_and_its_old_and_new_days(spark, tm
     assert all(before) and list(map(file_states, untouched)) == before
 
 
+def test_a_publication_opens_only_the_slices_that_have_an_affected_day(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), [GENRE_KPIS])
+    files = {
+        "other day": [(1, "a", DAYS[0])],
+        "same day": [(2, "a", DAYS[1])],
+        "around": [(3, "b", DAYS[0]), (3, "b", DAYS[2])],
+    }
+    ingest(warehouse, files | {"left": [(4, "a", DAYS[1])]})
+    warehouse.publish("first")
+    files["left"] = [(4, "a", DAYS[2])]
+    ingest(warehouse, {"left": files["left"]})
+    warehouse.publish("second")
+
+    for name in ("other day", "around", "left"):
+        spoil(tmp_path / f"listens/source_file={name}")
+    late = {"late": [(2, "a", DAYS[1]), (5, "b", DAYS[1])]}
+    ingest(warehouse, late)
+    warehouse.publish("third")
+    assert figures(warehouse) == brute_force(files | late)
+
+
+def test_every_file_name_survives_a_write_and_a_replay(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a [b]"), [GENRE_KPIS])
+    names = ["", "__HIVE_DEFAULT_PARTITION__", "/", "null", "a:b%20{c}[d]*\\é"]
+    for day in DAYS[:2]:
+        files = {name: [(user, "b", day)] for user, name in enumerate(names)}
+        ingest(warehouse, files)
+        warehouse.publish(day)
+        assert bag(warehouse.store.read().select("user_id", "source_file")) == bag(enumerate(names))
+        assert figures(warehouse) == brute_force(files)
+
+
 def test_a_new_limit_or_a_damaged_backlog_republishes_every_day(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), [TOP_GENRES])
     ingest(warehouse, {"f": [(1, "a", day) for day in DAYS]})
