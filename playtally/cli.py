@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, [etl])
     watch = add("watch", _watch, [etl])
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when nothing is waiting")
-    watch.add_argument("--max-files", type=int, help="the most files that one batch takes")
+    watch.add_argument("--max-files", type=int, help="the most files that one run takes")
 
     load = add("load", _load)
     load.add_argument("--exports", required=True)
@@ -142,7 +142,10 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a run whenever play files arrive."""
-    ArrivalIngest(spark, _config(args)).start(args.every, args.max_files).awaitTermination()
+    watcher = ArrivalIngest(spark, _config(args))
+    watcher.start(args.every, args.max_files).awaitTermination()
+    if watcher.failure:
+        raise watcher.failure
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,12 +1,13 @@
 """The load job: JSON Lines exports upserted by key into the serving tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import loads
-from playtally.plans.parallel import for_each
+from playtally.plans.parallel import side_by_side
 from playtally.schemas import RESULT_TABLES, ResultTable
 from playtally.sources import exports, storage
 from playtally.sources.serving import ServingTable
@@ -22,19 +23,22 @@ class BadExportError(ValueError):
 def _upsert(records: DataFrame, serving_folder: str) -> dict[str, int]:
     spark = records.sparkSession
 
-    def put(table: ResultTable) -> tuple[str, int]:
+    def put(table: ResultTable) -> None:
         ServingTable(spark, serving_folder, table).upsert(loads.last_per_key(records, table))
-        return table.name, records.where(F.col("target_table") == table.name).count()
 
-    loaded = dict(for_each(spark, put, RESULT_TABLES))
+    def count() -> dict[str, int]:
+        return dict(records.groupBy("target_table").count().collect())
+
+    counts, *_ = side_by_side(spark, count, *[partial(put, table) for table in RESULT_TABLES])
+    loaded = {table.name: counts.get(table.name, 0) for table in RESULT_TABLES}
     log.info("records loaded per table: %s", loaded)
     return loaded
 
 
 def load_exports(spark: SparkSession, export_folder: str, serving_folder: str, load_id: str) -> dict[str, int]:
     """Load one folder of exports and return the records loaded per table. One bad line loads nothing."""
-    lines = exports.read_export_lines(spark, export_folder).withColumn("load_id", F.lit(load_id))
     with Scratch(spark) as scratch:
+        lines = exports.read_export_lines(spark, export_folder, scratch).withColumn("load_id", F.lit(load_id))
         records = scratch.keep(loads.parse_records(lines))
         for failed in loads.failed_loads(records).take(1):
             raise BadExportError(f"{failed.bad_lines} unusable lines, the first in {failed.first_bad_key}")

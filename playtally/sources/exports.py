@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.schemas import RESULT_TABLES, ResultTable
-from playtally.sources import storage
+from playtally.schemas import LONG, RESULT_TABLES, TEXT, ResultTable, record
+from playtally.sources import objects, storage
+from playtally.workspace import Scratch
 
-_DATA_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+_LINES = record(target_table=TEXT, object_key=TEXT, position=record(file_block_start=LONG, row=LONG), line=TEXT)
 
 
 def write_export(rows: DataFrame, folder: str, table: ResultTable, single_file: bool = False) -> None:
@@ -24,29 +25,41 @@ def write_export(rows: DataFrame, folder: str, table: ResultTable, single_file:
 
 def read_export(spark: SparkSession, folder: str, table: ResultTable) -> DataFrame:
     """The rows of the table's export, failing on any line that does not fit. No export gives no rows."""
-    path = storage.join(folder, table.name)
-    if not storage.exists(spark, path):
+    paths = _data_files(spark, folder, table)
+    if not paths:
         return storage.empty_table(spark, table.schema)
-    return spark.read.schema(table.schema).options(mode="FAILFAST", **_DATA_FILES).json(storage.literal_path(path))
+    copies = objects.visible_copies(spark, paths, Scratch(spark))
+    readable = [storage.literal_path(copies.get(path, path)) for path in paths]
+    return spark.read.schema(table.schema).json(readable, mode="FAILFAST")
 
 
-def read_export_lines(spark: SparkSession, folder: str, tables: Sequence[ResultTable] = RESULT_TABLES) -> DataFrame:
-    """Every line of the exports with its `target_table`, `object_key` and a `position` that keeps file order."""
+def read_export_lines(
+    spark: SparkSession, folder: str, scratch: Scratch, tables: Sequence[ResultTable] = RESULT_TABLES
+) -> DataFrame:
+    """Every line of the exports with its `target_table`, `object_key` and a `position` that keeps file order.
+
+    Hidden files are read from copies in `scratch`.
+    """
+    path_read = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
     def lines_of(table: ResultTable) -> DataFrame:
-        path = storage.literal_path(storage.join(folder, table.name))
-        return (
-            spark.read.options(**_DATA_FILES)
-            .text(path)
-            .select(
-                F.lit(table.name).alias("target_table"),
-                F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("object_key"),
-                F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
-                F.col("value").alias("line"),
-            )
+        paths = _data_files(spark, folder, table)
+        copies = objects.visible_copies(spark, paths, scratch)
+        if not paths:
+            return storage.empty_table(spark, _LINES)
+        originals = F.create_map(*[F.lit(name) for path, copy in copies.items() for name in (copy, path)])
+        object_key = F.coalesce(F.try_element_at(originals, path_read), path_read) if copies else path_read
+        return spark.read.text([storage.literal_path(copies.get(path, path)) for path in paths]).select(
+            F.lit(table.name).alias("target_table"),
+            object_key.alias("object_key"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
+            F.col("value").alias("line"),
         )
 
-    present = [table for table in tables if storage.exists(spark, storage.join(folder, table.name))]
-    if not present:
+    if not any(storage.exists(spark, storage.join(folder, table.name)) for table in tables):
         raise FileNotFoundError(f"{folder} holds no exports")
-    return reduce(DataFrame.unionByName, map(lines_of, present))
+    return reduce(DataFrame.unionByName, map(lines_of, tables))
+
+
+def _data_files(spark: SparkSession, folder: str, table: ResultTable) -> list[str]:
+    return objects.listing(spark, storage.join(folder, table.name), ".json")["path"].to_pylist()

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.functions.dates import distinct_days, on_days, utc_day
 from playtally.operators.cleaning import valid_plays
 from playtally.operators.sessions import SESSION_GAP_SECONDS, merge_spans, slot_spans
+from playtally.operators.skew import join_dimension
 from playtally.schemas import DAY, INSTANT, INT, LONG, TEXT, record
-from playtally.sources.keyed_table import KeyedTable, hash_buckets
 from playtally.streaming.runtime import BatchLog, StreamJob
 from playtally.workspace import Scratch
 
@@ -17,15 +17,17 @@ class ListenerTotals(StreamJob):
     """A table keyed by user, updated after each batch from a streaming aggregation.
 
     Every executor reduces its plays to one row per user before the shuffle, and a user's state
-    grows only with their active days. Updates carry absolute values, so repeating one is harmless.
+    grows only with their active days. A batch appends the rows of its own users and touches no
+    others; readers and compaction take each user's latest.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    TOTALS = record(
+        user_id=LONG, play_count=LONG, active_days=LONG, first_ts=INSTANT, last_ts=INSTANT, last_track_id=TEXT
+    )
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = record(
-            user_id=LONG, play_count=LONG, active_days=LONG, first_ts=INSTANT, last_ts=INSTANT, last_track_id=TEXT
-        )
-        self._totals = KeyedTable(spark, self._path("totals"), schema, ["user_id"], hash_buckets("user_id", buckets))
+        self._versions = BatchLog(spark, self._path("totals"), self.TOTALS, ["user_id"], self._latest)
 
     def start(self, raw_plays: DataFrame, interval: str | None = None) -> StreamingQuery:
         totals = (
@@ -39,17 +41,21 @@ class ListenerTotals(StreamJob):
             )
             .withColumns({"last_ts": F.col("last.listen_ts"), "last_track_id": F.col("last.track_id")})
         )
-        return self._start_batches(totals, lambda changed, _: self._totals.upsert(changed), interval, mode="update")
+        return self._start_batches(totals, self._versions.write, interval, mode="update")
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._latest(self._versions.read())
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """Every update adds plays, so the latest is the one with the most."""
+        return versions.groupBy("user_id").agg(F.max_by(F.struct("*"), "play_count").alias("row")).select("row.*")
 
 
 class LiveSessions(StreamJob):
     """Listening sessions that late plays may extend or merge at any time.
 
     The stored table is a changelog: a batch adds each new session with `change` 1 and withdraws each
-    one it supersedes with -1. A batch reads back only sessions near the days of its own plays.
+    one it supersedes with -1. A batch takes up only the sessions of its own users near its own days.
     """
 
     SESSION = ["user_id", "session_start", "session_end", "play_count"]
@@ -60,7 +66,7 @@ class LiveSessions(StreamJob):
         schema = record(
             user_id=LONG, session_start=INSTANT, session_end=INSTANT, play_count=LONG, home_day=DAY, change=INT
         )
-        self.changelog = BatchLog(spark, self._path("changelog"), schema, ["home_day"])
+        self.changelog = BatchLog(spark, self._path("changelog"), schema, ["home_day", "user_id"], self._net)
 
     def start(self, raw_plays: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._start_batches(valid_plays(raw_plays).select("user_id", "listen_ts"), self.apply, interval)
@@ -71,12 +77,13 @@ class LiveSessions(StreamJob):
             play_days = F.array(utc_day("session_start"), utc_day("session_end"))
             home_days = F.flatten(F.transform(play_days, lambda day: F.array(day, F.date_sub(day, 1))))
             near = on_days("home_day", distinct_days(pieces.select(F.explode(home_days).alias("day")), "day"))
-            earlier = self._live(self.changelog.read(before_batch=batch_id).where(near | F.col("home_day").isNull()))
+            nearby = self.changelog.read(before_batch=batch_id).where(near | F.col("home_day").isNull())
+            users = pieces.select("user_id").distinct()
+            earlier = scratch.keep(self._live(join_dimension(nearby, users, ["user_id"], "left_semi")))
 
             merged = merge_spans(pieces.unionByName(earlier), self.gap_seconds)
             both = merged.withColumn("change", F.lit(1)).unionByName(earlier.withColumn("change", F.lit(-1)))
-            changes = self._net(both).where(F.col("change") != 0)
-            self.changelog.write(changes.withColumn("home_day", self._home_day()), batch_id)
+            self.changelog.write(self._net(both), batch_id)
 
     def read(self) -> DataFrame:
         return self._live(self.changelog.read())
@@ -89,7 +96,8 @@ class LiveSessions(StreamJob):
         return F.when(F.datediff(last, first) <= 1, first)
 
     def _net(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(self.SESSION).agg(F.sum("change").cast("int").alias("change"))
+        net = changes.groupBy(self.SESSION).agg(F.sum("change").cast("int").alias("change"))
+        return net.where(F.col("change") != 0).withColumn("home_day", self._home_day())
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return self._net(changes).where(F.col("change") > 0).select(self.SESSION)

@@ -8,17 +8,19 @@ from playtally.functions.dates import SECONDS_PER_HOUR, distinct_days, on_days
 from playtally.functions.numbers import floor_div
 from playtally.operators.cleaning import valid_plays, valid_tracks
 from playtally.operators.listens import enrich_plays, genre_counts, sum_tallies
+from playtally.operators.skew import join_dimension
 from playtally.schemas import DAY, INSTANT, LISTENS, LONG, TEXT, record
 from playtally.sources import storage
 from playtally.streaming.runtime import BatchLog, StreamJob
-from playtally.workspace import Scratch
+from playtally.workspace import Scratch, materialize
 
 
 class ListenAppender(StreamJob):
     """Appends the listens of arriving plays. The file sink's log makes each appear exactly once."""
 
     def start(self, raw_plays: DataFrame, raw_songs: DataFrame, interval: str | None = None) -> StreamingQuery:
-        listens = enrich_plays(valid_plays(raw_plays), valid_tracks(raw_songs)).select(LISTENS.names)
+        """The catalog is fixed here until the next start, so the size that was measured holds for every batch."""
+        listens = enrich_plays(valid_plays(raw_plays), materialize(valid_tracks(raw_songs))).select(LISTENS.names)
         return self._start(listens.writeStream.format("parquet").option("path", self._path("listens")), interval)
 
     def read(self) -> DataFrame:
@@ -29,6 +31,7 @@ class DistinctPlays(StreamJob):
     """Passes each play on once, however far apart its copies arrive.
 
     Copies share their listening day, so a batch is compared only with the stored plays of its own days.
+    Those are reduced to the batch's keys where they lie, unless the batch is too large to broadcast.
     """
 
     KEY = ["user_id", "track_id", "listen_ts"]
@@ -44,7 +47,8 @@ class DistinctPlays(StreamJob):
     def apply(self, plays: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(plays.distinct())
-            seen = self._plays.read(before_batch=batch_id).where(on_days("listen_date", distinct_days(arrived)))
+            stored = self._plays.read(before_batch=batch_id).where(on_days("listen_date", distinct_days(arrived)))
+            seen = join_dimension(stored, arrived.select(self.KEY), self.KEY, "left_semi")
             self._plays.write(arrived.join(seen, self.KEY, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
@@ -64,7 +68,7 @@ class SlidingGenreCounts(StreamJob):
         schema = record(
             window_start=INSTANT, window_end=INSTANT, track_genre=TEXT, listen_count=LONG, total_listening_time_ms=LONG
         )
-        self._increments = BatchLog(spark, self._path("increments"), schema, ["window_start"])
+        self._increments = BatchLog(spark, self._path("increments"), schema, ["window_start"], self._summed)
 
     def start(self, raw_plays: DataFrame, raw_songs: DataFrame, interval: str | None = None) -> StreamingQuery:
         tracks = valid_tracks(raw_songs)
@@ -77,7 +81,10 @@ class SlidingGenreCounts(StreamJob):
         windowed = hourly.withColumn("window", F.window("hour", f"{self.hours} hours", "1 hour")).withColumns(
             {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         )
-        self._increments.write(sum_tallies(windowed, "window_start", "window_end", "track_genre"), batch_id)
+        self._increments.write(self._summed(windowed), batch_id)
 
     def read(self) -> DataFrame:
-        return sum_tallies(self._increments.read(), "window_start", "window_end", "track_genre")
+        return self._summed(self._increments.read())
+
+    def _summed(self, tallies: DataFrame) -> DataFrame:
+        return sum_tallies(tallies, "window_start", "window_end", "track_genre")

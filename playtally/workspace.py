@@ -38,9 +38,12 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
         storage.make_temporary_folder(spark, self._folder)
 
+    def new_path(self) -> str:
+        return storage.join(self._folder, uuid.uuid4().hex)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the written result."""
-        path = storage.join(self._folder, uuid.uuid4().hex)
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(storage.literal_path(path))
 

@@ -12,7 +12,7 @@ from playtally.plans.load import BadExportError, apply_loads, load_exports
 from playtally.schemas import EXPORT_FILES, GENRE_KPIS, RESULT_TABLES, TOP_GENRES, TOP_SONGS
 from playtally.sources.exports import read_export, write_export
 from playtally.sources.serving import ServingTable
-from tests.support import bag, file_states, table
+from tests.support import bag, file_states, killed_during_swap, spoil, table
 from tests.worked_example import DAY, NEXT_DAY, RESULTS
 
 BOARD = RESULTS["top_genres"]
@@ -25,12 +25,6 @@ def board(spark, tmp_path):
     return served
 
 
-def spoil(folder) -> None:
-    """Make a partition unreadable, to prove that nothing opens it."""
-    for file in folder.glob("*.parquet"):
-        file.write_bytes(b"not parquet")
-
-
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     assert ServingTable(spark, str(tmp_path), TOP_SONGS).lookup(f"{DAY}#rock").collect() == []
 
@@ -116,6 +110,36 @@ def test_one_bad_line_loads_nothing(spark, tmp_path):
         read_export(spark, str(tmp_path / "exports"), TOP_GENRES).collect()
 
 
+@pytest.mark.parametrize("tail", [',"x":1', ',"record":{"listen_date":"b","rank":1}', ",{}", " {}"])
+def test_a_line_that_goes_on_after_its_object_fails_its_load(spark, tmp_path, tail):
+    files = table(spark, EXPORT_FILES, [(1, "processed/top_genres/a.json", genre_line(1, 1).strip() + tail)])
+    assert apply_loads(files, str(tmp_path), str(tmp_path / "reports"))["top_genres"] == 0
+    failed = spark.read.parquet(str(tmp_path / "reports/failed_loads"))
+    assert bag(failed) == bag([(1, 1, "processed/top_genres/a.json")])
+
+
+def test_export_files_with_hidden_names_are_loaded_in_their_place(spark, tmp_path):
+    folder = tmp_path / "exports/top_genres"
+    folder.mkdir(parents=True)
+    files = {".a.json": genre_line(1, 1) + genre_line(3, 3), "B.json": genre_line(1, 5) + genre_line(2, 5)}
+    for name, text in (files | {"_c.json": genre_line(2, 2), "empty.json": ""}).items():
+        (folder / name).write_text(text)
+    assert load_exports(spark, str(tmp_path / "exports"), str(tmp_path / "serving"), "1")["top_genres"] == 5
+    served = ServingTable(spark, str(tmp_path / "serving"), TOP_GENRES).read()
+    assert bag(served.select("rank", "listen_count")) == bag([(1, 5), (2, 2), (3, 3)])
+    assert read_export(spark, str(tmp_path / "exports"), TOP_GENRES).count() == 5
+
+
+def test_a_kill_between_removing_and_replacing_a_partition_loses_no_key(spark, tmp_path, board):
+    changed = table(spark, TOP_GENRES.schema, [(DAY, 1, "new", 9)]).withColumn("written_by", F.lit("second"))
+    with killed_during_swap(tmp_path / "top_genres"):
+        board.upsert(changed)
+    assert board.lookup(DAY).isEmpty()
+
+    ServingTable(spark, str(tmp_path), TOP_GENRES).upsert(changed)
+    assert bag(board.read()) == bag([(DAY, 1, "new", 9), *BOARD[1:]])
+
+
 def test_a_history_of_loads_adds_to_stored_rows_and_reports_failures(spark, tmp_path, board):
     files = [
         (1, "processed/top_genres/a.json", genre_line(1, 11) + genre_line(2, 12)),

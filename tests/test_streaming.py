@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
@@ -10,24 +11,27 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.operators.cleaning import valid_tracks
 from playtally.operators.files import RawLayout, with_headers
 from playtally.operators.listens import with_text_days
+from playtally.operators.validation import MissingColumnsError
+from playtally.plans.etl import EtlRun
 from playtally.queries import sql_fragments as sql
 from playtally.queries.store_sql import BUILD_LISTEN_STORE
-from playtally.schemas import LANDING_FILES, RAW_PLAYS
+from playtally.schemas import LANDING_FILES, LONG, RAW_PLAYS, RAW_SONGS, record
 from playtally.sources.tables import RawTables
 from playtally.streaming import results_sql
-from playtally.streaming.arrivals import ArrivalIngest, HeaderAlerts, landing_headers
+from playtally.streaming.arrivals import ArrivalIngest, HeaderAlerts, LandingAlerts
 from playtally.streaming.leaderboards import LiveTopSongs
 from playtally.streaming.listeners import ListenerTotals, LiveSessions
 from playtally.streaming.listens import DistinctPlays, ListenAppender, SlidingGenreCounts
-from playtally.streaming.runtime import read_feed
+from playtally.streaming.runtime import BatchLog, read_feed
 from tests.deployment import Deployment
 from tests.odd_tables import write_odd_tables
-from tests.support import arrow_table, assert_matches_sql, at, bag
+from tests.support import PLAY_COLUMNS, arrow_table, assert_matches_sql, at, bag, killed_during_swap, table
 from tests.worked_example import EVENING, MORNING
 
 
@@ -110,9 +114,12 @@ def test_each_bad_file_raises_one_alert(spark, tmp_path, odd):
 def test_alerts_can_watch_a_real_folder(spark, tmp_path):
     site = Deployment(spark, tmp_path)
     site.land({"good.csv": MORNING, "deep/bad [1].csv": "user_id\n"})
-    job = HeaderAlerts(spark, str(tmp_path / "job"))
-    job.start(landing_headers(spark, str(site.landing))).awaitTermination()
-    assert bag(job.read().drop("modified_at")) == bag([("deep/bad [1].csv", "listen_time,track_id")])
+    job = LandingAlerts(spark, str(tmp_path / "job"))
+    job.start(str(site.landing)).awaitTermination()
+    site.land({"_empty.csv": ""})
+    job.start(str(site.landing)).awaitTermination()
+    expected = [("deep/bad [1].csv", "listen_time,track_id"), ("_empty.csv", "listen_time,track_id,user_id")]
+    assert bag(job.read().drop("modified_at")) == bag(expected)
 
 
 def test_a_late_play_merges_sessions_across_days_and_an_old_file_is_still_read(spark, tmp_path):
@@ -138,8 +145,8 @@ def test_arriving_files_are_served_once_across_a_bad_header_and_a_repeated_batch
     forget_last_commit(job)
 
     site.land({"evening[2].csv": "user_id\n", "c[1].csv": MORNING})
-    with pytest.raises(StreamingQueryException, match="lacks the required columns"):
-        job.start().awaitTermination()
+    job.start().awaitTermination()
+    assert isinstance(job.failure, MissingColumnsError)
     site.land({"evening[2].csv": EVENING})
     job.start().awaitTermination()
 
@@ -161,6 +168,95 @@ def test_the_watcher_takes_a_correction_that_arrives_alone_and_leaves_no_trace_w
     assert len(list((site.output / "manifests").glob("*.json"))) == 2
 
 
+def wait_until(condition: Callable[[], bool]) -> None:
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_the_watcher_outlives_an_empty_file_and_serves_it_once_it_is_filled(spark, tmp_path):
+    site = Deployment(spark, tmp_path)
+    job = ArrivalIngest(spark, site.config)
+    site.land({"morning.csv": MORNING, "evening.csv": ""})
+    query = job.start("1 second")
+    try:
+        wait_until(lambda: job.failure is not None)
+        site.land({"evening.csv": EVENING})
+        wait_until(lambda: job.failure is None)
+        assert query.isActive
+    finally:
+        query.stop()
+    site.assert_serves_the_example()
+    outcomes = {site.manifest(path.stem)["status"] for path in site.output.glob("manifests/*.json")}
+    assert outcomes == {"failed", "succeeded"}
+
+
+def test_a_file_that_grows_during_its_run_and_files_beyond_the_limit_are_served_later(spark, tmp_path, monkeypatch):
+    def grow_then_publish(run: EtlRun) -> None:
+        site.land({"a.csv": MORNING})
+        monkeypatch.undo()
+        run.publish()
+
+    site = Deployment(spark, tmp_path)
+    site.land({"a.csv": MORNING[:60], "b.csv": EVENING})
+    monkeypatch.setattr(EtlRun, "publish", grow_then_publish)
+    for _ in range(2):
+        ArrivalIngest(spark, site.config).start(max_files_per_run=1).awaitTermination()
+    site.assert_serves_the_example()
+    assert len({run for run, _ in site.ledger()}) == 2
+
+
+def test_a_kill_while_a_slice_is_replaced_loses_no_earlier_batch(spark, tmp_path):
+    def batch(users: range):
+        rows = [("f", 0, str(user), "t", "2024-06-25") for user in users]
+        return table(spark, f"source_file string, delivery long, {PLAY_COLUMNS}", rows)
+
+    job, tracks = LiveTopSongs(spark, str(tmp_path)), valid_tracks(table(spark, RAW_SONGS, [("t", "T", "1", "pop")]))
+    job.apply(batch(range(3)), tracks, 0)
+    with killed_during_swap(tmp_path / "listens"):
+        job.apply(batch(range(3, 5)), tracks, 1)
+    LiveTopSongs(spark, str(tmp_path)).apply(batch(range(3, 5)), tracks, 1)
+    assert [row.listen_count for row in job.read().collect()] == [5]
+
+
+def test_a_log_compacts_itself_and_any_batch_can_be_repeated(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), record(n=LONG), ["n"], compact=lambda rows: rows.agg(F.sum("n").alias("n")))
+    for batch_id in [*range(8), 7, 8, 8, *range(9, 17)]:
+        assert log.read(before_batch=batch_id).agg(F.sum("n")).first()[0] == (2**batch_id - 1 or None)
+        log.write(table(spark, "n long", [(2**batch_id,)]), batch_id)
+    assert bag(log.read()) == bag([(2**8 - 1,), (2**16 - 2**8,), (2**16,)])
+
+
+def rows_moved(spark, action: Callable[[], StreamingQuery]) -> int:
+    """The rows that a stream shuffles and writes."""
+    context = spark.sparkContext
+    query = action()
+    query.awaitTermination()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    # Skipped stages are soon forgotten, and have moved nothing.
+    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds} if tracker.getStageInfo(n)]
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("job_class", [DistinctPlays, ListenerTotals, LiveSessions])
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(spark, tmp_path, job_class):
+    def plays_of(users: range, time_of_day: str) -> pa.Table:
+        rows = [("f", at("2024-07-01"), str(user), "t", f"2024-06-25 {time_of_day}") for user in users]
+        return arrow_table(RAW_PLAYS, rows)
+
+    def cost(history: int) -> int:
+        job, feed = job_class(spark, str(tmp_path / f"job{history}")), Feed(spark, tmp_path / f"feed{history}")
+        feed.drop(plays_of(range(history), "12:00"))
+        job.start(feed.stream).awaitTermination()
+        feed.drop(plays_of(range(100), "12:10"))
+        return rows_moved(spark, lambda: job.start(feed.stream))
+
+    assert 100 < cost(20_000) <= 1.1 * cost(2000)
+
+
 def test_a_feed_folder_that_looks_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         read_feed(spark, str(tmp_path / "feed[1]"), RAW_PLAYS)
