@@ -162,16 +162,32 @@ def rising_tracks(plays: DataFrame, places: int = 10, days: int = 7) -> DataFram
 
     `surge` is the excess in standard deviations of a count, with one listener added to the average,
     so that a hit's ordinary swing and a first listener both rank below a real breakout.
+
+    The average is over the days that the feed covers, which are those with at least a tenth of this
+    day's listeners of all tracks. A day without such a day before it has no board.
     """
-    before = Window.partitionBy("track_id").orderBy(F.unix_date("listen_date")).rangeBetween(-days, -1)
-    usual = F.col("usual_listeners")
-    daily = (
-        plays.groupBy("listen_date", "track_id")
-        .agg(F.count_distinct("user_id").alias("listeners"))
-        .withColumn("usual_listeners", F.coalesce(F.sum("listeners").over(before), F.lit(0)) / days)
-        .withColumn("surge", (F.col("listeners") - usual) / F.sqrt(usual + 1))
+    day, listeners, usual = F.col("listen_date"), F.col("listeners"), F.col("usual_listeners")
+    daily = materialize(plays.groupBy(day, "track_id").agg(F.count_distinct("user_id").alias("listeners")))
+    totals = daily.groupBy(day).agg(F.sum(listeners).alias("total"))
+    following = F.explode(F.sequence(F.date_add(day, 1), F.date_add(day, days))).alias("listen_date")
+    baselines = (
+        totals.select(day.alias("earlier_day"), F.col("total").alias("earlier_total"), following)
+        .join(totals, "listen_date")
+        .where(10 * F.col("earlier_total") >= F.col("total"))
+        .groupBy(day)
+        .agg(F.collect_list("earlier_day").alias("covered"))
+    )
+
+    before = Window.partitionBy("track_id").orderBy(F.unix_date(day)).rangeBetween(-days, -1)
+    with_history = daily.withColumn("history", F.collect_list(F.struct(day, listeners)).over(before))
+    counted = F.filter("history", lambda past: F.array_contains("covered", past["listen_date"]))
+    earlier_listeners = F.aggregate(counted, F.lit(0).cast("long"), lambda total, past: total + past["listeners"])
+    surges = (
+        join_lookup(with_history, baselines, ["listen_date"])
+        .withColumn("usual_listeners", earlier_listeners / F.size("covered"))
+        .withColumn("surge", (listeners - usual) / F.sqrt(usual + 1))
         .where(F.col("surge") > 0)
     )
-    return top_per_group(daily, ["listen_date"], [F.desc("surge"), F.asc("track_id")], places).select(
+    return top_per_group(surges, ["listen_date"], [F.desc("surge"), F.asc("track_id")], places).select(
         day_text("listen_date"), "rank", "track_id", "listeners", "usual_listeners", "surge"
     )

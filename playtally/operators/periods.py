@@ -146,7 +146,8 @@ def active_listeners(plays: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFr
 def listener_flows(tallies: DataFrame) -> DataFrame:
     """Per week and genre: its new, retained and returning listeners, and those of the week before whom it lost.
 
-    Only weeks in which the genre has listeners get a row, so the week after the data ends loses nobody.
+    A genre that loses everyone has a row without listeners. A week in which no genre has any is not
+    covered by the data and has no rows, so the week after the data ends loses nobody.
     """
     by_user = Window.partitionBy("track_genre", "user_id").orderBy("week_start")
     absence = F.datediff("week_start", F.lag("week_start").over(by_user))
@@ -162,6 +163,17 @@ def listener_flows(tallies: DataFrame) -> DataFrame:
             F.count_if(F.col("absence") > 7).alias("returning_listeners"),
         )
     )
-    week_before = Window.partitionBy("track_genre").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    lost = F.coalesce(F.max("listeners").over(week_before), F.lit(0)) - F.col("retained_listeners")
-    return weekly.withColumn("lost_listeners", lost).withColumn("week_start", day_text("week_start"))
+    # Each week also counts towards the next, where its listeners are either retained or lost.
+    is_own = F.col("shift") == 0
+    counts = [name for name in weekly.columns if name.endswith("listeners")]
+    return (
+        weekly.withColumn("shift", F.explode(F.lit([0, 7])))
+        .groupBy(F.date_add("week_start", F.col("shift")).alias("week_start"), "track_genre")
+        .agg(
+            *[F.sum(F.when(is_own, F.col(name)).otherwise(0)).alias(name) for name in counts],
+            F.sum(F.when(is_own, -F.col("retained_listeners")).otherwise(F.col("listeners"))).alias("lost_listeners"),
+        )
+        .withColumn("is_covered", F.max("listeners").over(Window.partitionBy("week_start")) > 0)
+        .where("is_covered")
+        .select(day_text("week_start"), "track_genre", *counts, "lost_listeners")
+    )

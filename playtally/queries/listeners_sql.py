@@ -108,7 +108,9 @@ WITH active AS (SELECT DISTINCT track_genre, user_id, {sql.monday("day")} AS wee
 states AS (
     SELECT w.week, w.track_genre, bool_or(a.week = w.week) AS is_active,
            bool_or(a.week = w.week - 7) AS last_week, bool_or(a.week < w.week) AS ever_before
-    FROM (SELECT DISTINCT track_genre, week FROM active) w JOIN active a USING (track_genre)
+    FROM (SELECT track_genre, week FROM active
+          UNION SELECT track_genre, week + 7 FROM active WHERE week + 7 IN (SELECT week FROM active)) w
+    JOIN active a USING (track_genre)
     GROUP BY w.week, w.track_genre, user_id
 )
 SELECT CAST(week AS VARCHAR) AS week_start, track_genre, count(*) FILTER (is_active) AS listeners,

@@ -122,9 +122,15 @@ FROM chart c LEFT JOIN chart p ON p.artist_name = c.artist_name AND p.week = c.w
 
 RISING_TRACKS = f"""
 WITH daily AS (SELECT listen_date, day, track_id, count(DISTINCT user_id) AS listeners FROM {VALID_PLAYS} GROUP BY ALL),
+totals AS (SELECT day, sum(listeners) AS total FROM daily GROUP BY day),
+covered AS (
+    SELECT t.day, e.day AS earlier_day
+    FROM totals t JOIN totals e ON e.day BETWEEN t.day - 7 AND t.day - 1 AND 10 * e.total >= t.total
+),
 compared AS (
-    SELECT d.listen_date, d.track_id, d.listeners, coalesce(sum(b.listeners), 0) / 7 AS usual_listeners
-    FROM daily d LEFT JOIN daily b ON b.track_id = d.track_id AND b.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL
+    SELECT d.listen_date, d.track_id, d.listeners, coalesce(sum(b.listeners), 0) / count(*) AS usual_listeners
+    FROM daily d JOIN covered c ON c.day = d.day LEFT JOIN daily b ON b.track_id = d.track_id AND b.day = c.earlier_day
+    GROUP BY ALL
 )
 SELECT listen_date, CAST(row_number() OVER (PARTITION BY listen_date ORDER BY surge DESC, track_id) AS INT) AS rank,
        track_id, listeners, usual_listeners, surge

@@ -1,14 +1,20 @@
-"""The catalog preview and the leaderboard ties on small inputs whose answers are known."""
+"""Reports on small inputs whose answers were worked out by hand."""
 
 from datetime import date
 
 import pytest
 
+from playtally.operators import charts
+from playtally.operators.audience import implausible_days
 from playtally.operators.cleaning import valid_tracks
+from playtally.operators.deliveries import compare_deliveries
 from playtally.operators.kpis import catalog_switch_impact
+from playtally.operators.loads import contradictions
+from playtally.operators.periods import listener_flows
 from playtally.operators.ranking import cutoff_ties
-from playtally.schemas import RAW_SONGS
-from tests.support import bag, plays, table
+from playtally.operators.sessions import played_time
+from playtally.schemas import GENRE_KPIS, RAW_PLAYS, RAW_SONGS, TOP_GENRES, TOP_SONGS
+from tests.support import at, bag, plays, table
 
 DAY = "2024-06-25"
 
@@ -54,3 +60,96 @@ def test_ties_at_the_last_place(spark, listens, places, expected):
     rows = [(date.fromisoformat(DAY), "pop", count) for count in listens]
     song_counts = table(spark, "listen_date date, track_genre string, listen_count long", rows)
     assert bag(cutoff_ties(song_counts, places)) == bag([(DAY, "pop", *expected)])
+
+
+@pytest.fixture(scope="module")
+def tracks(spark):
+    songs = [
+        ("a", "A", "60000", "pop", "Ann"),
+        ("b", "B", "60000", "pop", "Bo"),
+        ("long", "L", "50000000", "pop", "Ann"),
+    ]
+    return valid_tracks(table(spark, RAW_SONGS, songs))
+
+
+def test_a_standing_hit_does_not_rise_when_the_feed_begins(spark):
+    listeners = {("hit", 24): 1, ("hit", 25): 30, ("hit", 26): 30, ("hit", 27): 30, ("new", 26): 6, ("new", 27): 9}
+    heard = [(user, track, f"2024-06-{day}") for (track, day), count in listeners.items() for user in range(count)]
+    assert bag(charts.rising_tracks(plays(spark, heard))) == bag(
+        [("2024-06-26", 1, "new", 6, 0.0, 6.0), ("2024-06-27", 1, "new", 9, 3.0, 3.0)]
+    )
+
+
+def test_a_genre_that_loses_everyone_shows_its_loss_only_in_a_week_with_data(spark):
+    rows = [("pop", 1, 3), ("pop", 2, 4), ("jazz", 1, 3), ("jazz", 1, 10), ("jazz", 3, 11), ("pop", 1, 24)]
+    dated = [(genre, user, date(2024, 6, day)) for genre, user, day in rows]
+    tallies = table(spark, "track_genre string, user_id long, listen_date date", dated)
+    assert bag(listener_flows(tallies)) == bag(
+        [
+            ("2024-06-03", "pop", 2, 2, 0, 0, 0),
+            ("2024-06-03", "jazz", 1, 1, 0, 0, 0),
+            ("2024-06-10", "pop", 0, 0, 0, 0, 2),
+            ("2024-06-10", "jazz", 2, 1, 1, 0, 0),
+            ("2024-06-24", "pop", 1, 0, 0, 1, 0),
+        ]
+    )
+
+
+def test_looping_a_track_does_not_lift_it_among_listeners(spark, tracks):
+    heard = plays(spark, [(1, "a", DAY)] * 5 + [(1, "b", DAY), (2, "b", DAY)])
+    expected = [(DAY, "pop", 1, "b", "B", 2, 2), (DAY, "pop", 2, "a", "A", 1, 5)]
+    assert bag(charts.top_songs_by_listeners(heard, tracks)) == bag(expected)
+
+
+def test_a_day_of_over_24_hours_loses_all_its_plays(spark, tracks):
+    heard = plays(spark, [(1, "long", DAY)] * 2 + [(1, "a", DAY)] * 3 + [(2, "a", DAY), (2, "b", DAY), (3, "b", DAY)])
+    board = charts.top_songs_without(heard, tracks, implausible_days(heard, tracks))
+    figures = board.select("rank", "track_id", "listen_count", "excluded_listens", "published_rank")
+    assert bag(figures) == bag([(1, "b", 2, 0, 2), (2, "a", 1, 3, 1)])
+
+
+def test_artists_add_up_their_tracks_and_remember_last_week(spark, tracks):
+    heard = [(1, "a", "2024-06-17"), (1, "long", "2024-06-23"), (1, "b", "2024-06-23"), (1, "b", DAY), (2, "b", DAY)]
+    assert bag(charts.weekly_artist_chart(plays(spark, heard), tracks)) == bag(
+        [("2024-06-17", 1, "Ann", 2, 1, None), ("2024-06-17", 2, "Bo", 1, 1, None), ("2024-06-24", 1, "Bo", 2, 2, 2)]
+    )
+
+
+def test_a_play_ends_when_the_next_begins(spark, tracks):
+    seconds = [(1, "a", 0), (1, "b", 10), (1, "a", 55), (2, "a", 5)]
+    heard = [(user, track, f"{DAY} 12:00:{second:02}") for user, track, second in seconds]
+    played = 10_000 + 45_000 + 60_000 + 60_000
+    assert bag(played_time(plays(spark, heard), tracks)) == bag([(DAY, "pop", 4, 1, 240_000, played, played / 240_000)])
+
+
+def test_each_delivery_is_compared_with_the_one_before(spark):
+    def rows(name: str, day: int, users: str) -> list[tuple]:
+        return [(name, at(f"2024-07-0{day}"), user, "t", DAY) for user in users]
+
+    resent = rows("f", 2, "211") + rows("f", 3, "12") + rows("f", 4, "123") + rows("f", 5, "124") + rows("g", 2, "1")
+    compared = compare_deliveries(table(spark, RAW_PLAYS, rows("f", 1, "112")), table(spark, RAW_PLAYS, resent))
+    assert bag(compared.drop("arrived_at")) == bag(
+        [
+            ("f", "retry", 3, 0, 0),
+            ("f", "shortened", 3, 0, 1),
+            ("f", "extended", 2, 1, 0),
+            ("f", "correction", 3, 1, 1),
+            ("g", "new", 0, 1, 0),
+        ]
+    )
+
+
+def test_each_kind_of_contradiction_on_a_loaded_board(spark):
+    key = f"{DAY}#pop"
+    kpis = table(spark, GENRE_KPIS.schema, [(key, DAY, "pop", 10)])
+    songs = [(key, 1, DAY, "pop", "a", "A", 4), (key, 2, DAY, "pop", "b", "B", 11), (key, 4, DAY, "pop", "a", "A", 1)]
+    genres = table(spark, TOP_GENRES.schema, [(DAY, 1, "pop", 10), (DAY, 2, "jazz", 3)])
+    assert bag(contradictions(kpis, table(spark, TOP_SONGS.schema, songs), genres)) == bag(
+        [
+            ("top_songs", key, 2, "contradicts_kpis"),
+            ("top_songs", key, 2, "out_of_order"),
+            ("top_songs", key, 4, "rank_gap"),
+            ("top_songs", key, 4, "listed_twice"),
+            ("top_genres", DAY, 2, "no_kpi_row"),
+        ]
+    )
