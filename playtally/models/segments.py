@@ -3,89 +3,68 @@
 This is k-means started from the listeners' favourite genres. MLlib's cannot be given a start, and
 its random one often ends worse than that plain grouping. From this start every pass can only
 tighten the segments, and their numbers mean the same from one run to the next.
-"""
 
-import json
+Tastes and centres are both tables with a row per genre, so the number of genres has no limit.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import join_dimension, join_lookup
 from playtally.workspace import Scratch, materialize
 
-# The centres have one entry per genre and are sent to every task.
-MAX_GENRES = 10_000
 
-
-def segment_listeners(tallies: DataFrame, segments: int = 8, settled_share: float = 0.99) -> DataFrame:
-    """Each listener's `listen_count`, `taste` and `segment`.
+def segment_listeners(
+    tallies: DataFrame, segments: int = 8, settled_share: float = 0.99
+) -> tuple[DataFrame, DataFrame]:
+    """Each listener's `listen_count` and `segment`, and each segment's `size` and mean `share` per genre.
 
     Passes go on until `settled_share` of the listeners are nearest to their own segment's centre.
     """
     with Scratch(tallies.sparkSession) as scratch:
         listens = scratch.keep(tallies.groupBy("user_id", "track_genre").agg(F.sum("listen_count").alias("listens")))
-        genres = sorted(genre for (genre,) in listens.select("track_genre").distinct().take(MAX_GENRES + 1))
-        if len(genres) > MAX_GENRES:
-            raise ValueError(f"centres over more than {MAX_GENRES} genres would be too large")
-        listeners = scratch.keep(_tastes(listens, genres))
+        favourite = F.min_by("track_genre", F.struct(-F.col("listens"), "track_genre")).alias("favourite")
+        listeners = scratch.keep(listens.groupBy("user_id").agg(F.sum("listens").alias("listen_count"), favourite))
+        largest = listeners.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(segments - 1)
+        place = F.array_position(F.lit([row.favourite for row in largest]).cast("array<string>"), F.col("favourite"))
+        first_segment = F.when(place > 0, place - 1).otherwise(len(largest)).cast("int")
 
-        favourites = listeners.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(segments - 1)
-        place = F.array_position(_constant([row.favourite for row in favourites], "array<string>"), F.col("favourite"))
-        segment = F.when(place > 0, place - 1).otherwise(len(favourites)).cast("int")
+        members = listeners.select("user_id", "listen_count", first_segment.alias("segment"))
         while True:
-            centres = segment_centres(listeners.withColumn("segment", segment)).collect()
-            if not centres:
+            tastes = join_lookup(listens, members, ["user_id"])
+            tastes = tastes.withColumn("share", F.col("listens") / F.col("listen_count"))
+            sizes = dict(members.groupBy("segment").count().collect())
+            centres = scratch.keep(_centres(tastes, sizes))
+            if not sizes:
                 break
-            nearest = _nearest(sorted(centres), genres)
-            if listeners.agg(F.avg((nearest == segment).cast("int"))).first()[0] >= settled_share:
+            moved = scratch.keep(_with_nearest(tastes, centres, sorted(sizes)))
+            if moved.agg(F.avg((F.col("nearest") == F.col("segment")).cast("int"))).first()[0] >= settled_share:
                 break
-            segment = nearest
-        return materialize(listeners.select("user_id", "listen_count", "taste", segment.alias("segment")))
-
-
-def segment_centres(segmented: DataFrame) -> DataFrame:
-    """Each segment's `size` and its `centre`, the members' mean share per genre."""
-    shares = segmented.select("segment", F.posexplode("taste").alias("position", "entry"))
-    return (
-        shares.groupBy("segment", "entry.track_genre")
-        .agg(F.sum("entry.share").alias("shares"), F.count_if(F.col("position") == 0).alias("members"))
-        .groupBy("segment")
-        .agg(
-            F.sum("members").alias("size"),
-            F.map_from_entries(F.collect_list(F.struct("track_genre", "shares"))).alias("sums"),
-        )
-        .select("segment", "size", F.transform_values("sums", lambda _, total: total / F.col("size")).alias("centre"))
-    )
+            members = moved.select("user_id", "listen_count", F.col("nearest").alias("segment"))
+        return materialize(members), materialize(centres)
 
 
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _centres(tastes: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    by_number = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+    size = F.get(F.lit(by_number).cast("array<long>"), F.col("segment"))
+    sums = tastes.groupBy("segment", "track_genre").agg(F.sum("share").alias("shares"))
+    return sums.select("segment", size.alias("size"), "track_genre", (F.col("shares") / size).alias("share"))
 
 
-def _tastes(listens: DataFrame, genres: list[str]) -> DataFrame:
-    """One row per listener. Each entry of `taste` also has its genre's `index` in `genres`."""
-    index = (F.array_position(_constant(genres, "array<string>"), F.col("track_genre")) - 1).cast("int")
-    listeners = listens.groupBy("user_id").agg(
-        F.sum("listens").alias("listen_count"),
-        F.min_by("track_genre", F.struct(-F.col("listens"), "track_genre")).alias("favourite"),
-        F.sort_array(F.collect_list(F.struct("track_genre", index.alias("index"), "listens"))).alias("taste"),
-    )
-
-    def with_share(entry: Column) -> Column:
-        return entry.withField("share", entry["listens"] / F.col("listen_count")).dropFields("listens")
-
-    return listeners.withColumn("taste", F.transform("taste", with_share))
-
-
-def _nearest(centres: list, genres: list[str]) -> Column:
+def _with_nearest(tastes: DataFrame, centres: DataFrame, numbers: list[int]) -> DataFrame:
     """The segment with the least |centre|² - 2 centre·taste, which needs only the genres a listener plays."""
-    by_genre = _constant([[row.centre.get(genre, 0.0) for row in centres] for genre in genres], "array<array<double>>")
-    squared_lengths = _constant([sum(share**2 for share in row.centre.values()) for row in centres], "array<double>")
 
-    def add_genre(distances: Column, entry: Column) -> Column:
-        return F.zip_with(distances, F.get(by_genre, entry["index"]), lambda d, centre: d - 2 * centre * entry["share"])
+    def share_in(number: int) -> Column:
+        return F.sum(F.when(F.col("segment") == number, F.col("share")).otherwise(0))
 
-    def best(distances: Column) -> Column:
-        numbers = _constant([row.segment for row in centres], "array<int>")
-        return F.get(numbers, F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+    def product(number: int) -> Column:
+        return F.sum(F.col("share") * F.col(f"centre_{number}"))
 
-    return F.aggregate("taste", squared_lengths, add_genre, best)
+    squared_lengths = dict(centres.groupBy("segment").agg(F.sum(F.col("share") ** 2)).collect())
+    by_genre = centres.groupBy("track_genre").agg(*[share_in(number).alias(f"centre_{number}") for number in numbers])
+    distances = [F.struct((squared_lengths[n] - 2 * product(n)).alias("gap"), F.lit(n).alias("n")) for n in numbers]
+    return (
+        join_dimension(tastes, by_genre, ["track_genre"])
+        .groupBy("user_id", "listen_count", "segment")
+        .agg(F.array_min(F.array(distances))["n"].alias("nearest"))
+    )

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from playtally.operators import similarity
 from playtally.operators.audience import genre_overlap
 from playtally.operators.graphs import connected_components, page_rank, propagate_labels
 from playtally.operators.similarity import similar_audiences
@@ -102,6 +103,27 @@ def test_similar_audiences_are_all_found(spark, threshold):
     assert bag(similar_audiences(plays, threshold=threshold)) == bag(expected)
 
 
+def test_audiences_of_heavy_listeners_are_paired_without_meeting_each_other(spark, monkeypatch):
+    dice, candidates = random.Random(12), []
+    audiences = {f"t{number}": dice.sample(range(200), 12) for number in range(6000)}
+    audiences |= {f"twin{n}": [*audiences[f"t{n}"][:8], *range(1000 + 4 * n, 1004 + 4 * n)] for n in range(100)}
+    plays = table(spark, "track_id string, user_id long", [(t, u) for t in audiences for u in audiences[t]])
+
+    def counted(find):
+        def pairs(*args):
+            candidates.append((found := find(*args)).count())
+            return found
+
+        return pairs
+
+    for name in ("_candidates", "_band_candidates"):
+        monkeypatch.setattr(similarity, name, counted(getattr(similarity, name)))
+    found = similar_audiences(plays).collect()
+    assert sum(row.track_b == row.track_a.replace("t", "twin") for row in found) >= 95
+    assert all(row.shared_listeners == len({*audiences[row.track_a]} & {*audiences[row.track_b]}) >= 8 for row in found)
+    assert sum(candidates) < 10 * len(audiences)
+
+
 def test_genre_overlap_adds_up_over_blocks(spark):
     dice = random.Random(2)
     rows = [(dice.randrange(150), dice.choice("abcdefghij")) for _ in range(400)]
