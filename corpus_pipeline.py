@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm import credentials, decontamination, language_id, mixing, simhash
 from playtally.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, mix_by_source_order, read_table
-from playtally.workspace import materialize
+from playtally.workspace import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's `documents`. Each stage's output is stored in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """The training mix of the folder's `documents`. Only the last stage's output stays in the shared folder."""
+    docs, (*earlier, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
