@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.frames import stack
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import fits_broadcast, join_lookup
 from playtally.workspace import Scratch, materialize
 
 _PULL_UNITS = 1_000_000
@@ -64,11 +64,19 @@ def page_rank(
     with Scratch(nodes.sparkSession) as scratch:
         totals = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
         share = damping * F.col("weight") / F.col("outgoing")
-        moves = scratch.keep(join_lookup(edges, totals, ["source"]).select("source", "target", share.alias("share")))
+        moves = join_lookup(edges, totals, ["source"]).select("source", "target", share.alias("share"))
+        # With the edges into a node side by side, a step adds up their flows before it shuffles them.
+        moves = scratch.keep(moves.hint("rebalance", "target"))
         jumps = scratch.keep(nodes.select("node", F.lit(1.0).alias("x")))
+        # Scores are as large as the jumps in every step, so one measurement can spare the edges all their shuffles.
+        in_place = fits_broadcast(jumps)
 
         def arrivals(scores: DataFrame) -> DataFrame:
-            flows = join_lookup(moves, scores.select(F.col("node").alias("source"), "x"), ["source"])
+            by_source = scores.select(F.col("node").alias("source"), "x")
+            if in_place:
+                flows = moves.join(F.broadcast(by_source), "source")
+            else:
+                flows = join_lookup(moves, by_source, ["source"])
             return flows.select(F.col("target").alias("node"), (F.col("x") * F.col("share")).alias("x")).union(jumps)
 
         scores = jumps
