@@ -33,6 +33,7 @@ _REPETITION_COST = 1.5
 _PLAIN, _SPACING, _REPETITION = 0, 1, 2
 _DELETED = 0
 _MAX_LOOKALIKE_RUN = 4
+_MAX_CACHED_WINDOW = 64
 _IS_LOOKALIKE = np.isin(np.arange(129), [ord(character) for character in LOOKALIKES])
 _ALSO_PUNCTUATION = [ord(character) for character in "!|+"]
 
@@ -61,7 +62,8 @@ class Decoder:
 
         restored = letters.symbols.copy()
         for start, end, first in _windows(letters, np.flatnonzero(doubts)):
-            path = self._cached_path(letters.symbols[start:end].tobytes(), doubts[start:end].tobytes())
+            decode = self._cached_path if end - start <= _MAX_CACHED_WINDOW else self._best_path
+            path = decode(letters.symbols[start:end].tobytes(), doubts[start:end].tobytes())
             restored[first:end] = path[first - start :]
         return Letters(restored, letters.starts).select(restored != _DELETED).squeeze()
 

@@ -8,6 +8,7 @@ Spark adds them up, and only the sums, one row per symbol and state, leave the e
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,14 @@ class _Lockstep:
     def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         self.order = np.argsort(-lengths, kind="stable")
         widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        bounds = np.append(0, np.cumsum(widths))
-        self.steps = [slice(*step) for step in zip(bounds.tolist(), bounds[1:].tolist())]
-        self.rank = np.arange(bounds[-1]) - np.repeat(bounds[:-1], widths)
+        self._bounds = np.append(0, np.cumsum(widths))
+        self.rank = np.arange(self._bounds[-1]) - np.repeat(self._bounds[:-1], widths)
         self.symbols = symbols[starts[self.order][self.rank] + np.repeat(np.arange(len(widths)), widths)]
 
+    def steps(self) -> Iterator[slice]:
+        """Where the first symbols of all sequences lie, then the second ones, and so on."""
+        return starmap(slice, pairwise(memoryview(self._bounds)))
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -67,7 +71,7 @@ class HiddenMarkovModel:
         walk = _Lockstep(symbols, np.cumsum(lengths) - lengths, lengths)
         expected, scales = np.tile(self.initial, (len(lengths), 1)), np.empty(len(symbols))
         ones = np.ones(len(self.initial))
-        for step in walk.steps:
+        for step in walk.steps():
             forward = expected[: step.stop - step.start] * self.emissions.take(walk.symbols[step], axis=0)
             scales[step] = forward @ ones
             expected = forward @ self.transitions / scales[step, None]
@@ -79,13 +83,13 @@ class HiddenMarkovModel:
         skipped = (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)) * TRAINING_WINDOW
         starts = np.repeat(np.cumsum(lengths) - lengths, windows) + skipped
         walk = _Lockstep(symbols, starts, np.minimum(np.repeat(lengths, windows) - skipped, TRAINING_WINDOW))
-        opens_text, states = skipped[walk.order] == 0, len(self.initial)
+        steps, opens_text, states = list(walk.steps()), skipped[walk.order] == 0, len(self.initial)
 
         transitions, ones = self.transitions.astype(np.float32), np.ones(states, np.float32)
         emitted = self.emissions.astype(np.float32).take(walk.symbols, axis=0)
         expected = np.where(opens_text[:, None], self.initial, 1 / states).astype(np.float32)
         occupancy = np.empty_like(emitted)
-        for step in walk.steps:
+        for step in steps:
             forward = np.multiply(expected[: step.stop - step.start], emitted[step], out=occupancy[step])
             rescale = 1 / (forward @ ones)[:, None]
             forward *= rescale
@@ -94,7 +98,7 @@ class HiddenMarkovModel:
 
         # Going back turns the forward probabilities into those given the whole window.
         moves, backward = np.zeros((states, states)), np.ones((len(starts), states), np.float32)
-        for step, later in zip(walk.steps[-2::-1], walk.steps[::-1]):
+        for step, later in zip(steps[-2::-1], steps[::-1]):
             width = later.stop - later.start
             arriving, going_on = backward[:width] * emitted[later], occupancy[step][:width]
             moves += going_on.T @ arriving
@@ -102,7 +106,7 @@ class HiddenMarkovModel:
             going_on *= backward[:width]
 
         by_symbol = [np.bincount(walk.symbols, state, len(self.emissions)) for state in occupancy.T]
-        firsts = occupancy[walk.steps[0]][opens_text].sum(axis=0)
+        firsts = occupancy[steps[0]][opens_text].sum(axis=0)
         return np.vstack([firsts, moves * transitions, np.transpose(by_symbol)])
 
 

@@ -42,14 +42,14 @@ def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
         return prune(merge(one, other), max_patterns)
 
     def as_batch(wrappers: dict[str, Pattern]) -> pa.RecordBatch:
-        texts = [to_json(prune(wrapper, max_patterns)) for wrapper in wrappers.values()]
+        texts = [to_json(wrapper) for wrapper in wrappers.values()]
         return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": pa.array(texts, pa.string())})
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers = {}
         for host, html in _rows(batches):
             page, _ = markup.parse(html, numbered=False)
-            wrappers[host] = merged(wrappers[host], page) if host in wrappers else page
+            wrappers[host] = merged(wrappers[host], page) if host in wrappers else prune(page, max_patterns)
             if len(wrappers) > _HOSTS_IN_MEMORY:
                 yield as_batch(wrappers)
                 wrappers = {}
@@ -129,12 +129,17 @@ def _find(pattern: Pattern, tag: str) -> list[Pattern]:
     return [part for part in pattern.walk() if _tag(part) == tag][::-1]
 
 
+def _has_changing_title(pattern: Pattern) -> bool:
+    """A site's header has the same heading on every page, and an article's header does not."""
+    return any(part.label == TEXT and part.literal is None for title in _find(pattern, "h1") for part in title.walk())
+
+
 def _is_furniture(pattern: Pattern, in_article: bool) -> bool:
     tag = _tag(pattern)
     if tag in FURNITURE_TAGS or tag == "article" and in_article:
         return True
     named = set(markup.FURNITURE.findall(pattern.label)) if tag else set()
-    if in_article or tag in HEADINGS:
+    if "header" in named and (in_article or tag in HEADINGS or _has_changing_title(pattern)):
         named.discard("header")
     # Some sites put the whole page into a form, or into an element named after its sidebar.
     return bool(named or tag == "form") and not (

@@ -24,6 +24,7 @@ _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE, _SPECIAL = range(6)
 # The endings that byte-level pre-tokenization keeps together with an apostrophe.
 _CONTRACTION = re.compile(r"'(?:s|t|re|ve|m|ll|d)")
 _CACHED = 2**18
+_MAX_CACHED_CHARS = 32
 
 
 class PrefixCounter:
@@ -91,9 +92,15 @@ class PrefixCounter:
 
         return absorb
 
+    def _piece_tokens(self, piece: str) -> int:
+        return self._cached_count(piece) if len(piece) <= _MAX_CACHED_CHARS else self._count(piece)
+
     @cached_property
-    def _piece_tokens(self):
-        return lru_cache(_CACHED)(lambda piece: 1 if piece in self.specials else self._table(piece.encode())[-1])
+    def _cached_count(self):
+        return lru_cache(_CACHED)(self._count)
+
+    def _count(self, piece: str) -> int:
+        return 1 if piece in self.specials else self._table(piece.encode())[-1]
 
     def _running_counts(self, pieces: list[str]) -> list[int]:
         """The tokens up to each character. A cut early in some pieces splits them, and the one before, differently."""

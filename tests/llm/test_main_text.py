@@ -102,6 +102,16 @@ def test_each_host_gets_its_own_wrapper_which_finds_articles_that_a_single_page_
     assert corpus.values(extract_main_text(pages), "text", "page_id") == {i: page[2] for i, page in enumerate(made)}
 
 
+def test_a_header_belongs_to_the_article_only_if_its_title_changes_from_page_to_page():
+    def page(number: int) -> str:
+        return (
+            f"<header><h1>The site</h1></header><div class=post-header><h1>Title {number}</h1></div>"
+            f"<div class=body><p>First of {number}<p>Second of {number}</div>"
+        )
+
+    assert main_text(page(1), inferred(*map(page, range(5)))) == "Title 1\nFirst of 1\nSecond of 1"
+
+
 def test_a_wrapper_stays_small_when_pages_share_nothing(spark):
     names = corpus.prose(random.Random(2), 300).split()
     pages = table(spark, PAGES, [(i, "//a.test/", f"<div class={name}>text {i}") for i, name in enumerate(names)])
