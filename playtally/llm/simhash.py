@@ -58,11 +58,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
     key = unused_name(docs, "identity")
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
     stays = groups.where(F.col("fingerprint") == F.col("first.fingerprint"))
-    stays = stays.select(F.struct("first.doc_id", "first.text_hash").alias(key))
-    # Both steps need the same partitioning, so the texts are shuffled once.
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(stays, key, "left_semi").drop(key)
+    stays = stays.select(F.concat_ws(":", "first.doc_id", "first.text_hash").alias(key))
+    # The join reuses the partitioning, so the texts are shuffled once. Spark would move a semi join ahead of it.
+    return docs.withColumn(key, identity).dropDuplicates([key]).join(stays, key).drop(key)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from playtally.llm import hamming
 from playtally.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from playtally.operators.graphs import connected_components
+from playtally.workspace import materialize
 from tests.llm import corpus
-from tests.support import bag, table
+from tests.support import bag, final_plan, table
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -95,6 +96,12 @@ def test_copies_and_near_copies_form_groups_of_which_the_first_stays(spark):
     assert bag(drop_near_duplicates(docs).select("doc_id", "text")) == bag((i, texts[i]) for i in set(expected))
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(drop_near_duplicates(materialize(corpus.numbered(spark, ["a b c", "a b c", "d e f"]))))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
 def test_odd_rows(spark):
     rows = corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
