@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.tasks import map_batches, pieces, ship_library
+from playtally.llm.tasks import map_batches, pieces, prepare_executors
 from playtally.llm.vocabulary import PSEUDO_COUNT, Vocabulary
 
 # Training walks through long texts in windows of this many tokens, which bounds its memory.
@@ -131,7 +131,7 @@ def score_documents(
     model = train(encoded.where("training"), vocabulary.masses, states, warm_up_steps, passes, seed)
 
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_executors(spark)
     shared = spark.sparkContext.broadcast((model, np.log10(vocabulary.masses)))
 
     @F.arrow_udf("double")

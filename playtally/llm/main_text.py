@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm import markup
 from playtally.llm.columns import unused_name
-from playtally.llm.tasks import map_batches, pieces, readable, ship_library
+from playtally.llm.tasks import map_batches, pieces, prepare_executors, readable
 from playtally.llm.wrappers import TEXT, Pattern, from_json, merge, prune, to_json
 from playtally.operators.skew import join_dimension
 from playtally.workspace import materialize
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     give an empty text; long pages are read whole. Repeated rows stay repeated and are no evidence of
     a template. A column named `text` is replaced, and all others are kept.
     """
-    ship_library(pages.sparkSession)
+    prepare_executors(pages.sparkSession)
     host, wrapper = unused_name(pages, "wrapped_host"), unused_name(pages, "site_wrapper")
     wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
     wrapped = join_dimension(pages.withColumn(host, _host()), materialize(wrappers.toDF(host, wrapper)), [host], "left")

@@ -19,12 +19,19 @@ from playtally.workspace import new_folder
 
 # Arrays with a number per character of this much text still fit a processor's cache.
 PIECE_BYTES = 2**18
+BATCH_BYTES = 2**23
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _applications_with_library: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed there, and keep their batches small.
+
+    Batches lie outside the heap in several copies. A session that sets their size itself keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     context, root = spark.sparkContext, Path(playtally.__file__).parent
     if context.applicationId in _applications_with_library or not root.is_dir():
         return
@@ -74,7 +81,7 @@ def text_function(
 
     Only the text travels to Python, so the other columns of a table can have any names and types.
     """
-    ship_library(spark)
+    prepare_executors(spark)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -95,11 +102,11 @@ def text_function(
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply `compute` to the rows of each `key`. The caller sees to it that they fit a task."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(compute, schema)

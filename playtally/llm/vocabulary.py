@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.tasks import map_batches, pieces, readable
+from playtally.llm.tasks import BATCH_BYTES, map_batches, pieces, readable
 from playtally.operators.skew import join_lookup
 from playtally.workspace import materialize
 
@@ -26,7 +26,7 @@ ENDINGS = 1021
 
 _MIN_SYMBOL_COUNT = 5
 _MAX_BROADCAST_WORD_BYTES = 64
-_PIECE_BYTES = 2**23
+_PIECE_BYTES = 2 * BATCH_BYTES
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
