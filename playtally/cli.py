@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.ranking import Limits
 from playtally.operators.validation import MissingColumnsError
+from playtally.plans.erasure import IncompleteErasureError
 from playtally.plans.etl import EtlConfig, EtlRun, new_run_id
 from playtally.plans.load import BadExportError, load_exports
 from playtally.plans.lock import RunInProgressError
+from playtally.plans.reconciliation import ReconciliationError, reconcile
+from playtally.plans.serving_history import ServingHistory
 from playtally.queries import all_queries
-from playtally.schemas import REQUIRED_COLUMNS, RESULT_TABLES
+from playtally.schemas import EXPORT_FILES, REQUIRED_COLUMNS, RESULT_TABLES
 from playtally.session import build_session
+from playtally.sources import storage
 from playtally.sources.serving import ServingTable
 from playtally.streaming.arrivals import ArrivalIngest
 
 _TABLES = {table.name: table for table in RESULT_TABLES}
+_REFUSALS = (MissingColumnsError, BadExportError, RunInProgressError, ReconciliationError, IncompleteErasureError)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("playtally").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(args.cores), args)
-    except (MissingColumnsError, BadExportError, RunInProgressError) as error:
+    except _REFUSALS as error:
         sys.exit(f"playtally: {error}")
 
 
@@ -58,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--required-columns", type=json.loads, default={}, help='such as \'{"users": ["user_id"]}\'')
     etl.add_argument("--prune", action="store_true", help="delete served keys that no longer exist")
     etl.add_argument("--recursive", action="store_true", help="also take play files from subfolders")
+    etl.add_argument("--archive-all", action="store_true", help="also archive landed objects that are not read")
     etl.add_argument("--quote-escape", default=EtlConfig.quote_escape, help="'\"' for files that double their quotes")
 
     add("run", _run, [etl]).add_argument("--run-id")
@@ -66,14 +72,28 @@ def _parser() -> argparse.ArgumentParser:
     add("archive", _archive, [etl]).add_argument("--run-id")
     add("refresh", _refresh, [etl]).add_argument("--run-id")
     add("audit", _audit, [etl])
+    add("reconcile", _reconcile, [etl]).add_argument("--run-id", required=True)
+    erase = add("erase", _erase, [etl])
+    erase.add_argument("--run-id")
+    erase.add_argument("--dry-run", action="store_true", help="only count what would be erased")
     watch = add("watch", _watch, [etl])
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when nothing is waiting")
     watch.add_argument("--max-files", type=int, help="the most files that one run takes")
+    watch.add_argument("--history", action="store_true", help="log every run with what waited and what was served")
 
     load = add("load", _load)
     load.add_argument("--exports", required=True)
     load.add_argument("--serving", required=True)
 
+    record = add("record-loads", _record_loads)
+    record.add_argument("--loads", required=True, help="Parquet table of load_id, object_key and file_text")
+    record.add_argument("--history", required=True)
+
+    restore = add("restore", _restore)
+    restore.add_argument("load_id", type=int)
+    restore.add_argument("--history", required=True)
+    restore.add_argument("--serving", required=True)
+
     lookup = add("lookup", _lookup)
     lookup.add_argument("table", choices=_TABLES)
     lookup.add_argument("key", help="'<day>#<genre>', or the day alone for top_genres")
@@ -99,6 +119,7 @@ def _config(args: argparse.Namespace) -> EtlConfig:
         prune=args.prune,
         recursive=args.recursive,
         quote_escape=args.quote_escape,
+        archive_all=args.archive_all,
     )
 
 
@@ -140,9 +161,20 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
         sys.exit("playtally: the serving tables differ from the store; `refresh` publishes them again")
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for every object that a run archived, and fail if listing, store, serving tables and manifest differ."""
+    _print_rows(reconcile(spark, _config(args), args.run_id).orderBy("path"))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the listeners who are not in the users file from the store and the results, and keep them out."""
+    run = EtlRun(spark, _config(args), args.run_id)
+    print(json.dumps(asdict(run.preview_erasure() if args.dry_run else run.erase())))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a run whenever play files arrive."""
-    watcher = ArrivalIngest(spark, _config(args))
+    watcher = ArrivalIngest(spark, _config(args), args.history)
     watcher.start(args.every, args.max_files).awaitTermination()
     if watcher.failure:
         raise watcher.failure
@@ -153,6 +185,18 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(load_exports(spark, args.exports, args.serving, new_run_id())))
 
 
+def _record_loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extend the version history of the serving tables by later loads, and list all loads that failed."""
+    history = ServingHistory(spark, args.history)
+    history.extend(spark.read.schema(EXPORT_FILES).parquet(storage.literal_path(args.loads)))
+    _print_rows(history.failed_loads.read().orderBy("load_id"))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the serving tables what they were after a recorded load."""
+    ServingHistory(spark, args.history).restore(args.load_id, args.serving)
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch one key from a serving table."""
     _print_rows(ServingTable(spark, args.serving, _TABLES[args.table]).lookup(args.key))

@@ -56,6 +56,12 @@ def valid_tracks(raw: DataFrame) -> DataFrame:
     return type_catalog(filled).where(is_valid_track())
 
 
+def account_ids(raw: DataFrame) -> DataFrame:
+    """Each readable `user_id` of the users file, once."""
+    typed = raw.select(evaluated_once(user_id=readable_long(F.col("user_id"))))
+    return typed.where(F.col("user_id").isNotNull()).distinct()
+
+
 def user_profiles(raw: DataFrame) -> DataFrame:
     """One typed profile per user: the row created last, with ties settled by country, age and name."""
     tie_breakers = ("user_country", "user_age", "user_name")

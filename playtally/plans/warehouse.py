@@ -1,7 +1,7 @@
 """The listen store and the results derived from it, kept in step as files are added or replaced."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from playtally.plans.parallel import for_each, side_by_side
 from playtally.schemas import DAY, GENRE_KPIS, LISTENS, RESULT_TABLES, TEXT, TOP_GENRES, TOP_SONGS, ResultTable, record
 from playtally.sources import exports, storage
 from playtally.sources.listen_store import ListenStore
+from playtally.sources.roster import Roster
 from playtally.sources.serving import ServingTable
 from playtally.workspace import Scratch, materialize
 
@@ -72,6 +73,8 @@ class Warehouse:
     All results are per day, so a publication recomputes only the days that changed. It always
     recomputes them from the stored listens, which keeps distinct listeners exact for any lateness.
     An index of each slice's days tells which slices that takes; no other is listed or opened.
+
+    Once listeners were erased, `roster/` names the only ones whose plays are stored.
     """
 
     def __init__(
@@ -83,7 +86,9 @@ class Warehouse:
         journaled: bool = False,
     ):
         self.spark = spark
+        self.folder = folder
         self.tables = list(tables)
+        self.roster = Roster(spark, storage.join(folder, "roster"))
         self.store = ListenStore(spark, storage.join(folder, "listens"), listen_schema, journaled)
         self.serving = {table: ServingTable(spark, storage.join(folder, "serving"), table) for table in tables}
         self.export_folder = storage.join(folder, "exports")
@@ -101,25 +106,27 @@ class Warehouse:
         """
         tracks = valid_tracks(raw_songs)
         in_place = (scanned or is_clustered(raw_plays, "source_file")) and fits_broadcast(tracks)
-        listens = enrich_plays(valid_plays(raw_plays), tracks)
+        in_place = in_place and (not self.roster.in_force() or fits_broadcast(self.roster.read()))
+        listens = enrich_plays(self.roster.admitted(valid_plays(raw_plays)), tracks)
         self.replace_slices(listens, file_names(raw_plays) if files is None else files, regroup=not in_place)
 
     def replace_slices(self, listens: DataFrame, files: DataFrame, regroup: bool = True) -> None:
         """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""
-        backlog = self._read_backlog()
-        published = backlog.published_as is not None
+        self.store.recover()
         # A first load has nothing to replace or to remember, so its files need not even be named.
-        names = {name for (name,) in files.select("source_file").collect()} if published or self.store.exists() else ()
-        replaced = self.store.slices(names)
-        if published:
-            backlog.files = sorted({*names, *backlog.files})
-            backlog.days = sorted(distinct_days(replaced).union(backlog.days))
-            self._save_backlog(backlog)
-        self.store.replace(listens, replaced, regroup)
+        is_first = self._read_backlog().published_as is None and not self.store.exists()
+        names = () if is_first else {name for (name,) in files.select("source_file").collect()}
+        self.store.replace(listens, self._owe(names), regroup)
+
+    def rewrite_slices(self, names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the listens of the named slices by a `change` of them. A kill halfway loses none."""
+        self.store.recover()
+        self.store.rewrite(change(self.store.read(names)), self._owe(names))
 
     def publish(self, run_id: str, limits: Limits = Limits(), prune: bool = False) -> dict[str, int]:
         """Bring the serving tables up to date with the store, and return the rows put into each."""
         settings = {**asdict(limits), "prune": prune, "tables": sorted(table.name for table in self.tables)}
+        self.store.recover()
         backlog = self._read_backlog()
         incremental = backlog.published_as == settings and backlog.index is not None
         # The index alternates between two names, so a publication that fails leaves the last one intact.
@@ -175,6 +182,15 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             self._export(compute_results(self.store.read(), limits, scratch, self.tables))
 
+    def _owe(self, names: Collection[str]) -> DataFrame:
+        """Enter slices that are about to change in the backlog, and return their present rows."""
+        backlog, replaced = self._read_backlog(), self.store.slices(names)
+        if backlog.published_as is not None:
+            backlog.files = sorted({*names, *backlog.files})
+            backlog.days = sorted(distinct_days(replaced).union(backlog.days))
+            self._save_backlog(backlog)
+        return replaced
+
     def _affected(self, backlog: _Backlog, index_name: str, scratch: Scratch) -> tuple[set[str], DataFrame]:
         """Bring the index up to date, and return the days that the backlog touches with all their listens."""
         fresh = scratch.keep(_slice_days(self.store.read(backlog.files)))

@@ -63,7 +63,7 @@ SELECT load_id, target_table, coalesce(data_files, 0) AS data_files, coalesce(re
 FROM wanted LEFT JOIN files USING (load_id, target_table) LEFT JOIN lines USING (load_id, target_table)
 """
 
-LOAD_SERVING_TABLES = f"""
+_WINNING_RECORDS = f"""(
 WITH lines AS {_EXPORT_LINES}
 SELECT target_table, partition_key, rank, load_id, item ->> '$.listen_date' AS listen_date,
        item ->> '$.track_genre' AS track_genre, item ->> '$.track_id' AS track_id,
@@ -73,8 +73,21 @@ SELECT target_table, partition_key, rank, load_id, item ->> '$.listen_date' AS l
        CAST(item ->> '$.total_listening_time_ms' AS BIGINT) AS total_listening_time_ms,
        CAST(item ->> '$.avg_listening_time_per_user_ms' AS DECIMAL(38, 2)) AS avg_listening_time_per_user_ms
 FROM lines WHERE load_id NOT IN (SELECT load_id FROM lines WHERE NOT usable)
-QUALIFY row_number() OVER (PARTITION BY target_table, partition_key, rank
-                           ORDER BY load_id DESC, object_key DESC, line_number DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY target_table, partition_key, rank, load_id
+                           ORDER BY object_key DESC, line_number DESC) = 1)"""
+
+LOAD_SERVING_TABLES = f"""
+SELECT * FROM {_WINNING_RECORDS} QUALIFY load_id = max(load_id) OVER (PARTITION BY target_table, partition_key, rank)
+"""
+
+_FIELDS = """listen_date, track_genre, track_id, track_name, listen_count, unique_listeners,
+    total_listening_time_ms, avg_listening_time_per_user_ms"""
+_BY_LOAD = "(PARTITION BY target_table, partition_key, rank ORDER BY load_id)"
+
+SERVING_TABLE_HISTORY = f"""
+SELECT target_table, partition_key, rank, load_id AS from_load_id, lead(load_id) OVER {_BY_LOAD} AS to_load_id,
+       {_FIELDS}
+FROM (SELECT * FROM {_WINNING_RECORDS} QUALIFY ({_FIELDS}) IS DISTINCT FROM lag(({_FIELDS})) OVER {_BY_LOAD})
 """
 
 AUDIT_LOADED_LEADERBOARDS = f"""

@@ -33,3 +33,15 @@ WITH stored AS (
 )
 SELECT * FROM {sql.top_songs("stored")}
 """
+
+ERASE_DEPARTED_LISTENERS = f"""
+WITH accounts AS (SELECT {sql.readable_long("user_id")} AS user_id FROM user_accounts),
+remaining AS (SELECT * FROM {REPLAYED_LISTENS} listens SEMI JOIN accounts USING (user_id)),
+erased AS (
+    SELECT listen_date, track_genre, count(*) AS listens
+    FROM {LISTENS} listens ANTI JOIN accounts USING (user_id) GROUP BY ALL
+)
+SELECT listen_date, track_genre, listen_count, unique_listeners, total_listening_time_ms,
+       coalesce(erased.listens, 0) AS erased_listens
+FROM {sql.genre_kpis("remaining")} kpis LEFT JOIN erased USING (listen_date, track_genre)
+"""

@@ -32,6 +32,10 @@ class Journal:
             self.swap(storage.read_table(self.spark, storage.join(self._folder, "rows"), self.schema))
             self._mark(pending=False)
 
+    def blank(self) -> None:
+        """Overwrite the rows of a finished commit with none, where no second copy of them may linger."""
+        storage.write_table(storage.empty_table(self.spark, self.schema), self._folder, "rows")
+
     @property
     def _folder(self) -> str:
         """Readers of the table skip folders that begin with an underscore."""

@@ -80,6 +80,10 @@ class KeyedTable:
         markers = self._stored(partitions).select(PARTITION).distinct()
         self._write(self._partitioned(rows).unionByName(markers, allowMissingColumns=True))
 
+    def recover(self) -> None:
+        """Finish a write that was killed. Call it before reading rows from which the next write derives."""
+        self._journal.recover()
+
     def _stored(self, partitions: Sequence[str] | None) -> DataFrame:
         stored = storage.read_table(self.spark, self.path, self._journal.schema)
         return stored if partitions is None else stored.where(F.col(PARTITION).isin(list(partitions)))

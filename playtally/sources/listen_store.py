@@ -40,13 +40,17 @@ class ListenStore:
         Regrouping packs small files into one task and splits a hot file over many. Listens that are
         still in the order of a scan of their files are laid out like that already and need no shuffle.
         """
-        markers = replaced.select("source_file").distinct()
-        rows = listens.select(self.schema.names).unionByName(markers, allowMissingColumns=True)
+        rows = self._with_markers(listens, replaced)
         if self.journaled and self.exists():
             self._journal().commit(rows)
         else:
             self._swap(rows, regroup)
 
+    def rewrite(self, listens: DataFrame, replaced: DataFrame) -> None:
+        """`replace` slices by listens that derive from them, in any store. The journal keeps no copy afterwards."""
+        self._journal().commit(self._with_markers(listens, replaced))
+        self._journal().blank()
+
     def recover(self) -> None:
         """Finish a journaled replacement that was killed."""
         self._journal().recover()
@@ -62,6 +66,10 @@ class ListenStore:
         rows = _with_names(storage.read_table(self.spark, self.path, self.schema)) if whole else self.slices(files)
         return rows.where(F.col("listen_date").isNotNull())
 
+    def _with_markers(self, listens: DataFrame, replaced: DataFrame) -> DataFrame:
+        markers = replaced.select("source_file").distinct()
+        return listens.select(self.schema.names).unionByName(markers, allowMissingColumns=True)
+
     def _journal(self) -> Journal:
         return Journal(self.spark, self.path, self.schema, self._swap)
 

@@ -16,6 +16,12 @@ _LEADING_DAY = r"^[+-]?[0-9]{4,7}-[0-9]{2}-[0-9]{2}"
 _NO_DAY = "other"
 
 
+def day_of_key(key: str) -> Column:
+    """The partition of a key: the day that it begins with, or one that all keys without a day share."""
+    day = F.regexp_extract(key, _LEADING_DAY, 0)
+    return F.when(day != "", day).otherwise(_NO_DAY)
+
+
 class ServingTable:
     """One result under `folder`. A day has a few rows per genre, however many plays. Floats are stored as decimals.
 
@@ -66,5 +72,4 @@ class ServingTable:
         return rows.to(self.table.schema).coalesce(1).sortWithinPartitions(*self.table.keys)
 
     def _day_of_key(self) -> Column:
-        day = F.regexp_extract(self.table.lookup_column, _LEADING_DAY, 0)
-        return F.when(day != "", day).otherwise(_NO_DAY)
+        return day_of_key(self.table.lookup_column)
