@@ -67,6 +67,8 @@ _LINKABLE = r"[:=]|A[KS]IA"
 _SPANS = "array<struct<start: int, rank: int, end: int>>"
 # Each scope is moved this far along, which puts its parts out of reach of all others.
 _SCOPE_STRIDE = 2**32
+# A substring is found by walking from the start of its string, so masking cuts them from blocks of this length.
+_BLOCK_CHARS = 256
 
 
 def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -90,26 +92,35 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """`docs` with MASK in place of each finding of `scan_secrets`, or of each run of overlapping ones.
 
-    A null text stays null, and no other column changes.
+    A null text stays null, and no other column changes. The work grows with a text's length and its findings.
     """
     text = F.col("text")
 
-    def masked(spans: Column, covered: Column) -> Column:
+    def masked(spans: Column, covered: Column, blocks: Column) -> Column:
         def lead_up(span: Column, index: Column) -> Column:
             done = F.coalesce(F.get(covered, index - 1), F.lit(0))
-            kept = F.concat(text.substr(done + 1, span["start"] - done), F.lit(MASK))
+            kept = F.concat(_between(blocks, done, span["start"]), F.lit(MASK))
             return F.when((index == 0) | (span["start"] > done), kept)
 
-        tail = text.substr(F.array_max(covered) + 1, F.length(text))
+        tail = _between(blocks, F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), tail)
 
     def redacted(spans: Column) -> Column:
         covered = _running(spans["end"], F.greatest)
-        return F.when(F.size(spans) > 0, _let(covered, lambda ends: masked(spans, ends))).otherwise(text)
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+        changed = _let(covered, lambda ends: _let(blocks, lambda known: masked(spans, ends, known)))
+        return F.when(F.size(spans) > 0, changed).otherwise(text)
 
     return docs.withColumn("text", _let(_findings(text, reach), redacted))
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from `start` up to `end` of a text that was cut into `blocks`."""
+    first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(blocks, number)), "")
+    return around.substr(start % _BLOCK_CHARS + 1, end - start)
+
+
 def _findings(text: Column, reach: int) -> Column:
     def completed(strong: Column) -> Column:
         weak = [_spans(text, kind, KINDS.index(kind)) for kind in WEAK_KINDS]

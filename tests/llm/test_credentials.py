@@ -90,6 +90,13 @@ def test_a_long_text_with_thousands_of_findings(spark):
     assert found[-1] == ("hex", len(text) - 1 - len(HEX), len(text) - 1)
 
 
+def test_a_long_list_of_secrets_is_masked_wherever_they_lie_in_its_blocks(spark):
+    gaps = [" " + "😀\n" * (line % 7) + " " * (line % 300) for line in range(40_000)]
+    texts = [HEX.join(gaps), HEX + " " * (256 - 2 * len(HEX)) + HEX, f"{' ' * 256}{HEX * 20}{'é' * 600}"]
+    expected = [MASK.join(gaps), MASK + " " * (256 - 2 * len(HEX)) + MASK, f"{' ' * 256}{MASK}{'é' * 600}"]
+    assert corpus.values(redact_secrets(corpus.numbered(spark, texts)), "text") == dict(enumerate(expected))
+
+
 def test_odd_rows(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows()))
     scanned = scan_secrets(docs.withColumn("secrets", F.lit(1)))
