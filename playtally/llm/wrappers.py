@@ -16,6 +16,7 @@ WITNESSES = 4
 
 _MAX_GROUP_LENGTH = 3
 _MAX_DEPTH = 80
+_MAX_ALIGNED_SIDE = 128
 
 
 class Pattern(NamedTuple):
@@ -166,7 +167,14 @@ def _are_alike(unit: Sequence[Pattern], following: Sequence[Pattern]) -> bool:
 
 
 def _align(left: Sequence[Pattern], right: Sequence[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
-    """Both sequences in order, with as many patterns paired as possible and alike ones preferred."""
+    """Both sequences in order, with as many patterns paired as possible and alike ones preferred.
+
+    Two long sequences are aligned half by half, which keeps the work linear. No pattern is left out.
+    """
+    if min(len(left), len(right)) > _MAX_ALIGNED_SIDE:
+        i, j = len(left) // 2, len(right) // 2
+        return _align(left[:i], right[:j]) + _align(left[i:], right[j:])
+
     outlines = [_outline(pattern, True) for pattern in right]
     best = [[0.0] * (len(right) + 1)]
     for one in left:

@@ -51,6 +51,16 @@ def marked_page(draw: random.Random) -> tuple[str, str]:
     return html, "\n".join([title, *[text for _, text in blocks]])
 
 
+def test_sections_of_thousands_of_irregular_blocks_are_extracted_whole():
+    draw = random.Random(2)
+    tags = [draw.choices(["p", "h2", "h3", "h4", "pre", "blockquote"], k=5000) for _ in range(3)]
+    sections = [[(tag, corpus.prose(draw, 8)) for tag in section] for section in tags]
+    bodies = ("".join(f"<{tag}>{text}</{tag}>" for tag, text in section) for section in sections)
+    html = f"<nav>Home</nav><article><section>{'</section><section>'.join(bodies)}</section></article>"
+    wrapper = inferred("<nav>Home</nav><article><section><p>A short one</p></section></article>")
+    assert main_text(html, wrapper) == "\n".join(text for section in sections for _, text in section)
+
+
 def test_mismatches_become_slots_optionals_and_repeated_groups():
     wrapper = inferred(
         "<h1>Books</h1><dl><dt>a<dd>1</dl>",
