@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from playtally.llm import markup
 from playtally.llm.columns import unused_name
+from playtally.llm.markup import HEADINGS
 from playtally.llm.tasks import map_batches, pieces, prepare_executors, readable
 from playtally.llm.wrappers import TEXT, Pattern, from_json, merge, prune, to_json
 from playtally.operators.skew import join_dimension
 from playtally.workspace import materialize
 
 FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose text counts as the prose of the element around them.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 

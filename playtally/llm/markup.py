@@ -12,6 +12,7 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span "
     "strike strong sub sup time tt u var".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, if they are the innermost.
 IMPLIED_ENDS = {
@@ -75,25 +76,37 @@ def _names(attributes: str) -> str:
     return "".join(f".{name[:40]}" for name in sorted(set(names))[:8])
 
 
+def _is_link(attributes: str, parent: str) -> bool:
+    """An `a` leads elsewhere, unless it only names a place or makes a heading point into its own page."""
+    values = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attributes.lower())}
+    if "href" not in values:
+        return not values.keys() & {"id", "name"}
+    return not (parent in HEADINGS and values["href"].startswith("#"))
+
+
 class _Page:
     def __init__(self):
         self.blocks, self.link_chars = [], []
         self._open, self._open_tags = [("", "page", [])], Counter()
-        self._run, self._linked, self._in_link = [], 0, False
+        self._run, self._linked = [], 0
+        # The number of elements around the open link, and the blocks that it has covered so far.
+        self._link_depth, self._link_blocks = 0, []
 
     def text(self, raw: str) -> None:
         self._run.append(unescape(raw))
-        if self._in_link:
+        if self._link_depth:
             self._linked += len(self._run[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
-            self._in_link = True
+            self._abandon_link()
+            self._link_depth = len(self._open) if _is_link(attributes, self._open[-1][0]) else 0
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag not in EMPTY and not attributes.endswith(("\"/", " /")):
             names = _names(attributes) if attributes and tag not in ("html", "body") else ""
-            if tag not in INLINE or FURNITURE.search(names):
+            # An inline element inside an open one of its kind is opened too, or its end tag would close the outer one.
+            if tag not in INLINE or FURNITURE.search(names) or self._open_tags[tag]:
                 self._end_block()
                 ended = IMPLIED_ENDS.get(tag, ())
                 while tag not in INLINE and (self._open[-1][0] in ended or self._open[-1][0] == "p"):
@@ -103,7 +116,7 @@ class _Page:
 
     def end(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_depth, self._link_blocks = 0, []
         elif self._open_tags[tag]:
             self._end_block()
             while self._close() != tag:
@@ -115,6 +128,7 @@ class _Page:
         self._end_block()
         while len(self._open) > 1:
             self._close()
+        self._abandon_link()
         # Copies of an article differ in their adverts, so only the longest blocks tell pages apart.
         witness = (zlib.crc32("".join(sorted(self.blocks, key=len)[-2:]).encode()),)
 
@@ -130,14 +144,23 @@ class _Page:
     def _end_block(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             self._open[min(len(self._open) - 1, _MAX_DEPTH)][2].append(len(self.blocks))
+            if self._link_depth:
+                self._link_blocks.append(len(self.blocks))
             self.blocks.append(text)
             self.link_chars.append(self._linked)
         self._run, self._linked = [], 0
 
+    def _abandon_link(self) -> None:
+        """A link without an end tag covers only its first block, and not the prose that follows."""
+        for block in self._link_blocks[1:]:
+            self.link_chars[block] = 0
+        self._link_depth, self._link_blocks = 0, []
+
     def _close(self) -> str:
         tag, label, content = self._open.pop()
         self._open_tags[tag] -= 1
-        self._in_link = False
+        if len(self._open) < self._link_depth:
+            self._abandon_link()
         if content:
             self._open[-1][2].append((label, content))
         return tag

@@ -61,6 +61,26 @@ def test_sections_of_thousands_of_irregular_blocks_are_extracted_whole():
     assert main_text(html, wrapper) == "\n".join(text for section in sections for _, text in section)
 
 
+@pytest.mark.parametrize(
+    "middle, kept",
+    [
+        ('<span class="ad"><span>Buy</span> cheap boots now</span>', []),
+        ('<a href="/next"><div>Next story</div><div>A teaser for it</div></a>', []),
+        ('<ul><li><a href="#one">Jump to part one</a><li><a href="#two">Jump to part two</a></ul>', []),
+        ('<h2><a href="/other">Another story</a></h2>', []),
+        ('<p><a href="/open">A link that is never closed</p>', []),
+        ('<a href="/open">A link that is never closed', []),
+        ('<a name="part-two">', []),
+        ('<h2><a id="part-two">Part two</a></h2>', ["Part two"]),
+        ('<h2><a href="#part-two">Part two</a></h2>', ["Part two"]),
+    ],
+)
+def test_links_and_adverts_go_whole_and_anchors_keep_their_text(middle, kept):
+    first, last = "The article starts with this sentence.", "It ends with this one."
+    html = f"<article><p>{first}</p>{middle}<p>{last}</p></article>"
+    assert main_text(html, None).split("\n") == [first, *kept, last]
+
+
 def test_mismatches_become_slots_optionals_and_repeated_groups():
     wrapper = inferred(
         "<h1>Books</h1><dl><dt>a<dd>1</dl>",
