@@ -47,9 +47,9 @@ class Decoder:
         return Decoder, (self.characters,)
 
     @classmethod
-    def train(cls, docs: DataFrame, max_ngrams: int = 2**18) -> "Decoder":
-        """Learn how words are spelt from the `text` of all rows, in a model of at most `max_ngrams` n-grams."""
-        counted = count_ngrams(docs, F.lit(""), F.lit(False), max_ngrams)
+    def train(cls, docs: DataFrame) -> "Decoder":
+        """Learn how words are spelt from every n-gram in the `text` of all rows."""
+        counted = count_ngrams(docs, F.lit(""), F.lit(False))
         return cls(CharacterModels.smooth(counted.keys, counted.counts))
 
     def restore(self, texts: list[str]) -> Letters:

@@ -1,7 +1,8 @@
 """Character language models with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts the n-grams of all texts. The smoothed models, one per label, are small enough to
-broadcast: for each order a sorted array of hashes, beside a row of costs with one entry per label.
+Spark counts the n-grams of all texts. The smoothed models, one per label, have for each order a
+sorted array of hashes, beside a row of costs with one entry per label. `model_blocks` has the same
+models for counts that are too many for one such table.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 
 from playtally.llm.letters import Letters, fold
 from playtally.llm.tasks import map_batches, pieces, readable
-from playtally.operators.skew import join_lookup
 from playtally.workspace import materialize
 
 # Four symbols of 16 bits make one 64-bit key, with the latest in the lowest bits.
 ORDER = 4
 SYMBOL_BITS = 16
+UNSEEN_COST = SYMBOL_BITS * np.log(2)
 
-_UNSEEN_COST = SYMBOL_BITS * np.log(2)
 # Multiplying by an odd number spreads keys evenly and never maps two of them to the same hash.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,19 +79,22 @@ class _Level(NamedTuple):
 
 
 class NgramCounts(NamedTuple):
-    """For each n-gram and label, the count over all texts and the count over those that were set aside."""
+    """For each n-gram and label, the count over all texts and the count over those that were set aside.
+
+    The `table` has them as `label`, `key`, `n` and `aside`, and the arrays with one column per label.
+    """
 
     labels: list[str]
-    keys: np.ndarray
-    counts: np.ndarray
-    aside: np.ndarray
+    table: DataFrame
+    keys: np.ndarray | None = None
+    counts: np.ndarray | None = None
+    aside: np.ndarray | None = None
 
 
-def count_ngrams(docs: DataFrame, label: Column, set_aside: Column, max_cells: int) -> NgramCounts:
+def count_ngrams(docs: DataFrame, label: Column, set_aside: Column, max_cells: int | None = None) -> NgramCounts:
     """Count the n-grams of `text` by `label`, over all of `docs`.
 
-    The table that is returned has at most `max_cells` cells. Beyond that, the n-grams with the least
-    share of their label's text are left to the lower orders, as in any pruned model.
+    Every count is kept. If the arrays would have more than `max_cells` cells, there is only the table.
     """
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,15 +112,17 @@ def count_ngrams(docs: DataFrame, label: Column, set_aside: Column, max_cells: i
     counts = map_batches(texts, partial_counts, "label string, aside boolean, key long, n long")
     aside = F.sum(F.when(F.col("aside"), F.col("n")).otherwise(0))
     counts = materialize(counts.groupBy("label", "key").agg(F.sum("n").alias("n"), aside.alias("aside")))
-    totals = materialize(counts.groupBy("label").agg(F.sum("n").alias("total")))
-    ranked = join_lookup(counts, totals, ["label"]).orderBy(F.desc(F.col("n") / F.col("total")), "label", "key")
-    kept = ranked.limit(max_cells // max(totals.count(), 1)).toArrow()
-
-    labels, column = np.unique(kept["label"].to_numpy(), return_inverse=True)
-    keys, row = np.unique(kept["key"].to_numpy().view(np.uint64), return_inverse=True)
+    labels, distinct = counts.agg(F.collect_set("label"), F.count_distinct("key")).first()
+    labels = sorted(labels)
+    if max_cells is not None and distinct * len(labels) > max_cells:
+        return NgramCounts(labels, counts)
+
+    gathered = counts.toArrow()
+    column = pc.index_in(gathered["label"], pa.array(labels, pa.string())).to_numpy()
+    keys, row = np.unique(gathered["key"].to_numpy().view(np.uint64), return_inverse=True)
     tables = np.zeros((2, len(keys), len(labels)))
-    tables[:, row, column] = kept["n"].to_numpy(), kept["aside"].to_numpy()
-    return NgramCounts(labels.tolist(), keys, *tables)
+    tables[:, row, column] = gathered["n"].to_numpy(), gathered["aside"].to_numpy()
+    return NgramCounts(labels, counts, keys, *tables)
 
 
 @dataclass(frozen=True)
@@ -152,7 +157,7 @@ class CharacterModels:
         """For each n-gram and label, the cost of its last symbol after the others."""
         order = len(self.levels) if order is None else order
         if order == 0:
-            return np.full((len(keys), 1), _UNSEEN_COST, np.float32)
+            return np.full((len(keys), 1), UNSEEN_COST, np.float32)
         level = self.levels[order - 1]
         places = level.grams.find(keys)
         costs = level.costs.take(places, axis=0)
@@ -175,7 +180,7 @@ class CharacterModels:
             if key in costs:
                 return backoff + costs[key]
             backoff += backoffs.get(key >> SYMBOL_BITS, 0.0)
-        return backoff + _UNSEEN_COST
+        return backoff + UNSEEN_COST
 
     @cached_property
     def _dictionaries(self) -> list[tuple[int, dict[int, float], dict[int, float]]]:

@@ -4,15 +4,18 @@ A text in none of the languages still has a lowest one, so that is also compared
 texts of the language reach. Short texts scatter more, and the comparison allows for it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.kneser_ney import CharacterModels, count_ngrams
+from playtally.llm.columns import unused_name
+from playtally.llm.kneser_ney import CharacterModels, NgramCounts, count_ngrams
 from playtally.llm.letters import fold
+from playtally.llm.model_blocks import MEASURED, ModelBlocks
 from playtally.llm.tasks import readable, text_function
 
 UNDETERMINED = "und"
@@ -24,6 +27,7 @@ _SETTLED_LENGTH = 1000
 _MIN_DEVIATIONS = 6
 _DEVIATION_PER_MAD = 1.4826
 _TEMPERATURES = 2.0 ** np.arange(0, 8, 0.5)
+_PREDICTION = "language string, chance double, entropy double, accepted boolean"
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,7 @@ class LanguageModel:
     """For each language its character model and usual cross-entropy, and the excess over it that is still accepted."""
 
     languages: list[str]
-    characters: CharacterModels
+    characters: CharacterModels | ModelBlocks
     usual: np.ndarray
     max_excess: float = np.inf
     temperature: float = 1.0
@@ -41,7 +45,10 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), np.ones(len(texts), bool)
         letters = fold(texts.to_pylist())
-        entropies, lengths = self.characters.cross_entropies(letters), np.diff(letters.starts)
+        return self.decide(self.characters.cross_entropies(letters), np.diff(letters.starts))
+
+    def decide(self, entropies: np.ndarray, lengths: np.ndarray) -> tuple:
+        """`predict` for texts that have been measured."""
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         accepted = ~(_excess(lowest, self.usual[best], lengths) > self.max_excess)
         chances = _posteriors(entropies, lengths, self.temperature).max(axis=1)
@@ -51,7 +58,10 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, false_rejections: float = 0.001, max_calibration_texts: int = 10_000, max_cells: int = 2**21
 ) -> LanguageModel:
-    """Learn from the `text` of all rows that have a `lang` and a letter. `max_cells` bounds the model's size.
+    """Learn from the `text` of all rows that have a `lang` and a letter.
+
+    No count is dropped. A model of over `max_cells` cells is applied in blocks of that size, with one
+    pass over the texts for each.
 
     A tenth of the texts is scored by models that have not seen it, and up to `max_calibration_texts`
     of those calibrate the probabilities and the rejection: it spares all but `false_rejections` of
@@ -60,12 +70,11 @@ def train_language_model(
     """
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    languages, keys, counts, aside = count_ngrams(labelled, F.col("lang"), set_aside, max_cells)
-    characters, usual = CharacterModels.smooth(keys, counts), np.full(len(languages), np.nan)
+    counted = count_ngrams(labelled, F.col("lang"), set_aside, max_cells)
+    languages, (characters, rest) = counted.labels, _smoothed(counted, max_cells)
+    usual = np.full(len(languages), np.nan)
 
-    rest = CharacterModels.smooth(keys, counts - aside)
-    calibration = labelled.where(set_aside & readable("lang").isin(languages))
-    truth, entropies, lengths = _calibration_sample(calibration, languages, rest, max_calibration_texts)
+    truth, entropies, lengths = _calibration_sample(labelled.where(set_aside), languages, rest, max_calibration_texts)
     own = entropies[np.arange(len(truth)), truth]
     for language in np.flatnonzero(np.bincount(truth) >= _MIN_CALIBRATION_TEXTS):
         usual[language] = np.median(own[truth == language])
@@ -90,7 +99,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     language calls everything `und` and accepts all texts with a letter. Repeated rows stay repeated;
     columns named like the four new ones are replaced, and all others are kept.
     """
-    prediction, has_letter = _prediction(docs, model), _has_letter()
+    name, has_letter = unused_name(docs, "measured"), _has_letter()
+    docs, prediction = _prediction(docs, model, name)
     return docs.withColumns(
         {
             "lang_pred": F.when(has_letter, prediction["language"]).otherwise(UNDETERMINED),
@@ -98,36 +108,63 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "cross_entropy": F.when(has_letter, prediction["entropy"]),
             "accepted": has_letter & prediction["accepted"],
         }
-    )
+    ).drop(name)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of `docs`, unchanged, that `identify_languages` accepts."""
-    return docs.where(_has_letter() & _prediction(docs, model)["accepted"])
+    name = unused_name(docs, "measured")
+    docs, prediction = _prediction(docs, model, name)
+    return docs.where(_has_letter() & prediction["accepted"]).drop(name)
 
 
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    result = "language string, chance double, entropy double, accepted boolean"
-    return text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), result)("text")
+def _smoothed(counted: NgramCounts, max_cells: int) -> list[CharacterModels | ModelBlocks]:
+    """The models of all texts, and those of the texts that were not set aside."""
+    if counted.keys is not None:
+        return [CharacterModels.smooth(counted.keys, n) for n in (counted.counts, counted.counts - counted.aside)]
+    rest = counted.table.withColumn("n", F.col("n") - F.col("aside"))
+    return [ModelBlocks.smooth(counts, counted.labels, max_cells) for counts in (counted.table, rest)]
 
 
-def _calibration_sample(
-    labelled: DataFrame, languages: list[str], models: CharacterModels, limit: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The true language, the cross-entropies and the length of up to `limit` different texts."""
-    shared = labelled.sparkSession.sparkContext.broadcast(models)
+def _prediction(docs: DataFrame, model: LanguageModel, name: str) -> tuple[DataFrame, Column]:
+    """`docs`, with a working column of this `name` if the model needs one, and the prediction for its rows."""
+    if isinstance(model.characters, CharacterModels):
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        return docs, text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)("text")
+    calibration = replace(model, characters=ModelBlocks([]))
+
+    @F.arrow_udf(_PREDICTION)
+    def decide(entropies: pa.Array, lengths: pa.Array) -> pa.Array:
+        table = pc.list_flatten(entropies).to_numpy().reshape(len(lengths), len(calibration.languages))
+        fields = calibration.decide(table, lengths.to_numpy())
+        return pa.StructArray.from_arrays(fields, ["language", "chance", "entropy", "accepted"])
+
+    return model.characters.measure(docs, name), decide(F.col(name)["entropies"], F.col(name)["length"])
+
+
+def _measured(docs: DataFrame, models: CharacterModels | ModelBlocks) -> DataFrame:
+    """`docs` with `measured`: the `entropies` of `text` under each language's model, and its `length`."""
+    if isinstance(models, ModelBlocks):
+        return models.measure(docs, "measured")
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(texts: pa.Array) -> tuple:
         letters = fold(texts.to_pylist())
         return shared.value.cross_entropies(letters).tolist(), np.diff(letters.starts)
 
-    measured = text_function(labelled.sparkSession, measure, "entropies array<double>, length long")("text")
-    rows = labelled.select(F.xxhash64("text").alias("draw"), readable("lang").alias("lang"), measured.alias("measured"))
+    return docs.withColumn("measured", text_function(docs.sparkSession, measure, MEASURED)("text"))
+
+
+def _calibration_sample(
+    labelled: DataFrame, languages: list[str], models: CharacterModels | ModelBlocks, limit: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The true language, the cross-entropies and the length of up to `limit` different texts."""
+    rows = _measured(labelled, models)
+    rows = rows.select(F.xxhash64("text").alias("draw"), readable("lang").alias("lang"), "measured")
     sample = rows.dropDuplicates(["draw", "lang"]).orderBy("draw", "lang").limit(limit).collect()
     places = {language: place for place, language in enumerate(languages)}
     return (

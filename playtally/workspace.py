@@ -51,6 +51,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         file_system, path = storage.resolve(self._spark, self._folder)
         file_system.cancelDeleteOnExit(path)
         file_system.delete(path, True)

@@ -79,10 +79,22 @@ def test_held_out_texts_are_recognised_and_accepted_without_their_labels(spark,
     assert all(1 / 3 <= row["score"] <= 1 for row in predicted)
 
 
-def test_a_pruned_model_stays_within_its_size_and_keeps_every_language(spark):
-    small = train_language_model(corpus.documents(spark, labelled(1, 300)), max_cells=900)
-    assert small.characters.levels[-1].costs[:-1].size <= 900
-    assert small.languages == sorted(corpus.SYLLABLES)
+def test_a_model_in_blocks_stays_within_their_size_and_keeps_every_count_and_language(spark):
+    # A made-up language with a large script, in which no n-gram is common.
+    draw, script = random.Random(6), [chr(0x4E00 + i) for i in range(200)]
+    wide = [(1000 + i, "".join(draw.choices(script, k=20)), "wide") for i in range(5)]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, labelled(1, 300) + wide))
+    small, whole = train_language_model(docs, max_cells=900), train_language_model(docs)
+    assert small.languages == sorted([*corpus.SYLLABLES, "wide"])
+    assert all(len(block.value.costs) <= 900 for block in small.characters.blocks)
+    assert small.usual == pytest.approx(whole.usual, abs=1e-3, nan_ok=True)
+
+    unseen = corpus.with_clashing_columns(corpus.documents(spark, [(2000, None), (2001, "quick fox jumps " * 50)]))
+    found, expected = (identify_languages(docs.union(unseen), model).toArrow() for model in (small, whole))
+    found, expected = found.sort_by("doc_id").to_pydict(), expected.sort_by("doc_id").to_pydict()
+    for column in ("score", "cross_entropy"):
+        assert found.pop(column) == pytest.approx(expected.pop(column), abs=1e-4)
+    assert found == expected and found["lang_pred"].count("wide") >= 5
 
 
 def test_unknown_languages_are_rejected_even_at_the_end_of_a_long_text(spark, model):
