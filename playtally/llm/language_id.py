@@ -17,6 +17,7 @@ from playtally.llm.kneser_ney import CharacterModels, NgramCounts, count_ngrams
 from playtally.llm.letters import fold
 from playtally.llm.model_blocks import MEASURED, ModelBlocks
 from playtally.llm.tasks import readable, text_function
+from playtally.workspace import Scratch
 
 UNDETERMINED = "und"
 
@@ -26,6 +27,8 @@ _MIN_CALIBRATION_TEXTS = 10
 _SETTLED_LENGTH = 1000
 _MIN_DEVIATIONS = 6
 _DEVIATION_PER_MAD = 1.4826
+# A quantile counts each different value, so values of this many decimals keep it small for any number of texts.
+_QUANTILE_DECIMALS = 4
 _TEMPERATURES = 2.0 ** np.arange(0, 8, 0.5)
 _PREDICTION = "language string, chance double, entropy double, accepted boolean"
 
@@ -63,31 +66,29 @@ def train_language_model(
     No count is dropped. A model of over `max_cells` cells is applied in blocks of that size, with one
     pass over the texts for each.
 
-    A tenth of the texts is scored by models that have not seen it, and up to `max_calibration_texts`
-    of those calibrate the probabilities and the rejection: it spares all but `false_rejections` of
-    them, and all within six robust standard deviations. A language with under ten such texts is
-    never rejected.
+    A tenth of the texts is scored by models that have not seen it. All of those calibrate the rejection:
+    it spares all but `false_rejections` of them, and all within six robust standard deviations. A language
+    with under ten such texts is never rejected. Up to `max_calibration_texts` calibrate the probabilities.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     counted = count_ngrams(labelled, F.col("lang"), set_aside, max_cells)
     languages, (characters, rest) = counted.labels, _smoothed(counted, max_cells)
-    usual = np.full(len(languages), np.nan)
-
-    truth, entropies, lengths = _calibration_sample(labelled.where(set_aside), languages, rest, max_calibration_texts)
-    own = entropies[np.arange(len(truth)), truth]
-    for language in np.flatnonzero(np.bincount(truth) >= _MIN_CALIBRATION_TEXTS):
-        usual[language] = np.median(own[truth == language])
-    excess = _excess(own, usual[truth], lengths)
-    excess = excess[~np.isnan(excess)]
-    if not len(excess):
-        return LanguageModel(languages, characters, usual)
+    if not languages:
+        return LanguageModel(languages, characters, np.zeros(0))
+
+    with Scratch(labelled.sparkSession) as scratch:
+        scored = scratch.keep(_calibration_texts(labelled.where(set_aside), languages, rest))
+        usual, max_excess = _rejection(scored, len(languages), false_rejections)
+        if np.isnan(usual).all():
+            return LanguageModel(languages, characters, usual)
+        sample = scored.orderBy("draw", "truth").limit(max_calibration_texts).toArrow()
+    truth, lengths = sample["truth"].to_numpy(), sample["length"].to_numpy()
+    entropies = pc.list_flatten(sample["entropies"]).to_numpy().reshape(len(sample), len(languages))
 
     def log_loss(temperature: float) -> float:
         return -np.log(_posteriors(entropies, lengths, temperature)[np.arange(len(truth)), truth] + 1e-6).sum()
 
-    deviation = _DEVIATION_PER_MAD * np.median(np.abs(excess))
-    max_excess = max(np.quantile(excess, 1 - false_rejections), _MIN_DEVIATIONS * deviation)
     return LanguageModel(languages, characters, usual, max_excess, min(_TEMPERATURES, key=log_loss))
 
 
@@ -159,19 +160,30 @@ def _measured(docs: DataFrame, models: CharacterModels | ModelBlocks) -> DataFra
     return docs.withColumn("measured", text_function(docs.sparkSession, measure, MEASURED)("text"))
 
 
-def _calibration_sample(
-    labelled: DataFrame, languages: list[str], models: CharacterModels | ModelBlocks, limit: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The true language, the cross-entropies and the length of up to `limit` different texts."""
-    rows = _measured(labelled, models)
-    rows = rows.select(F.xxhash64("text").alias("draw"), readable("lang").alias("lang"), "measured")
-    sample = rows.dropDuplicates(["draw", "lang"]).orderBy("draw", "lang").limit(limit).collect()
-    places = {language: place for place, language in enumerate(languages)}
-    return (
-        np.array([places[row.lang] for row in sample], int),
-        np.array([row.measured.entropies for row in sample]).reshape(len(sample), len(languages)),
-        np.array([row.measured.length for row in sample]),
-    )
+def _calibration_texts(labelled: DataFrame, languages: list[str], models: CharacterModels | ModelBlocks) -> DataFrame:
+    """For each different text a random `draw`, its language's place as `truth`, its `entropies` and its `length`."""
+    truth = F.array_position(F.lit(languages), readable("lang")).cast("int") - 1
+    rows = _measured(labelled, models).select(F.xxhash64("text").alias("draw"), truth.alias("truth"), "measured.*")
+    return rows.dropDuplicates(["draw", "truth"])
+
+
+def _rejection(scored: DataFrame, languages: int, false_rejections: float) -> tuple[np.ndarray, float]:
+    """Each language's usual cross-entropy and the excess that is still accepted, from all `scored` texts."""
+
+    def quantile(value: Column, share: float) -> Column:
+        return F.percentile(F.round(value, _QUANTILE_DECIMALS), share)
+
+    truth, usual = F.col("truth"), np.full(languages, np.nan)
+    own = F.get("entropies", truth)
+    for language, median, texts in scored.groupBy(truth).agg(quantile(own, 0.5), F.count("*")).collect():
+        if texts >= _MIN_CALIBRATION_TEXTS:
+            usual[language] = max(median, 10.0**-_QUANTILE_DECIMALS)
+    if np.isnan(usual).all():
+        return usual, np.inf
+    excess = (own / F.get(F.lit(usual.tolist()), truth) - 1) / F.sqrt(1 / F.col("length") + 1 / _SETTLED_LENGTH)
+    calibrated = scored.where(~F.isnan(excess))
+    highest, typical = calibrated.agg(quantile(excess, 1 - false_rejections), quantile(F.abs(excess), 0.5)).first()
+    return usual, max(highest, _MIN_DEVIATIONS * _DEVIATION_PER_MAD * typical)
 
 
 def _excess(entropies: np.ndarray, usual: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -104,6 +104,13 @@ def test_unknown_languages_are_rejected_even_at_the_end_of_a_long_text(spark, mo
     assert bag(drop_unidentified(docs, model).select("doc_id")) == bag([(0,)])
 
 
+def test_rejection_comes_from_all_set_aside_texts_however_few_are_sampled(spark, model):
+    sampled = train_language_model(corpus.documents(spark, labelled(1, 900)), max_calibration_texts=12)
+    assert sampled.usual == pytest.approx(model.usual) and sampled.max_excess == pytest.approx(model.max_excess)
+    docs = corpus.numbered(spark, [corpus.prose(random.Random(4), 60), "the quick brown fox jumps over a dog " * 9])
+    assert bag(drop_unidentified(docs, sampled).select("doc_id")) == bag([(0,)])
+
+
 def test_odd_rows(spark, model):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows())).withColumn("score", F.lit("old"))
     identified = identify_languages(docs, model)
