@@ -5,6 +5,7 @@ the most prose over the whole site. That element is the article even on a page w
 comment is longer. Tags and class names that say what an element is are believed as well.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
@@ -17,7 +18,7 @@ from playtally.llm import markup
 from playtally.llm.columns import unused_name
 from playtally.llm.markup import HEADINGS
 from playtally.llm.tasks import map_batches, pieces, prepare_executors, readable
-from playtally.llm.wrappers import TEXT, Pattern, from_json, merge, prune, to_json
+from playtally.llm.wrappers import TEXT, Inference, Pattern, from_json, merge, to_json
 from playtally.operators.skew import join_dimension
 from playtally.workspace import materialize
 
@@ -32,32 +33,31 @@ _WRAPPERS = "host string, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
-    """The `wrapper` of each `host`, as JSON with at most `max_patterns` parts, from the `html` of all its pages.
+    """The `wrapper` of each `host`, as JSON, from the `html` of all its pages.
 
+    A wrapper of over `max_patterns` parts loses its rarest ones, but none that a tenth of its pages have.
     Tasks merge the pages that they read, and their wrappers are merged in two steps, so that a host
     with a third of all pages is neither shuffled nor gathered.
     """
 
-    def merged(one: Pattern, other: Pattern) -> Pattern:
-        return prune(merge(one, other), max_patterns)
-
-    def as_batch(wrappers: dict[str, Pattern]) -> pa.RecordBatch:
-        texts = [to_json(wrapper) for wrapper in wrappers.values()]
+    def as_batch(wrappers: dict[str, Inference]) -> pa.RecordBatch:
+        texts = [to_json(inference.wrapper()) for inference in wrappers.values()]
         return pa.record_batch({"host": pa.array(list(wrappers), pa.string()), "wrapper": pa.array(texts, pa.string())})
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers = {}
+        wrappers = defaultdict(lambda: Inference(max_patterns))
         for host, html in _rows(batches):
             page, _ = markup.parse(html, numbered=False)
-            wrappers[host] = merged(wrappers[host], page) if host in wrappers else prune(page, max_patterns)
+            wrappers[host].add(page)
             if len(wrappers) > _HOSTS_IN_MEMORY:
                 yield as_batch(wrappers)
-                wrappers = {}
+                wrappers.clear()
         yield as_batch(wrappers)
 
     def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, rows in groupby(_rows(batches), key=lambda row: row[0]):
-            yield as_batch({host: reduce(merged, (from_json(wrapper) for _, wrapper in rows))})
+            parts = (from_json(wrapper) for _, wrapper in rows)
+            yield as_batch({host: reduce(Inference.add, parts, Inference(max_patterns))})
 
     hosted = pages.select(_host().alias("host"), readable("html").alias("html")).where(F.col("host").isNotNull())
     wrappers = map_batches(hosted, from_pages, _WRAPPERS)

@@ -8,11 +8,14 @@ Merging wrappers, not pages, lets every task infer its own and leaves little to
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 TEXT = "#text"
 # Text counts as part of the template once this many pages of different content agree on it.
 WITNESSES = 4
+# A part that one in this many pages has is never pruned.
+COMMON_ONE_IN = 10
 
 _MAX_GROUP_LENGTH = 3
 _MAX_DEPTH = 80
@@ -75,10 +78,16 @@ def merge(one: Pattern, other: Pattern) -> Pattern:
 
 
 def prune(wrapper: Pattern, max_patterns: int) -> Pattern:
-    """The wrapper without its least used parts, if it has too many. A page that has them brings them back."""
-    if sum(1 for _ in wrapper.walk()) <= max_patterns:
+    """The wrapper without its least used rare parts, if it has too many. A page that has them brings them back.
+
+    Common parts stay however many they are, so a wrapper can be as large as its pages need.
+    """
+    if _size(wrapper) <= max_patterns:
+        return wrapper
+    rare = [pattern.copies for pattern in wrapper.walk() if pattern.copies * COMMON_ONE_IN < wrapper.copies]
+    if len(rare) <= max_patterns // 2:
         return wrapper
-    bar = sorted((pattern.copies for pattern in wrapper.walk()), reverse=True)[max_patterns // 2]
+    bar = sorted(rare, reverse=True)[max_patterns // 2]
 
     def common(pattern: Pattern, depth: int) -> Pattern:
         kept = [child for child in pattern.children if child.copies > bar and depth < _MAX_DEPTH]
@@ -87,6 +96,36 @@ def prune(wrapper: Pattern, max_patterns: int) -> Pattern:
     return common(wrapper, 0)
 
 
+class Inference:
+    """The wrapper of pages, or of wrappers, that arrive one by one and in any order.
+
+    A part that first appears late would look rare beside all earlier pages, and be pruned each time it
+    came. So wrappers that are too large together wait until they stand for about as many pages.
+    """
+
+    def __init__(self, max_patterns: int):
+        self._max_patterns = max_patterns
+        self._waiting: list[tuple[Pattern, int]] = []
+
+    def add(self, wrapper: Pattern) -> "Inference":
+        size = _size(wrapper)
+        while self._waiting:
+            earlier, earlier_size = self._waiting[-1]
+            if earlier_size + size > self._max_patterns and earlier.copies >= 2 * wrapper.copies:
+                break
+            self._waiting.pop()
+            wrapper = merge(earlier, wrapper)
+            if (size := _size(wrapper)) > self._max_patterns:
+                wrapper = prune(wrapper, self._max_patterns)
+                size = _size(wrapper)
+        self._waiting.append((wrapper, size))
+        return self
+
+    def wrapper(self) -> Pattern:
+        latest_first = (wrapper for wrapper, _ in reversed(self._waiting))
+        return prune(reduce(lambda later, earlier: merge(earlier, later), latest_first), self._max_patterns)
+
+
 def to_json(wrapper: Pattern) -> str:
     return json.dumps(wrapper, separators=(",", ":"))
 
@@ -98,6 +137,10 @@ def from_json(text: str) -> Pattern:
     return build(*json.loads(text))
 
 
+def _size(pattern: Pattern) -> int:
+    return 1 + sum(map(_size, pattern.children))
+
+
 def _labels(patterns: Sequence[Pattern]) -> list[str]:
     return [pattern.label for pattern in patterns]
 

@@ -150,6 +150,21 @@ def test_a_wrapper_stays_small_when_pages_share_nothing(spark):
     assert corpus.values(extract_main_text(pages, small), "text", "page_id") == {i: f"text {i}" for i in range(300)}
 
 
+@pytest.mark.parametrize("small_pages", [0, 25])
+def test_a_site_with_a_menu_of_600_links_keeps_its_wrapper_even_after_other_pages(spark, small_pages):
+    draw = random.Random(3)
+    links = "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(600))
+    footer = f"<div class=e><p>{'All rights are reserved. ' * 40}<p>Printed on no paper.</div>"
+    articles = [(corpus.prose(draw, 4), corpus.prose(draw, 40)) for _ in range(40)]
+    large = [f"<div class=a><ul>{links}</ul></div><div class=b><h1>{a}</h1><p>{b}</div>{footer}" for a, b in articles]
+    assert "All rights" in main_text(large[0], None)
+
+    htmls = [f"<div class=z>Moved to {i}</div>" for i in range(small_pages)] + large
+    pages = table(spark, PAGES, [(i - small_pages, "//a.test/", html) for i, html in enumerate(htmls)]).coalesce(1)
+    extracted = corpus.values(extract_main_text(pages).where("page_id >= 0"), "text", "page_id")
+    assert extracted == {i: "\n".join(article) for i, article in enumerate(articles)}
+
+
 def test_odd_rows(spark):
     lines = [f"line {i}" for i in range(20_000)]
     copies = [(4, "http://b.test/", f"<div class=ad>advert {i}</div><h1>Same</h1><p>One article") for i in range(9)]
