@@ -1,4 +1,4 @@
-"""Restoring words that were disguised as "1d10t", "i.d.i.o.t" or "idiooot", by noisy-channel decoding.
+"""Restoring words that were disguised as "1d10t", "i.d.i.o.t", "id iot" or "idiooot", by noisy-channel decoding.
 
 Wherever a character could stand for something else, the text becomes a lattice of readings, each
 with the cost of that disguise. Viterbi search finds the path that is cheapest together with a
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModels, count_ngrams, last_symbols
+from playtally.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModels, count_ngrams, last_symbols, ngram_keys
 from playtally.llm.letters import SPACE, Letters, padded_code_points, to_symbols
 from playtally.llm.tasks import text_function
 
@@ -28,11 +28,15 @@ _LOOKALIKE_COST = 1.0
 _LITERAL_COST = 5.0
 _SPACING_COST = 0.5
 _REPETITION_COST = 1.5
+# A slip is a doubled letter or a gap inside a word. Plain text is full of both, so undoing one takes strong evidence.
+_SLIP_COST = 6.0
 
 # A doubtful place is marked with its lookalike character or with one of these.
-_PLAIN, _SPACING, _REPETITION = 0, 1, 2
+_PLAIN, _SPACING, _REPETITION, _SLIP = 0, 1, 2, 3
+_DELETION_COSTS = {_SPACING: _SPACING_COST, _REPETITION: _REPETITION_COST, _SLIP: _SLIP_COST}
+# Added to the mark of a lookalike that follows itself.
+_REPEATED = 128
 _DELETED = 0
-_MAX_LOOKALIKE_RUN = 4
 _MAX_CACHED_WINDOW = 64
 _IS_LOOKALIKE = np.isin(np.arange(129), [ord(character) for character in LOOKALIKES])
 _ALSO_PUNCTUATION = [ord(character) for character in "!|+"]
@@ -56,9 +60,10 @@ class Decoder:
         """The most likely words behind each text, in lower case and one space apart."""
         code_points, starts = padded_code_points(texts)
         letters = Letters(to_symbols(code_points), starts)
-        doubts = _doubts(code_points, letters.symbols)
-        keep = ~letters.repeats((letters.symbols == SPACE) & (doubts == _PLAIN))
+        doubts = _doubts(code_points, letters)
+        keep = ~letters.repeats((letters.symbols == SPACE) & ((doubts == _PLAIN) | (doubts == _SPACING)))
         letters, doubts = letters.select(keep), doubts[keep]
+        doubts[self._slips(letters, doubts)] = _SLIP
 
         restored = letters.symbols.copy()
         for start, end, first in _windows(letters, np.flatnonzero(doubts)):
@@ -67,6 +72,28 @@ class Decoder:
             restored[first:end] = path[first - start :]
         return Letters(restored, letters.starts).select(restored != _DELETED).squeeze()
 
+    def _slips(self, letters: Letters, doubts: np.ndarray) -> np.ndarray:
+        """The gaps and doubled letters that are near another doubt, or whose removal alone pays its cost."""
+        symbols, is_plain = letters.symbols, doubts == _PLAIN
+        possible = is_plain & ((symbols == SPACE) | (symbols == np.roll(symbols, 1)))
+        possible[letters.starts[:-1]] = possible[letters.starts[1:] - 1] = False
+        places, keys = np.flatnonzero(possible), ngram_keys(letters)
+        text = np.repeat(np.arange(len(letters.starts) - 1), np.diff(np.searchsorted(places, letters.starts)))
+        first, last = letters.starts[text], letters.starts[text + 1] - 1
+
+        joined, gain = keys[places - 1], self.characters.costs(keys[places])[:, 0]
+        for step in range(1, ORDER):
+            later = np.minimum(places + step, last)
+            joined = joined << SYMBOL_BITS | symbols[later]
+            saved = self.characters.costs(keys[later]) - self.characters.costs(joined)
+            gain += saved[:, 0] * (places + step <= last)
+
+        weighed = gain > _SLIP_COST
+        is_plain[places[weighed]] = False
+        for step in range(1 - ORDER, ORDER):
+            weighed |= ~is_plain[np.clip(places + step, first, last)]
+        return places[weighed]
+
     @cached_property
     def _cached_path(self):
         return lru_cache(2**16)(self._best_path)
@@ -107,13 +134,16 @@ def restore_texts(docs: DataFrame, decoder: Decoder) -> DataFrame:
 def _readings(symbol: int, doubt: int) -> list[tuple[int, float]]:
     if doubt == _PLAIN:
         return [(symbol, 0.0)]
-    if doubt in (_SPACING, _REPETITION):
-        return [(symbol, 0.0), (_DELETED, _SPACING_COST if doubt == _SPACING else _REPETITION_COST)]
+    if doubt in _DELETION_COSTS:
+        return [(symbol, 0.0), (_DELETED, _DELETION_COSTS[doubt])]
+    if doubt >= _REPEATED:
+        return [*_readings(symbol, doubt - _REPEATED), (_DELETED, _REPETITION_COST)]
     return [(SPACE, _LITERAL_COST), *[(ord(letter), _LOOKALIKE_COST) for letter in LOOKALIKES[chr(doubt)]]]
 
 
-def _doubts(code_points: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+def _doubts(code_points: np.ndarray, letters: Letters) -> np.ndarray:
     """Mark lookalikes that touch a letter, the gaps between three or more single characters, and tripled letters."""
+    symbols = letters.symbols
     doubts, is_letter = np.zeros(len(symbols), np.uint8), symbols != SPACE
 
     places = np.flatnonzero(_IS_LOOKALIKE.take(code_points, mode="clip"))
@@ -122,18 +152,20 @@ def _doubts(code_points: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     begins = np.diff(places, prepend=-2) > 1
     first, last = places[begins], places[np.diff(places, append=len(symbols) + 1) > 1]
     ornament = (last - first >= 2) & (code_points[first] == code_points[last]) & ~is_letter[last + 1]
-    in_word = (is_letter[first - 1] | is_letter[last + 1]) & (last - first < _MAX_LOOKALIKE_RUN) & ~ornament
+    in_word = (is_letter[first - 1] | is_letter[last + 1]) & ~ornament
     disguised = places[in_word[np.cumsum(begins) - 1]]
 
     is_glyph = is_letter.copy()
     is_glyph[places] = True
-    singles = np.flatnonzero(is_glyph[1:-1] & ~is_glyph[:-2] & ~is_glyph[2:]) + 1
-    left, middle, right = singles[:-2], singles[1:-1], singles[2:]
-    spaced = middle[(right - left == 4) & (is_letter[left] | is_letter[middle] | is_letter[right])]
-    glyphs = np.concatenate([spaced - 2, spaced, spaced + 2])
+    glyphs = np.flatnonzero(is_glyph)
+    singles = np.flatnonzero((is_glyph[1:-1] & ~is_glyph[:-2] & ~is_glyph[2:])[glyphs - 1])
+    left, middle, right = glyphs[singles[:-2]], glyphs[singles[1:-1]], glyphs[singles[2:]]
+    spaced = (singles[2:] - singles[:-2] == 2) & (letters.text_of(left) == letters.text_of(right))
+    spaced &= is_letter[left] | is_letter[middle] | is_letter[right]
+    glyphs = np.concatenate([left[spaced], middle[spaced], right[spaced]])
     disguised = np.concatenate([disguised, glyphs[~is_letter[glyphs]]])
-    doubts[disguised] = code_points[disguised]
-    doubts[spaced - 1] = doubts[spaced + 1] = _SPACING
+    doubts[disguised] = code_points[disguised] + _REPEATED * (code_points[disguised] == code_points[disguised - 1])
+    doubts[left[spaced] + 1] = doubts[middle[spaced] + 1] = _SPACING
 
     thirds = np.flatnonzero((symbols[2:] == symbols[1:-1]) & (symbols[2:] == symbols[:-2]) & is_letter[2:]) + 2
     doubts[thirds] = doubts[thirds - 1] = _REPETITION

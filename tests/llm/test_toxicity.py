@@ -48,6 +48,24 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert restored == dict(enumerate(cases.values()))
 
 
+def test_long_runs_wide_gaps_split_words_and_doubled_letters_are_undone(model):
+    cases = {
+        "ska d00000lt vin": "ska dolt vin",
+        "n1111twit": "nitwit",
+        "900f8@11": "goofball",
+        "ska d - o - l - t vin": "ska dolt vin",
+        "ska nit wit vin": "ska nitwit vin",
+        "n1t - w1t": "nitwit",
+        "ska ddolt nittwit": "ska dolt nitwit",
+        "d": "d",
+        "o": "o",
+        "l": "l",
+    }
+    assert model.decoder.restore(list(cases)).strings() == list(cases.values())
+    plain = [" ".join(text.split()) for text, _ in examples(4, 200)]
+    assert model.decoder.restore(plain).strings() == plain
+
+
 def test_decoding_window_by_window_finds_the_cheapest_of_all_readings(model):
     def language_cost(text: str) -> float:
         return model.decoder.characters.costs(ngram_keys(fold([text]))).sum()
