@@ -14,14 +14,18 @@ from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.letters import fold
-from playtally.llm.tasks import range_pairs, readable, text_function
-from playtally.workspace import materialize
+from playtally.llm.tasks import cuts, map_batches, pieces, range_pairs, readable, text_function
+from playtally.workspace import Scratch, materialize
 
 _LEAKS = "array<struct<item_id: long, edits: int, item_chars: int>>"
+_CHUNKS = "ids array<long>, items array<string>, chars long"
 _GROUP_SIZES = (2, 4)
 _WORD_BITS = 64
 # Groups of pieces tell symbols apart by their last five bits. That can pass a false hit, but never stop a true one.
@@ -39,45 +43,66 @@ def find_leaks(
     nor do null or empty texts. Texts of any length are searched whole, repeated rows of either side
     are reported each time, null ids stay null, and other columns are ignored.
 
-    The benchmark is broadcast in blocks of `block_chars` characters, with one scan of `docs` for each.
+    The benchmark is broadcast one block of `block_chars` characters at a time, with one scan of `docs` for each.
     """
     searches = _searches(benchmark, error_rate, min_chars, block_chars)
-    return reduce(DataFrame.union, (docs.select("doc_id", F.inline(leaks("text"))) for leaks in searches))
+    return reduce(DataFrame.union, (keep(docs.select("doc_id", F.inline(leaks("text")))) for leaks, keep in searches))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 2**21
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
-    for block, leaks in enumerate(_searches(benchmark, error_rate, min_chars, block_chars)):
-        # Storing what is left keeps a task from holding two blocks at once.
-        docs = (materialize(docs) if block else docs).where(F.size(leaks("text")) == 0)
+    for leaks, keep in _searches(benchmark, error_rate, min_chars, block_chars):
+        docs = keep(docs.where(F.size(leaks("text")) == 0))
     return docs
 
 
 def _searches(
     benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int
-) -> Iterator[Callable[[str], Column]]:
-    """For each block of the benchmark, a function from a text to the items in it. There is always one."""
+) -> Iterator[tuple[Callable[[str], Column], Callable[[DataFrame], DataFrame]]]:
+    """For each block of the benchmark, a function from a text to the items in it. There is always one.
+
+    A block is released when the next is asked for, so its results go through the second function, which stores them.
+    """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     spark = benchmark.sparkSession
 
-    def search(items: list[tuple[int | None, str]]) -> Callable[[str], Column]:
-        index = spark.sparkContext.broadcast(ItemIndex(items, error_rate))
+    def search(index: Broadcast) -> Callable[[str], Column]:
         return text_function(spark, lambda texts: index.value.search(texts.to_pylist()), _LEAKS, max_bytes=2**20)
 
-    block, size = [], 0
-    for item_id, text in benchmark.select("item_id", readable("text")).toLocalIterator():
-        [item] = fold([text], digits=True).strings()
-        if len(item) < max(min_chars, 1):
-            continue
-        if block and size + len(item) > block_chars:
-            yield search(block)
-            block, size = [], 0
-        block.append((item_id, item))
-        size += len(item)
-    yield search(block)
+    def load(block: slice) -> Broadcast:
+        own = chunks.where(F.col("chunk").isin(sizes["chunk"][block].to_pylist())).toArrow().sort_by("chunk")
+        ids, items = (chain.from_iterable(own[column].to_pylist()) for column in ("ids", "items"))
+        return spark.sparkContext.broadcast(ItemIndex(list(zip(ids, items)), error_rate))
+
+    with Scratch(spark) as scratch:
+        chunks = scratch.keep(_folded_chunks(benchmark, min_chars, block_chars))
+        sizes = chunks.select("chunk", "chars").toArrow().sort_by("chunk")
+        *earlier, last = list(cuts(sizes["chars"].to_numpy(), block_chars)) or [slice(0, 0)]
+        for block in earlier:
+            index = load(block)
+            yield search(index), materialize
+            index.destroy()
+        index = load(last)
+    yield search(index), lambda rows: rows
+
+
+def _folded_chunks(benchmark: DataFrame, min_chars: int, block_chars: int) -> DataFrame:
+    """The folded `items` that are long enough and their `ids`, in numbered chunks that each fit a block."""
+
+    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in pieces(batch)):
+            items = pa.array(fold(piece["text"].to_pylist(), digits=True).strings(), pa.string())
+            rows = pa.record_batch({"ids": piece["item_id"], "items": items, "chars": pc.utf8_length(items)})
+            rows = rows.filter(pc.greater_equal(rows["chars"], max(min_chars, 1)))
+            for chunk in (rows[cut] for cut in cuts(rows["chars"].to_numpy(), block_chars)):
+                lists = {name: pa.ListArray.from_arrays([0, len(chunk)], chunk[name]) for name in ("ids", "items")}
+                yield pa.record_batch(lists | {"chars": [pc.sum(chunk["chars"]).as_py()]})
+
+    texts = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
+    return map_batches(texts, chunked, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
 
 
 def myers_distances(matches: Iterable, length, ones) -> Iterator:

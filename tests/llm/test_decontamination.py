@@ -78,6 +78,20 @@ def test_leaks_are_found_through_case_punctuation_and_typos_in_any_number_of_blo
     assert bag(drop_contaminated(docs, benchmark, block_chars=block_chars).select("doc_id")) == bag([(2,), (3,)])
 
 
+def test_only_one_bounded_block_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
+    draw, blocks, broadcast = random.Random(6), [], spark.sparkContext.broadcast
+    items = [corpus.prose(draw, 12) for _ in range(6)]
+
+    def watched(index: ItemIndex):
+        assert sum(map(len, index.texts)) <= 200 and not any(block._jbroadcast.isValid() for block in blocks)
+        blocks.append(broadcast(index))
+        return blocks[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    leaks = find_leaks(corpus.numbered(spark, items), table(spark, BENCHMARK, enumerate(items)), block_chars=200)
+    assert bag(leaks.select("doc_id", "item_id")) == bag([(i, i) for i in range(6)]) and len(blocks) > 1
+
+
 def test_odd_rows_and_an_empty_benchmark(spark):
     rows = corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
