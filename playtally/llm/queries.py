@@ -4,17 +4,21 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark`
 `labels` (doc_id, toxic), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html).
 """
 
+import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import credentials, hidden_markov, language_id, mixing, toxicity
+from playtally.llm import credentials, hidden_markov, importance, language_id, mixing, toxicity
+from playtally.llm.centroids import cluster_vectors
 from playtally.llm.columns import is_held_out, is_training
 from playtally.llm.decontamination import find_leaks
 from playtally.llm.main_text import extract_main_text
 from playtally.llm.neighbours import nearest_neighbours
+from playtally.llm.sentence_pieces import decode_ids, encode_texts
 from playtally.llm.simhash import near_duplicate_groups
 from playtally.llm.token_counts import count_tokens
 from playtally.sources import storage
@@ -28,6 +32,12 @@ QUERY_STRIDE = 20
 NEIGHBOURS = 20
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+EMBEDDING_DIMENSIONS = 64
+CLUSTERS = 8
+CLUSTER_ROUNDS = 10
+PIECE_MODEL = "piece_bpe_32k.model"
+DRAWN_PERCENT = 25
+MIN_DRAWN_WORDS = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,3 +129,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = is_held_out(CLASSIFIER_FOLDS).alias("held_out")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight and its squared distance, with the inertias and a digest of its centroid."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_vectors(embeddings, EMBEDDING_DIMENSIONS, CLUSTERS, CLUSTER_ROUNDS)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    summaries = clusters.select("cluster", "cluster_inertia", "inertia", digest)
+    return members.join(F.broadcast(summaries), "cluster").select(*members.columns, *summaries.columns[1:])
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
+    model_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model_file), model_file).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_tokens"),
+        digest("piece_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the quarter that is drawn for it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = importance.fit_importance(docs, read_table(spark, data_dir, "benchmark"))
+    weighed = importance.weigh_documents(docs, model).drop("text")
+    return importance.draw_documents(weighed, DRAWN_PERCENT, MIN_DRAWN_WORDS).drop("n_words")
