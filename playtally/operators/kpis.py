@@ -31,6 +31,11 @@ def genre_daily_kpis(tallies: DataFrame, *extra: Column) -> DataFrame:
         F.sum("total_listening_time_ms").alias("total_listening_time_ms"),
         *extra,
     )
+    return kpis_from_totals(daily)
+
+
+def kpis_from_totals(daily: DataFrame) -> DataFrame:
+    """One row of `MEASURES` per day and genre in the form of the result, followed by any other columns."""
     return daily.select(
         date_genre_key(*DAY_AND_GENRE).alias("date_genre"),
         day_text("listen_date"),

@@ -8,21 +8,29 @@ listens lasting `total_listening_time_ms` together, so that repeated catalog row
 instead of joined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_text
-from playtally.operators.skew import fits_broadcast, join_dimension
+from playtally.operators.skew import fits_broadcast, join_dimension, join_split
 from playtally.schemas import LISTENS
 
 _SUMS = ("listen_count", "total_listening_time_ms")
 
 
-def enrich_plays(plays: DataFrame, tracks: DataFrame, on: Sequence[str] = ("track_id",)) -> DataFrame:
-    """One row per listen, with the name, genre and duration that the catalog has now."""
-    return join_dimension(plays, tracks.select(*on, "track_name", "track_genre", "duration_ms"), on)
+def enrich_plays(
+    plays: DataFrame,
+    tracks: DataFrame,
+    on: Sequence[str] = ("track_id",),
+    after_shuffle: Callable[[DataFrame], DataFrame] = lambda listens: listens,
+) -> DataFrame:
+    """One row per listen, with the name, genre and duration that the catalog has now.
+
+    Only the plays of little-played tracks in an oversized catalog are shuffled, and go through `after_shuffle`.
+    """
+    return join_split(plays, tracks.select(*on, "track_name", "track_genre", "duration_ms"), on, after_shuffle)
 
 
 def with_text_days(listens: DataFrame) -> DataFrame:
@@ -41,11 +49,11 @@ def _per_play(tracks: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _count_then_join(plays: DataFrame, per_play: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _count_then_join(plays: DataFrame, per_play: DataFrame, tracks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Plays are counted before the join, so it never shuffles them one by one however large the catalog."""
     counted = plays.groupBy(*keys, "track_id").agg(F.count("*").alias("plays"))
     return (
-        join_dimension(counted, per_play, ["track_id"])
+        join_dimension(counted, per_play, ["track_id"], origin=tracks)
         .withColumns({name: F.col("plays") * F.col(name) for name in _SUMS})
         .drop("plays")
     )
@@ -57,20 +65,20 @@ def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
 
 def genre_tallies(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """One tally per play and genre of its track, with all columns of the play."""
-    return join_dimension(plays, _per_play(tracks, "track_genre"), ["track_id"])
+    return join_dimension(plays, _per_play(tracks, "track_genre"), ["track_id"], origin=tracks)
 
 
 def genre_counts(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:
     """One tally per value of `keys` and genre. With a broadcast catalog, nothing but these tallies is shuffled."""
     per_play = _per_play(tracks, "track_genre")
-    if fits_broadcast(per_play):
+    if fits_broadcast(tracks) or fits_broadcast(per_play):
         return sum_tallies(plays.join(F.broadcast(per_play), "track_id"), *keys, "track_genre")
-    return sum_tallies(_count_then_join(plays, per_play, keys), *keys, "track_genre")
+    return sum_tallies(_count_then_join(plays, per_play, tracks, keys), *keys, "track_genre")
 
 
 def song_counts(plays: DataFrame, tracks: DataFrame, *keys: str) -> DataFrame:
     """One tally per value of `keys`, genre and song, where a song is a track id under one name."""
-    return _count_then_join(plays, _per_play(tracks, "track_genre", "track_name"), keys)
+    return _count_then_join(plays, _per_play(tracks, "track_genre", "track_name"), tracks, keys)
 
 
 def song_daily_counts(listens: DataFrame) -> DataFrame:

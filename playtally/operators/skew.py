@@ -1,12 +1,13 @@
 """Joins and numbering that shuffle little, and stay spread out when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from playtally.workspace import materialize
+from playtally.workspace import Scratch, materialize
 
 # The most that a broadcast table may measure as uncompressed rows: in bytes, and as a share of any heap.
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -15,16 +16,27 @@ MAX_BROADCAST_HEAP_SHARE = 1 / 32
 _BYTES_PER_FIELD = 16
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 
+# A split join samples this share of its facts. Heavy keys have one of these shares of the sample, the
+# smallest whose rows fit a broadcast, and are worth a scan of their own if together they have the last.
+_SAMPLED_SHARE = 0.01
+_HEAVY_SHARES = (1e-5, 1e-3, 0.1)
+
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of text and numbers is small enough to broadcast. Never in a session that forbids it.
 
     Spark estimates sizes from compressed files, which can be wrong a thousandfold, so a table is
-    read once and measured unless even the estimate is over the limit.
+    read and measured unless even the estimate is over the limit. The same DataFrame is measured only once.
     """
-    spark = table.sparkSession
-    limit = min(MAX_BROADCAST_BYTES, MAX_BROADCAST_HEAP_SHARE * _smallest_heap(spark))
-    return _own_threshold(spark) >= 0 and _estimated_bytes(table) <= limit and _measured_bytes(table) <= limit
+    limit = _broadcast_limit(table.sparkSession)
+    return _estimated_bytes(table) <= limit and _measured_bytes(table) <= limit
+
+
+def ids_fit_broadcast(spark: SparkSession, count: int) -> bool:
+    """`fits_broadcast` for one column of numbers whose count is known."""
+    return count * _BYTES_PER_FIELD <= _broadcast_limit(spark)
 
 
 def is_clustered(rows: DataFrame, key: str) -> bool:
@@ -40,6 +52,11 @@ def is_clustered(rows: DataFrame, key: str) -> bool:
     return 2 * tasks > cores and pieces <= 2 * (tasks + keys)
 
 
+def _broadcast_limit(spark: SparkSession) -> float:
+    allowed = _own_threshold(spark) >= 0
+    return min(MAX_BROADCAST_BYTES, MAX_BROADCAST_HEAP_SHARE * _smallest_heap(spark)) if allowed else -1
+
+
 def _own_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -55,18 +72,70 @@ def _smallest_heap(spark: SparkSession) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType == StringType()]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    if table not in _sizes:
+        lengths = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in table.schema if f.dataType == StringType()]
+        row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
+        # What one task would read anyway is summed without a shuffle.
+        rows = table.coalesce(1) if _estimated_bytes(table) < _SMALL_BYTES_PER_CORE else table
+        _sizes[table] = rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return _sizes[table]
+
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
+    """`join_lookup` for a table that is worth measuring to spare the facts a shuffle, such as the catalog.
+
+    A dimension that only condenses an `origin` is not measured itself if that fits a broadcast.
+    """
+    if origin is not None and fits_broadcast(origin) or fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return _join_oversized(facts, dimension, keys, how)
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`join_lookup` for a table that is worth measuring to spare the facts a shuffle, such as the catalog.
+def join_split(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    after_shuffle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """An inner `join_dimension` in which the facts of heavy keys are not shuffled, however large the dimension.
 
-    One that measures too large is kept from the broadcast that Spark would choose by its estimate.
+    If the dimension does not fit a broadcast, a sample of the facts names the heavy keys, and only their
+    rows are measured and broadcast. The other facts take a shuffle join, and then go through `after_shuffle`.
+    The sample decides which way a fact goes, never the result. The price is two more scans of the facts.
     """
+    keys = list(keys)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
+        return facts.join(F.broadcast(dimension), keys)
+    can_split = not facts.isStreaming and _broadcast_limit(facts.sparkSession) > 0
+    if not (heavy := can_split and _heavy_part(facts, dimension, keys)):
+        return after_shuffle(_join_oversized(facts, dimension, keys))
+    heavy_keys, heavy_rows = map(F.broadcast, heavy)
+    light = _join_oversized(facts.join(heavy_keys, keys, "left_anti"), dimension, keys)
+    return facts.join(heavy_rows, keys).unionByName(after_shuffle(light))
+
+
+def _heavy_part(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame] | None:
+    """The heavy keys and the dimension's rows for them, both stored and small enough to broadcast."""
+    scratch, size = Scratch(facts.sparkSession), F.coalesce(F.sum("count"), F.lit(0))
+    sample = facts.select(keys).sample(_SAMPLED_SHARE, seed=0)
+    counts, sampled = scratch.keep_measured(sample.groupBy(keys).count(), facts=size)
+    for share in _HEAVY_SHARES:
+        frequent = counts.where(F.col("count") >= max(2, share * sampled["facts"]))
+        frequent, covered = scratch.keep_measured(frequent, facts=size)
+        if covered["facts"] <= _HEAVY_SHARES[-1] * sampled["facts"]:
+            break
+        if fits_broadcast(heavy_keys := frequent.select(keys)):
+            heavy_rows = scratch.keep(dimension.join(F.broadcast(heavy_keys), keys, "left_semi"))
+            if fits_broadcast(heavy_rows):
+                return heavy_keys, heavy_rows
+    scratch.remove()
+    return None
+
+
+def _join_oversized(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A dimension that measures too large is kept from the broadcast that Spark would choose by its estimate."""
     looks_small = _estimated_bytes(dimension) <= _own_threshold(dimension.sparkSession)
     return join_lookup(facts, dimension.hint("merge") if looks_small else dimension, keys, how)
 

@@ -1,17 +1,16 @@
 """The load job: JSON Lines exports upserted by key into the serving tables."""
 
 import logging
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import loads
-from playtally.plans.parallel import side_by_side
+from playtally.plans.parallel import for_each
 from playtally.schemas import RESULT_TABLES, ResultTable
 from playtally.sources import exports, storage
 from playtally.sources.serving import ServingTable
-from playtally.workspace import Scratch
+from playtally.workspace import Scratch, metrics_of
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +22,14 @@ class BadExportError(ValueError):
 def _upsert(records: DataFrame, serving_folder: str) -> dict[str, int]:
     spark = records.sparkSession
 
-    def put(table: ResultTable) -> None:
-        ServingTable(spark, serving_folder, table).upsert(loads.last_per_key(records, table))
+    def put(table: ResultTable) -> tuple[str, int]:
+        """An upsert computes its rows once, and the records behind them are counted on that occasion."""
+        last, observation = loads.last_per_key(records, table, F.count("*").alias("records")), Observation()
+        observed = last.observe(observation, F.sum("records").alias("records"))
+        ServingTable(spark, serving_folder, table).upsert(observed.drop("records"))
+        return table.name, metrics_of(observation).get("records") or 0
 
-    def count() -> dict[str, int]:
-        return dict(records.groupBy("target_table").count().collect())
-
-    counts, *_ = side_by_side(spark, count, *[partial(put, table) for table in RESULT_TABLES])
-    loaded = {table.name: counts.get(table.name, 0) for table in RESULT_TABLES}
+    loaded = dict(for_each(spark, put, RESULT_TABLES))
     log.info("records loaded per table: %s", loaded)
     return loaded
 
@@ -39,8 +38,9 @@ def load_exports(spark: SparkSession, export_folder: str, serving_folder: str, l
     """Load one folder of exports and return the records loaded per table. One bad line loads nothing."""
     with Scratch(spark) as scratch:
         lines = exports.read_export_lines(spark, export_folder, scratch).withColumn("load_id", F.lit(load_id))
-        records = scratch.keep(loads.parse_records(lines))
-        for failed in loads.failed_loads(records).take(1):
+        records, found = scratch.keep_measured(loads.parse_records(lines), bad_lines=F.count_if(~F.col("usable")))
+        if found["bad_lines"]:
+            failed = loads.failed_loads(records).first()
             raise BadExportError(f"{failed.bad_lines} unusable lines, the first in {failed.first_bad_key}")
         return _upsert(records, serving_folder)
 

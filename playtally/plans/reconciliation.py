@@ -2,16 +2,16 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_text
 from playtally.operators.files import source_file
 from playtally.operators.frames import stack
+from playtally.plans.archive_check import damaged, inspect_archive
 from playtally.plans.etl import EtlConfig, EtlRun, RunManifest
 from playtally.plans.load import load_exports
 from playtally.schemas import GENRE_KPIS
-from playtally.sources import objects, storage
 from playtally.sources.ledger import COUNTED
 from playtally.sources.serving import ServingTable
 from playtally.workspace import Scratch, materialize
@@ -35,7 +35,7 @@ def reconcile(spark: SparkSession, config: EtlConfig, run_id: str, serving_folde
     """One row per object that a run archived: its `path`, `outcome`, `stored_listens` and `archived_as`.
 
     The outcome is 'counted' for a file that was read, 'checked' if only its header was, and else 'unread'.
-    It raises unless the run's manifest agrees with the ledger, every copy is in the archive at its size,
+    It raises unless the run's manifest agrees with the ledger, every copy has the content it was made from,
     nothing that a run would take is pending, every slice of the store comes from a counted file, and
     each day's stored listens equal the served ones, by default those of the run's own serving tables.
     """
@@ -47,11 +47,12 @@ def reconcile(spark: SparkSession, config: EtlConfig, run_id: str, serving_folde
         stored = scratch.keep(run.warehouse.store.read().groupBy("source_file", "listen_date").count())
         slices = stored.groupBy("source_file").agg(F.sum("count").alias("stored_listens"))
         counted = entries.where(F.col("outcome").eqNullSafe(COUNTED) | F.col("outcome").isNull()).select(source_file())
-        copies = objects.list_files(spark, storage.join(config.archive_root, run_id))
+        copies = inspect_archive(run.ledger, config.archive_root, scratch, run_id, originals=False)
+        copied_file = F.substr("archive_key", F.lit(len(run_id) + 2))
 
         differences = [
-            _named(run.waiting(), "object_key", "is still pending"),
-            _named(archived.join(copies, ["object_key", "size_bytes"], "left_anti"), "object_key", "has no whole copy"),
+            _named(run.waiting(scratch), "object_key", "is still pending"),
+            _named(damaged(copies), copied_file, "has no whole copy"),
             _named(slices.join(counted, "source_file", "left_anti"), "source_file", "is stored but was never counted"),
             _named(_unequal_days(stored, serving.read_current()), "listen_date", "is served with other listens"),
         ]
@@ -66,7 +67,7 @@ def reconcile(spark: SparkSession, config: EtlConfig, run_id: str, serving_folde
         return materialize(accounts.select(path, "outcome", listens, archived_as))
 
 
-def _named(rows: DataFrame, name: str, problem: str) -> DataFrame:
+def _named(rows: DataFrame, name: Column | str, problem: str) -> DataFrame:
     return rows.select(F.concat_ws(" ", name, F.lit(problem)).alias("difference"))
 
 

@@ -35,7 +35,7 @@ class ServingHistory:
         self.failed_loads = KeyedTable(spark, failed_path, FAILED_LOADS, ["load_id"], hash_buckets("load_id", 1))
 
     def last_load_id(self) -> int | None:
-        return (storage.read_json(self.spark, self._path("progress.json")) or {}).get("last_load_id")
+        return storage.read_state(self.spark, self._path("progress.json")).get("last_load_id")
 
     def read(self) -> DataFrame:
         """One row per version, with the load that started it and the one that ended it, null while it is served."""
@@ -59,7 +59,7 @@ class ServingHistory:
             failures, *_ = side_by_side(
                 self.spark, failed.count, lambda: self.failed_loads.upsert(failed), lambda: self._add(winners, last)
             )
-            storage.write_json(self.spark, self._path("progress.json"), {"last_load_id": newest})
+            storage.write_state(self.spark, self._path("progress.json"), {"last_load_id": newest})
         log.log(logging.WARNING if failures else logging.INFO, "%s of the loads up to %s failed", failures, newest)
         return failures
 

@@ -2,14 +2,12 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.dates import distinct_days, on_days
 from playtally.operators import ranking
 from playtally.operators.cleaning import valid_plays, valid_tracks
 from playtally.operators.deliveries import file_names
@@ -17,9 +15,10 @@ from playtally.operators.frames import stack
 from playtally.operators.kpis import genre_daily_kpis
 from playtally.operators.listens import as_tallies, enrich_plays, song_daily_counts
 from playtally.operators.ranking import Limits
-from playtally.operators.skew import fits_broadcast, is_clustered
+from playtally.operators.skew import fits_broadcast, is_clustered, join_dimension
 from playtally.plans.parallel import for_each, side_by_side
-from playtally.schemas import DAY, GENRE_KPIS, LISTENS, RESULT_TABLES, TEXT, TOP_GENRES, TOP_SONGS, ResultTable, record
+from playtally.plans.views import Backlog, Views
+from playtally.schemas import GENRE_KPIS, LISTENS, RESULT_TABLES, TOP_GENRES, TOP_SONGS, ResultTable
 from playtally.sources import exports, storage
 from playtally.sources.listen_store import ListenStore
 from playtally.sources.roster import Roster
@@ -28,28 +27,11 @@ from playtally.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-_SLICE_DAYS = record(source_file=TEXT, listen_date=DAY)
-
-
-@dataclass
-class _Backlog:
-    """What the serving tables owe the store. It is saved before the store changes, so a retry knows it too.
-
-    `published_as` holds the settings of the last complete publication; without it every day is due.
-    `days` are those that the replaced slices had, and `files` the slices to ask for their new days.
-    `index` names the table of which slices had which days at that publication.
-    """
-
-    published_as: dict | None = None
-    files: list[str] = field(default_factory=list)
-    days: list[str] = field(default_factory=list)
-    index: str | None = None
-
 
 def compute_results(
     listens: DataFrame, limits: Limits, scratch: Scratch, tables: Sequence[ResultTable] = RESULT_TABLES
 ) -> dict[ResultTable, DataFrame]:
-    """The wanted results for stored listens, each computed once. The genre leaderboard reuses the KPIs."""
+    """The wanted results computed afresh from stored listens. The genre leaderboard reuses the KPIs."""
 
     def genre_results() -> dict[ResultTable, DataFrame]:
         kpis = scratch.keep(genre_daily_kpis(as_tallies(listens)))
@@ -63,16 +45,12 @@ def compute_results(
     return {table: rows for results in computed for table, rows in results.items() if table in tables}
 
 
-def _slice_days(listens: DataFrame) -> DataFrame:
-    return listens.select(_SLICE_DAYS.names).distinct()
-
-
 class Warehouse:
-    """Everything that runs maintain under `folder`: `listens/`, `serving/` and `exports/`.
+    """Everything that runs maintain under `folder`: `listens/`, `tallies/`, `serving/` and `exports/`.
 
-    All results are per day, so a publication recomputes only the days that changed. It always
-    recomputes them from the stored listens, which keeps distinct listeners exact for any lateness.
-    An index of each slice's days tells which slices that takes; no other is listed or opened.
+    A late, corrected or emptied file changes the tallies of its `views` by its own listens, and a
+    publication puts the days that changed from those tallies. No other slice is listed or opened, and
+    distinct listeners stay exact for any lateness.
 
     Once listeners were erased, `roster/` names the only ones whose plays are stored.
     """
@@ -92,71 +70,73 @@ class Warehouse:
         self.store = ListenStore(spark, storage.join(folder, "listens"), listen_schema, journaled)
         self.serving = {table: ServingTable(spark, storage.join(folder, "serving"), table) for table in tables}
         self.export_folder = storage.join(folder, "exports")
-        self._index_folder = storage.join(folder, "slice_days")
-        self._backlog_path = storage.join(folder, "backlog.json")
+        self.views = Views(self.store, folder, tables)
 
     def ingest(
         self, raw_plays: DataFrame, raw_songs: DataFrame, files: DataFrame | None = None, scanned: bool = False
     ) -> None:
         """Clean plays, join them to the catalog as it is now, and replace the slices of their files.
 
-        Pass `files` when a file may have no rows at all, so that its slice is emptied too. If the catalog
-        fits a broadcast, plays that lie file by file are stored without a shuffle. That is so when they
-        were `scanned` straight from their files, and is otherwise found out.
+        Pass `files` when a file may have no rows at all, so that its slice is emptied too. Plays that lie
+        file by file are stored where they are, as far as a broadcast covers their tracks. That is so when
+        they were `scanned` straight from their files, and is otherwise found out.
         """
-        tracks = valid_tracks(raw_songs)
-        in_place = (scanned or is_clustered(raw_plays, "source_file")) and fits_broadcast(tracks)
-        in_place = in_place and (not self.roster.in_force() or fits_broadcast(self.roster.read()))
-        listens = enrich_plays(self.roster.admitted(valid_plays(raw_plays)), tracks)
+        plays, in_place = valid_plays(raw_plays), scanned or is_clustered(raw_plays, "source_file")
+        if self.roster.in_force():
+            members = self.roster.read()
+            plays = join_dimension(plays, members, ["user_id"], "left_semi")
+            in_place = in_place and fits_broadcast(members)
+
+        def by_file(shuffled: DataFrame) -> DataFrame:
+            return shuffled.hint("rebalance", "source_file") if in_place else shuffled
+
+        listens = enrich_plays(plays, valid_tracks(raw_songs), after_shuffle=by_file)
         self.replace_slices(listens, file_names(raw_plays) if files is None else files, regroup=not in_place)
 
     def replace_slices(self, listens: DataFrame, files: DataFrame, regroup: bool = True) -> None:
         """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""
-        self.store.recover()
         # A first load has nothing to replace or to remember, so its files need not even be named.
-        is_first = self._read_backlog().published_as is None and not self.store.exists()
+        is_first = not self.store.exists() and not self.views.backlog().kept
         names = () if is_first else {name for (name,) in files.select("source_file").collect()}
-        self.store.replace(listens, self._owe(names), regroup)
+        self.views.withdraw(names)
+        self.store.replace(listens, self.store.slices(names), regroup)
 
     def rewrite_slices(self, names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the listens of the named slices by a `change` of them. A kill halfway loses none."""
-        self.store.recover()
-        self.store.rewrite(change(self.store.read(names)), self._owe(names))
-
-    def publish(self, run_id: str, limits: Limits = Limits(), prune: bool = False) -> dict[str, int]:
-        """Bring the serving tables up to date with the store, and return the rows put into each."""
-        settings = {**asdict(limits), "prune": prune, "tables": sorted(table.name for table in self.tables)}
-        self.store.recover()
-        backlog = self._read_backlog()
-        incremental = backlog.published_as == settings and backlog.index is not None
-        # The index alternates between two names, so a publication that fails leaves the last one intact.
-        index_name = "odd" if backlog.index == "even" else "even"
+        self.views.withdraw(names)
+        self.store.rewrite(change(self.store.read(names)), self.store.slices(names))
 
-        with Scratch(self.spark) as scratch:
-            if incremental:
-                days, listens = self._affected(backlog, index_name, scratch)
-                results = compute_results(listens, limits, scratch, self.tables)
-            else:
-                self.forget_publications()
-                days, listens = None, self.store.read()
-                results, _ = side_by_side(
-                    self.spark,
-                    lambda: compute_results(listens, limits, scratch, self.tables),
-                    lambda: storage.write_table(_slice_days(listens), self._index_folder, index_name),
-                )
-
-            def put(table: ResultTable) -> tuple[str, int]:
-                self.serving[table].publish(results[table], run_id, days, prune)
-                return table.name, results[table].count()
+    def publish(
+        self, run_id: str, limits: Limits = Limits(), prune: bool = False, prune_changed: bool = False
+    ) -> dict[str, int]:
+        """Bring the serving tables up to date with the store, and return the rows put into each.
 
+        `prune` leaves no stale key on any day, and `prune_changed` none on the days that are due anyway.
+        """
+        settings = {**asdict(limits), "tables": sorted(table.name for table in self.tables)}
+        backlog = self.views.settle()
+        days = backlog.days if backlog.published_as == settings and (backlog.pruned or not prune) else None
+        if days == []:
+            return {table.name: 0 for table in self.tables}
+        prune = prune or prune_changed
+
+        def put(table: ResultTable) -> tuple[str, int]:
+            rows, size = scratch.keep_measured(self.views.result(table, backlog, limits, days), rows=F.count("*"))
+            self.serving[table].publish(rows, run_id, days, prune)
+            return table.name, size["rows"]
+
+        if days is None and backlog.published_as:
+            self.views.save(replace(backlog, published_as=None))
+        with Scratch(self.spark) as scratch:
             loaded = dict(for_each(self.spark, put, self.tables))
-        self._save_backlog(_Backlog(published_as=settings, index=index_name))
+        pruned = prune and (days is None or backlog.pruned)
+        self.views.save(replace(backlog, days=[], published_as=settings, pruned=pruned))
         log.info("run %s published %s for %s days", run_id, loaded, "all" if days is None else len(days))
         return loaded
 
     def forget_publications(self) -> None:
-        """Make the next publication recompute every day."""
-        self._save_backlog(_Backlog())
+        """Make the next publication count the whole store again and put every day."""
+        self.views.save(Backlog())
 
     def audit(self, limits: Limits = Limits()) -> DataFrame:
         """The days on which a serving table differs from a full recomputation, by how many rows each way."""
@@ -182,33 +162,5 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             self._export(compute_results(self.store.read(), limits, scratch, self.tables))
 
-    def _owe(self, names: Collection[str]) -> DataFrame:
-        """Enter slices that are about to change in the backlog, and return their present rows."""
-        backlog, replaced = self._read_backlog(), self.store.slices(names)
-        if backlog.published_as is not None:
-            backlog.files = sorted({*names, *backlog.files})
-            backlog.days = sorted(distinct_days(replaced).union(backlog.days))
-            self._save_backlog(backlog)
-        return replaced
-
-    def _affected(self, backlog: _Backlog, index_name: str, scratch: Scratch) -> tuple[set[str], DataFrame]:
-        """Bring the index up to date, and return the days that the backlog touches with all their listens."""
-        fresh = scratch.keep(_slice_days(self.store.read(backlog.files)))
-        known = storage.read_table(self.spark, storage.join(self._index_folder, backlog.index), _SLICE_DAYS)
-        replaced = self.spark.createDataFrame(pa.table({"source_file": pa.array(backlog.files, pa.string())}))
-        kept = known.join(replaced, "source_file", "left_anti")
-        index = storage.write_table(kept.union(fresh).hint("rebalance"), self._index_folder, index_name)
-
-        days = distinct_days(fresh).union(backlog.days)
-        is_due = on_days("listen_date", days)
-        files = [name for (name,) in index.where(is_due).select("source_file").distinct().collect()]
-        return days, self.store.read(files).where(is_due)
-
     def _export(self, results: dict[ResultTable, DataFrame]) -> None:
         for_each(self.spark, lambda table: exports.write_export(results[table], self.export_folder, table), self.tables)
-
-    def _read_backlog(self) -> _Backlog:
-        return _Backlog(**storage.read_json(self.spark, self._backlog_path) or {})
-
-    def _save_backlog(self, backlog: _Backlog) -> None:
-        storage.write_json(self.spark, self._backlog_path, asdict(backlog))

@@ -1,5 +1,7 @@
 """The cleaned forms of the raw tables that most queries start from."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import cleaning, listens
@@ -12,8 +14,9 @@ class Inputs(RawTables):
     def valid_plays(self) -> DataFrame:
         return cleaning.valid_plays(self.plays)
 
-    @property
+    @cached_property
     def tracks(self) -> DataFrame:
+        """The same DataFrame each time, so that a query measures its catalog at most once."""
         return cleaning.valid_tracks(self.songs)
 
     @property

@@ -1,16 +1,18 @@
 """Results as JSON Lines, one folder per table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.operators.frames import stack
 from playtally.schemas import LONG, RESULT_TABLES, TEXT, ResultTable, record
-from playtally.sources import objects, storage
+from playtally.sources import storage
+from playtally.sources.listing import list_files
+from playtally.sources.ranges import is_beyond_spark, read_lines
 from playtally.workspace import Scratch
 
-_LINES = record(target_table=TEXT, object_key=TEXT, position=record(file_block_start=LONG, row=LONG), line=TEXT)
+_LINES = record(object_key=TEXT, position=record(block_start=LONG, row=LONG), line=TEXT)
 
 
 def write_export(rows: DataFrame, folder: str, table: ResultTable, single_file: bool = False) -> None:
@@ -25,41 +27,47 @@ def write_export(rows: DataFrame, folder: str, table: ResultTable, single_file:
 
 def read_export(spark: SparkSession, folder: str, table: ResultTable) -> DataFrame:
     """The rows of the table's export, failing on any line that does not fit. No export gives no rows."""
-    paths = _data_files(spark, folder, table)
-    if not paths:
-        return storage.empty_table(spark, table.schema)
-    copies = objects.visible_copies(spark, paths, Scratch(spark))
-    readable = [storage.literal_path(copies.get(path, path)) for path in paths]
-    return spark.read.schema(table.schema).json(readable, mode="FAILFAST")
+    files = list_files(spark, storage.join(folder, table.name), Scratch(spark), ".json")
+    lines = _lines(files, _described(files).collect()).where(F.col("line").rlike(r"\S"))
+    return lines.select(F.inline(F.array(F.from_json("line", table.schema, {"mode": "FAILFAST"}))))
 
 
 def read_export_lines(
     spark: SparkSession, folder: str, scratch: Scratch, tables: Sequence[ResultTable] = RESULT_TABLES
 ) -> DataFrame:
-    """Every line of the exports with its `target_table`, `object_key` and a `position` that keeps file order.
-
-    Hidden files are read from copies in `scratch`.
-    """
-    path_read = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    """The lines of the exports with their `target_table`, `object_key` and a `position` that keeps file order."""
+    if not any(storage.exists(spark, storage.join(folder, table.name)) for table in tables):
+        raise FileNotFoundError(f"{folder} holds no exports")
+    files = list_files(spark, folder, scratch, ".json")
+    described = _described(files).collect()
 
     def lines_of(table: ResultTable) -> DataFrame:
-        paths = _data_files(spark, folder, table)
-        copies = objects.visible_copies(spark, paths, scratch)
-        if not paths:
-            return storage.empty_table(spark, _LINES)
-        originals = F.create_map(*[F.lit(name) for path, copy in copies.items() for name in (copy, path)])
-        object_key = F.coalesce(F.try_element_at(originals, path_read), path_read) if copies else path_read
-        return spark.read.text([storage.literal_path(copies.get(path, path)) for path in paths]).select(
-            F.lit(table.name).alias("target_table"),
-            object_key.alias("object_key"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
-            F.col("value").alias("line"),
-        )
+        prefix = f"{table.name}/"
+        own = [file for file in described if file.object_key.startswith(prefix)]
+        lines = _lines(files.where(F.col("object_key").startswith(prefix)), own)
+        return lines.withColumn("target_table", F.lit(table.name))
 
-    if not any(storage.exists(spark, storage.join(folder, table.name)) for table in tables):
-        raise FileNotFoundError(f"{folder} holds no exports")
-    return reduce(DataFrame.unionByName, map(lines_of, tables))
+    return stack(map(lines_of, tables))
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.select("path", "object_key", "size_bytes", is_beyond_spark("path").alias("by_range"))
+
+
+def _lines(files: DataFrame, described: Sequence[Row]) -> DataFrame:
+    """Files whose names Spark's reader would skip are read in byte ranges."""
+    spark = files.sparkSession
 
+    def placed(lines: DataFrame, path: Column, block_start: Column, row: Column, line: str) -> DataFrame:
+        position = F.struct(block_start.alias("block_start"), row.cast("long").alias("row"))
+        return lines.select(path, position, line).toDF(*_LINES.names)
 
-def _data_files(spark: SparkSession, folder: str, table: ResultTable) -> list[str]:
-    return objects.listing(spark, storage.join(folder, table.name), ".json")["path"].to_pylist()
+    parts = [storage.empty_table(spark, _LINES)]
+    if paths := [storage.literal_path(file.path) for file in described if not file.by_range]:
+        path_read = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        block_start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        parts.append(placed(spark.read.text(paths), path_read, block_start, row, "value"))
+    if sizes := [file.size_bytes for file in described if file.by_range]:
+        hidden = files.where(is_beyond_spark("path")).select("path", "size_bytes", F.col("path").alias("file"))
+        parts.append(placed(read_lines(hidden, sum(sizes)), F.col("file"), F.col("block_start"), F.col("row"), "line"))
+    return stack(parts)

@@ -28,7 +28,7 @@ class Journal:
 
     def recover(self) -> None:
         """Finish the swap that was under way when a writer died, if there is one."""
-        if (storage.read_json(self.spark, storage.join(self._folder, "state.json")) or {}).get("pending"):
+        if storage.read_state(self.spark, storage.join(self._folder, "state.json")).get("pending"):
             self.swap(storage.read_table(self.spark, storage.join(self._folder, "rows"), self.schema))
             self._mark(pending=False)
 
@@ -42,4 +42,4 @@ class Journal:
         return storage.join(self.table_path, "_journal")
 
     def _mark(self, pending: bool) -> None:
-        storage.write_json(self.spark, storage.join(self._folder, "state.json"), {"pending": pending})
+        storage.write_state(self.spark, storage.join(self._folder, "state.json"), {"pending": pending})

@@ -37,6 +37,10 @@ class Roster:
     def admitted(self, rows: DataFrame) -> DataFrame:
         return join_dimension(rows, self.read(), ["user_id"], "left_semi") if self.in_force() else rows
 
+    def barred(self, rows: DataFrame) -> DataFrame:
+        """The rows that a roster in force does not admit."""
+        return join_dimension(rows, self.read(), ["user_id"], "left_anti")
+
     @property
     def _members_path(self) -> str:
         return storage.join(self.path, "members")

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -11,6 +12,10 @@ from pyspark.sql.types import StructType
 # The folder name that Spark gives a partition whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SPARE_SUFFIX = ".spare"
+# What a file system with checksums raises on a file whose writer died.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -70,10 +75,30 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return json.loads(bytes(stream.readAllBytes()))
     except ValueError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
     finally:
         stream.close()
 
 
+def write_state(spark: SparkSession, path: str, document: dict) -> None:
+    """Replace a small document so that a kill at any moment leaves `read_state` the old or the new one.
+
+    It is kept twice, and the copy that a reader would take now is written last. No rename is needed.
+    """
+    copies = [path, path + _SPARE_SUFFIX]
+    for copy in copies if read_json(spark, path) is None else reversed(copies):
+        write_json(spark, copy, document)
+
+
+def read_state(spark: SparkSession, path: str) -> dict:
+    """The last document of `write_state`, or an empty one."""
+    document = read_json(spark, path)
+    return read_json(spark, path + _SPARE_SUFFIX) or {} if document is None else document
+
+
 def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that, unlike Spark's default, also takes files much older than the newest it has seen."""
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -91,15 +116,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(literal_path(path)).select(schema.names)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of the Parquet files at any depth in those of the folders that exist. No other is listed."""
+    present = _present(spark, folders)
+    if not present:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*present, recursiveFileLookup=True)
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: str, values: Iterable[str | None]
 ) -> DataFrame:
     """Those of the named partitions of a table that exist, without listing any other."""
-    file_system, _ = resolve(spark, path)
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    folders = {join(path, folder_name(partition, value)) for value in values}
-    present = sorted(literal_path(folder) for folder in folders if file_system.exists(hadoop_path(folder)))
+    present = _present(spark, sorted({join(path, folder_name(partition, value)) for value in values}))
     if not present:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", str(path)).parquet(*present).select(schema.names)
@@ -112,16 +142,25 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str, sort_by: Sequence[str] = ()) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition: str | list[str], sort_by: Sequence[str] = ()) -> None:
     """Replace the partitions for which `rows` has a row, and leave all others alone.
 
     Every task writes one file per partition that it holds, so spread `rows` accordingly first. The old
     files stay in place until the job commits, so `rows` may be derived from the table itself.
     """
+    levels = [partition] if isinstance(partition, str) else partition
     (
-        rows.sortWithinPartitions(partition, *sort_by)
+        rows.sortWithinPartitions(*levels, *sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*levels)
         .parquet(str(path))
     )
+
+
+def _present(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """Those of some folders on one file system that exist, escaped for a reader."""
+    if not folders:
+        return []
+    (file_system, _), hadoop_path = resolve(spark, folders[0]), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return [literal_path(folder) for folder in folders if file_system.exists(hadoop_path(str(folder)))]

@@ -9,7 +9,8 @@ from playtally.operators.cleaning import valid_plays
 from playtally.operators.sessions import SESSION_GAP_SECONDS, merge_spans, slot_spans
 from playtally.operators.skew import join_dimension
 from playtally.schemas import DAY, INSTANT, INT, LONG, TEXT, record
-from playtally.streaming.runtime import BatchLog, StreamJob
+from playtally.sources.batch_log import BatchLog
+from playtally.streaming.runtime import StreamJob
 from playtally.workspace import Scratch
 
 

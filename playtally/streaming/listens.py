@@ -11,7 +11,8 @@ from playtally.operators.listens import enrich_plays, genre_counts, sum_tallies
 from playtally.operators.skew import join_dimension
 from playtally.schemas import DAY, INSTANT, LISTENS, LONG, TEXT, record
 from playtally.sources import storage
-from playtally.streaming.runtime import BatchLog, StreamJob
+from playtally.sources.batch_log import BatchLog
+from playtally.streaming.runtime import StreamJob
 from playtally.workspace import Scratch, materialize
 
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playtally.sources import storage
 
@@ -47,6 +47,12 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(storage.literal_path(path))
 
+    def keep_measured(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+        """`keep`, with aggregates of the rows that the write itself observes, so that they need no job of their own."""
+        observation = Observation()
+        kept = self.keep(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
+        return kept, observation.get
+
     def __enter__(self) -> "Scratch":
         return self
 
@@ -59,6 +65,11 @@ class Scratch:
         file_system.delete(path, True)
 
 
+def metrics_of(observation: Observation) -> dict:
+    """What was observed, or nothing if Spark found the rows to be none and took their branch out of its plan."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a lazy result that reads them several times."""
     return Scratch(rows.sparkSession).keep(rows)

@@ -1,11 +1,13 @@
 """Building small tables, and comparing results with lists of rows or with DuckDB."""
 
 import shutil
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -129,3 +131,39 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was after adaptive execution had run it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def gathered(spark: SparkSession) -> Iterator[list]:
+    """Everything that is collected from a DataFrame within the block."""
+    frame, results = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recording(rows: DataFrame) -> list:
+        results.append(found := collect(rows))
+        return found
+
+    with mock.patch.multiple(frame, collect=recording, toArrow=None, toPandas=None, toLocalIterator=None):
+        yield results
+
+
+class Work(NamedTuple):
+    jobs: int
+    rows_read: int
+    rows_moved: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """The jobs that an action runs, the rows that they read, and those that they shuffle or write."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds} if tracker.getStageInfo(n)]
+    moved = sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    return Work(len(jobs), sum(stage.inputRecords() for stage in stages), moved)

@@ -22,13 +22,14 @@ from playtally.plans.etl import EtlRun
 from playtally.queries import sql_fragments as sql
 from playtally.queries.store_sql import BUILD_LISTEN_STORE
 from playtally.schemas import LANDING_FILES, LONG, RAW_PLAYS, RAW_SONGS, record
+from playtally.sources.batch_log import BatchLog
 from playtally.sources.tables import RawTables
 from playtally.streaming import results_sql
 from playtally.streaming.arrivals import ArrivalIngest, HeaderAlerts, LandingAlerts
 from playtally.streaming.leaderboards import LiveTopSongs
 from playtally.streaming.listeners import ListenerTotals, LiveSessions
 from playtally.streaming.listens import DistinctPlays, ListenAppender, SlidingGenreCounts
-from playtally.streaming.runtime import BatchLog, read_feed
+from playtally.streaming.runtime import read_feed
 from tests.deployment import Deployment
 from tests.odd_tables import write_odd_tables
 from tests.support import PLAY_COLUMNS, arrow_table, assert_matches_sql, at, bag, killed_during_swap, table
