@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.ranking import Limits
 from playtally.operators.validation import MissingColumnsError
+from playtally.plans.archive_check import INTACT, damaged, repair_archive, verify_archive
 from playtally.plans.erasure import IncompleteErasureError
 from playtally.plans.etl import EtlConfig, EtlRun, new_run_id
 from playtally.plans.load import BadExportError, load_exports
 from playtally.plans.lock import RunInProgressError
+from playtally.plans.rebuild import rebuild_from_folder
 from playtally.plans.reconciliation import ReconciliationError, reconcile
 from playtally.plans.serving_history import ServingHistory
 from playtally.queries import all_queries
@@ -24,6 +26,7 @@ from playtally.session import build_session
 from playtally.sources import storage
 from playtally.sources.serving import ServingTable
 from playtally.streaming.arrivals import ArrivalIngest
+from playtally.streaming.notices import NoticeIngest, notices_in
 
 _TABLES = {table.name: table for table in RESULT_TABLES}
 _REFUSALS = (MissingColumnsError, BadExportError, RunInProgressError, ReconciliationError, IncompleteErasureError)
@@ -80,6 +83,23 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when nothing is waiting")
     watch.add_argument("--max-files", type=int, help="the most files that one run takes")
     watch.add_argument("--history", action="store_true", help="log every run with what waited and what was served")
+    follow = add("follow", _follow, [etl])
+    follow.add_argument("--notices", required=True, help="folder in which JSON Lines files of upload events appear")
+    follow.add_argument("--key-path", default="$.object_key", help="where an event has the key of its object")
+    follow.add_argument("--key-prefix", default="", help="the landing folder's own part of those keys")
+    follow.add_argument("--every", help="such as '1 minute'; without it, stop when no notice is waiting")
+    follow.add_argument("--sweep-every", help="with --every, also list the landing folder this often, such as '1 day'")
+    verify = add("verify-archive", _verify_archive, [etl])
+    verify.add_argument("--repair", action="store_true", help="restore missing and damaged copies from their originals")
+
+    rebuild = add("rebuild", _rebuild)
+    rebuild.add_argument("--archive", required=True)
+    rebuild.add_argument("--songs", required=True, help="the catalog CSV file")
+    rebuild.add_argument("--output", required=True, help="folder for the new store, serving tables and exports")
+    rebuild.add_argument("--top-songs", type=int, default=Limits.top_songs)
+    rebuild.add_argument("--top-genres", type=int, default=Limits.top_genres)
+    rebuild.add_argument("--recursive", action="store_true", help="if the runs took play files from subfolders")
+    rebuild.add_argument("--quote-escape", default=EtlConfig.quote_escape)
 
     load = add("load", _load)
     load.add_argument("--exports", required=True)
@@ -180,6 +200,36 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
         raise watcher.failure
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a run for just the play files that upload notices name, without listing the landing folder."""
+    job, events = NoticeIngest(spark, _config(args)), storage.file_stream(spark, None).text(args.notices)
+    following = job.follow(notices_in(events, args.key_path, args.key_prefix), args.every)
+    if args.every and args.sweep_every:
+        job.start(args.sweep_every)
+    following.awaitTermination()
+    if job.failure:
+        raise job.failure
+
+
+def _verify_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check every archived copy by content, list those that are not intact, and fail if any is left damaged."""
+    run, reports = EtlRun(spark, _config(args)), storage.join(args.output, "archive_checks")
+    archive, check_id = run.config.archive_root, run.manifest.run_id
+    with run.lock():
+        findings = verify_archive(run.ledger, archive, reports, check_id)
+        restored = repair_archive(findings, archive) if args.repair else 0
+    _print_rows(findings.where(findings.status != INTACT).orderBy("archive_key"))
+    if left := damaged(findings).count() - restored:
+        sys.exit(f"playtally: {left} archived copies are damaged; see {storage.join(reports, check_id)}")
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the store and all results from the archive and the catalog, and count the archived objects by fate."""
+    limits = Limits(args.top_songs, args.top_genres)
+    fates = rebuild_from_folder(spark, args.archive, args.songs, args.output, limits, args.quote_escape, args.recursive)
+    print(json.dumps(dict(fates.groupBy("fate").count().collect()), sort_keys=True))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert JSON Lines exports into the serving tables."""
     print(json.dumps(load_exports(spark, args.exports, args.serving, new_run_id())))
