@@ -1,10 +1,9 @@
 """The main text of web pages, found with a wrapper that is inferred from all pages of each host.
 
-The wrapper shows which text belongs to the template, which slots hold links, and which element holds
-the most prose over the whole site. That element is the article even on a page where a reader's
-comment is longer. Tags and class names that say what an element is are believed as well.
+`markup` reads a page, `wrappers` merges pages into wrappers, and `article` picks the slots to keep.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -15,30 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm import markup
+from playtally.llm.article import article_blocks
 from playtally.llm.columns import unused_name
-from playtally.llm.markup import HEADINGS
 from playtally.llm.tasks import map_batches, pieces, prepare_executors, readable
-from playtally.llm.wrappers import TEXT, Inference, Pattern, from_json, merge, to_json
+from playtally.llm.wrappers import Inference, Pattern, from_json, merge, to_json
 from playtally.operators.skew import join_dimension
 from playtally.workspace import materialize
 
-FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
-# Elements whose text counts as the prose of the element around them.
-PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
-
-_MAX_LINK_SHARE = 0.8
 _HOSTS_IN_MEMORY = 256
 _SALTS = 32
 _WRAPPERS = "host string, wrapper string"
 
 
-def infer_wrappers(pages: DataFrame, max_patterns: int = 1000) -> DataFrame:
+def infer_wrappers(pages: DataFrame, max_patterns: int | None = 1000) -> DataFrame:
     """The `wrapper` of each `host`, as JSON, from the `html` of all its pages.
 
-    A wrapper of over `max_patterns` parts loses its rarest ones, but none that a tenth of its pages have.
-    Tasks merge the pages that they read, and their wrappers are merged in two steps, so that a host
-    with a third of all pages is neither shuffled nor gathered.
+    A wrapper of over `max_patterns` parts loses its rarest ones, but none that a tenth of its pages have;
+    with None it loses nothing. Tasks merge the pages that they read, and their wrappers are merged in two
+    steps, so that a host with a third of all pages is neither shuffled nor gathered.
     """
+    max_patterns = math.inf if max_patterns is None else max_patterns
 
     def as_batch(wrappers: dict[str, Inference]) -> pa.RecordBatch:
         texts = [to_json(inference.wrapper()) for inference in wrappers.values()]
@@ -72,8 +67,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     `wrappers` defaults to those inferred from `pages`. A page without a host or wrapper is its own, and
     so is any part of a page that the wrapper lacks. Null or empty `html`, and a page without an article,
-    give an empty text; long pages are read whole. Repeated rows stay repeated and are no evidence of
-    a template. A column named `text` is replaced, and all others are kept.
+    give an empty text; pages of any length and depth are read whole. Of two equally good containers the
+    first wins. Repeated rows stay repeated and are no evidence of a template, and an empty table stays
+    empty. A column named `text` is replaced, and all others are kept.
     """
     prepare_executors(pages.sparkSession)
     host, wrapper = unused_name(pages, "wrapped_host"), unused_name(pages, "site_wrapper")
@@ -91,18 +87,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def main_text(html: str, wrapper: Pattern | None) -> str:
     """The article of one page. Matching it against the wrapper puts its blocks into the wrapper's slots."""
     page, blocks = markup.parse(html)
-    matched = merge(wrapper or page, page)
-    # If the template seems to be all there is, the host has just this one article.
-    for drop_template in (True, False):
-        content = _content(matched, drop_template)
-        article = _article(content) if content else None
-        if article and _prose(article, through=None):
-            break
-    if not article:
-        return ""
-    parts = [article, *([] if _find(article, "h1") else _find(content, "h1")[:1])]
-    numbers = {number for part in parts for pattern in part.walk() for number in pattern.blocks}
-    return "\n".join(blocks[number] for number in sorted(numbers))
+    return "\n".join(blocks[number] for number in article_blocks(merge(wrapper or page, page)))
 
 
 @lru_cache(_HOSTS_IN_MEMORY)
@@ -119,69 +104,3 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for piece in pieces(batch, batch.column_names[-1]):
             yield from zip(*(column.to_pylist() for column in piece.columns))
-
-
-def _tag(pattern: Pattern) -> str:
-    return "" if pattern.label.startswith("(") else pattern.label.partition(".")[0]
-
-
-def _find(pattern: Pattern, tag: str) -> list[Pattern]:
-    return [part for part in pattern.walk() if _tag(part) == tag][::-1]
-
-
-def _has_changing_title(pattern: Pattern) -> bool:
-    """A site's header has the same heading on every page, and an article's header does not."""
-    return any(part.label == TEXT and part.literal is None for title in _find(pattern, "h1") for part in title.walk())
-
-
-def _is_furniture(pattern: Pattern, in_article: bool) -> bool:
-    tag = _tag(pattern)
-    if tag in FURNITURE_TAGS or tag == "article" and in_article:
-        return True
-    named = set(markup.FURNITURE.findall(pattern.label)) if tag else set()
-    if "header" in named and (in_article or tag in HEADINGS or _has_changing_title(pattern)):
-        named.discard("header")
-    # Some sites put the whole page into a form, or into an element named after its sidebar.
-    return bool(named or tag == "form") and not (
-        tag != "header" and (_find(pattern, "main") or _find(pattern, "h1") and _find(pattern, "p"))
-    )
-
-
-def _content(
-    pattern: Pattern, drop_template: bool, in_article: bool = False, in_heading: bool = False
-) -> Pattern | None:
-    """The parts that hold blocks of this page, without furniture, template text and lists of links."""
-    if pattern.label == TEXT:
-        is_links = pattern.link_chars > _MAX_LINK_SHARE * pattern.chars
-        is_template = drop_template and pattern.is_template_text
-        is_dropped = not (in_heading and in_article) and is_template or not in_heading and is_links
-        return pattern if pattern.blocks and not is_dropped else None
-    if _is_furniture(pattern, in_article):
-        return None
-    in_article, in_heading = in_article or _tag(pattern) == "article", in_heading or _tag(pattern) == "h1"
-    children = [_content(child, drop_template, in_article, in_heading) for child in pattern.children]
-    return pattern._replace(children=tuple(filter(None, children))) if any(children) else None
-
-
-def _prose(pattern: Pattern, through: frozenset[str] | None) -> int:
-    """The host's characters under a pattern, outside headings and reached `through` these tags, or any."""
-    passable = (child for child in pattern.children if through is None or _tag(child) in {*through, TEXT, ""})
-    return pattern.chars + sum(_prose(child, through) for child in passable if _tag(child) not in HEADINGS)
-
-
-def _article(content: Pattern) -> Pattern:
-    """The `article` or `main` element with the most prose per copy, or else the container with the most of its own."""
-    for tag in ("article", "main"):
-        if marked := _find(content, tag):
-            return max(marked, key=lambda pattern: _prose(pattern, through=None) / pattern.copies)
-
-    def containers(pattern: Pattern, parent: Pattern, repeats: bool) -> Iterator[tuple[float, Pattern]]:
-        """A container that repeats is one section of the article around it."""
-        repeats = repeats or pattern.repeated
-        if _tag(pattern) not in {*PROSE_TAGS, TEXT, ""}:
-            yield _prose(pattern, PROSE_TAGS) / pattern.copies, parent if repeats else pattern
-            parent, repeats = parent if repeats else pattern, False
-        for child in pattern.children:
-            yield from containers(child, parent, repeats)
-
-    return max(containers(content, content, False), key=lambda scored: scored[0])[1]

@@ -4,8 +4,10 @@ import re
 import zlib
 from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
-from playtally.llm.wrappers import TEXT, Pattern
+from playtally.llm.element_names import HIDDEN, Hint, hint_of
+from playtally.llm.wrappers import TEXT, Pattern, any_depth
 
 # Elements by the part they play in the HTML standard.
 INLINE = frozenset(
@@ -14,6 +16,11 @@ INLINE = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
+MARKED_TAGS = ("article", "main")
+TEXTLESS = frozenset(["svg", "template"])
+# Inside these, a name describes the text, as in a comment in a code listing.
+VERBATIM = HEADINGS | {"pre"}
 # The open elements that a start tag closes, if they are the innermost.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -26,23 +33,16 @@ IMPLIED_ENDS = {
     "body": {"head"},
 }
 
-# Words in a class, id or role that name something other than the article.
-FURNITURE = re.compile(
-    r"(?<![a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|"
-    r"header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social|"
-    r"sponsor[a-z]*|subscribe|widget|hidden)(?![a-z])"
-)
-
-_MAX_DEPTH = 40
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]){_TAG_BODY}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<(script|style|title|textarea|noscript|iframe)(?=[\s>]){_TAG_BODY}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({_TAG_BODY})>?"
     r"|<[!?/][^>]*+>?",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MAY_NAME = re.compile(r"(?i)(?:class|id|role|style)\s*=|hidden")
 
 
 def parse(html: str, numbered: bool = True) -> tuple[Pattern, list[str]]:
@@ -50,6 +50,7 @@ def parse(html: str, numbered: bool = True) -> tuple[Pattern, list[str]]:
 
     An element's label is its tag and its names, such as `div.post`. Comments, scripts, styles and
     elements without text leave no trace, and inline elements only add to their block's text.
+    Hidden inline elements, and those that are named as furniture, are left out of their block.
     If the wrapper is `numbered`, its texts point to their blocks.
     """
     page, done = _Page(), 0
@@ -66,14 +67,15 @@ def parse(html: str, numbered: bool = True) -> tuple[Pattern, list[str]]:
 
 
 def _names(attributes: str) -> str:
-    """The classes, id and role, without the numbers that tell one record from the next."""
+    """All classes, the id and the role, without the numbers that tell one record from the next."""
     names = []
-    for name, *values in _ATTRIBUTE.findall(attributes.lower()):
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            names += re.sub(r"[\d()]+", "", "".join(values)).split()
-        elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", "".join(values)):
-            names.append("hidden")
-    return "".join(f".{name[:40]}" for name in sorted(set(names))[:8])
+            names += re.sub(r"[\d().]+", "", value).split()
+        elif name == "hidden" or name == "style" and re.search(r"(?i)display\s*:\s*none", value):
+            names.append(HIDDEN)
+    return "".join(f".{name}" for name in sorted(set(names)))
 
 
 def _is_link(attributes: str, parent: str) -> bool:
@@ -84,70 +86,107 @@ def _is_link(attributes: str, parent: str) -> bool:
     return not (parent in HEADINGS and values["href"].startswith("#"))
 
 
+class _Element(NamedTuple):
+    """An open element. Its `standing` says whether it lies in a marked article, and whether outside all furniture."""
+
+    tag: str
+    label: str
+    content: list
+    is_silent: bool
+    standing: tuple[bool, bool]
+
+
 class _Page:
     def __init__(self):
-        self.blocks, self.link_chars = [], []
-        self._open, self._open_tags = [("", "page", [])], Counter()
+        self.blocks, self.link_chars, self._standings = [], [], []
+        self._open, self._open_tags = [_Element("", "page", [], False, (False, True))], Counter()
         self._run, self._linked = [], 0
         # The number of elements around the open link, and the blocks that it has covered so far.
         self._link_depth, self._link_blocks = 0, []
 
     def text(self, raw: str) -> None:
+        if self._open[-1].is_silent:
+            return
         self._run.append(unescape(raw))
         if self._link_depth:
             self._linked += len(self._run[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._abandon_link()
-            self._link_depth = len(self._open) if _is_link(attributes, self._open[-1][0]) else 0
-        elif tag in ("br", "hr"):
+        if tag in ("br", "hr"):
             self._end_block()
+        elif tag in INLINE or tag in TEXTLESS:
+            self._start_inline(tag, attributes)
         elif tag not in EMPTY and not attributes.endswith(("\"/", " /")):
-            names = _names(attributes) if attributes and tag not in ("html", "body") else ""
-            # An inline element inside an open one of its kind is opened too, or its end tag would close the outer one.
-            if tag not in INLINE or FURNITURE.search(names) or self._open_tags[tag]:
-                self._end_block()
-                ended = IMPLIED_ENDS.get(tag, ())
-                while tag not in INLINE and (self._open[-1][0] in ended or self._open[-1][0] == "p"):
-                    self._close()
-                self._open.append((tag, tag[:40] + names, []))
-                self._open_tags[tag] += 1
+            ended = IMPLIED_ENDS.get(tag, ())
+            while (inner := self._innermost_block()) == "p" or inner in ended:
+                self.end(inner)
+            self._end_block()
+            self._push(tag, _names(attributes) if attributes and tag not in ("html", "body") else "", False)
 
     def end(self, tag: str) -> None:
-        if tag == "a":
-            self._link_depth, self._link_blocks = 0, []
-        elif self._open_tags[tag]:
-            self._end_block()
+        if self._open_tags[tag]:
             while self._close() != tag:
                 pass
+        elif tag == "a":
+            self._link_depth, self._link_blocks = 0, []
         elif tag in ("p", "br"):
             self._end_block()
 
     def finish(self, numbered: bool) -> tuple[Pattern, list[str]]:
-        self._end_block()
         while len(self._open) > 1:
             self._close()
+        self._end_block()
         self._abandon_link()
-        # Copies of an article differ in their adverts, so only the longest blocks tell pages apart.
-        witness = (zlib.crc32("".join(sorted(self.blocks, key=len)[-2:]).encode()),)
+        witness = (self._witness(),)
 
-        def pattern(node: int | tuple) -> Pattern:
-            if isinstance(node, tuple):
-                return Pattern(node[0], tuple(map(pattern, node[1])))
+        def pattern(node: int | _Element) -> Pattern:
+            if isinstance(node, _Element):
+                return Pattern(node.label, tuple([pattern(child) for child in node.content]))
             text, numbers = self.blocks[node], (node,) if numbered else ()
             sizes = {"chars": len(text), "link_chars": self.link_chars[node]}
             return Pattern(TEXT, literal=zlib.crc32(text.encode()), witnesses=witness, blocks=numbers, **sizes)
 
-        return pattern(self._open[0][1:]), self.blocks
+        return any_depth(pattern)(self._open[0]), self.blocks
+
+    def _witness(self) -> int:
+        """Copies of an article differ in their adverts and links, so only the best placed blocks tell pages apart."""
+        described = zip(self._standings, self.link_chars, self.blocks)
+        ranks = [(*standing, 2 * linked < len(text)) for standing, linked, text in described]
+        best = max(ranks, default=None)
+        return zlib.crc32("".join(text for text, rank in zip(self.blocks, ranks) if rank == best).encode())
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Only a silent one is opened. So is any within that, or its end tag would close the outer one."""
+        names = _names(attributes) if _MAY_NAME.search(attributes) else ""
+        is_furniture = hint_of(names) > Hint.WEAK and not any(self._open_tags[outer] for outer in VERBATIM)
+        if tag in TEXTLESS or is_furniture or HIDDEN in names.split(".") or self._open[-1].is_silent:
+            if not attributes.endswith("/"):
+                self._push(tag, names, True)
+        elif tag == "a":
+            self._abandon_link()
+            self._link_depth = len(self._open) if _is_link(attributes, self._open[-1].tag) else 0
+
+    def _push(self, tag: str, names: str, is_silent: bool) -> None:
+        outer = self._open[-1]
+        is_plain = tag not in FURNITURE_TAGS and hint_of(names) <= Hint.WEAK
+        standing = (True, True) if tag in MARKED_TAGS else (outer.standing[0], outer.standing[1] and is_plain)
+        self._open.append(_Element(tag, tag + names, [], is_silent or outer.is_silent, standing))
+        self._open_tags[tag] += 1
+
+    def _innermost_block(self) -> str:
+        """A hidden inline element that was never closed ends with its paragraph or item."""
+        return self._open[-2 if self._open[-1].tag in INLINE else -1].tag
 
     def _end_block(self) -> None:
+        if self._open[-1].is_silent:
+            return
         if self._run and (text := " ".join("".join(self._run).split())):
-            self._open[min(len(self._open) - 1, _MAX_DEPTH)][2].append(len(self.blocks))
+            self._open[-1].content.append(len(self.blocks))
             if self._link_depth:
                 self._link_blocks.append(len(self.blocks))
             self.blocks.append(text)
             self.link_chars.append(self._linked)
+            self._standings.append(self._open[-1].standing)
         self._run, self._linked = [], 0
 
     def _abandon_link(self) -> None:
@@ -157,10 +196,11 @@ class _Page:
         self._link_depth, self._link_blocks = 0, []
 
     def _close(self) -> str:
-        tag, label, content = self._open.pop()
-        self._open_tags[tag] -= 1
+        self._end_block()
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
         if len(self._open) < self._link_depth:
             self._abandon_link()
-        if content:
-            self._open[-1][2].append((label, content))
-        return tag
+        if element.content:
+            self._open[-1].content.append(element)
+        return element.tag

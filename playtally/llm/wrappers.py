@@ -7,10 +7,13 @@ Merging wrappers, not pages, lets every task infer its own and leaves little to
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce, wraps
 from typing import NamedTuple
 
+from playtally.llm.alignment import best_pairs, likeness
+
 TEXT = "#text"
 # Text counts as part of the template once this many pages of different content agree on it.
 WITNESSES = 4
@@ -18,8 +21,7 @@ WITNESSES = 4
 COMMON_ONE_IN = 10
 
 _MAX_GROUP_LENGTH = 3
-_MAX_DEPTH = 80
-_MAX_ALIGNED_SIDE = 128
+_NO_RECURSION_LIMIT = 2**30
 
 
 class Pattern(NamedTuple):
@@ -60,8 +62,28 @@ class Pattern(NamedTuple):
         return body + {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}[self[2:4]]
 
 
+def any_depth(function: Callable) -> Callable:
+    """Lift the recursion limit for a function that recurses only by plain calls, whose frames lie on the heap."""
+
+    @wraps(function)
+    def unlimited(*arguments):
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(_NO_RECURSION_LIMIT)
+        try:
+            return function(*arguments)
+        finally:
+            sys.setrecursionlimit(limit)
+
+    return unlimited
+
+
+@any_depth
 def merge(one: Pattern, other: Pattern) -> Pattern:
     """The least general pattern that this alignment finds for two patterns with the same label."""
+    return _merge(one, other)
+
+
+def _merge(one: Pattern, other: Pattern) -> Pattern:
     agree = one.literal is not None and one.literal == other.literal
     return Pattern(
         one.label,
@@ -77,7 +99,8 @@ def merge(one: Pattern, other: Pattern) -> Pattern:
     )
 
 
-def prune(wrapper: Pattern, max_patterns: int) -> Pattern:
+@any_depth
+def prune(wrapper: Pattern, max_patterns: float) -> Pattern:
     """The wrapper without its least used rare parts, if it has too many. A page that has them brings them back.
 
     Common parts stay however many they are, so a wrapper can be as large as its pages need.
@@ -89,11 +112,10 @@ def prune(wrapper: Pattern, max_patterns: int) -> Pattern:
         return wrapper
     bar = sorted(rare, reverse=True)[max_patterns // 2]
 
-    def common(pattern: Pattern, depth: int) -> Pattern:
-        kept = [child for child in pattern.children if child.copies > bar and depth < _MAX_DEPTH]
-        return pattern._replace(children=tuple(common(child, depth + 1) for child in kept))
+    def common(pattern: Pattern) -> Pattern:
+        return pattern._replace(children=tuple([common(child) for child in pattern.children if child.copies > bar]))
 
-    return common(wrapper, 0)
+    return common(wrapper)
 
 
 class Inference:
@@ -103,7 +125,7 @@ class Inference:
     came. So wrappers that are too large together wait until they stand for about as many pages.
     """
 
-    def __init__(self, max_patterns: int):
+    def __init__(self, max_patterns: float):
         self._max_patterns = max_patterns
         self._waiting: list[tuple[Pattern, int]] = []
 
@@ -127,18 +149,24 @@ class Inference:
 
 
 def to_json(wrapper: Pattern) -> str:
-    return json.dumps(wrapper, separators=(",", ":"))
+    """A flat list in which each pattern follows its children and gives their number."""
+    entries = [(pattern.label, len(pattern.children), *pattern[2:-1]) for pattern in wrapper.walk()]
+    return json.dumps(entries[::-1], separators=(",", ":"))
 
 
 def from_json(text: str) -> Pattern:
-    def build(label: str, children: list, *fields) -> Pattern:
-        return Pattern(label, tuple(build(*child) for child in children), *fields[:-2], tuple(fields[-2]))
-
-    return build(*json.loads(text))
+    built = []
+    for label, children, *fields, witnesses in json.loads(text):
+        first = len(built) - children
+        built[first:] = [Pattern(label, tuple(built[first:]), *fields, tuple(witnesses))]
+    return built[0]
 
 
 def _size(pattern: Pattern) -> int:
-    return 1 + sum(map(_size, pattern.children))
+    found = [pattern]
+    for part in found:
+        found += part.children
+    return len(found)
 
 
 def _labels(patterns: Sequence[Pattern]) -> list[str]:
@@ -147,21 +175,22 @@ def _labels(patterns: Sequence[Pattern]) -> list[str]:
 
 def _merge_sequences(left: Sequence[Pattern], right: Sequence[Pattern]) -> tuple[Pattern, ...]:
     if _labels(left) != _labels(right):
-        left = _fold_repeats(left, set(_labels(right)))
-        right = _fold_repeats(right, set(_labels(left)))
-        left = _fold_repeats(left, set(_labels(right)))
+        template = {part.literal for own in (*left, *right) for part in (own, *own.children) if part.is_template_text}
+        left = _fold_repeats(left, set(_labels(right)), template)
+        right = _fold_repeats(right, set(_labels(left)), template)
+        left = _fold_repeats(left, set(_labels(right)), template)
     if _labels(left) == _labels(right):
-        return tuple(map(merge, left, right))
-    return tuple(merge(a, b) if a and b else (a or b)._replace(optional=True) for a, b in _align(left, right))
+        return tuple([_merge(a, b) for a, b in zip(left, right)])
+    return tuple([_merge(a, b) if a and b else (a or b)._replace(optional=True) for a, b in _align(left, right)])
 
 
-def _fold_repeats(patterns: Sequence[Pattern], known_groups: set[str]) -> Sequence[Pattern]:
+def _fold_repeats(patterns: Sequence[Pattern], known_groups: set[str], template: set[int]) -> Sequence[Pattern]:
     """Turn runs of alike neighbours into repeated groups, and single copies of the other side's groups into groups."""
     for length in range(1, min(_MAX_GROUP_LENGTH, len(patterns)) + 1):
         folded, start = [], 0
         while start < len(patterns):
             unit, end = patterns[start : start + length], start + length
-            while _are_alike(unit, patterns[end : end + length]):
+            while _are_alike(unit, patterns[end : end + length], template):
                 end += length
             if end > start + length:
                 copies = [_group(patterns[first : first + length]) for first in range(start, end, length)]
@@ -182,7 +211,7 @@ def _group(unit: Sequence[Pattern]) -> Pattern:
 
 def _merge_all(patterns: Sequence[Pattern]) -> Pattern:
     half = len(patterns) // 2
-    return merge(_merge_all(patterns[:half]), _merge_all(patterns[half:])) if half else patterns[0]
+    return _merge(_merge_all(patterns[:half]), _merge_all(patterns[half:])) if half else patterns[0]
 
 
 def _outline(pattern: Pattern, literals: bool) -> set:
@@ -192,45 +221,25 @@ def _outline(pattern: Pattern, literals: bool) -> set:
     return outline | {part.literal for _, part in inner if literals and part.literal is not None}
 
 
-def _likeness(one: set, other: set) -> float:
-    return len(one & other) / len(one | other) if one or other else 1.0
-
+def _are_alike(unit: Sequence[Pattern], following: Sequence[Pattern], template: set[int]) -> bool:
+    """Whether `following` is another copy of `unit`. A literal of the `template` is no copy of anything else."""
 
-def _are_alike(unit: Sequence[Pattern], following: Sequence[Pattern]) -> bool:
-    """Whether `following` is another copy of `unit`. Text that is known to be template is no copy of anything else."""
-
-    def is_template(pattern: Pattern) -> bool:
-        return any(part.is_template_text for part in (pattern, *pattern.children))
+    def fixed_texts(pattern: Pattern) -> set[int]:
+        return template and template.intersection(part.literal for part in (pattern, *pattern.children))
 
     return _labels(unit) == _labels(following) and all(
-        is_template(a) == is_template(b)
-        and (_labels(a.children) == _labels(b.children) or _likeness(_outline(a, False), _outline(b, False)) >= 0.5)
+        fixed_texts(a) == fixed_texts(b)
+        and (_labels(a.children) == _labels(b.children) or likeness(_outline(a, False), _outline(b, False)) >= 0.5)
         for a, b in zip(unit, following)
     )
 
 
 def _align(left: Sequence[Pattern], right: Sequence[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
-    """Both sequences in order, with as many patterns paired as possible and alike ones preferred.
-
-    Two long sequences are aligned half by half, which keeps the work linear. No pattern is left out.
-    """
-    if min(len(left), len(right)) > _MAX_ALIGNED_SIDE:
-        i, j = len(left) // 2, len(right) // 2
-        return _align(left[:i], right[:j]) + _align(left[i:], right[j:])
-
-    outlines = [_outline(pattern, True) for pattern in right]
-    best = [[0.0] * (len(right) + 1)]
-    for one in left:
-        outline, above, row = _outline(one, True), best[-1], [0.0]
-        for j, other in enumerate(right):
-            paired = above[j] + 1 + 2 * _likeness(outline, outlines[j]) if one.label == other.label else 0
-            row.append(max(paired, above[j + 1], row[j]))
-        best.append(row)
-
-    pairs, i, j = [], len(left), len(right)
-    while i or j:
-        skips_right = j > 0 and best[i][j] == best[i][j - 1]
-        skips_left = not skips_right and best[i][j] == best[i - 1][j]
-        pairs.append((None if skips_right else left[i - 1], None if skips_left else right[j - 1]))
-        i, j = i - (not skips_right), j - (not skips_left)
-    return pairs[::-1]
+    """Both sequences in order, with as many patterns paired as possible and alike ones preferred."""
+    items = ([(pattern.label, _outline(pattern, True)) for pattern in side] for side in (left, right))
+    aligned, left_done, right_done = [], 0, 0
+    for i, j in [*best_pairs(*items), (len(left), len(right))]:
+        aligned += [(one, None) for one in left[left_done:i]] + [(None, other) for other in right[right_done:j]]
+        aligned += zip(left[i : i + 1], right[j : j + 1])
+        left_done, right_done = i + 1, j + 1
+    return aligned

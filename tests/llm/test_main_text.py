@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playtally.llm import markup, wrappers
+from playtally.llm import alignment, markup, wrappers
 from playtally.llm.main_text import extract_main_text, infer_wrappers, main_text
 from tests.llm import corpus
 from tests.support import bag, table
@@ -105,8 +105,14 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
         ("<nav><p>only a menu</p></nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("no tags at all", "no tags at all"),
+        ("<p>one <svg><svg><text>a</text></svg><text>b</text></svg>sentence<svg/> goes on", "one sentence goes on"),
+        ("<p>one <span hidden>a <span>b</span><br>c</span>whole <a class=share href=/s>x</a>block", "one whole block"),
+        ("<p>one<span hidden>never closed<p>two<template><p>a</template>", "one\ntwo"),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        ("<article><p>tie one</article><hr><article class=b><p>tie two</article>", "tie one"),
+        ("<div class=a><p>tie one</div><div class=b><p>tie two</div>", "tie one"),
     ],
-    ids=range(7),
+    ids=range(13),
 )
 def test_a_page_on_its_own(html, text):
     assert main_text(html, None) == text
@@ -142,6 +148,55 @@ def test_a_header_belongs_to_the_article_only_if_its_title_changes_from_page_to_
     assert main_text(page(1), inferred(*map(page, range(5)))) == "Title 1\nFirst of 1\nSecond of 1"
 
 
+# In these templates {0} to {3} are the article's blocks, {4} and {5} change too, and {6} is long and constant.
+SITES = {
+    "ninth class": "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class='a b c d e f g h sidebar'><p>{4}</div></article>",
+    "long name": "<main><h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class=ArticlePageLayoutComponentStyles-module__sidebar>{4}",
+    "deep": "<div>" * 3000 + "<h1>{0}</h1><p>{1}<p>{2}<p>{3}<aside>{4}</aside><nav>{5}</nav>",
+    "utility class": "<article><h1>{0}</h1><p>{1}<div class='prose overflow-hidden'><p>{2}<p>{3}</div></article>",
+    "category": "<article class='post category-social-media'><h2>{0}</h2><p>{1}<p>{2}<p>{3}</article><p>{4}",
+    "section ids": "<div><h1>{0}</h1><p>{1}<section id=related-work><p>{2}</section><section id=social-history><p>{3}",
+    "misnamed body": "<article><h2>{0}</h2><div class=sidebar><p>{1}<p>{2}<p>{3}</div><div class=ads>{4}</div>",
+    "widgets": "<main><h1>{0}</h1><div class=text-widget><p>{1}<p>{2}<p>{3}<div class=ad-leaderboard>{0}!</div></div>",
+    "quoted link": "<article><h1>{0}</h1><p>{1}<blockquote><a href=/q>{2}</a></blockquote><p>{3}</article>",
+    "long footer": "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=e><p>{6}<p>And also: {6}</div>",
+    "long comments": "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}<h3>Replies</h3><div id=comments>" + "{4} {5}" * 30,
+}
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_names_and_depth_neither_cost_the_article_nor_let_furniture_in(site):
+    draw = random.Random(4)
+    contents = [[corpus.prose(draw, words) for words in (4, 30, 30, 30, 60, 60)] for _ in range(12)]
+    pages = [SITES[site].format(*blocks, "All rights are reserved. " * 40) for blocks in contents]
+    wrapper = wrappers.from_json(wrappers.to_json(wrappers.prune(inferred(*pages), 1000)))
+    assert [main_text(page, wrapper) for page in pages] == ["\n".join(blocks[:4]) for blocks in contents]
+
+
+def test_a_recurring_subheading_stays_and_a_page_without_prose_gets_no_footer():
+    def page(number: int, body: str) -> str:
+        return f"<div class=b><h1>Title {number}</h1>{body}<h2>Share</h2></div><div class=e><p>All rights are reserved."
+
+    pages = [page(number, f"<p>Intro {number}<h2>Method</h2><p>Steps {number}") for number in range(12)]
+    assert main_text(pages[1], inferred(*pages)) == "Title 1\nIntro 1\nMethod\nSteps 1"
+    assert main_text(page(12, ""), inferred(*pages)) == "Title 12"
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_long_alignments_are_as_good_as_those_from_a_whole_table(seed, monkeypatch):
+    def worth(pairs: list[tuple[int, int]]) -> float:
+        assert all(left[i][0] == right[j][0] for i, j in pairs)
+        assert all(list(side) == sorted(set(side)) for side in zip(*pairs))
+        return sum(1 + 2 * alignment.likeness(left[i][1], right[j][1]) for i, j in pairs)
+
+    draw = random.Random(seed)
+    items = [(draw.choice("abcd"), set(draw.sample(range(6), draw.randrange(4)))) for _ in range(500)]
+    left, right = items[:300], [item for item in items[100:] if draw.random() < 0.8]
+    halved = alignment.best_pairs(left, right)
+    monkeypatch.setattr(alignment, "_TABLE_CELLS", 10**6)
+    assert worth(halved) == pytest.approx(worth(alignment.best_pairs(left, right)))
+
+
 def test_a_wrapper_stays_small_when_pages_share_nothing(spark):
     names = corpus.prose(random.Random(2), 300).split()
     pages = table(spark, PAGES, [(i, "//a.test/", f"<div class={name}>text {i}") for i, name in enumerate(names)])
