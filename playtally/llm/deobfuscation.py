@@ -11,10 +11,10 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playtally.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModels, count_ngrams, last_symbols, ngram_keys
+from playtally.llm.kneser_ney import ORDER, SYMBOL_BITS, last_symbols, ngram_keys
 from playtally.llm.letters import SPACE, Letters, padded_code_points, to_symbols
+from playtally.llm.spelling import SpellingModel
 from playtally.llm.tasks import text_function
 
 # Characters that are written in place of letters, and those letters.
@@ -43,7 +43,7 @@ _ALSO_PUNCTUATION = [ord(character) for character in "!|+"]
 
 
 class Decoder:
-    def __init__(self, characters: CharacterModels):
+    def __init__(self, characters: SpellingModel):
         self.characters = characters
 
     def __reduce__(self):
@@ -53,8 +53,7 @@ class Decoder:
     @classmethod
     def train(cls, docs: DataFrame) -> "Decoder":
         """Learn how words are spelt from every n-gram in the `text` of all rows."""
-        counted = count_ngrams(docs, F.lit(""), F.lit(False))
-        return cls(CharacterModels.smooth(counted.keys, counted.counts))
+        return cls(SpellingModel.train(docs))
 
     def restore(self, texts: list[str]) -> Letters:
         """The most likely words behind each text, in lower case and one space apart."""
@@ -81,12 +80,12 @@ class Decoder:
         text = np.repeat(np.arange(len(letters.starts) - 1), np.diff(np.searchsorted(places, letters.starts)))
         first, last = letters.starts[text], letters.starts[text + 1] - 1
 
-        joined, gain = keys[places - 1], self.characters.costs(keys[places])[:, 0]
+        joined, gain = keys[places - 1], self.characters.costs(keys[places])
         for step in range(1, ORDER):
             later = np.minimum(places + step, last)
             joined = joined << SYMBOL_BITS | symbols[later]
             saved = self.characters.costs(keys[later]) - self.characters.costs(joined)
-            gain += saved[:, 0] * (places + step <= last)
+            gain += saved * (places + step <= last)
 
         weighed = gain > _SLIP_COST
         is_plain[places[weighed]] = False
@@ -98,9 +97,13 @@ class Decoder:
     def _cached_path(self):
         return lru_cache(2**16)(self._best_path)
 
+    @cached_property
+    def _cached_cost(self):
+        return lru_cache(2**16)(self.characters.cost)
+
     def _best_path(self, symbols: bytes, doubts: bytes) -> np.ndarray:
         """Viterbi search. A state is the latest symbols; a path is its last reading and the path before that."""
-        paths, symbol_cost = {0: (0.0, None)}, self.characters.cost
+        paths, symbol_cost = {0: (0.0, None)}, self._cached_cost
         for symbol, doubt in zip(memoryview(symbols).cast("H"), doubts):
             longer = {}
             for reading, channel_cost in _readings(symbol, doubt):

@@ -51,13 +51,11 @@ class ToxicityModel:
         return 1 - (1 - self.leak) * np.exp(np.bincount(text, np.log1p(-self.chances[feature]), texts))
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 2048
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn spelling from the texts of all `docs`, and toxicity from those that `labels` (`doc_id`, `toxic`) covers.
 
     The classifier is fitted on at most `max_examples` labelled texts, chosen by a hash of their ids, and
-    keeps at most `max_features` words and stems. Null labels are ignored, an id with conflicting labels
+    keeps every telling word and stem in them. Null labels are ignored, an id with conflicting labels
     is toxic, and an id with several texts is one example. Without examples every text scores 0.
     """
     decoder = Decoder.train(docs)
@@ -69,7 +67,7 @@ def train_toxicity_model(
     examples = materialize(examples.select("toxic", F.col("restored").alias("text")))
 
     total, toxic_total = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    telling = _telling_features(examples, total, toxic_total, max_features)
+    telling = _telling_features(examples, total, toxic_total)
     hashes = telling["feature"].to_numpy().view(np.uint64)
     features, texts_with = SortedHashes(hashes), np.zeros(len(hashes))
     texts_with[features.find(hashes)] = telling["texts"].to_numpy()
@@ -114,8 +112,8 @@ def _word_features(letters: Letters) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(hashes)
 
 
-def _telling_features(examples: DataFrame, total: int, toxic_total: int, limit: int) -> pa.Table:
-    """The features that are most clearly commoner in toxic examples, with the number of `texts` that have them."""
+def _telling_features(examples: DataFrame, total: int, toxic_total: int) -> pa.Table:
+    """The features that are clearly commoner in toxic examples, with the number of `texts` that have them."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in pieces(batch, max_bytes=2**21)):
@@ -132,8 +130,7 @@ def _telling_features(examples: DataFrame, total: int, toxic_total: int, limit:
     counts = map_batches(examples, partial_counts, "feature long, texts long, toxic long")
     counts = counts.groupBy("feature").agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
     evidence = surprise(toxic, rate) + surprise(texts - toxic, 1 - rate)
-    telling = counts.where((toxic > texts * rate) & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "feature").limit(limit).toArrow()
+    return counts.where((toxic > texts * rate) & (evidence >= _MIN_EVIDENCE)).toArrow()
 
 
 def _features_of(examples: DataFrame, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.llm import deobfuscation
 from playtally.llm.deobfuscation import restore_texts
-from playtally.llm.kneser_ney import ngram_keys
+from playtally.llm.kneser_ney import CharacterModels, count_ngrams, ngram_keys
 from playtally.llm.letters import fold
+from playtally.llm.spelling import CLASSES, SpellingModel
 from playtally.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm import corpus
 from tests.support import bag, table
@@ -77,6 +79,54 @@ def test_decoding_window_by_window_finds_the_cheapest_of_all_readings(model):
         assert model.decoder.restore(["x", text, "y"]).strings()[1] == " ".join(best.split())
 
 
+@pytest.mark.parametrize(
+    "text, marks",
+    [
+        ("ska d o l t vin", "   ? _ _ _ ?   "),
+        ("n i t w i t", " _ _ _ _ _ "),
+        ("goooofballl tor", "  +++    ++?   "),
+        ("ul dddolttt", "  ? ++   ++"),
+        ("nit wit ddolt", "   ?   ? ?   "),
+        ("vin tor eld hav", "   ?   ?   ?   "),
+    ],
+)
+def test_spacing_repetition_and_slips_find_the_cheapest_of_all_readings(model, text, marks):
+    def cost(path: tuple) -> float:
+        return sum(cost for _, cost in path) + model.decoder.characters.costs(ngram_keys(fold([spelt(path)]))).sum()
+
+    def spelt(path: tuple) -> str:
+        return "".join(chr(symbol) for symbol, _ in path if symbol)
+
+    doubts = {" ": 0, "_": deobfuscation._SPACING, "+": deobfuscation._REPETITION, "?": deobfuscation._SLIP}
+    options = [deobfuscation._readings(ord(own), doubts[mark]) for own, mark in zip(text, marks, strict=True)]
+    assert model.decoder.restore([text]).strings() == [spelt(min(product(*options), key=cost))]
+
+
+def test_the_spelling_model_of_plain_letters_is_the_unbounded_one(spark):
+    docs = corpus.numbered(spark, [text for text, _ in examples(5, 30)]).repartition(3)
+    counted, keys = count_ngrams(docs, F.lit(""), F.lit(False), 10**6), ngram_keys(fold(["skator dolt xyzzy", "ny"]))
+    spelling, expected = SpellingModel.train(docs), CharacterModels.smooth(counted.keys, counted.counts).costs(keys)
+    assert spelling.costs(keys) == pytest.approx(expected[:, 0], abs=1e-3)
+    assert [spelling.cost(int(key)) for key in keys] == pytest.approx(expected[:, 0], abs=1e-3)
+
+
+def test_the_spelling_model_of_a_large_alphabet_stops_growing_and_still_adds_up_to_one(spark):
+    letters = np.random.default_rng(1).integers(0x4E00, 0x6000, (400, 4000), np.uint32)
+    docs = corpus.numbered(spark, [row.tobytes().decode("utf-32-le") for row in letters])
+    half, whole = SpellingModel.train(docs.where("doc_id < 200")), SpellingModel.train(docs)
+    assert whole.class_costs.size <= 1.01 * half.class_costs.size < CLASSES**4
+    for context in ngram_keys(fold(["中文 text"])) >> 16 << 16:
+        assert np.exp(-whole.costs(context + np.arange(2**16, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_every_telling_word_is_kept_however_many_there_are(spark):
+    insults = ["".join(letters) + "q" for letters in product("bcdfghjklmnprs", repeat=3)]
+    toxic = [" ".join(insults[first : first + 100]) for first in range(0, len(insults), 100)] * 5
+    texts = toxic + ["ska vin"] * 1000
+    labels = table(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    assert len(train_toxicity_model(corpus.numbered(spark, texts), labels).features) > 2700
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     texts, labels = zip(*examples(2, 400))
     scores = corpus.values(score_toxicity(corpus.numbered(spark, texts), model), "score")
