@@ -7,7 +7,6 @@ models for counts that are too many for one such table.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -91,7 +90,7 @@ class NgramCounts(NamedTuple):
     aside: np.ndarray | None = None
 
 
-def count_ngrams(docs: DataFrame, label: Column, set_aside: Column, max_cells: int | None = None) -> NgramCounts:
+def count_ngrams(docs: DataFrame, label: Column, set_aside: Column, max_cells: int) -> NgramCounts:
     """Count the n-grams of `text` by `label`, over all of `docs`.
 
     Every count is kept. If the arrays would have more than `max_cells` cells, there is only the table.
@@ -114,7 +113,7 @@ def count_ngrams(docs: DataFrame, label: Column, set_aside: Column, max_cells: i
     counts = materialize(counts.groupBy("label", "key").agg(F.sum("n").alias("n"), aside.alias("aside")))
     labels, distinct = counts.agg(F.collect_set("label"), F.count_distinct("key")).first()
     labels = sorted(labels)
-    if max_cells is not None and distinct * len(labels) > max_cells:
+    if distinct * len(labels) > max_cells:
         return NgramCounts(labels, counts)
 
     gathered = counts.toArrow()
@@ -172,24 +171,6 @@ class CharacterModels:
         totals = np.add.reduceat(self.costs(ngram_keys(letters)), letters.starts[:-1], axis=0, dtype=float)
         return totals / np.diff(letters.starts)[:, None]
 
-    def cost(self, key: int) -> float:
-        """`costs` for one n-gram and the first label, for searches that go symbol by symbol."""
-        backoff = 0.0
-        for order, costs, backoffs in self._dictionaries:
-            key = last_symbols(key, order)
-            if key in costs:
-                return backoff + costs[key]
-            backoff += backoffs.get(key >> SYMBOL_BITS, 0.0)
-        return backoff + UNSEEN_COST
-
-    @cached_property
-    def _dictionaries(self) -> list[tuple[int, dict[int, float], dict[int, float]]]:
-        def by_key(table: SortedHashes, values: np.ndarray) -> dict[int, float]:
-            return dict(zip(table.keys.tolist(), values[:, :1].ravel().tolist()))
-
-        levels = reversed(list(enumerate(self.levels, 1)))
-        return [(order, by_key(at.grams, at.costs), by_key(at.contexts, at.backoffs)) for order, at in levels]
-
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[SortedHashes, np.ndarray]:
     table = SortedHashes(np.unique(keys))

@@ -67,8 +67,9 @@ def train_language_model(
     pass over the texts for each.
 
     A tenth of the texts is scored by models that have not seen it. All of those calibrate the rejection:
-    it spares all but `false_rejections` of them, and all within six robust standard deviations. A language
-    with under ten such texts is never rejected. Up to `max_calibration_texts` calibrate the probabilities.
+    it spares all but `false_rejections` of them, and all within six robust standard deviations. Languages
+    with under ten such texts pool theirs, and are held to no less than any other language reaches; if all
+    are so rare, nothing is rejected. Up to `max_calibration_texts` calibrate the probabilities.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -136,7 +137,7 @@ def _prediction(docs: DataFrame, model: LanguageModel, name: str) -> tuple[DataF
     if isinstance(model.characters, CharacterModels):
         shared = docs.sparkSession.sparkContext.broadcast(model)
         return docs, text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)("text")
-    calibration = replace(model, characters=ModelBlocks([]))
+    calibration = replace(model, characters=CharacterModels([]))
 
     @F.arrow_udf(_PREDICTION)
     def decide(entropies: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -173,16 +174,17 @@ def _rejection(scored: DataFrame, languages: int, false_rejections: float) -> tu
     def quantile(value: Column, share: float) -> Column:
         return F.percentile(F.round(value, _QUANTILE_DECIMALS), share)
 
-    truth, usual = F.col("truth"), np.full(languages, np.nan)
+    truth, (usual, rare) = F.col("truth"), np.full((2, languages), np.nan)
     own = F.get("entropies", truth)
     for language, median, texts in scored.groupBy(truth).agg(quantile(own, 0.5), F.count("*")).collect():
-        if texts >= _MIN_CALIBRATION_TEXTS:
-            usual[language] = max(median, 10.0**-_QUANTILE_DECIMALS)
+        (usual if texts >= _MIN_CALIBRATION_TEXTS else rare)[language] = max(median, 10.0**-_QUANTILE_DECIMALS)
     if np.isnan(usual).all():
         return usual, np.inf
     excess = (own / F.get(F.lit(usual.tolist()), truth) - 1) / F.sqrt(1 / F.col("length") + 1 / _SETTLED_LENGTH)
     calibrated = scored.where(~F.isnan(excess))
     highest, typical = calibrated.agg(quantile(excess, 1 - false_rejections), quantile(F.abs(excess), 0.5)).first()
+    pooled = np.nanmax(usual) if np.isnan(rare).all() else max(np.nanmax(usual), np.nanmedian(rare))
+    usual = np.where(np.isnan(usual), np.fmax(rare, pooled), usual)
     return usual, max(highest, _MIN_DEVIATIONS * _DEVIATION_PER_MAD * typical)
 
 

@@ -5,21 +5,22 @@ model knows, and a correction for each of its n-grams that the model knows. Thos
 of one sparse table, which can be cut anywhere, because a text's costs add up over the blocks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.columns import unused_name
 from playtally.llm.kneser_ney import ORDER, SYMBOL_BITS, UNSEEN_COST, SortedHashes, last_symbols, ngram_keys
 from playtally.llm.letters import fold
-from playtally.llm.tasks import range_pairs, text_function
+from playtally.llm.tasks import range_pairs, readable, text_function
 from playtally.operators.skew import join_lookup, number_rows
-from playtally.workspace import Scratch
+from playtally.workspace import Scratch, materialize
 
 MEASURED = "entropies array<double>, length long"
 
@@ -53,40 +54,47 @@ class _Block:
 
 @dataclass(frozen=True)
 class ModelBlocks:
-    """The same models as `CharacterModels`, as broadcasts of the session that smoothed them."""
+    """The same models as `CharacterModels`, as a stored table of `terms` that are numbered by their `place`."""
 
-    blocks: list[Broadcast]
+    terms: DataFrame
+    labels: list[str]
+    max_cells: int
 
     @classmethod
     def smooth(cls, counts: DataFrame, labels: list[str], max_cells: int) -> "ModelBlocks":
         """The models for the counts `n` of each `label` and `key`, in blocks of at most `max_cells` terms."""
-        spark, order = counts.sparkSession, [F.col(name) for name in ("part", "key", "label")]
-        with Scratch(spark) as scratch:
+        with Scratch(counts.sparkSession) as scratch:
             terms = _terms(counts, scratch).withColumn("all", F.lit(0))
-            terms = scratch.keep(number_rows(terms, ["all"], order, "place"))
-            blocks = []
-            for first in range(0, max(terms.count(), 1), max_cells):
-                own = terms.where(F.col("place").between(first + 1, first + max_cells)).toArrow().sort_by("place")
-                blocks.append(spark.sparkContext.broadcast(_Block(own, labels, not blocks)))
-        return cls(blocks)
+            numbered = number_rows(terms, ["all"], [F.col(name) for name in ("part", "key", "label")], "place")
+            return cls(materialize(numbered), labels, max_cells)
 
-    def measure(self, docs: DataFrame, name: str) -> DataFrame:
-        """`docs` with a struct of the `entropies` of `text` under each label's model, and its `length`."""
-        spark, stored = docs.sparkSession, None
-
-        def share(block: Broadcast) -> Column:
-            return text_function(spark, lambda texts: block.value.measure(texts), MEASURED)("text")
+    def blocks(self) -> Iterator[_Block]:
+        for first in range(0, max(self.terms.count(), 1), self.max_cells):
+            own = self.terms.where(F.col("place").between(first + 1, first + self.max_cells))
+            yield _Block(own.toArrow().sort_by("place"), self.labels, is_first=first == 0)
 
-        docs = docs.withColumn(name, share(self.blocks[0]))
-        for block in self.blocks[1:]:
-            # Storing the sums so far keeps a task from holding two blocks at once.
+    def measure(self, docs: DataFrame, name: str) -> DataFrame:
+        """`docs` with a struct of the `entropies` of `text` under each label's model, and its `length`.
+
+        One block at a time is broadcast and the texts are read for it. Between blocks only the sums so far
+        are stored, under the digest of their text, and they meet the rows again once at the end.
+        """
+        spark, digest, stored, sums = docs.sparkSession, F.unhex(F.sha2(readable("text"), 256)), None, None
+        for block in self.blocks():
+            shared = spark.sparkContext.broadcast(block)
+            share = text_function(spark, lambda texts: shared.value.measure(texts), MEASURED)("text")
+            shares = docs.select(digest.alias("digest"), share.alias("share")).dropDuplicates(["digest"])
+            if sums is not None:
+                added = F.zip_with("share.entropies", "earlier.entropies", lambda one, other: one + other)
+                shares = shares.join(sums.toDF("digest", "earlier"), "digest")
+                shares = shares.select("digest", F.col("share").withField("entropies", added).alias("share"))
             earlier, stored = stored, Scratch(spark)
-            docs = stored.keep(docs)
+            sums = stored.keep(shares)
+            shared.destroy()
             if earlier:
                 earlier.remove()
-            sums = F.zip_with(F.col(name)["entropies"], share(block)["entropies"], lambda one, other: one + other)
-            docs = docs.withColumn(name, F.col(name).withField("entropies", sums))
-        return docs
+        key = unused_name(docs, "text_digest")
+        return join_lookup(docs.withColumn(key, digest), sums.toDF(key, name), [key]).drop(key)
 
 
 def _terms(counts: DataFrame, scratch: Scratch) -> DataFrame:

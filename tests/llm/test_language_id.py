@@ -65,7 +65,6 @@ def test_models_counted_by_spark_equal_the_definition_and_add_up_to_one(spark):
     for label, costs in zip(counted.labels, models.costs(keys).T):
         counts = Counter(gram for _, own, language in rows if language == label for gram in grams(own))
         assert costs == pytest.approx([-math.log(plain_chance(counts, gram)) for gram in grams(text)], abs=1e-4)
-    assert [models.cost(int(key)) for key in keys] == pytest.approx(models.costs(keys)[:, 0], abs=1e-4)
     for context in keys[[3, 9, 15]] >> 16 << 16:
         chances = np.exp(-models.costs(context + np.arange(2**16, dtype=np.uint64)).astype(float))
         assert chances.sum(axis=0) == pytest.approx(1, abs=1e-4)
@@ -86,7 +85,7 @@ def test_a_model_in_blocks_stays_within_their_size_and_keeps_every_count_and_lan
     docs = corpus.with_clashing_columns(corpus.documents(spark, labelled(1, 300) + wide))
     small, whole = train_language_model(docs, max_cells=900), train_language_model(docs)
     assert small.languages == sorted([*corpus.SYLLABLES, "wide"])
-    assert all(len(block.value.costs) <= 900 for block in small.characters.blocks)
+    assert all(len(block.costs) <= 900 for block in small.characters.blocks())
     assert small.usual == pytest.approx(whole.usual, abs=1e-3, nan_ok=True)
 
     unseen = corpus.with_clashing_columns(corpus.documents(spark, [(2000, None), (2001, "quick fox jumps " * 50)]))
@@ -111,6 +110,14 @@ def test_rejection_comes_from_all_set_aside_texts_however_few_are_sampled(spark,
     assert bag(drop_unidentified(docs, sampled).select("doc_id")) == bag([(0,)])
 
 
+def test_junk_is_rejected_also_where_a_rare_language_is_the_nearest(spark):
+    draw = random.Random(7)
+    rows = [(i, corpus.prose(draw, 150, name), name) for i, name in enumerate(["north"] * 200 + ["east"] * 12)]
+    docs = corpus.numbered(spark, [corpus.prose(draw, 80, "east"), "съешь же ещё этих мягких французских булок " * 9])
+    predicted = identify_languages(docs, train_language_model(corpus.documents(spark, rows)))
+    assert bag(predicted.select("doc_id", "lang_pred", "accepted")) == bag([(0, "east", True), (1, "east", False)])
+
+
 def test_odd_rows(spark, model):
     docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows())).withColumn("score", F.lit("old"))
     identified = identify_languages(docs, model)
