@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.tasks import map_batches, pieces, prepare_executors
+from playtally.llm.tasks import cuts, map_batches, pieces, prepare_executors
 from playtally.llm.vocabulary import PSEUDO_COUNT, Vocabulary
 
-# Training walks through long texts in windows of this many tokens, which bounds its memory.
+# Training keeps the recursions' vectors only at the borders of windows this long, and recomputes those between.
 TRAINING_WINDOW = 256
 
 _TOKENS_AT_ONCE = 2**18
@@ -31,12 +31,13 @@ _WARM_UP_MEMORY = 0.2
 class _Lockstep:
     """Sequences laid out step by step, longest first, so that each step of a recursion is one matrix product."""
 
-    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, direction: int = 1):
         self.order = np.argsort(-lengths, kind="stable")
         widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         self._bounds = np.append(0, np.cumsum(widths))
         self.rank = np.arange(self._bounds[-1]) - np.repeat(self._bounds[:-1], widths)
-        self.symbols = symbols[starts[self.order][self.rank] + np.repeat(np.arange(len(widths)), widths)]
+        self.symbols = symbols[starts[self.order][self.rank] + direction * np.repeat(np.arange(len(widths)), widths)]
+        self.lasts = self._bounds[lengths[self.order] - 1] + np.arange(len(lengths))
 
     def steps(self) -> Iterator[slice]:
         """Where the first symbols of all sequences lie, then the second ones, and so on."""
@@ -78,40 +79,90 @@ class HiddenMarkovModel:
         return np.bincount(walk.order[walk.rank], np.log10(scales), len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expectation step, by the forward and backward recursions. Later windows of a text start in any state."""
-        windows = -(-lengths // TRAINING_WINDOW)
+        """The expectation step, by the forward and backward recursions over whole sequences.
+
+        Both recursions are first carried from border to border. Between those, all windows are independent.
+        """
+        windows, states = -(-lengths // TRAINING_WINDOW), len(self.initial)
         skipped = (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)) * TRAINING_WINDOW
-        starts = np.repeat(np.cumsum(lengths) - lengths, windows) + skipped
-        walk = _Lockstep(symbols, starts, np.minimum(np.repeat(lengths, windows) - skipped, TRAINING_WINDOW))
-        steps, opens_text, states = list(walk.steps()), skipped[walk.order] == 0, len(self.initial)
-
-        transitions, ones = self.transitions.astype(np.float32), np.ones(states, np.float32)
-        emitted = self.emissions.astype(np.float32).take(walk.symbols, axis=0)
-        expected = np.where(opens_text[:, None], self.initial, 1 / states).astype(np.float32)
-        occupancy = np.empty_like(emitted)
-        for step in steps:
-            forward = np.multiply(expected[: step.stop - step.start], emitted[step], out=occupancy[step])
-            rescale = 1 / (forward @ ones)[:, None]
-            forward *= rescale
-            emitted[step] *= rescale
-            expected = forward @ transitions
-
-        # Going back turns the forward probabilities into those given the whole window.
-        moves, backward = np.zeros((states, states)), np.ones((len(starts), states), np.float32)
-        for step, later in zip(steps[-2::-1], steps[::-1]):
-            width = later.stop - later.start
-            arriving, going_on = backward[:width] * emitted[later], occupancy[step][:width]
-            moves += going_on.T @ arriving
-            backward[:width] = arriving @ transitions.T
-            going_on *= backward[:width]
-
-        by_symbol = [np.bincount(walk.symbols, state, len(self.emissions)) for state in occupancy.T]
-        firsts = occupancy[steps[0]][opens_text].sum(axis=0)
-        return np.vstack([firsts, moves * transitions, np.transpose(by_symbol)])
+        starts, left = np.repeat(np.cumsum(lengths) - lengths, windows) + skipped, np.repeat(lengths, windows) - skipped
+        sizes, opens, closes = np.minimum(left, TRAINING_WINDOW), skipped == 0, left <= TRAINING_WINDOW
+        emissions, transitions = self.emissions.astype(np.float32), self.transitions.astype(np.float32)
+
+        entering, leaving = np.ones((2, len(starts), states), np.float32)
+        entering *= self.initial
+        for vectors, direction, firsts, lasts in ((entering, 1, opens, closes), (leaving, -1, closes, opens)):
+            ends, moves = (starts, transitions) if direction > 0 else (starts + sizes - 1, transitions.T.copy())
+            known = np.flatnonzero(firsts)
+            while len(known := known[~lasts[known]]):
+                walk = _Lockstep(symbols, ends[known], sizes[known], direction)
+                vectors[known + direction] = _carried(vectors[known], walk, emissions, moves)
+                known += direction
+
+        counts, edges = np.zeros((1 + states + len(emissions), states)), np.empty((2, *entering.shape))
+        for cut in cuts(sizes, _TOKENS_AT_ONCE):
+            walk = _Lockstep(symbols, starts[cut], sizes[cut])
+            own = cut.start + walk.order
+            inner, *edges[:, own] = _window_counts(walk, entering[own], leaving[own], emissions, transitions)
+            counts[1:] += inner
+        arriving, last_forward = edges
+        first_states = (entering * arriving)[opens]
+        counts[0] = (first_states / first_states.sum(axis=1, keepdims=True)).sum(axis=0)
+        counts[1 : 1 + states] += last_forward[~closes].T @ arriving[~opens] * transitions
+        return counts
+
+
+def _window_counts(
+    walk: _Lockstep, entering: np.ndarray, leaving: np.ndarray, emissions: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The expected moves within windows and their emissions, from the recursions' vectors at their borders.
+
+    With them come, for the moves between windows, each one's first backward vector times its emission,
+    and its last forward vector.
+    """
+    steps, ones = list(walk.steps()), np.ones(len(transitions), np.float32)
+    emitted, expected = emissions.take(walk.symbols, axis=0), entering
+    occupancy = np.empty_like(emitted)
+    for step in steps:
+        forward = np.multiply(expected[: step.stop - step.start], emitted[step], out=occupancy[step])
+        rescale = 1 / (forward @ ones)[:, None]
+        forward *= rescale
+        emitted[step] *= rescale
+        expected = forward @ transitions
+
+    # Going back turns the forward probabilities into those given the whole sequence.
+    last_forward, moves = occupancy[walk.lasts], np.zeros(transitions.shape)
+    backward = leaving / ((last_forward * leaving) @ ones)[:, None]
+    occupancy[walk.lasts] *= backward
+    for step, later in zip(steps[-2::-1], steps[::-1]):
+        width = later.stop - later.start
+        arriving, going_on = backward[:width] * emitted[later], occupancy[step][:width]
+        moves += going_on.T @ arriving
+        backward[:width] = arriving @ transitions.T
+        going_on *= backward[:width]
+
+    by_symbol = [np.bincount(walk.symbols, state, len(emissions)) for state in occupancy.T]
+    return np.vstack([moves * transitions, np.transpose(by_symbol)]), backward * emitted[steps[0]], last_forward
+
+
+def _carried(vectors: np.ndarray, walk: _Lockstep, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each sequence's vector after emitting and moving on from all its symbols, scaled to add up to 1."""
+    vectors, ones = vectors[walk.order], np.ones((len(transitions), 1), vectors.dtype)
+    for step in walk.steps():
+        going = vectors[: step.stop - step.start]
+        moved = (going * emissions.take(walk.symbols[step], axis=0)).dot(transitions)
+        np.divide(moved, moved.dot(ones), out=going)
+    return vectors[np.argsort(walk.order)]
 
 
 def score_documents(
-    docs: DataFrame, training: Column, states: int = 16, warm_up_steps: int = 8, passes: int = 2, seed: int = 0
+    docs: DataFrame,
+    training: Column,
+    states: int = 16,
+    warm_up_steps: int = 8,
+    passes: int = 2,
+    max_word_symbols: int = 8192,
+    seed: int = 0,
 ) -> DataFrame:
     """Learn from the rows for which `training` is true, and score the whole `text` of every row.
 
@@ -120,13 +171,14 @@ def score_documents(
     unigram model with PSEUDO_COUNT added to each count. Tokens are those of `vocabulary.tokenize`.
 
     The first pass over the corpus updates the model after each of `warm_up_steps` parts, which leaves
-    the random start behind quickly; `passes` full Baum-Welch iterations follow.
+    the random start behind quickly; `passes` full Baum-Welch iterations follow. The `max_word_symbols`
+    commonest words are symbols of their own, and all others are emitted through their endings.
 
     A null or empty text is its end token alone. Repeated rows are learned from and scored each time,
     null ids stay null, other columns are ignored, and without training rows all words are unknown.
     """
     docs = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), "text")
-    vocabulary = Vocabulary.count(docs.where("training"))
+    vocabulary = Vocabulary.count(docs.where("training"), max_word_symbols)
     encoded = vocabulary.encode(docs)
     model = train(encoded.where("training"), vocabulary.masses, states, warm_up_steps, passes, seed)
 
@@ -184,7 +236,7 @@ def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
-        for piece in (piece for batch in batches for piece in pieces(batch, "symbols", 2 * _TOKENS_AT_ONCE)):
+        for piece in (piece for batch in batches for piece in pieces(batch, "symbols", 32 * _TOKENS_AT_ONCE)):
             counts += shared.value.expected_counts(*_unpack(piece))
         lines = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch({"line": lines} | dict(zip(names, counts[lines].T.astype(np.float32))))

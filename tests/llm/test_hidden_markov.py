@@ -61,7 +61,9 @@ def test_the_forward_recursion_equals_the_sum_over_all_paths(small_model):
     assert -10**5 < small_model.log_likelihoods(*packed([[0, 3] * 10_000]))[0] < -1000
 
 
-def test_expected_counts_equal_the_average_over_all_paths(small_model):
+@pytest.mark.parametrize("window", [1, 2, 256])
+def test_expected_counts_equal_the_average_over_all_paths(small_model, monkeypatch, window):
+    monkeypatch.setattr(hidden_markov, "TRAINING_WINDOW", window)
     expected = np.zeros((1 + 3 + 4, 3))
     for symbols in SEQUENCES:
         total = sum(chance for _, chance in paths(small_model, symbols))
@@ -77,6 +79,25 @@ def test_training_windows_cover_every_token(small_model):
     assert counts[0].sum() == pytest.approx(2)
 
 
+def test_windows_change_no_count_of_a_long_text_even_if_states_are_slow_to_forget(monkeypatch):
+    draw = np.random.default_rng(2)
+    emissions, transitions = draw.dirichlet([300] * 4, 3).T, 0.997 * np.eye(3) + 0.001
+    model = HiddenMarkovModel(np.array([0.9, 0.05, 0.05]), transitions, emissions)
+    sequences, expected = [draw.integers(4, size=size) for size in (1000, 1, 256, 257, 700)], np.zeros((8, 3))
+    for symbols in sequences:
+        forward, backward = [model.initial * emissions[symbols[0]]], [np.ones(3)]
+        for later, earlier in zip(symbols[1:], symbols[:0:-1]):
+            forward.append(forward[-1] @ transitions * emissions[later] / forward[-1].sum())
+            backward.insert(0, transitions @ (emissions[earlier] * backward[0]) / backward[0].sum())
+        occupancy = np.multiply(forward, backward) / np.multiply(forward, backward).sum(axis=1, keepdims=True)
+        moves = [np.outer(a, emissions[s] * b) * transitions for a, s, b in zip(forward, symbols[1:], backward[1:])]
+        expected[0] += occupancy[0]
+        expected[1:4] += sum(move / move.sum() for move in moves)
+        np.add.at(expected, 4 + symbols, occupancy)
+    monkeypatch.setattr(hidden_markov, "_TOKENS_AT_ONCE", 600)
+    assert model.expected_counts(*packed(sequences)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_rare_words_get_their_exact_counts_from_the_join(spark):
     draw = random.Random(2)
     texts = [corpus.prose(draw, 40) + " " + "long" * 30 for _ in range(30)]
