@@ -6,6 +6,7 @@ pieces around a hit, so they are verified first, for all hits at once, and the w
 that (Navarro and Baeza-Yates, 1999). All verification is Myers' bit-parallel edit distance (1999).
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, reduce
@@ -30,6 +31,8 @@ _GROUP_SIZES = (2, 4)
 _WORD_BITS = 64
 # Groups of pieces tell symbols apart by their last five bits. That can pass a false hit, but never stop a true one.
 _SYMBOL_CLASSES = 32
+# How the names of letters begin in scripts that put no space between words.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN")
 
 
 def find_leaks(
@@ -39,9 +42,12 @@ def find_leaks(
 
     Both sides are compared as lower-case letters and digits with one space between words. A document
     contains an item if some passage is within `error_rate` times the item's length in edits; `edits`
-    is the least such distance. Items under `min_chars` characters are no evidence and match nothing,
-    nor do null or empty texts. Texts of any length are searched whole, repeated rows of either side
-    are reported each time, null ids stay null, and other columns are ignored.
+    is the least such distance. An item under `min_chars` characters must occur unchanged and not
+    within a longer word; `item_chars` lets a caller judge how much that shows.
+
+    Null and empty texts match nothing, and an empty table on either side gives no row. Texts of any length
+    are searched whole, repeated rows of either side are reported each time, null ids stay null, and other
+    columns are ignored.
 
     The benchmark is broadcast one block of `block_chars` characters at a time, with one scan of `docs` for each.
     """
@@ -50,11 +56,16 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_chars: int = 2**21
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = 20,
+    block_chars: int = 2**21,
+    harmless_chars: int = 0,
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
+    """The rows of `docs`, unchanged, in which `find_leaks` finds no item longer than `harmless_chars`."""
     for leaks, keep in _searches(benchmark, error_rate, min_chars, block_chars):
-        docs = keep(docs.where(F.size(leaks("text")) == 0))
+        docs = keep(docs.where(F.coalesce(F.array_max(leaks("text")["item_chars"]), F.lit(0)) <= harmless_chars))
     return docs
 
 
@@ -75,10 +86,10 @@ def _searches(
     def load(block: slice) -> Broadcast:
         own = chunks.where(F.col("chunk").isin(sizes["chunk"][block].to_pylist())).toArrow().sort_by("chunk")
         ids, items = (chain.from_iterable(own[column].to_pylist()) for column in ("ids", "items"))
-        return spark.sparkContext.broadcast(ItemIndex(list(zip(ids, items)), error_rate))
+        return spark.sparkContext.broadcast(ItemIndex(list(zip(ids, items)), error_rate, min_chars))
 
     with Scratch(spark) as scratch:
-        chunks = scratch.keep(_folded_chunks(benchmark, min_chars, block_chars))
+        chunks = scratch.keep(_folded_chunks(benchmark, block_chars))
         sizes = chunks.select("chunk", "chars").toArrow().sort_by("chunk")
         *earlier, last = list(cuts(sizes["chars"].to_numpy(), block_chars)) or [slice(0, 0)]
         for block in earlier:
@@ -89,14 +100,14 @@ def _searches(
     yield search(index), lambda rows: rows
 
 
-def _folded_chunks(benchmark: DataFrame, min_chars: int, block_chars: int) -> DataFrame:
-    """The folded `items` that are long enough and their `ids`, in numbered chunks that each fit a block."""
+def _folded_chunks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """The folded `items` that are not empty and their `ids`, in numbered chunks that each fit a block."""
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in pieces(batch)):
             items = pa.array(fold(piece["text"].to_pylist(), digits=True).strings(), pa.string())
             rows = pa.record_batch({"ids": piece["item_id"], "items": items, "chars": pc.utf8_length(items)})
-            rows = rows.filter(pc.greater_equal(rows["chars"], max(min_chars, 1)))
+            rows = rows.filter(pc.greater(rows["chars"], 0))
             for chunk in (rows[cut] for cut in cuts(rows["chars"].to_numpy(), block_chars)):
                 lists = {name: pa.ListArray.from_arrays([0, len(chunk)], chunk[name]) for name in ("ids", "items")}
                 yield pa.record_batch(lists | {"chars": [pc.sum(chunk["chars"]).as_py()]})
@@ -120,6 +131,11 @@ def myers_distances(matches: Iterable, length, ones) -> Iterator:
         yield distance
 
 
+def _is_word_border(text: str, place: int) -> bool:
+    beside = text[place - 1 : place + 1]
+    return " " in beside or any(unicodedata.name(letter, "").startswith(_UNSPACED_SCRIPTS) for letter in beside)
+
+
 class _Piece(NamedTuple):
     text: str
     item: int
@@ -148,9 +164,10 @@ class _Groups(NamedTuple):
 class ItemIndex:
     """One block of folded items. Its search structures are built where they are first used."""
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int = 0):
         self.ids, self.texts = [item_id for item_id, _ in items], [text for _, text in items]
-        self.budgets = [int(error_rate * len(text)) for text in self.texts]
+        self.min_chars = min_chars
+        self.budgets = [int(error_rate * len(text)) if len(text) >= min_chars else 0 for text in self.texts]
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the id, the least number of edits and the length of every item in it."""
@@ -164,10 +181,14 @@ class ItemIndex:
             for text, number, start in zip(letters.text_of(hit_end).tolist(), item.tolist(), item_start.tolist()):
                 places[text, number].add(start)
         for (text, item), item_starts in sorted(places.items()):
+            if (size := len(self.texts[item])) < self.min_chars:
+                if any(_is_word_border(joined, at) and _is_word_border(joined, at + size) for at in item_starts):
+                    found[text].append((self.ids[item], 0, size))
+                continue
             windows = self._windows(item, sorted(item_starts), starts[text] + 1, starts[text + 1] - 1)
             edits = self._least_edits(item, (joined[start:end] for start, end in windows))
             if edits <= self.budgets[item]:
-                found[text].append((self.ids[item], edits, len(self.texts[item])))
+                found[text].append((self.ids[item], edits, size))
         return found
 
     def _candidates(self, joined: str, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

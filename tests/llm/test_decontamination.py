@@ -74,8 +74,18 @@ def test_leaks_are_found_through_case_punctuation_and_typos_in_any_number_of_blo
     ]
     docs, benchmark = corpus.numbered(spark, texts), table(spark, BENCHMARK, items)
     leaks = find_leaks(docs, benchmark, block_chars=block_chars).drop("item_chars")
-    assert bag(leaks) == bag([(0, 1, 0), (0, 1, 0), (1, 2, 1), (1, None, 0)])
-    assert bag(drop_contaminated(docs, benchmark, block_chars=block_chars).select("doc_id")) == bag([(2,), (3,)])
+    short = [(number, 6, 0) for number, text in enumerate(texts) if re.search(r"(?i)\bla\b", text)]
+    assert short and bag(leaks) == bag([(0, 1, 0), (0, 1, 0), (1, 2, 1), (1, None, 0), *short])
+    kept = drop_contaminated(docs, benchmark, block_chars=block_chars, harmless_chars=2)
+    assert bag(kept.select("doc_id")) == bag([(2,), (3,)])
+
+
+def test_short_items_are_found_unchanged_and_between_word_borders(spark):
+    question = "世界上海拔最高的山峰位于哪个国家呢"
+    texts = [f"老师问{question}大家都不知道", "Who won?", "so, WHO  won", "who wan", "anywho won", "who wonders who won"]
+    docs, benchmark = corpus.numbered(spark, texts), table(spark, BENCHMARK, [(1, f"{question}？"), (2, "Who won")])
+    assert bag(find_leaks(docs, benchmark)) == bag([(0, 1, 0, 17), (1, 2, 0, 7), (2, 2, 0, 7), (5, 2, 0, 7)])
+    assert bag(drop_contaminated(docs, benchmark).select("doc_id")) == bag([(3,), (4,)])
 
 
 def test_only_one_bounded_block_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
