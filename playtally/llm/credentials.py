@@ -29,10 +29,16 @@ class Kind(NamedTuple):
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_PLAIN = "[A-Za-z0-9+/_.=-]"
+# What follows an assignment: up to the closing quote if there is one, and otherwise up to a separator.
+_VALUE = r"""(?:(?<=")[^"\n]{4,}+(?=")|(?<=')[^'\n]{4,}+(?=')|[^\s"',;]{4,})"""
+# A value that the strong pattern covers to its end.
+_PLAIN_VALUE = rf"""(?:(?<=["']){_PLAIN}{{6,}}+["']|(?<!["']){_PLAIN}{{6,}}+(?![^\s"',;]))"""
 
 # Reported wherever they occur.
 STRONG_KINDS = (
-    Kind("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 6),
+    Kind("assign", SECRET, rf"(?i)({_SECRET_NAMES}){_ASSIGNED}({_PLAIN}+)", 2, 6),
     Kind("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", SECRET, r"[0-9a-f]{24,}"),
 )
@@ -47,14 +53,16 @@ WEAK_KINDS = (
     Kind(
         "linked_secret",
         SECRET,
-        rf"""(?<![A-Za-z0-9])(?i:pwd|pass|key|auth){_ASSIGNED}[^\s"',;]{{4,}}"""
+        rf"(?:(?i:{_SECRET_NAMES}){_ASSIGNED}(?!{_PLAIN_VALUE})|(?<![A-Za-z0-9])(?i:pwd|pass|key|auth){_ASSIGNED})"
+        rf"{_VALUE}|(?<=://)[^\s/:@]*+:[^\s/]+(?=@)"
         r"|(?<![\w+/.%-])(?=[\w+/-]{20})(?=[\w+/-]*\d)(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]++={0,2}",
     ),
     Kind(
         "linked_endpoint",
         ENDPOINT,
         r"(?<![A-Za-z0-9])(?i:(?:https?|ftp|ssh|s3|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?)://"
-        rf"(?:[^\s/@]{{1,256}}@)?|(?:host(?:name)?|server|endpoint){_ASSIGNED}(?![a-z]+://))[\w.-]{{3,}}(?::\d+)?",
+        rf"(?![^\s/]+@)|(?:host(?:name)?|server|endpoint){_ASSIGNED}(?![a-z]+://))[\w.-]{{3,}}(?::\d+)?"
+        r"|(?<![A-Za-z0-9])[A-Za-z0-9]++://[^\s/]+@[\w.-]*(?::\d+)?",
     ),
 )
 KINDS = STRONG_KINDS + WEAK_KINDS
@@ -79,7 +87,8 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     lies in the same scope with at most `reach` characters between them.
 
     Null and empty texts have no findings, and long ones are scanned whole. Rows do not affect each
-    other, so repeated ones stay repeated. A column named `secrets` is replaced, and all others are kept.
+    other, so repeated ones stay repeated and an empty table stays empty. A column named `secrets` is
+    replaced, and all others are kept.
     """
     names = F.array(*[F.lit(kind.name) for kind in KINDS])
 

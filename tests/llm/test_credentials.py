@@ -16,7 +16,7 @@ HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
     ACCESS, ACCESS[:-1], "AKIA", TOKEN, HEX, HEX[:23], "token", "PassWord", "api_key", "apikey", "user", "pwd", "host",
     "=", ":", " = ", '"', "'", " ", " ", "\n", "\n\n", "\n[other]", "abc", "invented", "😀", "é",
-    "https://db.example.test", "-" * 25 + " ",
+    "https://db.example.test", "-" * 25 + " ", "!", "smtp://", "@",
 ]
 
 
@@ -73,6 +73,19 @@ def test_weak_parts_count_only_beside_a_complement_in_their_scope(spark):
     assert [[kind for kind, *_ in found] for found in findings(spark, list(cases))] == list(cases.values())
 
 
+def test_no_part_of_a_linked_password_is_left(spark):
+    cases = {
+        "postgres://bob:fakepw@db.test/x": "#/x",
+        "use smtp://bob:fake@pw@db:25 today": "use # today",
+        "user=bob password=ab!cd$ef host=db.test": "# # #",
+        "user=bob password=abcdef!Tail99 host=db.test": "# # #",
+        'user=bob db_password="made up; words", done': '# db_#", done',
+        "ssh://git@db.test/x and https://db.test:8080/a@b": "ssh://git@db.test/x and https://db.test:8080/a@b",
+    }
+    redacted = corpus.values(redact_secrets(corpus.numbered(spark, cases)), "text")
+    assert redacted == {number: text.replace("#", MASK) for number, text in enumerate(cases.values())}
+
+
 def test_redaction_masks_each_run_of_findings_and_nothing_else(spark, jumbles):
     def masked(text: str) -> str:
         hidden = {place for _, start, end in all_findings(text, 200) for place in range(start, end)}
