@@ -49,12 +49,13 @@ def mix_sources(
     The sources share `budget_share` times all sizes by their `weights` (`source`, `weight`). No target
     exceeds `max_epochs` times its source's size; the excess goes to the others by weight. `size`
     defaults to the words of `text` and `quality` to 1. The sizes taken from a source differ from its
-    target by at most half the document at the cutoff. Keys depend only on `seed`, `doc_id` and `text`.
+    target by at most half of the document at the cutoff and its repeats. Keys depend only on `seed`,
+    `doc_id` and `text`.
 
     Null is a source like any other, and one without a positive weight gets nothing. A null size is 0,
     as is that of an empty text, and a quality that is null or not positive is MIN_QUALITY. Rows that
-    agree in id, text and quality tie, and are taken or left together. Columns named like the four new
-    ones are replaced, and all others are kept.
+    agree in id, text and quality tie, and are taken or left together. An empty table stays empty.
+    Columns named like the four new ones are replaced, and all others are kept.
     """
     size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     key = _log_key(F.lit(1.0) if quality is None else quality, seed)
@@ -80,7 +81,7 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """Each row of `mix_sources` as often as the mix takes it, with an `epoch` from 1."""
+    """Each row of `mix_sources` as often as the mix takes it, with an `epoch` from 1 in place of any it had."""
     copies = F.col("copies").cast("int")
     return mixed.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
 

@@ -44,7 +44,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Rows are linked when their fingerprints differ in at most `max_distance` bits, and a component is
     named by the smallest id that its links reach. Null and empty texts have fingerprint 0 and link
     like any other; texts of any length are read whole. Repeated rows each get their row, and a row
-    without an id belongs to a component but cannot name it. Other columns are ignored.
+    without an id belongs to a component but cannot name it. An empty table stays empty, and other
+    columns are ignored.
     """
     rows = _fingerprinted(docs, shingle_words)
     groups = _groups(rows, max_distance).select("fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -163,7 +163,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, limit: int) -> Dat
     That is the whole length if the text fits, and else that of its longest prefix that does. No begin
     or end token is added. Null and empty texts have 0 of both, and long ones are counted whole.
     Repeated rows stay repeated; columns named like the new ones are replaced, and all others are kept.
-    The tokenizer file is read where the application starts.
+    An empty table stays empty. The tokenizer file is read where the application starts.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")

@@ -67,3 +67,9 @@ def test_odd_rows(spark):
     corpus.assert_keeps_clashing_columns(mixed)
     epochs = mixing.repeat_copies(mixed).where("doc_id = -7").select("epoch")
     assert bag(epochs) == bag([(1,), (2,), (3,)])
+
+
+def test_repeated_rows_go_together_and_an_old_epoch_column_is_replaced(spark):
+    docs = corpus.documents(spark, [(1, "two words", None, "a")] * 30).withColumn("epoch", F.lit("old"))
+    mixed = mixing.mix_sources(docs, table(spark, "source string, weight double", [("a", 1.0)]), budget_share=1.7)
+    assert bag(mixing.repeat_copies(mixed).select("epoch")) == bag([(1,), (2,)] * 30)

@@ -29,6 +29,11 @@ COLUMNS = {
     ),
     queries.secret_findings: "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string",
     queries.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    queries.embedding_clusters: (
+        "vec_id bigint, cluster int, distance bigint, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
+    ),
+    queries.document_pieces: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    queries.importance_sample: "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint",
     corpus_pipeline.run: corpus.DOCUMENTS.replace("long", "bigint"),
 }
 
