@@ -51,6 +51,8 @@ class Vocabulary:
     @classmethod
     def count(cls, docs: DataFrame, max_word_symbols: int = 8192, max_common_words: int = 2**18) -> "Vocabulary":
         """Count the tokens of all texts. The mass of a symbol is the smoothed count of all words that it stands for."""
+        if not 0 <= max_word_symbols <= 2**16 - ENDINGS:
+            raise ValueError(f"symbols take two bytes, so at most {2**16 - ENDINGS} words can have their own")
 
         def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in (piece for batch in batches for piece in pieces(batch, max_bytes=_PIECE_BYTES)):
@@ -62,7 +64,8 @@ class Vocabulary:
         counts = materialize(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
         endings = counts.groupBy("ending").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).toArrow()
         short = counts.where(F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
-        common = short.orderBy(F.desc("n"), "word").limit(max_common_words).toArrow()
+        common = short.where(F.col("n") > _highest_rare_count(short, max_common_words)).toArrow()
+        common = common.sort_by([("n", "descending"), ("word", "ascending")])
 
         ending, tokens, types = (column.to_numpy() for column in endings.columns)
         common_counts = common["n"].to_numpy()
@@ -102,6 +105,12 @@ class Vocabulary:
         ).drop("rare_known", "rare_gain")
 
 
+def _highest_rare_count(counts: DataFrame, max_common_words: int) -> int:
+    """The least count that at most so many words exceed. Words with n tokens have under sqrt(2n) different counts."""
+    levels = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    return int(levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > max_common_words].max(initial=0))
+
+
 def _endings(words: pa.Array) -> np.ndarray:
     words = words.cast(pa.large_binary())
     _, offsets, content = words.buffers()
