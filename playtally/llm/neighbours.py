@@ -2,9 +2,11 @@
 
 One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest
 distance (Neyshabur and Srebro, 2015). The buckets of every hash table are dealt over shards, and a
-query travels only to the shards whose buckets it probes. Nothing that grows is broadcast.
+query travels only to the shards whose buckets it probes. A pair that meets in several tables is
+scored in the first of them only. Nothing that grows is broadcast.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,13 +14,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.stable_hashing import HashTables, TuningSample
 from playtally.llm.tasks import map_batches, map_groups
 from playtally.llm.tiles import assign_tiles
-from playtally.workspace import materialize
+from playtally.workspace import Scratch, materialize
+
+log = logging.getLogger(__name__)
 
 _FOUND = "query_id long, vec_id long, score double"
 _BACKGROUND_ROWS = 2000
@@ -26,6 +31,8 @@ _QUERIES_AT_ONCE = 256
 _SCORES_AT_ONCE = 2**20
 # Matrix products round differently from one block to the next, so they only shortlist, with this relative margin.
 _ROUNDING = 1e-12
+# Stands for all buckets that no query in a block has probed. It is not 0, the key of the bucket at the origin.
+_UNVISITED = 1
 
 
 def nearest_neighbours(
@@ -41,17 +48,20 @@ def nearest_neighbours(
     """The `k` best `vectors` found for each of the `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`. The score is the inner product in double precision, and
-    ties go to the smaller id. A query is never answered with its own id. Every vector is indexed; the
-    tables are tuned to reach `recall` on `tuning_queries` queries that are also searched exactly.
-    A query whose probes meet fewer than `k` vectors is searched exactly too.
+    ties go to the smaller id. A query is never answered with its own id. Every vector is indexed, in
+    up to `tables` tables or as many more as it takes to reach `recall` on `tuning_queries` queries that
+    are also searched exactly. A query whose probes meet fewer than `k` vectors is searched exactly too.
+    The share of all pairs that was scored, and the number of such queries, are logged.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite component. Shorter vectors are padded with zeros. An id counts once, with the least of
-    its vectors. Other columns are ignored. A task holds about `max_tile_values` components of each side.
+    its vectors. An empty table on either side gives no row, and other columns are ignored. A task holds
+    about `max_tile_values` components of each side.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    queries, vectors = materialize(_usable(queries)), _usable(vectors)
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall above 0 and at most 1")
+    spark, vectors = queries.sparkSession, _usable(vectors)
+    queries, asked = Scratch(spark).keep_measured(_usable(queries), queries=F.count("*"))
     # Of equal vectors only the first k can be answers, or one more for a query that is among them.
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = materialize(vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
@@ -62,10 +72,13 @@ def nearest_neighbours(
     index = _Index(vectors, total, _Sphere(dimensions, radius or 1.0), k, max(max_tile_values // dimensions, 1))
 
     tuned = index.tuning_sample(queries, tuning_queries).cheapest_tables(tables, recall, seed)
-    found = materialize(index.search(queries, tuned))
+    scored = spark.sparkContext.accumulator(0)
+    found = materialize(index.search(queries, tuned, scored))
     answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    wanting = materialize(queries.join(answered, "vec_id", "left_anti"))
-    if wanting.isEmpty():
+    wanting, short = Scratch(spark).keep_measured(queries.join(answered, "vec_id", "left_anti"), queries=F.count("*"))
+    figures = len(tuned.mixers), tuned.probe_count, scored.value / max(asked["queries"] * total, 1), short["queries"]
+    log.info("%d tables with %d probes each scored %.4f of all pairs and left %d queries to an exact search", *figures)
+    if not short["queries"]:
         return found
     complete = found.join(answered.toDF("query_id"), "query_id", "left_semi")
     return complete.union(index.search(wanting, HashTables.exhaustive(dimensions + 1)))
@@ -119,7 +132,7 @@ class _Index:
         points, query_points = self.sphere.points, self.sphere.query_points
         return TuningSample(query_points(chosen), points(neighbours), owners, points(background), self.total)
 
-    def search(self, queries: DataFrame, tables: HashTables) -> DataFrame:
+    def search(self, queries: DataFrame, tables: HashTables, scored: Accumulator | None = None) -> DataFrame:
         sphere, k, cores = self.sphere, self.k, queries.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(2 * self.total / self.max_tile_side), math.ceil(2 * cores / len(tables.mixers)))
 
@@ -133,26 +146,32 @@ class _Index:
                         some = batch.slice(first, _QUERIES_AT_ONCE)
                         yield _by_shard(some, tables.probes(sphere.query_points(some)), shards)
 
-            schema = f"{rows.schema.toDDL()}, bucket long, keys array<long>"
+            schema = f"{rows.schema.toDDL()}, bucket long, keys array<long>, earlier array<long>"
             return map_batches(rows, hashed, schema).withColumn("probe", F.lit(probe))
 
         both = entries(self.vectors, False).union(entries(queries, True))
         tiled = assign_tiles(both, F.col("vec_id"), self.max_tile_side)
-        found = map_groups(tiled, "tile", lambda tile: _Tile(tile, sphere, k).best(), _FOUND)
-        # A vector that several tables found has the same score each time, and so the same dense rank.
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+        found = map_groups(tiled, "tile", lambda tile: _Tile(tile, sphere, k).best(scored), _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _by_shard(rows: pa.RecordBatch, keys: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Each row once for each shard of each table that holds any of its `keys` (by row, table and probe), with those."""
+    """Each row once for each shard of each table that holds any of its `keys` (by row, table and probe), with those.
+
+    With them come all its keys in the `earlier` tables.
+    """
     slots = np.arange(keys.shape[0] * keys.shape[1]).reshape(*keys.shape[:2], 1)
     places = (slots * shards + ((keys >> 32) % shards).astype(np.int64)).ravel()
     order = np.argsort(places)
     places, firsts = np.unique(places[order], return_index=True)
     row, shard = np.divmod(places, keys.shape[1] * shards)
     lists = pa.ListArray.from_arrays(np.append(firsts, keys.size).astype(np.int32), keys.ravel()[order].view(np.int64))
-    return rows.take(row).append_column("bucket", pa.array(shard)).append_column("keys", lists)
+    by_row = keys.reshape(len(keys), -1).view(np.int64)
+    before = [by_row[:, : table * keys.shape[2]] for table in range(keys.shape[1])]
+    earlier = [pa.ListArray.from_arrays(np.arange(len(keys) + 1) * part.shape[1], part.ravel()) for part in before]
+    placed = rows.take(row).append_column("bucket", pa.array(shard)).append_column("keys", lists)
+    return placed.append_column("earlier", pa.concat_arrays(earlier).take(shard // shards * len(keys) + row))
 
 
 class _Tile:
@@ -165,10 +184,12 @@ class _Tile:
         self.margins = _ROUNDING * sphere.radius * np.linalg.norm(self.queries, axis=1)
         self.bars = np.full(len(self.queries), -np.inf)
 
-    def best(self) -> pa.Table:
+    def best(self, scored: Accumulator | None) -> pa.Table:
         kept, shortlist, waiting = (np.empty(0, int), np.empty(0, int), np.empty(0)), [], 0
         for query, vector in self._blocks():
             scores, bars = self.queries[query] @ self.vectors[vector].T, self.bars[query]
+            if scored is not None:
+                scored.add(scores.size)
             if len(vector) > self.k:
                 bars = self.bars[query] = np.maximum(bars, np.partition(scores, -self.k - 1)[:, -self.k - 1])
             row, column = np.nonzero(scores >= (bars - self.margins[query])[:, None])
@@ -180,15 +201,32 @@ class _Tile:
         return pa.table({"query_id": self.query_ids[query], "vec_id": self.vec_ids[vector], "score": scores})
 
     def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The vectors of each bucket, beside some of the queries that probe it."""
+        """Vectors beside some of the queries that meet them here and in no earlier table.
+
+        Vectors with the same earlier buckets share a block. Large blocks come first, to raise the bars early.
+        """
+        if not (len(self.rows) and len(self.probes)):
+            return
+        homes = pc.list_flatten(self.rows["earlier"]).to_numpy().reshape(len(self.rows), -1)
+        visits = pc.list_flatten(self.probes["earlier"]).to_numpy()
+        visits = visits.reshape(len(self.probes), homes.shape[1], -1 if visits.size else 0)
+        for askers, members in self._buckets():
+            visited, own = visits[askers], homes[members]
+            kinds = np.where(np.isin(own, visited), own, _UNVISITED) @ (2 * np.arange(own.shape[1]) + 1)
+            order = np.argsort(kinds)
+            for group in sorted(np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1), key=len, reverse=True):
+                fresh = askers[~(visited == own[group[0], :, None]).any(axis=(1, 2))]
+                step = max(_SCORES_AT_ONCE // len(group), 1)
+                yield from ((fresh[start : start + step], members[group]) for start in range(0, len(fresh), step))
+
+    def _buckets(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries that probe each bucket, and its vectors."""
         asked, stored = (pc.list_flatten(side["keys"]).to_numpy() for side in (self.probes, self.rows))
         askers, members = pc.list_parent_indices(self.probes["keys"]).to_numpy()[np.argsort(asked)], np.argsort(stored)
         asked, stored, common = np.sort(asked), stored[members], np.intersect1d(asked, stored)
         bounds = [keys.searchsorted(common, side).tolist() for keys in (asked, stored) for side in ("left", "right")]
         for first_asker, stop_asker, first, stop in zip(*bounds):
-            step = max(_SCORES_AT_ONCE // (stop - first), 1)
-            for start in range(first_asker, stop_asker, step):
-                yield askers[start : min(start + step, stop_asker)], members[first:stop]
+            yield askers[first_asker:stop_asker], members[first:stop]
 
     def _rerank(self, kept: tuple, shortlist: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Score the shortlist one component after the other, and keep the best `k` of each query so far."""

@@ -1,17 +1,20 @@
 """Hash tables from Gaussian projections (Datar et al., 2004), probed in several buckets each (Lv et al., 2007)."""
 
 import heapq
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
-from itertools import product
+from itertools import count, product
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_PROBES = 512
 
+_MIN_TABLES = 2
 _HASH_COUNTS = (2, 4, 6, 8, 11, 14, 18)
 # Slot widths, as multiples of the usual distance to a neighbour.
-_WIDTHS = (1.5, 3.0)
+_WIDTHS = (0.75, 1.5, 3.0)
 # Shuffling and looking up one probe takes about as long as scoring this many candidates.
 _PROBE_COST = 30
 
@@ -37,6 +40,9 @@ class HashTables:
         """One table with one bucket, in which every query meets every point."""
         return cls.draw(1, 0, dimensions, 1.0, 0)
 
+    def first(self, tables: int, probe_count: int) -> "HashTables":
+        return HashTables(self.directions[:tables], self.offsets[:tables], self.mixers[:tables], probe_count)
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """The bucket of each point in each table."""
         return self._mixed(self._positions(points))
@@ -64,6 +70,11 @@ class HashTables:
         return (np.floor(positions).astype(np.int64).view(np.uint64) * self.mixers).sum(axis=-1, dtype=np.uint64)
 
 
+class _Trial(NamedTuple):
+    cost: float
+    tables: HashTables
+
+
 @dataclass(frozen=True)
 class TuningSample:
     """Some queries, their true neighbours with the query that each belongs to, and some of all `total` points."""
@@ -75,25 +86,30 @@ class TuningSample:
     total: int
 
     def cheapest_tables(self, tables: int, recall: float, seed: int) -> HashTables:
-        """The shape and number of probes that find `recall` of these neighbours with the least work."""
-        dimensions = self.queries.shape[1]
+        """The shape and the numbers of probes and of up to `tables` tables that find `recall` with the least work.
+
+        If none finds that many of these neighbours, more tables with wider slots are tried until one does.
+        """
         distances = np.linalg.norm(self.queries[self.owners] - self.neighbours, axis=1)
         usual = max(np.quantile(distances, 0.75), 1e-3) if len(distances) else 1.0
-        shapes = [HashTables.draw(tables, n, dimensions, usual * w, seed) for n, w in product(_HASH_COUNTS, _WIDTHS)]
-        trials = [self._trial(shape, recall) for shape in shapes if len(distances)]
-        return min(filter(None, trials), key=lambda trial: trial[0], default=(0, HashTables.exhaustive(dimensions)))[1]
-
-    def _trial(self, shape: HashTables, recall: float) -> tuple[float, HashTables] | None:
-        probes = shape.probes(self.queries)
-        met = (probes[self.owners] == shape.buckets(self.neighbours)[..., None]).any(axis=1)
-        found = np.logical_or.accumulate(met, axis=1).mean(axis=0)
-        if found[-1] < recall:
-            return None
-        count = int(np.argmax(found >= recall)) + 1
-        occupied, probes = np.sort(shape.buckets(self.background), axis=None), probes[..., :count]
-        candidates = (np.searchsorted(occupied, probes, "right") - np.searchsorted(occupied, probes)).sum()
-        cost = _PROBE_COST * probes.size + candidates * self.total / len(self.background)
-        return cost, replace(shape, probe_count=count)
+        for failures in count():
+            shapes = product(_HASH_COUNTS, np.multiply(_WIDTHS, usual * 4**failures))
+            drawn = (HashTables.draw(tables + 2 * failures, n, self.queries.shape[1], w, seed) for n, w in shapes)
+            if trials := [trial for shape in drawn for trial in self._trials(shape, recall)]:
+                return min(trials, key=lambda trial: trial.cost).tables
+
+    def _trials(self, shape: HashTables, recall: float) -> Iterator[_Trial]:
+        """For each number of the shape's tables that can reach the recall, the fewest probes that do."""
+        probes, occupied = shape.probes(self.queries), np.sort(shape.buckets(self.background), axis=0)
+        met = probes[self.owners] == shape.buckets(self.neighbours)[..., None]
+        needed = np.minimum.accumulate(np.where(met.any(axis=2), met.argmax(axis=2) + 1, MAX_PROBES + 1), axis=1)
+        for used in range(min(_MIN_TABLES, probes.shape[1]), probes.shape[1] + 1):
+            enough = int(np.quantile(needed[:, used - 1], recall, method="inverted_cdf")) if len(needed) else 1
+            if enough <= MAX_PROBES:
+                asked = [(occupied[:, table], probes[:, table, :enough]) for table in range(used)]
+                meetings = sum((keys.searchsorted(own, "right") - keys.searchsorted(own)).sum() for keys, own in asked)
+                scale = self.total / max(len(self.background), 1)
+                yield _Trial(_PROBE_COST * len(probes) * used * enough + meetings * scale, shape.first(used, enough))
 
 
 @cache

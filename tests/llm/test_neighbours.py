@@ -1,3 +1,4 @@
+import logging
 import math
 
 import numpy as np
@@ -43,7 +44,8 @@ def test_tuned_tables_look_at_a_small_part_of_clustered_vectors():
 
 
 @pytest.mark.parametrize("max_tile_values", [2**22, 24 * 150])
-def test_recall_against_brute_force_with_unequal_lengths_and_a_crowded_bucket(spark, max_tile_values):
+def test_recall_against_brute_force_with_unequal_lengths_and_a_crowded_bucket(spark, caplog, max_tile_values):
+    caplog.set_level(logging.INFO, "playtally.llm.neighbours")
     draw = np.random.default_rng(3)
     vectors = clustered(3000, 3) * draw.uniform(0.5, 1.5, (3000, 1))
     vectors[2000:] = vectors[0] + 1e-3 * draw.standard_normal((1000, 24))
@@ -56,6 +58,17 @@ def test_recall_against_brute_force_with_unequal_lengths_and_a_crowded_bucket(sp
     assert all(row.score == np.cumsum(vectors[row.query_id] * vectors[row.vec_id])[-1] for row in found)
     in_order = sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert [row.rank for row in in_order] == [*range(1, 21)] * 300
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found)
+    tables, _, scored_share, _ = caplog.records[-1].args
+    assert tables > 1 and 0 < scored_share < 0.7
+
+
+def test_tuning_adds_tables_rather_than_giving_up_on_a_recall():
+    points = np.random.default_rng(5).standard_normal((100, 8))
+    neighbours = np.vstack([points[:90] + 1e-3, -points[90:]])
+    tables = TuningSample(points, neighbours, np.arange(100), points, 100).cheapest_tables(2, 1.0, seed=0)
+    assert tables.mixers.size > 0
+    assert (tables.probes(points) == tables.buckets(neighbours)[..., None]).any(axis=(1, 2)).all()
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
