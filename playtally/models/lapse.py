@@ -9,7 +9,6 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +56,9 @@ def predict_lapses(plays: DataFrame, cutoff: date) -> DataFrame:
         if 0 < lapsed < total:
             examples = features.transform(training).withColumn("label", F.col("lapsed").cast("double"))
             model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-            listeners = model.transform(features.transform(listeners))
-            probability = vector_to_array("probability")[1]
+            # `model.transform` sends the session to the tasks, which fails in Spark 4.1 once it has observed metrics.
+            terms = [F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.toArray().tolist())]
+            probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
         else:
             # With one outcome or none there is nothing to tell listeners apart by.
             probability = F.lit((lapsed + 1) / (total + 2))
