@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import day_text
 from playtally.operators.skew import fits_broadcast, join_dimension, join_split
 from playtally.schemas import LISTENS
+from playtally.workspace import Scratch
 
 _SUMS = ("listen_count", "total_listening_time_ms")
 
@@ -25,12 +26,14 @@ def enrich_plays(
     tracks: DataFrame,
     on: Sequence[str] = ("track_id",),
     after_shuffle: Callable[[DataFrame], DataFrame] = lambda listens: listens,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row per listen, with the name, genre and duration that the catalog has now.
 
     Only the plays of little-played tracks in an oversized catalog are shuffled, and go through `after_shuffle`.
     """
-    return join_split(plays, tracks.select(*on, "track_name", "track_genre", "duration_ms"), on, after_shuffle)
+    catalog = tracks.select(*on, "track_name", "track_genre", "duration_ms")
+    return join_split(plays, catalog, on, after_shuffle, scratch)
 
 
 def with_text_days(listens: DataFrame) -> DataFrame:

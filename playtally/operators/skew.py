@@ -98,28 +98,29 @@ def join_split(
     dimension: DataFrame,
     keys: Sequence[str],
     after_shuffle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """An inner `join_dimension` in which the facts of heavy keys are not shuffled, however large the dimension.
 
     If the dimension does not fit a broadcast, a sample of the facts names the heavy keys, and only their
     rows are measured and broadcast. The other facts take a shuffle join, and then go through `after_shuffle`.
     The sample decides which way a fact goes, never the result. The price is two more scans of the facts.
+    The result reads the heavy rows from `scratch`, if one is given.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys)
     can_split = not facts.isStreaming and _broadcast_limit(facts.sparkSession) > 0
-    if not (heavy := can_split and _heavy_part(facts, dimension, keys)):
+    if not (heavy := can_split and _heavy_part(facts, dimension, keys, scratch or Scratch(facts.sparkSession))):
         return after_shuffle(_join_oversized(facts, dimension, keys))
     heavy_keys, heavy_rows = map(F.broadcast, heavy)
     light = _join_oversized(facts.join(heavy_keys, keys, "left_anti"), dimension, keys)
     return facts.join(heavy_rows, keys).unionByName(after_shuffle(light))
 
 
-def _heavy_part(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame] | None:
-    """The heavy keys and the dimension's rows for them, both stored and small enough to broadcast."""
-    scratch, size = Scratch(facts.sparkSession), F.coalesce(F.sum("count"), F.lit(0))
-    sample = facts.select(keys).sample(_SAMPLED_SHARE, seed=0)
+def _heavy_part(facts: DataFrame, dimension: DataFrame, keys: list[str], scratch: Scratch) -> tuple[DataFrame, ...]:
+    """The heavy keys and the dimension's rows for them, both stored and small enough to broadcast; or nothing."""
+    sample, size = facts.select(keys).sample(_SAMPLED_SHARE, seed=0), F.coalesce(F.sum("count"), F.lit(0))
     counts, sampled = scratch.keep_measured(sample.groupBy(keys).count(), facts=size)
     for share in _HEAVY_SHARES:
         frequent = counts.where(F.col("count") >= max(2, share * sampled["facts"]))
@@ -130,8 +131,7 @@ def _heavy_part(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> tupl
             heavy_rows = scratch.keep(dimension.join(F.broadcast(heavy_keys), keys, "left_semi"))
             if fits_broadcast(heavy_rows):
                 return heavy_keys, heavy_rows
-    scratch.remove()
-    return None
+    return ()
 
 
 def _join_oversized(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

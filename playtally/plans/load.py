@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import loads
 from playtally.plans.parallel import for_each
 from playtally.schemas import RESULT_TABLES, ResultTable
 from playtally.sources import exports, storage
-from playtally.sources.serving import ServingTable
-from playtally.workspace import Scratch, metrics_of
+from playtally.sources.serving import ServingTable, day_of_key
+from playtally.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +23,15 @@ def _upsert(records: DataFrame, serving_folder: str) -> dict[str, int]:
     spark = records.sparkSession
 
     def put(table: ResultTable) -> tuple[str, int]:
-        """An upsert computes its rows once, and the records behind them are counted on that occasion."""
-        last, observation = loads.last_per_key(records, table, F.count("*").alias("records")), Observation()
-        observed = last.observe(observation, F.sum("records").alias("records"))
-        ServingTable(spark, serving_folder, table).upsert(observed.drop("records"))
-        return table.name, metrics_of(observation).get("records") or 0
+        """A merge reads its rows twice, so they are stored. That write also tells their records and their days."""
+        last = loads.last_per_key(records, table, F.count("*").alias("records"))
+        days = F.collect_set(day_of_key(table.lookup_column))
+        rows, found = scratch.keep_measured(last, records=F.sum("records"), days=days)
+        ServingTable(spark, serving_folder, table).upsert(rows.drop("records"), found["days"])
+        return table.name, found["records"] or 0
 
-    loaded = dict(for_each(spark, put, RESULT_TABLES))
+    with Scratch(spark) as scratch:
+        loaded = dict(for_each(spark, put, RESULT_TABLES))
     log.info("records loaded per table: %s", loaded)
     return loaded
 

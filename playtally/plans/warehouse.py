@@ -90,8 +90,9 @@ class Warehouse:
         def by_file(shuffled: DataFrame) -> DataFrame:
             return shuffled.hint("rebalance", "source_file") if in_place else shuffled
 
-        listens = enrich_plays(plays, valid_tracks(raw_songs), after_shuffle=by_file)
-        self.replace_slices(listens, file_names(raw_plays) if files is None else files, regroup=not in_place)
+        with Scratch(self.spark) as scratch:
+            listens = enrich_plays(plays, valid_tracks(raw_songs), after_shuffle=by_file, scratch=scratch)
+            self.replace_slices(listens, file_names(raw_plays) if files is None else files, regroup=not in_place)
 
     def replace_slices(self, listens: DataFrame, files: DataFrame, regroup: bool = True) -> None:
         """Make `listens` the whole content of the slices named by the `source_file` column of `files`."""

@@ -35,9 +35,16 @@ class ServingTable:
         path = storage.join(folder, table.name)
         self._rows = KeyedTable(spark, path, schema, table.keys, self._day_of_key, small_partitions=True)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Put whole rows, which carry their own `written_by`, by key. Nothing is deleted."""
-        self._rows.upsert(decimalize(rows, SERVED_DECIMALS).withColumn("stale", F.lit(False)))
+    def upsert(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Put whole rows, which carry their own `written_by`, by key. Nothing is deleted.
+
+        For rows that are stored already, pass all values of their `day_of_key` as `days`, to spare a copy.
+        """
+        served = decimalize(rows, SERVED_DECIMALS).withColumn("stale", F.lit(False))
+        if days is None:
+            self._rows.upsert(served)
+        else:
+            self._rows.merge(served, sorted(days))
 
     def publish(self, rows: DataFrame, run_id: str, days: Collection[str] | None = None, prune: bool = False) -> None:
         """Put `rows` as the complete result for `days`, or for all days.

@@ -95,8 +95,8 @@ def write_state(spark: SparkSession, path: str, document: dict) -> None:
 
 def read_state(spark: SparkSession, path: str) -> dict:
     """The last document of `write_state`, or an empty one."""
-    document = read_json(spark, path)
-    return read_json(spark, path + _SPARE_SUFFIX) or {} if document is None else document
+    documents = (read_json(spark, copy) for copy in (path, path + _SPARE_SUFFIX))
+    return next((document for document in documents if document is not None), {})
 
 
 def file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:

@@ -53,7 +53,8 @@ class LiveTopSongs(StreamJob):
             current = F.col("held").isNull() | (F.col("held") <= F.col("delivery"))
             changed = scratch.keep(arrived.join(held, "source_file", "left").where(current).select(_DELIVERY))
 
-            added = enrich_plays(valid_plays(join_lookup(raw_plays, changed, _DELIVERY, "left_semi")), tracks)
+            plays = valid_plays(join_lookup(raw_plays, changed, _DELIVERY, "left_semi"))
+            added = enrich_plays(plays, tracks, scratch=scratch)
             from_other_batches = stored.where(~is_marker & (F.col("batch_id") != batch_id))
             kept = join_lookup(from_other_batches, changed, _DELIVERY, "left_semi")
             listens = added.withColumn("batch_id", F.lit(batch_id)).select(self._schema.names)

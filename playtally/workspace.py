@@ -65,11 +65,6 @@ class Scratch:
         file_system.delete(path, True)
 
 
-def metrics_of(observation: Observation) -> dict:
-    """What was observed, or nothing if Spark found the rows to be none and took their branch out of its plan."""
-    return observation.get if observation._jo.getRow().length() else {}
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a lazy result that reads them several times."""
     return Scratch(rows.sparkSession).keep(rows)
