@@ -12,7 +12,7 @@ from playtally.llm.columns import unused_name
 from playtally.llm.hamming import BITS, spanning_links
 from playtally.llm.tasks import text_function
 from playtally.operators.graphs import connected_components
-from playtally.operators.skew import join_lookup
+from playtally.operators.skew import join_dimension, join_lookup
 from playtally.workspace import materialize
 
 HASH_SEED = 42
@@ -56,14 +56,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One row of each component of `near_duplicate_groups`, with all its columns: the one with the smallest id.
 
     Rows without an id come last, and of several rows with one id and text a single one stays.
+
+    What goes is decided without the texts. While its keys fit a broadcast, only the texts of repeated
+    rows are shuffled; beyond that, all are.
     """
-    groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
-    key = unused_name(docs, "identity")
-    identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
-    stays = groups.where(F.col("fingerprint") == F.col("first.fingerprint"))
-    stays = stays.select(F.concat_ws(":", "first.doc_id", "first.text_hash").alias(key))
-    # The join reuses the partitioning, so the texts are shuffled once. Spark would move a semi join ahead of it.
-    return docs.withColumn(key, identity).dropDuplicates([key]).join(stays, key).drop(key)
+    rows, key = _fingerprinted(docs, shingle_words), unused_name(docs, "identity")
+    judged = join_lookup(rows.groupBy(rows.columns).count(), _groups(rows, max_distance), ["fingerprint"])
+    identity = F.concat_ws(":", "doc_id", "text_hash")
+    is_first = identity == F.concat_ws(":", "first.doc_id", "first.text_hash")
+    contested = judged.where(~is_first | (F.col("count") > 1))
+    contested = materialize(contested.select(identity.alias(key), is_first.alias("is_first")))
+
+    keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", F.xxhash64("text")))
+    single = join_dimension(keyed, contested.select(key), [key], "left_anti").drop(key)
+    if (repeated := contested.where("is_first").select(key)).isEmpty():
+        return single
+    return single.union(join_dimension(keyed, repeated, [key], "left_semi").dropDuplicates([key]).drop(key))
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

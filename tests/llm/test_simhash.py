@@ -102,6 +102,20 @@ def test_dropping_copies_shuffles_the_texts_once(spark, configured):
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
+def test_no_text_is_shuffled_while_the_dropped_keys_fit_a_broadcast(spark):
+    kept = drop_near_duplicates(materialize(corpus.numbered(spark, ["a b c", "a b c", "d e f"])))
+    assert "hashpartitioning" not in final_plan(kept)
+    assert bag(kept.select("doc_id")) == bag([(0,), (2,)])
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_one_of_repeated_rows_stays_with_or_without_a_broadcast(spark, configured, threshold):
+    configured({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    staying, going = [(1, "a b c"), (None, "d e f"), (4, None)], [(2, "a b c"), (None, "a b c"), (5, "")]
+    docs = table(spark, "doc_id long, text string", 3 * staying + 2 * going + [(3, "g h i")])
+    assert bag(drop_near_duplicates(docs)) == bag([*staying, (3, "g h i")])
+
+
 def test_odd_rows(spark):
     rows = corpus.odd_rows()
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
