@@ -7,22 +7,26 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.llm import markup
 from playtally.llm.article import article_blocks
 from playtally.llm.columns import unused_name
 from playtally.llm.tasks import map_batches, pieces, prepare_executors, readable
 from playtally.llm.wrappers import Inference, Pattern, from_json, merge, to_json
-from playtally.operators.skew import join_dimension
+from playtally.operators.frames import stack
 from playtally.workspace import materialize
 
 _HOSTS_IN_MEMORY = 256
 _SALTS = 32
+# Shuffled pages form groups of about this many. Groups grow where more than so many hosts would have several.
+_PAGES_PER_GROUP = 1000
+_MAX_SPLIT_HOSTS = 2**15
 _WRAPPERS = "host string, wrapper string"
 
 
@@ -62,7 +66,9 @@ def infer_wrappers(pages: DataFrame, max_patterns: int | None = 1000) -> DataFra
     return wrappers
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, max_broadcast_bytes: int = 2**25
+) -> DataFrame:
     """`pages` with `text`: the blocks of the article in page order, one line each.
 
     `wrappers` defaults to those inferred from `pages`. A page without a host or wrapper is its own, and
@@ -70,18 +76,28 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     give an empty text; pages of any length and depth are read whole. Of two equally good containers the
     first wins. Repeated rows stay repeated and are no evidence of a template, and an empty table stays
     empty. A column named `text` is replaced, and all others are kept.
+
+    Up to `max_broadcast_bytes` of the wrappers that serve the most pages per byte go to their pages, and
+    only the other pages are shuffled. The result is the same either way.
     """
     prepare_executors(pages.sparkSession)
-    host, wrapper = unused_name(pages, "wrapped_host"), unused_name(pages, "site_wrapper")
-    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    wrapped = join_dimension(pages.withColumn(host, _host()), materialize(wrappers.toDF(host, wrapper)), [host], "left")
+    wrappers = materialize((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper").dropna())
+    size = F.octet_length("host") + F.octet_length("wrapper")
+    if (wrappers.agg(F.sum(size)).first()[0] or 0) <= max_broadcast_bytes:
+        return _extracted_in_place(pages, wrappers)
 
-    @F.arrow_udf("string")
-    def extract(wrapper_texts: pa.Array, htmls: pa.Array) -> pa.Array:
-        rows = _rows([pa.record_batch({"wrapper": wrapper_texts, "html": htmls})])
-        return pa.array([main_text(html, _parsed(text)) for text, html in rows], pa.string())
+    served = wrappers.join(pages.groupBy(_host().alias("host")).agg(F.count("*").alias("pages")), "host")
+    served = materialize(served.withColumn("merit", F.floor(8 * F.log2(F.col("pages") / size))))
+    levels = sorted(served.groupBy("merit").agg(F.sum(size).alias("bytes")).collect(), reverse=True)
+    totals = accumulate(level.bytes for level in levels)
+    fits = F.col("merit").isin([level.merit for level, total in zip(levels, totals) if total <= max_broadcast_bytes])
 
-    return wrapped.withColumn("text", extract(wrapper, readable("html"))).drop(host, wrapper)
+    host = unused_name(pages, "wrapped_host")
+    covered = F.broadcast(served.where(fits).select(F.col("host").alias(host)))
+    placed = pages.join(covered, _host() == F.col(host), "left")
+    stays = F.col(host).isNotNull() | _host().isNull()
+    in_place = _extracted_in_place(placed.where(stays).drop(host), served.where(fits))
+    return in_place.union(_extracted_in_groups(placed.where(~stays).drop(host), served.where(~fits)))
 
 
 def main_text(html: str, wrapper: Pattern | None) -> str:
@@ -90,6 +106,47 @@ def main_text(html: str, wrapper: Pattern | None) -> str:
     return "\n".join(blocks[number] for number in article_blocks(merge(wrapper or page, page)))
 
 
+def _extracted_in_place(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For wrappers that were measured to fit a broadcast."""
+    shared = pages.sparkSession.sparkContext.broadcast(dict(wrappers.select("host", "wrapper").collect()))
+
+    @F.arrow_udf("string")
+    def extract(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        rows = _rows([pa.record_batch({"host": hosts, "html": htmls})])
+        return pa.array([main_text(html, _parsed(shared.value.get(host))) for host, html in rows], pa.string())
+
+    return pages.withColumn("text", extract(_host(), readable("html")))
+
+
+def _extracted_in_groups(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """A wrapper travels once per salted group of its host's `pages`, as a row that is sorted ahead of them."""
+    hosted = pages.withColumn("text", F.lit("")).select(F.struct("*").alias("page"), _host().alias("host"))
+    sizes = materialize(hosted.groupBy("host").count())
+    per_group = max(_PAGES_PER_GROUP, (sizes.agg(F.sum("count")).first()[0] or 0) / _MAX_SPLIT_HOSTS)
+    split = F.broadcast(sizes.select("host", F.ceil(F.col("count") / per_group).alias("groups")).where("groups > 1"))
+    groups = F.coalesce("groups", F.lit(1))
+    draw = F.xxhash64(*[F.col("page")[name] for name in ("page_id", "url", "html") if name in pages.columns])
+    members = hosted.join(split, "host", "left").select("host", "page", F.pmod(draw, groups).alias("salt"))
+    salts = F.explode(F.sequence(F.lit(0), groups - 1)).alias("salt")
+    leaders = wrappers.join(split, "host", "left").select("host", "wrapper", salts)
+    ordered = stack([members, leaders]).repartition("host", "salt").sortWithinPartitions("host", F.isnull("wrapper"))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = {}
+        for batch in batches:
+            texts = []
+            for host, wrapper, html in _rows([batch.drop_columns("page")]):
+                if wrapper is None:
+                    texts.append(main_text(html, _parsed(latest.get(host))))
+                else:
+                    latest = {host: wrapper}
+            yield pa.record_batch({"page": batch["page"].drop_null(), "text": pa.array(texts, pa.string())})
+
+    inputs = ordered.select("page", "host", "wrapper", readable("page.html").alias("html"))
+    extracted = inputs.mapInArrow(extract, StructType([inputs.schema["page"]]).add("text", "string"))
+    return extracted.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
+
+
 @lru_cache(_HOSTS_IN_MEMORY)
 def _parsed(wrapper: str | None) -> Pattern | None:
     return from_json(wrapper) if wrapper else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.llm import alignment, markup, wrappers
 from playtally.llm.main_text import extract_main_text, infer_wrappers, main_text
 from tests.llm import corpus
-from tests.support import bag, table
+from tests.support import bag, final_plan, gathered, table
 
 PAGES = "page_id long, url string, html string"
 
@@ -220,12 +220,34 @@ def test_a_site_with_a_menu_of_600_links_keeps_its_wrapper_even_after_other_page
     assert extracted == {i: "\n".join(article) for i, article in enumerate(articles)}
 
 
-def test_odd_rows(spark):
+def test_pages_meet_their_wrappers_however_few_are_broadcast(spark, configured, monkeypatch):
+    monkeypatch.setattr("playtally.llm.main_text._PAGES_PER_GROUP", 10)
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    draw, hosts = random.Random(6), ["busy"] * 60 + ["quiet"] * 15 + ["still"] * 10
+    made = [(f"//{host}.test/", *unmarked_page(draw)) for host in hosts]
+    assert sum(main_text(html, None) != article for _, html, article in made) > 40
+    site = table(spark, PAGES, [(i, url, html) for i, (url, html, _) in enumerate(made)])
+    known = spark.createDataFrame(infer_wrappers(site).toArrow())
+    sizes = {host: len(host) + len(wrapper) for host, wrapper in known.collect()}
+    pages = site.union(table(spark, PAGES, [(-1, "//rare.test/", "<p>Unknown host"), (-2, None, "<p>No host")]))
+    expected = {i: article for i, (*_, article) in enumerate(made) if i % 3} | {-1: "Unknown host", -2: "No host"}
+
+    for limit, covered in ((0, []), (sizes["busy.test"], ["busy.test"]), (sum(sizes.values()), sorted(sizes))):
+        with gathered(spark) as collected:
+            extracted = extract_main_text(pages, known, limit)
+        assert sorted(host for host in sizes if host in repr(collected)) == covered
+        assert corpus.values(extracted.where("page_id % 3 != 0"), "text", "page_id") == expected
+    assert "Exchange" not in final_plan(extracted)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [2**25, 0])
+def test_odd_rows(spark, max_broadcast_bytes):
     lines = [f"line {i}" for i in range(20_000)]
     copies = [(4, "http://b.test/", f"<div class=ad>advert {i}</div><h1>Same</h1><p>One article") for i in range(9)]
     rows = [(1, "//a.test", None), (None, None, "<p>orphan"), (2, "no url", ""), (3, "//a.test", "<p>".join(lines))]
     pages = corpus.with_clashing_columns(table(spark, PAGES, rows + copies)).withColumn("text", F.lit(0))
-    extracted = extract_main_text(pages)
+    extracted = extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes)
+    assert extracted.columns == pages.columns
     expected = [(1, ""), (None, "orphan"), (2, ""), (3, "\n".join(lines)), *[(4, "Same\nOne article")] * 9]
     assert bag(extracted.select("page_id", "text")) == bag(expected)
     corpus.assert_keeps_clashing_columns(extracted)
