@@ -45,7 +45,7 @@ class KeyedTable:
         self._journal = Journal(spark, path, StructType(list(schema)).add(PARTITION, TEXT), self._write)
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions without opening any other."""
+        """All rows, or those of the given partitions without listing any other."""
         return self._stored(partitions).where(F.col(self.keys[0]).isNotNull()).drop(PARTITION)
 
     def read_partition(self, partition: str) -> DataFrame:
@@ -85,8 +85,9 @@ class KeyedTable:
         self._journal.recover()
 
     def _stored(self, partitions: Sequence[str] | None) -> DataFrame:
-        stored = storage.read_table(self.spark, self.path, self._journal.schema)
-        return stored if partitions is None else stored.where(F.col(PARTITION).isin(list(partitions)))
+        if partitions is None:
+            return storage.read_table(self.spark, self.path, self._journal.schema)
+        return storage.read_partitions(self.spark, self.path, self._journal.schema, PARTITION, partitions)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(PARTITION, self._partition_of().cast("string"))

@@ -3,6 +3,8 @@
 import json
 import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SPARE_SUFFIX = ".spare"
 # What a file system with checksums raises on a file whose writer died.
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+# A remote store takes a round trip to tell whether a folder exists, so many folders are asked for at once.
+_PROBES_PER_THREAD = 16
+_MAX_PROBING_THREADS = 32
 
 
 def join(folder: str, *names: str) -> str:
@@ -124,6 +129,15 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*present, recursiveFileLookup=True)
 
 
+def read_loose_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files directly in a folder. None of its subfolders is listed."""
+    pattern = join(literal_path(folder), "*.parquet")
+    file_system, hadoop_pattern = resolve(spark, pattern)
+    if not file_system.globStatus(hadoop_pattern):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(pattern)
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition: str, values: Iterable[str | None]
 ) -> DataFrame:
@@ -163,4 +177,6 @@ def _present(spark: SparkSession, folders: Sequence[str]) -> list[str]:
     if not folders:
         return []
     (file_system, _), hadoop_path = resolve(spark, folders[0]), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    return [literal_path(folder) for folder in folders if file_system.exists(hadoop_path(str(folder)))]
+    with ThreadPoolExecutor(min(len(folders) // _PROBES_PER_THREAD + 1, _MAX_PROBING_THREADS)) as pool:
+        found = pool.map(lambda folder: file_system.exists(hadoop_path(str(folder))), folders)
+        return [literal_path(folder) for folder in compress(folders, found)]
