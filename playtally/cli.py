@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--prune", action="store_true", help="delete served keys that no longer exist")
     etl.add_argument("--recursive", action="store_true", help="also take play files from subfolders")
     etl.add_argument("--archive-all", action="store_true", help="also archive landed objects that are not read")
+    etl.add_argument("--monthly-exports", action="store_true", help="export by month, and only the changed months")
     etl.add_argument("--quote-escape", default=EtlConfig.quote_escape, help="'\"' for files that double their quotes")
 
     add("run", _run, [etl]).add_argument("--run-id")
@@ -140,6 +141,7 @@ def _config(args: argparse.Namespace) -> EtlConfig:
         recursive=args.recursive,
         quote_escape=args.quote_escape,
         archive_all=args.archive_all,
+        monthly_exports=args.monthly_exports,
     )
 
 

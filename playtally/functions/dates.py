@@ -40,6 +40,11 @@ def distinct_days(rows: DataFrame, column: str = "listen_date") -> set[str]:
     return {day for (day,) in rows.select(column).distinct().dropna().select(day_text(column)).collect()}
 
 
+def months_of(days: Iterable[str]) -> set[str]:
+    """The yyyy-MM months of some yyyy-MM-dd days."""
+    return {day.rpartition("-")[0] for day in days}
+
+
 def period_start(grain: str, day: Column) -> Column:
     """The first day of the 'day', 'week' or 'month' that holds `day`; null for 'all', which has none."""
     if grain == "all":

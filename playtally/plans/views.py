@@ -32,6 +32,8 @@ class Backlog:
 
     `days` have changed since the last publication, whose settings are `published_as`; without those every
     day is due. `pruned` says that no stale key is served on any day.
+
+    `unexported` months have been published since the last export by month. It is None if all are due.
     """
 
     kept: list[str] = field(default_factory=list)
@@ -41,6 +43,7 @@ class Backlog:
     days: list[str] = field(default_factory=list)
     published_as: dict | None = None
     pruned: bool = False
+    unexported: list[str] | None = None
 
     @property
     def tallies(self) -> list[Tally]:

@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.functions.dates import months_of
 from playtally.operators import ranking
 from playtally.operators.cleaning import valid_plays, valid_tracks
 from playtally.operators.deliveries import file_names
@@ -27,6 +29,9 @@ from playtally.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
+# Each month of an export is a job of its own. For more than this many, one job that writes all is cheaper.
+MAX_SEPARATE_MONTHS = 12
+
 
 def compute_results(
     listens: DataFrame, limits: Limits, scratch: Scratch, tables: Sequence[ResultTable] = RESULT_TABLES
@@ -131,7 +136,9 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             loaded = dict(for_each(self.spark, put, self.tables))
         pruned = prune and (days is None or backlog.pruned)
-        self.views.save(replace(backlog, days=[], published_as=settings, pruned=pruned))
+        all_due = days is None or backlog.unexported is None
+        unexported = None if all_due else sorted(months_of(days).union(backlog.unexported))
+        self.views.save(replace(backlog, days=[], published_as=settings, pruned=pruned, unexported=unexported))
         log.info("run %s published %s for %s days", run_id, loaded, "all" if days is None else len(days))
         return loaded
 
@@ -158,10 +165,41 @@ class Warehouse:
         """Replace the exports with the published results, which spares a scan of the whole store."""
         self._export({table: self.serving[table].read_current() for table in self.tables})
 
+    def export_by_month(self) -> list[str] | None:
+        """Bring exports with a folder per month up to date; return the months rewritten, or None if all were.
+
+        Only the months that were published since the last call are read and written. They are struck
+        off the backlog last, so the next call makes up for one that was killed or left out.
+        """
+        backlog, folder = self.views.backlog(), self.export_folder
+        months = backlog.unexported
+
+        def whole(table: ResultTable) -> None:
+            exports.write_export_by_month(self.serving[table].read_current(), folder, table)
+
+        def one_month(table: ResultTable, month: str) -> None:
+            exports.write_month(self.serving[table].read_current(month), folder, table, month)
+
+        if months is None or len(months) > MAX_SEPARATE_MONTHS:
+            months = None
+            self._forget_exports()
+            for_each(self.spark, whole, self.tables)
+        else:
+            for_each(self.spark, lambda due: one_month(*due), product(self.tables, months))
+        if months != []:
+            self.views.save(replace(backlog, unexported=[]))
+        return months
+
     def export_from_store(self, limits: Limits = Limits()) -> None:
         """Replace the exports with results computed from the whole store, leaving the serving tables alone."""
         with Scratch(self.spark) as scratch:
             self._export(compute_results(self.store.read(), limits, scratch, self.tables))
 
+    def _forget_exports(self) -> None:
+        """Make every month due, before a write that begins by clearing all of them."""
+        if (backlog := self.views.backlog()).unexported is not None:
+            self.views.save(replace(backlog, unexported=None))
+
     def _export(self, results: dict[ResultTable, DataFrame]) -> None:
+        self._forget_exports()
         for_each(self.spark, lambda table: exports.write_export(results[table], self.export_folder, table), self.tables)

@@ -25,6 +25,8 @@ REPLAY_RESENT_FILES = f"SELECT * FROM {sql.genre_kpis(REPLAYED_LISTENS)}"
 
 REFRESH_AFFECTED_DAYS = f"SELECT * FROM {sql.kpi_changes(LISTENS, REPLAYED_LISTENS)}"
 
+EXPORT_CHANGED_MONTHS = REPLAY_RESENT_FILES
+
 CATALOG_FROZEN_AT_INGEST = f"""
 WITH stored AS (
     SELECT * FROM {sql.listens(sql.files_arriving("arrival_day < DATE '2024-06-20'"), "songs")}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.dates import on_days, period_label
+from playtally.functions.dates import months_of, on_days, period_label
 from playtally.schemas import TEXT
 from playtally.sources import storage
 from playtally.sources.journal import Journal
@@ -87,7 +87,7 @@ class MonthlyLog(BatchLog):
         """The rows of so many batches on the given yyyy-MM-dd days, or on all."""
         if days is None:
             return self.read(batches)
-        months = {f"month={day.rpartition('-')[0]}" for day in days}
+        months = {f"month={month}" for month in months_of(days)}
         folders = [storage.join(part, month) for part in self._parts(batches) for month in sorted(months)]
         return storage.read_folders(self.spark, folders, self.schema).where(on_days("listen_date", days))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.frames import stack
@@ -22,7 +22,22 @@ def write_export(rows: DataFrame, folder: str, table: ResultTable, single_file:
     """
     rows = rows.select(table.schema.names)
     rows = rows.repartition(1) if single_file else rows.hint("rebalance")
-    rows.write.mode("overwrite").option("ignoreNullFields", "true").json(storage.join(folder, table.name))
+    _replacing(rows).json(storage.join(folder, table.name))
+
+
+def write_export_by_month(rows: DataFrame, folder: str, table: ResultTable) -> None:
+    """Replace the table's export in full, with a subfolder per month that `write_month` can replace alone."""
+    rows = rows.select(*table.schema.names, F.substring_index("listen_date", "-", 2).alias("month"))
+    _replacing(rows.hint("rebalance", "month")).partitionBy("month").json(storage.join(folder, table.name))
+
+
+def write_month(rows: DataFrame, folder: str, table: ResultTable, month: str) -> None:
+    """Make `rows`, which may be none, the whole export of a yyyy-MM month.
+
+    The month's own folder is overwritten, so that a retry also clears whatever a killed attempt left.
+    """
+    rows = rows.select(table.schema.names).hint("rebalance")
+    _replacing(rows).json(storage.join(folder, table.name, f"month={month}"))
 
 
 def read_export(spark: SparkSession, folder: str, table: ResultTable) -> DataFrame:
@@ -50,6 +65,10 @@ def read_export_lines(
     return stack(map(lines_of, tables))
 
 
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").options(ignoreNullFields="true", partitionOverwriteMode="static")
+
+
 def _described(files: DataFrame) -> DataFrame:
     return files.select("path", "object_key", "size_bytes", is_beyond_spark("path").alias("by_range"))
 

@@ -67,9 +67,10 @@ class ServingTable:
         """Every served row, in the columns and types of the result."""
         return self._rows.read().to(self.table.schema)
 
-    def read_current(self) -> DataFrame:
-        """The served rows that are not stale."""
-        return self._rows.read().where(~F.col("stale")).to(self.table.schema)
+    def read_current(self, month: str | None = None) -> DataFrame:
+        """The served rows that are not stale: all, or those of a yyyy-MM month without listing any other day."""
+        days = None if month is None else [f"{month}-{day:02}" for day in range(1, 32)]
+        return self._rows.read(days).where(~F.col("stale")).to(self.table.schema)
 
     def lookup(self, key: str) -> DataFrame:
         """The rows whose first key column is exactly `key`, in rank order. Only the key's day is read."""
