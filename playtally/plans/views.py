@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import distinct_days
-from playtally.operators import ranking
+from playtally.operators import leaders, ranking
 from playtally.operators.frames import stack
 from playtally.operators.kpis import kpis_from_totals
+from playtally.operators.leaders import LEADERS, leader_changes, leaders_among
 from playtally.operators.ranking import Limits
 from playtally.operators.skew import ids_fit_broadcast
 from playtally.operators.tallies import BY_GENRE, BY_LISTENER, BY_SONG, Tally, genre_changes
-from playtally.plans.parallel import for_each
+from playtally.plans.parallel import for_each, side_by_side
 from playtally.schemas import GENRE_KPIS, TOP_SONGS, ResultTable
 from playtally.sources import storage
 from playtally.sources.batch_log import Filter, MonthlyLog
@@ -55,14 +56,15 @@ class Views:
 
     A slice is `withdraw`n before it is replaced, and `settle` counts its new content. Both read that slice
     and no other, and append only what it changes. A change of the KPIs is then found from the earlier
-    tallies of its own listeners, and a leaderboard is ranked from its days' tallies by song.
+    tallies of its own listeners, and a change of the leading songs from those of its own songs.
     """
 
     def __init__(self, store: ListenStore, folder: str, tables: Sequence[ResultTable]):
         self.spark = store.spark
         self._store = store
         self._folder = folder
-        self._needed = sorted({(BY_SONG if table == TOP_SONGS else BY_LISTENER).name for table in tables})
+        needs = [(BY_SONG, LEADERS) if table == TOP_SONGS else (BY_LISTENER,) for table in tables]
+        self._needed = sorted({tally.name for tallies in needs for tally in tallies})
 
     def backlog(self) -> Backlog:
         saved = storage.read_state(self.spark, storage.join(self._folder, "backlog.json"))
@@ -105,6 +107,8 @@ class Views:
             changes = tally.net(tally.of(listens), self._withdrawn(tally, backlog))
             if tally == BY_LISTENER:
                 self._add_listeners(changes, backlog.batches, days)
+            elif LEADERS.name in backlog.kept:
+                self._add_songs(changes, backlog.batches, days)
             else:
                 self._log(tally).put(changes, backlog.batches)
 
@@ -113,8 +117,12 @@ class Views:
         return self.save(replace(backlog, batches=backlog.batches + 1, withdrawals=0, files=[], days=changed))
 
     def result(self, table: ResultTable, settled: Backlog, limits: Limits, days: Collection[str] | None) -> DataFrame:
-        """The rows of a result on the given days, or on all. No listen is read."""
-        tally = BY_SONG if table == TOP_SONGS else BY_GENRE
+        """The rows of a result on the given days, or on all. No listen is read.
+
+        Only a leaderboard with more places than the leaders are sure to fill is ranked from all songs.
+        """
+        songs = LEADERS if limits.top_songs <= leaders.SURE_PLACES else BY_SONG
+        tally = songs if table == TOP_SONGS else BY_GENRE
         totals = tally.net(self._log(tally).read_days(settled.batches, days))
         if table == TOP_SONGS:
             return ranking.top_songs(totals, limits.top_songs)
@@ -147,6 +155,21 @@ class Views:
             additions = (listeners, changes), (genres, genre_changes(changes, earlier))
             for_each(self.spark, lambda addition: addition[0].put(addition[1], batch), additions)
 
+    def _add_songs(self, changes: DataFrame, batch: int, days: Collection[str]) -> None:
+        songs, leading = self._log(BY_SONG), self._log(LEADERS)
+        if batch == 0:
+            songs.put(changes, batch)
+            leading.put(leaders_among(songs.read(1)), batch)
+            return
+        earlier = songs.read_days(batch, days), leading.read_days(batch, days)
+        with Scratch(self.spark) as scratch:
+            changes, size = scratch.keep_measured(changes, rows=F.count("*"))
+            side_by_side(
+                self.spark,
+                lambda: songs.put(changes, batch),
+                lambda: leading.put(leader_changes(changes, size["rows"], *earlier, scratch), batch),
+            )
+
     def _recovered(self) -> Backlog:
         self._store.recover()
         self._log(BY_LISTENER).recover()

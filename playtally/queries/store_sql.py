@@ -25,6 +25,14 @@ REPLAY_RESENT_FILES = f"SELECT * FROM {sql.genre_kpis(REPLAYED_LISTENS)}"
 
 REFRESH_AFFECTED_DAYS = f"SELECT * FROM {sql.kpi_changes(LISTENS, REPLAYED_LISTENS)}"
 
+MAINTAIN_SONG_LEADERS = f"""
+SELECT final.*, earlier.rank AS rank_before_resends
+FROM {sql.top_songs(REPLAYED_LISTENS)} final
+LEFT JOIN {sql.top_songs(LISTENS)} earlier
+       ON final.date_genre = earlier.date_genre AND final.track_id = earlier.track_id
+      AND final.track_name IS NOT DISTINCT FROM earlier.track_name
+"""
+
 EXPORT_CHANGED_MONTHS = REPLAY_RESENT_FILES
 
 CATALOG_FROZEN_AT_INGEST = f"""
