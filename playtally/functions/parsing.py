@@ -1,7 +1,7 @@
 """Lenient readers for raw CSV text: what cannot be read becomes null and never fails a job.
 
-The results are the same in every session time zone and with ANSI mode on or off. A pattern
-screens each value before the cast, because a failing cast costs an exception per row.
+The results are the same in every session time zone and with ANSI mode on or off. Each value
+is screened before the cast, because a failing cast costs an exception per row.
 """
 
 from pyspark.sql import Column
@@ -20,7 +20,9 @@ def empty_to_null(text: Column) -> Column:
 def readable_long(text: Column) -> Column:
     """A 64-bit integer with any fraction cut off: ' +007.9 ' is 7, while '1e3' and '1,200' are null."""
     truncated = F.regexp_replace(text, _NUMBER_WITH_FRACTION, "${sign}0${digits}")
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long")).when(
+    # Between two digits the cast has nothing to trim and takes only more digits, so most values need no pattern.
+    usual = _starts_with_digit(text) & _starts_with_digit(F.substring(text, -1, 1)) & ~text.contains(".")
+    return F.when(usual | text.rlike(_WHOLE_NUMBER), text.try_cast("long")).when(
         text.rlike(_NUMBER_WITH_FRACTION), truncated.try_cast("long")
     )
 
@@ -34,6 +36,10 @@ def readable_instant(text: Column) -> Column:
     )
 
 
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < ":")
+
+
 def _as_utc(text: Column) -> Column:
     """A plain cast would apply the session's zone. Spark settles the choice below once, while planning."""
     since_epoch = text.try_cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
