@@ -4,11 +4,9 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark`
 `labels` (doc_id, toxic), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html).
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from playtally.llm.columns import is_held_out, is_training
 from playtally.llm.decontamination import find_leaks
 from playtally.llm.main_text import extract_main_text
 from playtally.llm.neighbours import nearest_neighbours
-from playtally.llm.sentence_pieces import decode_ids, encode_texts
+from playtally.llm.sentence_pieces import PACKED_ID, round_trip_texts
 from playtally.llm.simhash import near_duplicate_groups
 from playtally.llm.token_counts import count_tokens
 from playtally.sources import storage
@@ -143,15 +141,10 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
     model_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model_file), model_file).select(
+    return round_trip_texts(read_table(spark, data_dir, "documents"), model_file).select(
         "doc_id",
-        F.size("piece_ids").cast("long").alias("n_tokens"),
-        digest("piece_ids").alias("ids_sha256"),
+        (F.octet_length("piece_ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("piece_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -26,6 +26,8 @@ from playtally.llm.columns import unused_name
 from playtally.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, parse_model
 from playtally.llm.tasks import cuts, prepare_executors, text_function
 
+PACKED_ID = np.dtype("<u4")
+
 _PIECE_BYTES = 2**20
 _PIECE_IDS = 2**18
 _REMEMBERED_SEGMENTS = 2**19
@@ -47,18 +49,36 @@ def encode_texts(docs: DataFrame, model_file: str | PathLike, framed: bool = Tru
     return docs.select("*", evaluated_once(**{ids: encode("text")})).withColumn("piece_ids", F.col(ids)).drop(ids)
 
 
+def round_trip_texts(docs: DataFrame, model_file: str | PathLike, framed: bool = True) -> DataFrame:
+    """`encode_texts` and then `decode_ids` in one Python worker, with the `piece_ids` packed as a trainer reads them.
+
+    Packed ids are bytes: an unsigned little-endian 32-bit integer each. Where `decoded` differs from `text`,
+    the model loses something. Odd rows and tables are treated as by those two, and columns named
+    `piece_ids` or `decoded` are replaced.
+    """
+    codec = _broadcast_codec(docs.sparkSession, model_file)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = codec.value.encode(texts, framed)
+        return _packed(ids), codec.value.decode(ids)
+
+    both = text_function(docs.sparkSession, there_and_back, "piece_ids binary, decoded string", _PIECE_BYTES)("text")
+    return docs.withColumns({name: both[name] for name in ("piece_ids", "decoded")})
+
+
 def decode_ids(rows: DataFrame, model_file: str | PathLike) -> DataFrame:
-    """`rows` with the `decoded` text of their `piece_ids`, which need not come from an encoder.
+    """`rows` with the `decoded` text of their `piece_ids`, as lists or packed, which need not come from an encoder.
 
     Null and empty lists give an empty text, and long ones are decoded whole. Begin and end ids give
-    nothing, a null or unassigned id reads as the unknown piece, and each byte that is no part of a
-    character as U+FFFD. Repeated rows stay repeated and an empty table stays empty. A column named
+    nothing, a null, unassigned or cut-off id reads as the unknown piece, and each byte that is no part of
+    a character as U+FFFD. Repeated rows stay repeated and an empty table stays empty. A column named
     `decoded` is replaced, and all others are kept.
     """
     codec = _broadcast_codec(rows.sparkSession, model_file)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
+        ids = _unpacked(ids) if ids.type in (pa.binary(), pa.large_binary()) else ids
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
         return pa.concat_arrays([codec.value.decode(ids[cut]) for cut in cuts(sizes + 1, _PIECE_IDS)])
 
@@ -182,6 +202,18 @@ class _Remembered(dict):
         return result
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    borders, content = lists.offsets.to_numpy() * PACKED_ID.itemsize, lists.values.to_numpy().astype(PACKED_ID)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(borders), pa.py_buffer(content)])
+
+
+def _unpacked(packed: pa.Array) -> pa.Array:
+    """An id that is cut off is filled up to one that no piece has."""
+    rows = [row + b"\xff" * (-len(row) % PACKED_ID.itemsize) for row in packed.fill_null(b"").to_pylist()]
+    offsets = np.cumsum([0, *map(len, rows)]) // PACKED_ID.itemsize
+    return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), PACKED_ID))
+
+
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, memoryview]:
     """The borders between the values of a new array, and all their bytes."""
     _, offsets, content = values.buffers()

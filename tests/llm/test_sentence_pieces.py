@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from playtally.llm import queries, sentence_pieces
 from playtally.llm.backtracking import BacktrackingEncoder
 from playtally.llm.piece_model import parse_model
-from playtally.llm.sentence_pieces import PieceCodec, decode_ids, encode_texts
+from playtally.llm.sentence_pieces import PieceCodec, decode_ids, encode_texts, round_trip_texts
 from tests.llm import corpus
 from tests.support import bag, final_plan, table
 
@@ -98,6 +98,30 @@ def test_odd_rows_make_the_round_trip(spark, model_file, library, framed):
     corpus.assert_keeps_clashing_columns(result)
 
 
+@pytest.mark.parametrize("framed", [True, False])
+def test_odd_rows_are_packed_and_decoded_in_one_pass(spark, model_file, library, framed):
+    def packed(text):
+        ids = library.encode(text or "", add_bos=framed, add_eos=framed)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    docs = corpus.with_clashing_columns(corpus.documents(spark, corpus.odd_rows()))
+    docs = docs.selectExpr("*", "1 AS piece_ids", "2 AS decoded")
+    result = round_trip_texts(docs, model_file, framed)
+    expected = bag((doc_id, packed(text), text or "") for doc_id, text, *_ in corpus.odd_rows())
+    assert result.columns == docs.columns
+    for rows in (result, decode_ids(result, model_file)):
+        assert bag(rows.select("doc_id", "piece_ids", "decoded")) == expected
+    corpus.assert_keeps_clashing_columns(result)
+
+
+def test_a_round_trip_shows_what_is_lost_and_odd_packed_ids_are_unknown(spark, model_file):
+    assert corpus.values(round_trip_texts(corpus.numbered(spark, ["a▁b"]), model_file), "decoded") == {0: "a b"}
+    assert round_trip_texts(corpus.documents(spark, []), model_file).collect() == []
+    packed = [None, b"", struct.pack("<2I", 264, 2**32 - 1), struct.pack("<2I", 264, 264)[:-1]]
+    rows = table(spark, "doc_id long, piece_ids binary", enumerate(packed))
+    assert corpus.values(decode_ids(rows, model_file), "decoded") == {0: "", 1: "", 2: "a ⁇ ", 3: "a ⁇ "}
+
+
 def test_odd_ids_and_an_empty_table(spark, model_file):
     rows = table(spark, "doc_id long, piece_ids array<long>", enumerate([None, [], [None], [264, -1, 2**40]]))
     assert corpus.values(decode_ids(rows, model_file), "decoded") == {0: "", 1: "", 2: " ⁇ ", 3: "a ⁇  ⁇ "}
@@ -115,4 +139,4 @@ def test_the_query_digests_what_the_library_gives_and_encodes_once(spark, test_d
     result = queries.document_pieces(spark, folder)
     assert bag(result) == bag((doc_id, *digests(text)) for doc_id, text in texts.items())
     plan = final_plan(result)
-    assert plan.count("apply(") == 1 and "Exchange" not in plan
+    assert plan.count("apply(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
