@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     add("archive", _archive, [etl]).add_argument("--run-id")
     add("refresh", _refresh, [etl]).add_argument("--run-id")
     add("audit", _audit, [etl])
+    add("status", _status, [etl]).add_argument("--depth", type=int, default=1, help="how deep to show subfolders")
     add("reconcile", _reconcile, [etl]).add_argument("--run-id", required=True)
     erase = add("erase", _erase, [etl])
     erase.add_argument("--run-id")
@@ -183,6 +184,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
         sys.exit("playtally: the serving tables differ from the store; `refresh` publishes them again")
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show by folder what is pending and since when, and how much space the consumed files still take."""
+    _print_rows(EtlRun(spark, _config(args)).inventory(args.depth).orderBy("folder"))
+
+
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Account for every object that a run archived, and fail if listing, store, serving tables and manifest differ."""
     _print_rows(reconcile(spark, _config(args), args.run_id).orderBy("path"))
