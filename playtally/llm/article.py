@@ -2,8 +2,8 @@
 
 The wrapper shows which text belongs to the template, which slots hold links, and which element holds
 the most prose over the whole site. That element is the article even on a page where a reader's
-comment is longer. Tags that say what an element is are believed. Its names are weighed against the
-slots, and cannot remove the place where the site keeps its prose.
+comment is longer. Furniture tags are believed. An element's names, and the tags `article` and `main`,
+are weighed against the slots, and cannot displace the place where the site keeps its prose.
 """
 
 from playtally.llm.element_names import Hint, hint_of
@@ -17,6 +17,11 @@ LABEL_TAGS = HEADINGS - {"h1"} | frozenset("caption dt summary th".split())
 _MAX_LINK_SHARE = 0.8
 # An element named like layout stays if it has this share of the prose around it, on enough pages.
 _MAIN_PROSE_SHARE = 0.9
+# How many times the prose in an `article` or `main` element counts: as a rule, and on a host with too few pages
+# to show its template. Where there are such elements, the title tells as much as one of them.
+_MARKED_WEIGHT = 4
+_UNWITNESSED_MARKED_WEIGHT = 4096
+_TITLE_WEIGHT = 4
 _GROUP = ""
 _SEE_THROUGH = PROSE_TAGS | {TEXT, _GROUP}
 _NOTED_TAGS = HEADINGS | LABEL_TAGS | {*MARKED_TAGS, "blockquote", "p"}
@@ -65,7 +70,7 @@ def article_blocks(matched: Pattern) -> list[int]:
     article = _article(parts)
     inside = {article} if "h1" in article.holds else {article, *[part for part in parts if part.tag == "h1"][:1]}
     for part in parts:
-        if part.parent in inside:
+        if part.parent in inside and not (part.tag == "article" and part.pattern.repeated):
             inside.add(part)
     slots = {number: part for part in inside for number in part.pattern.blocks}
 
@@ -140,20 +145,37 @@ def _without_hinted(parts: list[_Part]) -> list[_Part]:
 
 
 def _article(parts: list[_Part]) -> _Part:
-    """The `article` or `main` element with the most prose per copy, or else the container with the most of its own.
+    """The whole around the container whose own slots hold the most prose per copy, over all pages of the host.
 
-    Of equally good ones the first in the page wins.
+    Tags and the title only weigh in, so teasers or comments that a site marks as articles lose to its
+    main slots. Of equally good containers the first in the page wins.
     """
-    for tag in MARKED_TAGS:
-        if marked := [part for part in parts if part.tag == tag]:
-            return max(marked, key=lambda part: part.prose / part.pattern.copies)
 
-    # A container that repeats, or a section without the title, is one piece of the article around it.
+    def worth(container: _Part) -> tuple[float, int]:
+        whole = wholes[container]
+        is_marked = whole.tag in MARKED_TAGS and ("h1" in whole.holds or not whole.pattern.repeated)
+        weight = per_mark ** (is_marked * len(whole.around.intersection(MARKED_TAGS)))
+        weight *= _TITLE_WEIGHT if whole is titled else 1
+        return weight * container.own / container.pattern.copies, weight
+
+    page, wholes = parts[0], _wholes(parts)
+    per_mark = _MARKED_WEIGHT if page.pattern.copies > WITNESSES else _UNWITNESSED_MARKED_WEIGHT
+    titles = (wholes[part] for part in parts if part.tag == "h1")
+    titled = None if page.holds.isdisjoint(MARKED_TAGS) else next(titles, None)
+    return wholes[max((part for part in parts if part.tag not in _SEE_THROUGH), key=worth)]
+
+
+def _wholes(parts: list[_Part]) -> dict[_Part, _Part]:
+    """What each part is a piece of: the `article` or else `main` element around it, if there is one.
+
+    Elsewhere a container that repeats, or a section without the title, is a piece of the one around it.
+    """
     wholes, repeating = {parts[0]: parts[0]}, set()
     for part in parts[1:]:
         is_piece = part.pattern.repeated or part.parent in repeating or part.tag == "section" and "h1" not in part.holds
+        if not part.around.isdisjoint(MARKED_TAGS):
+            is_piece = part.tag not in MARKED_TAGS or "article" in part.parent.around
         wholes[part] = wholes[part.parent] if is_piece or part.tag in _SEE_THROUGH else part
         if is_piece and part.tag in _SEE_THROUGH:
             repeating.add(part)
-    containers = (part for part in parts if part.tag not in _SEE_THROUGH)
-    return wholes[max(containers, key=lambda part: part.own / part.pattern.copies)]
+    return wholes

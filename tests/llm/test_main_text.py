@@ -159,6 +159,10 @@ SITES = {
     "misnamed body": "<article><h2>{0}</h2><div class=sidebar><p>{1}<p>{2}<p>{3}</div><div class=ads>{4}</div>",
     "widgets": "<main><h1>{0}</h1><div class=text-widget><p>{1}<p>{2}<p>{3}<div class=ad-leaderboard>{0}!</div></div>",
     "quoted link": "<article><h1>{0}</h1><p>{1}<blockquote><a href=/q>{2}</a></blockquote><p>{3}</article>",
+    "teasers": "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><article><p>{4}</article><article><p>{5}</article>",
+    "teasers in main": "<main><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><article>{4}</article><article>{5}</article>",
+    "one short teaser": "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><article><p>{4:.90}</article>",
+    "longer text beside": "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}</article><div class=e>" + "<p>{4} {5}" * 5,
     "long footer": "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><div class=e><p>{6}<p>And also: {6}</div>",
     "long comments": "<div class=b><h1>{0}</h1><p>{1}<p>{2}<p>{3}<h3>Replies</h3><div id=comments>" + "{4} {5}" * 30,
 }
