@@ -6,6 +6,8 @@ comment is longer. Furniture tags are believed. An element's names, and the tags
 are weighed against the slots, and cannot displace the place where the site keeps its prose.
 """
 
+from collections import Counter
+
 from playtally.llm.element_names import Hint, hint_of
 from playtally.llm.markup import FURNITURE_TAGS, HEADINGS, MARKED_TAGS
 from playtally.llm.wrappers import TEXT, WITNESSES, Pattern
@@ -67,10 +69,11 @@ def article_blocks(matched: Pattern) -> list[int]:
     if not parts:
         return []
 
-    article = _article(parts)
+    cards = _cards(parts)
+    article = _article(parts, cards)
     inside = {article} if "h1" in article.holds else {article, *[part for part in parts if part.tag == "h1"][:1]}
     for part in parts:
-        if part.parent in inside and not (part.tag == "article" and part.pattern.repeated):
+        if part.parent in inside and part not in cards:
             inside.add(part)
     slots = {number: part for part in inside for number in part.pattern.blocks}
 
@@ -144,7 +147,14 @@ def _without_hinted(parts: list[_Part]) -> list[_Part]:
     return list(scopes)
 
 
-def _article(parts: list[_Part]) -> _Part:
+def _cards(parts: list[_Part]) -> set[_Part]:
+    """The `article` elements that come several of a kind and lack the title, as teasers and comments do."""
+    untitled = [part for part in parts if part.tag == "article" and "h1" not in part.holds]
+    kinds = Counter(part.pattern.label for part in untitled)
+    return {part for part in untitled if part.pattern.repeated or kinds[part.pattern.label] > 1}
+
+
+def _article(parts: list[_Part], cards: set[_Part]) -> _Part:
     """The whole around the container whose own slots hold the most prose per copy, over all pages of the host.
 
     Tags and the title only weigh in, so teasers or comments that a site marks as articles lose to its
@@ -153,8 +163,7 @@ def _article(parts: list[_Part]) -> _Part:
 
     def worth(container: _Part) -> tuple[float, int]:
         whole = wholes[container]
-        is_marked = whole.tag in MARKED_TAGS and ("h1" in whole.holds or not whole.pattern.repeated)
-        weight = per_mark ** (is_marked * len(whole.around.intersection(MARKED_TAGS)))
+        weight = 1 if whole in cards else per_mark ** len(whole.around.intersection(MARKED_TAGS))
         weight *= _TITLE_WEIGHT if whole is titled else 1
         return weight * container.own / container.pattern.copies, weight
 
