@@ -7,7 +7,6 @@ work is linear in the text.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -15,7 +14,7 @@ import ahocorasick
 
 NO_PIECE = -1
 
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**20
 _SCAN_CHARS = 2**14
 
 
@@ -33,16 +32,19 @@ class BacktrackingEncoder:
             self._backwards.add_word(text[::-1], piece)
         self._backwards.make_automaton()
         self._scan_chars = _SCAN_CHARS + max(self._lengths)
-        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
+        # For each piece, and last for NO_PIECE, the verdicts so far on those that might follow it.
+        self._verdicts: list[dict[int, bool]] = [{} for _ in range(len(scores) + 1)]
+        self._judged_pairs = 0
 
     def encode(self, text: str) -> list[int]:
         """The pieces of a text that is not empty and whose characters are all pieces."""
-        longest, lengths, shorter, compatible = self.longest_pieces(text), self._lengths, self._shorter, self.compatible
+        longest, lengths, shorter, verdicts = self.longest_pieces(text), self._lengths, self._shorter, self._verdicts
         size, failed = len(text), bytearray(len(text) // 8 + 1)
         taken, position, piece = [NO_PIECE], 0, longest[0]
         while True:
             end = position + lengths[piece]
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible(taken[-1], piece):
+            fits = not failed[end >> 3] >> (end & 7) & 1 and verdicts[taken[-1]].get(piece)
+            if fits or fits is None and self._judge(taken[-1], piece):
                 taken.append(piece)
                 if end == size:
                     return taken[1:]
@@ -77,6 +79,12 @@ class BacktrackingEncoder:
                 gains[left] = score(parts[left] + parts[left + 1], -inf)
         return parts
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def _judge(self, left: int, right: int) -> bool:
+        """Whether merging the text of two pieces gives those again. A full memory of verdicts starts afresh."""
+        self._judged_pairs += 1
+        if self._judged_pairs % _REMEMBERED_PAIRS == 0:
+            for known in self._verdicts:
+                known.clear()
         texts = [text for text in (self._texts[left], self._texts[right]) if text]
-        return self.merged("".join(texts)) == texts
+        self._verdicts[left][right] = compatible = self.merged("".join(texts)) == texts
+        return compatible

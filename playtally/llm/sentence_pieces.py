@@ -187,7 +187,7 @@ class PieceCodec:
 
 
 class _Remembered(dict):
-    """The results for short segments. A full memory starts afresh, and the frequent ones are soon back."""
+    """The results for short segments. A full memory drops its latest quarter, since frequent ones come early."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
@@ -196,7 +196,8 @@ class _Remembered(dict):
     def __missing__(self, segment: str) -> bytes:
         result = self._compute(segment)
         if len(self) >= _REMEMBERED_SEGMENTS:
-            self.clear()
+            for _ in range(len(self) // 4):
+                self.popitem()
         if len(segment) <= _LONGEST_REMEMBERED:
             self[segment] = result
         return result

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from playtally.llm import queries, sentence_pieces
+from playtally.llm import backtracking, queries, sentence_pieces
 from playtally.llm.backtracking import BacktrackingEncoder
 from playtally.llm.piece_model import parse_model
 from playtally.llm.sentence_pieces import PieceCodec, decode_ids, encode_texts, round_trip_texts
@@ -70,8 +70,10 @@ def test_any_ids_are_decoded_like_the_library_does(pair, lists):
     assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
 
 
+@pytest.mark.parametrize("remembered", [30, 2**20])
 @pytest.mark.parametrize("seed", range(20))
-def test_backtracking_equals_merging_whatever_the_order_of_the_merges(seed):
+def test_backtracking_equals_merging_whatever_the_order_of_the_merges(seed, remembered, monkeypatch):
+    monkeypatch.setattr(backtracking, "_REMEMBERED_PAIRS", remembered)
     dice = random.Random(seed)
     strings = ["".join(letters) for length in range(1, 10) for letters in itertools.product("ab", repeat=length)]
     pieces = strings[:2] + dice.sample(strings[2:30], 14)
