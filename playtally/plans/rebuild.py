@@ -99,6 +99,7 @@ def _checked_catalog(spark: SparkSession, songs_file: str, scratch: Scratch) ->
 def _rebuild(folder: str, fates: DataFrame, raw_plays: DataFrame, raw_songs: DataFrame, limits: Limits) -> DataFrame:
     warehouse = Warehouse(fates.sparkSession, folder)
     warehouse.forget_publications()
+    warehouse.store.lay_out_for(_used(fates).count())
     warehouse.ingest(raw_plays, raw_songs, _used(fates), scanned=True)
     warehouse.publish("rebuild", limits, prune=True)
     warehouse.export_published()
