@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.frames import stack
-from playtally.operators.skew import fits_broadcast, join_lookup
+from playtally.operators.skew import ids_fit_broadcast, join_dimension, join_lookup, number_rows
 from playtally.workspace import Scratch, materialize
 
 _PULL_UNITS = 1_000_000
+_BLOCK_BITS = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -60,24 +61,30 @@ def page_rank(
     chosen node. The scores are proportional to the solution of x = 1 + A x, where A moves the damped
     score along the edges. If one step changes no x by more than `tolerance`, then every x, however
     small, is within that fraction of its limit, and every score within twice that.
+
+    Both ends of an edge must be among the `nodes`. These are numbered first, so that the steps move no
+    names, and a score takes eight bytes in a broadcast.
     """
     with Scratch(nodes.sparkSession) as scratch:
-        totals = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-        share = damping * F.col("weight") / F.col("outgoing")
-        moves = join_lookup(edges, totals, ["source"]).select("source", "target", share.alias("share"))
+        in_order = number_rows(nodes.select("node", F.lit(0).alias("all")), ["all"], [F.col("node")], "place")
+        numbers = scratch.keep(in_order.select(F.col("node").alias("name"), (F.col("place") - 1).alias("node")))
+        totals = edges.groupBy(F.col("source").alias("name")).agg(F.sum("weight").alias("outgoing"))
+        sources = scratch.keep(numbers.join(totals, "name").toDF("source", "from", "outgoing"))
+        leaving = join_dimension(edges, sources, ["source"]).select("from", "target", "weight", "outgoing")
+        moves = join_dimension(leaving, numbers.toDF("target", "to"), ["target"]).drop("target")
         # With the edges into a node side by side, a step adds up their flows before it shuffles them.
-        moves = scratch.keep(moves.hint("rebalance", "target"))
-        jumps = scratch.keep(nodes.select("node", F.lit(1.0).alias("x")))
-        # Scores are as large as the jumps in every step, so one measurement can spare the edges all their shuffles.
-        in_place = fits_broadcast(jumps)
+        moves = scratch.keep(moves.hint("rebalance", "to"))
+        jumps = numbers.select("node", F.lit(1.0).alias("x"))
+        # A packed score takes half of what is reckoned for an id. If all fit, the edges are never shuffled again.
+        in_place = ids_fit_broadcast(nodes.sparkSession, numbers.count() // 2)
 
         def arrivals(scores: DataFrame) -> DataFrame:
-            by_source = scores.select(F.col("node").alias("source"), "x")
             if in_place:
-                flows = moves.join(F.broadcast(by_source), "source")
+                flows = _with_packed_scores(moves, scores)
             else:
-                flows = join_lookup(moves, by_source, ["source"])
-            return flows.select(F.col("target").alias("node"), (F.col("x") * F.col("share")).alias("x")).union(jumps)
+                flows = join_lookup(moves, scores.toDF("from", "x").hint("merge"), ["from"])
+            share = damping * F.col("weight") / F.col("outgoing")
+            return flows.select(F.col("to").alias("node"), (F.col("x") * share).alias("x")).union(jumps)
 
         scores = jumps
         while True:
@@ -89,12 +96,21 @@ def page_rank(
             change = F.col("x") - F.col("previous")
             largest, growth, total = compared.agg(F.max(F.abs(change)), F.avg(change), F.sum("x")).first()
             if largest is None or largest <= tolerance:
-                return materialize(compared.select("node", (F.col("x") / F.lit(total)).alias("score")))
+                named = compared.join(numbers.hint("merge"), "node")
+                return materialize(named.select("name", F.col("x") / F.lit(total)).toDF("node", "score"))
             # The total converges slowest of all, so it is corrected at once: scaled like this, the
             # previous scores lose exactly as much per step as the jumps bring in.
             scores = compared.select("node", (1 + (F.col("x") - 1) / (1 - growth)).alias("x"))
 
 
+def _with_packed_scores(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add the `x` of the node that each move is `from`. The scores of consecutive numbers travel as one array."""
+    in_order = F.sort_array(F.collect_list(F.struct("node", "x")))["x"]
+    blocks = scores.groupBy(F.shiftright("node", _BLOCK_BITS).alias("block")).agg(in_order.alias("xs"))
+    placed = moves.join(F.broadcast(blocks), F.shiftright("from", _BLOCK_BITS) == F.col("block"))
+    return placed.select(*moves.columns, F.get("xs", (F.col("from") % 2**_BLOCK_BITS).cast("int")).alias("x"))
+
+
 def propagate_labels(edges: DataFrame, passes: int = 3) -> DataFrame:
     """A community `label` for each `node` that has `edges` (`source`, `target`, `weight`), in either direction.
 

@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from playtally.operators import similarity
+from playtally.operators import graphs, similarity, skew
 from playtally.operators.audience import genre_overlap
 from playtally.operators.graphs import connected_components, page_rank, propagate_labels
 from playtally.operators.similarity import similar_audiences
@@ -134,3 +135,16 @@ def test_genre_overlap_adds_up_over_blocks(spark):
     assert bag(overlap.select("genre_a", "genre_b", "shared_listeners")) == bag(
         (a, b, len(audiences[a] & audiences[b])) for a, b in combinations(sorted(audiences), 2)
     )
+
+
+def test_page_rank_leaves_the_edges_in_place_however_long_the_names(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    dice, nodes = random.Random(2), [f"{number:040}" for number in range(600)]
+    edges = [(source, target, dice.randrange(1, 9)) for source in nodes[9:] for target in dice.sample(nodes, 100)]
+    tables, scores = (table(spark, "node string", [(node,) for node in nodes]), table(spark, EDGES, edges)), {}
+    with mock.patch.object(graphs, "join_lookup", side_effect=AssertionError):
+        scores |= page_rank(*tables).collect()
+    assert scores == pytest.approx(exact_page_rank(nodes, edges), rel=0.01)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    assert dict(page_rank(*tables).collect()) == pytest.approx(scores, rel=1e-9)
