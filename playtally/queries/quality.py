@@ -75,7 +75,7 @@ def files_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_switch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily genre metrics that a full backfill with the next catalog edition would add, change or remove."""
     inputs = Inputs(spark, data_dir)
-    return kpis.catalog_switch_impact(inputs.valid_plays, inputs.tracks, valid_tracks(inputs.songs_next))
+    return kpis.catalog_switch_impact(inputs.valid_plays, inputs.tracks, valid_tracks(inputs.songs_next), inputs.plays)
 
 
 def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
