@@ -15,6 +15,7 @@ REPORTS = [
     quality.kpi_restatements,
     quality.catalog_switch_impact,
     listeners.listener_summaries,
+    daily.decimalize_nested_kpis,
 ]
 
 
