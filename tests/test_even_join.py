@@ -18,6 +18,7 @@ REPORTS = [
     daily.decimalize_nested_kpis,
     daily.genre_daily_kpis,
     trends.genre_period_kpis,
+    serving.lookup_genre_kpis,
 ]
 
 
