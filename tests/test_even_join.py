@@ -20,6 +20,7 @@ REPORTS = [
     trends.genre_period_kpis,
     serving.lookup_genre_kpis,
     trends.rolling_week_genre_kpis,
+    trends.approx_listening_time_quantiles,
 ]
 
 
