@@ -21,6 +21,7 @@ REPORTS = [
     serving.lookup_genre_kpis,
     trends.rolling_week_genre_kpis,
     trends.approx_listening_time_quantiles,
+    listeners.genre_listener_flows,
 ]
 
 
