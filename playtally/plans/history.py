@@ -55,6 +55,7 @@ def rebuild_store(landed: DataFrame, warehouse: Warehouse, report_folder: str, l
         plays = files.records(deciding, REQUIRED_COLUMNS["streams"], "run_id", "source_file")
         songs = files.records(catalogs, REQUIRED_COLUMNS["songs"], "run_id")
         listens = enrich_plays(valid_plays(plays), valid_tracks(songs), on=["run_id", "track_id"])
+        warehouse.store.lay_out_for(latest.count())
         warehouse.replace_slices(listens, latest.select("source_file"))
 
 
