@@ -2,8 +2,8 @@
 
 One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest
 distance (Neyshabur and Srebro, 2015). The buckets of every hash table are dealt over shards, and a
-query travels only to the shards whose buckets it probes. A pair that meets in several tables is
-scored in the first of them only. Nothing that grows is broadcast.
+query travels only to the shards whose buckets it probes. Crowds that have met in an earlier table
+are left out, while other pairs are cheaper to score again. Nothing that grows is broadcast.
 """
 
 import logging
@@ -29,10 +29,12 @@ _FOUND = "query_id long, vec_id long, score double"
 _BACKGROUND_ROWS = 2000
 _QUERIES_AT_ONCE = 256
 _SCORES_AT_ONCE = 2**20
+# Picking the queries for a block of its own costs about as much as scoring them against this many vectors.
+_BLOCK_VECTORS = 256
+# A query takes only its likeliest buckets of each earlier table to every shard. Crowds of near copies meet in those.
+_EARLIER_PROBES = 4
 # Matrix products round differently from one block to the next, so they only shortlist, with this relative margin.
 _ROUNDING = 1e-12
-# Stands for all buckets that no query in a block has probed. It is not 0, the key of the bucket at the origin.
-_UNVISITED = 1
 
 
 def nearest_neighbours(
@@ -152,14 +154,15 @@ class _Index:
         both = entries(self.vectors, False).union(entries(queries, True))
         tiled = assign_tiles(both, F.col("vec_id"), self.max_tile_side)
         found = map_groups(tiled, "tile", lambda tile: _Tile(tile, sphere, k).best(scored), _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        # A pair that several tables found has the same score in each, and so the same rank.
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 def _by_shard(rows: pa.RecordBatch, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """Each row once for each shard of each table that holds any of its `keys` (by row, table and probe), with those.
 
-    With them come all its keys in the `earlier` tables.
+    With them come its first few keys in each of the `earlier` tables.
     """
     slots = np.arange(keys.shape[0] * keys.shape[1]).reshape(*keys.shape[:2], 1)
     places = (slots * shards + ((keys >> 32) % shards).astype(np.int64)).ravel()
@@ -167,8 +170,8 @@ def _by_shard(rows: pa.RecordBatch, keys: np.ndarray, shards: int) -> pa.RecordB
     places, firsts = np.unique(places[order], return_index=True)
     row, shard = np.divmod(places, keys.shape[1] * shards)
     lists = pa.ListArray.from_arrays(np.append(firsts, keys.size).astype(np.int32), keys.ravel()[order].view(np.int64))
-    by_row = keys.reshape(len(keys), -1).view(np.int64)
-    before = [by_row[:, : table * keys.shape[2]] for table in range(keys.shape[1])]
+    likeliest = keys[..., :_EARLIER_PROBES].view(np.int64)
+    before = [likeliest[:, :table].reshape(len(keys), table * likeliest.shape[2]) for table in range(keys.shape[1])]
     earlier = [pa.ListArray.from_arrays(np.arange(len(keys) + 1) * part.shape[1], part.ravel()) for part in before]
     placed = rows.take(row).append_column("bucket", pa.array(shard)).append_column("keys", lists)
     return placed.append_column("earlier", pa.concat_arrays(earlier).take(shard // shards * len(keys) + row))
@@ -183,27 +186,44 @@ class _Tile:
         self.query_ids, self.vec_ids = self.probes["vec_id"].to_numpy(), self.rows["vec_id"].to_numpy()
         self.margins = _ROUNDING * sphere.radius * np.linalg.norm(self.queries, axis=1)
         self.bars = np.full(len(self.queries), -np.inf)
+        self.highs = np.full((len(self.queries), k + 1), -np.inf)
 
     def best(self, scored: Accumulator | None) -> pa.Table:
         kept, shortlist, waiting = (np.empty(0, int), np.empty(0, int), np.empty(0)), [], 0
-        for query, vector in self._blocks():
-            scores, bars = self.queries[query] @ self.vectors[vector].T, self.bars[query]
-            if scored is not None:
-                scored.add(scores.size)
-            if len(vector) > self.k:
-                bars = self.bars[query] = np.maximum(bars, np.partition(scores, -self.k - 1)[:, -self.k - 1])
-            row, column = np.nonzero(scores >= (bars - self.margins[query])[:, None])
-            shortlist.append((query[row], vector[column]))
-            waiting += len(row)
-            if waiting > 2 * self.k * len(self.queries):
-                kept, shortlist, waiting = self._rerank(kept, shortlist), [], 0
+        for askers, vector in self._blocks():
+            candidates, step = self.vectors[vector].T, max(_SCORES_AT_ONCE // len(vector), 1)
+            for query in (askers[start : start + step] for start in range(0, len(askers), step)):
+                scores = self.queries[query] @ candidates
+                if scored is not None:
+                    scored.add(scores.size)
+                self._raise_bars(query, scores)
+                passed = np.flatnonzero(scores >= self._floors(query)[:, None])
+                shortlist.append((query[passed // len(vector)], vector[passed % len(vector)], scores.take(passed)))
+                waiting += len(passed)
+                if waiting > max(4 * self.k * len(self.queries), _SCORES_AT_ONCE):
+                    kept, shortlist, waiting = self._rerank(kept, shortlist), [], 0
         query, vector, scores = self._rerank(kept, shortlist) if shortlist else kept
         return pa.table({"query_id": self.query_ids[query], "vec_id": self.vec_ids[vector], "score": scores})
 
+    def _raise_bars(self, query: np.ndarray, scores: np.ndarray) -> None:
+        """A bar is reached by `k` + 1 vectors, of which one may be the query's own.
+
+        The maxima of a few lanes of a long row give nearly as high a bar as selecting from all its scores.
+        """
+        lanes = 4 * (self.k + 1)
+        if (depth := scores.shape[1] // lanes) > 1:
+            scores = scores[:, : depth * lanes].reshape(len(query), depth, lanes).max(axis=1)
+        highs = np.partition(np.hstack([self.highs[query], scores]), -self.k - 1)[:, -self.k - 1 :]
+        self.highs[query], self.bars[query] = highs, np.maximum(self.bars[query], highs[:, 0])
+
+    def _floors(self, query: np.ndarray) -> np.ndarray:
+        return self.bars[query] - self.margins[query]
+
     def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Vectors beside some of the queries that meet them here and in no earlier table.
+        """Vectors beside the queries that meet them here.
 
-        Vectors with the same earlier buckets share a block. Large blocks come first, to raise the bars early.
+        Many vectors with the same earlier buckets get a block without the queries known to have met them there.
+        All others of a bucket share one block, since a matrix product is only fast when it is large.
         """
         if not (len(self.rows) and len(self.probes)):
             return
@@ -211,13 +231,13 @@ class _Tile:
         visits = pc.list_flatten(self.probes["earlier"]).to_numpy()
         visits = visits.reshape(len(self.probes), homes.shape[1], -1 if visits.size else 0)
         for askers, members in self._buckets():
-            visited, own = visits[askers], homes[members]
-            kinds = np.where(np.isin(own, visited), own, _UNVISITED) @ (2 * np.arange(own.shape[1]) + 1)
-            order = np.argsort(kinds)
-            for group in sorted(np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1), key=len, reverse=True):
-                fresh = askers[~(visited == own[group[0], :, None]).any(axis=(1, 2))]
-                step = max(_SCORES_AT_ONCE // len(group), 1)
-                yield from ((fresh[start : start + step], members[group]) for start in range(0, len(fresh), step))
+            kinds = homes[members] @ (2 * np.arange(homes.shape[1]) + 1)
+            _, kind, sizes = np.unique(kinds, return_inverse=True, return_counts=True)
+            is_large, visited = sizes >= min(_BLOCK_VECTORS, len(members) / 3), visits[askers]
+            for group in (members[kind == large] for large in np.flatnonzero(is_large)):
+                yield askers[~(visited == homes[group[0], :, None]).any(axis=(1, 2))], group
+            if not is_large.all():
+                yield askers, members[~is_large[kind]]
 
     def _buckets(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The queries that probe each bucket, and its vectors."""
@@ -230,9 +250,9 @@ class _Tile:
 
     def _rerank(self, kept: tuple, shortlist: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Score the shortlist one component after the other, and keep the best `k` of each query so far."""
-        query, vector = map(np.concatenate, zip(*shortlist))
-        is_other = self.query_ids[query] != self.vec_ids[vector]
-        query, vector = query[is_other], vector[is_other]
+        query, vector, rough = map(np.concatenate, zip(*shortlist))
+        contends = (rough >= self._floors(query)) & (self.query_ids[query] != self.vec_ids[vector])
+        query, vector = query[contends], vector[contends]
         scores = np.zeros(len(query))
         for left, right in zip(self.queries.T, self.vectors.T):
             scores += left.take(query) * right.take(vector)

@@ -1,10 +1,13 @@
 import logging
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from playtally.llm.neighbours import nearest_neighbours
+from playtally.llm.neighbours import _by_shard, _Sphere, _Tile, nearest_neighbours
 from playtally.llm.stable_hashing import HashTables, TuningSample
 from tests.llm import corpus
 from tests.support import bag, table
@@ -84,3 +87,29 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     rows = corpus.with_clashing_columns(rows)
     expected = [(1, 1, 2, 3.0), (1, 2, 3, -3.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, -3.0), (3, 2, 2, -3.0)]
     assert bag(nearest_neighbours(rows, rows)) == bag(expected)
+
+
+def test_scattered_vectors_are_scored_in_a_few_products_per_bucket_and_none_of_the_best_is_lost():
+    vectors = np.random.default_rng(7).standard_normal((6000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows, sphere = pa.record_batch({"vec_id": range(6000), "embedding": vectors.tolist()}), _Sphere(16, 1.0)
+    tables, queries = HashTables.draw(2, 8, 17, 3.0, seed=0).first(2, 40), rows[:50]
+    homes, probes = tables.buckets(sphere.points(rows)), tables.probes(sphere.query_points(queries))
+    sides = {False: _by_shard(rows, homes[..., None], 1), True: _by_shard(queries, probes, 1)}
+    entries = pa.Table.from_batches(side.append_column("probe", pa.repeat(p, len(side))) for p, side in sides.items())
+
+    found = set()
+    for number in range(2):
+        products, tile = [], _Tile(entries.filter(pc.field("bucket") == number), sphere, 5)
+        found |= set(bag(tile.best(SimpleNamespace(add=products.append)).drop_columns("score")))
+        assert len(products) <= 4 * len(set(homes[:, number]))
+    for query, probed in enumerate(probes):
+        met = np.flatnonzero(np.isin(homes, probed).any(axis=1) & (np.arange(6000) != query))
+        assert {(query, other) for other in met[np.argsort(-vectors[met] @ vectors[query])[:5]]} <= found
+
+
+def test_what_a_query_takes_to_a_shard_does_not_grow_with_its_probes_elsewhere():
+    keys = np.random.default_rng(8).integers(2**64, size=(10, 6, 512), dtype=np.uint64)
+    entries = _by_shard(pa.record_batch({"vec_id": range(10)}), keys, 20)
+    assert len(pc.list_flatten(entries["keys"])) == keys.size
+    assert entries.nbytes < 2 * keys.nbytes
