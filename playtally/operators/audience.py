@@ -11,13 +11,15 @@ from playtally.functions.dates import day_text, utc_day, week_start
 from playtally.functions.numbers import floor_div
 from playtally.operators.kpis import DAY_AND_GENRE
 from playtally.operators.listens import sum_tallies
-from playtally.operators.skew import join_dimension
+from playtally.operators.skew import join_dimension, spread
 
 UNKNOWN_COUNTRY = "unknown"
 UNKNOWN_DECADE = -1
 OLDEST_AGE = 119
 MS_PER_DAY = 86_400_000
 
+_PIECES_PER_LISTENER = 8
+
 
 def _most_played(name: Column, count: Column) -> Column:
     """The `name` with the greatest `count`, the smallest one on ties. Null names are passed over."""
@@ -49,10 +51,17 @@ def kpis_by_audience(tallies: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def listener_summaries(tallies: DataFrame) -> DataFrame:
-    """One row per listener. One scan sums their listens by day, by track and by genre."""
+    """One row per listener. One scan sums their listens by day, by track and by genre.
+
+    A listener's sums are made in a few pieces: enough to share out a very busy account, and few to merge.
+    """
     facets = ("listen_date", "track_id", "track_genre")
-    sums = tallies.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
-        F.sum("listen_count").alias("listens"), F.sum("total_listening_time_ms").alias("ms")
+    alone = [F.struct(*[F.when(F.lit(name == facet), F.col(name)).alias(name) for name in facets]) for facet in facets]
+    rows = tallies.select("user_id", "listen_count", "total_listening_time_ms", F.inline(F.array(alone)))
+    sums = (
+        spread(rows.withColumn("piece", F.pmod(F.xxhash64(*facets), F.lit(_PIECES_PER_LISTENER))), "user_id", "piece")
+        .groupBy("user_id", "piece", *facets)
+        .agg(F.sum("listen_count").alias("listens"), F.sum("total_listening_time_ms").alias("ms"))
     )
     by_day = F.col("listen_date").isNotNull()
     return sums.groupBy("user_id").agg(
