@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators import skew
 from playtally.operators.tallies import BY_SONG
+from playtally.plans.erasure import Erasure, erase_departed
 from playtally.plans.warehouse import Warehouse
 from playtally.schemas import RAW_SONGS
 from tests.support import bag, table, work_of
@@ -40,3 +41,13 @@ def test_large_song_tallies_deal_a_hit_over_tasks_and_stay_exact(warehouse, monk
     placed = bag(summed.select("*", F.spark_partition_id()))
     assert bag(row[:-1] for row in placed.elements()) == bag(BY_SONG.net(rows))
     assert len({row[-1] for row in placed if row[2] == "0"}) > 4
+
+
+def test_an_erasure_neither_shuffles_nor_recounts_the_listens_that_stay(spark, warehouse):
+    warehouse.publish("first", prune=True)
+    users, erasures = spark.range(100, PLAYS - 100).selectExpr("string(id) user_id"), []
+    moved = work_of(spark, lambda: erasures.append(erase_departed(warehouse, users, "erasure"))).rows_moved
+    # The store and the tallies by listener are each written to a journal and then in place.
+    assert moved < 8 * PLAYS
+    assert erasures == [Erasure(listeners=200, listens=200, slices=2)]
+    assert warehouse.store.read().count() == PLAYS - 200 and warehouse.audit().isEmpty()
