@@ -5,7 +5,7 @@ import re
 import pytest
 
 from playtally.operators import skew
-from playtally.queries import listeners
+from playtally.queries import daily, listeners
 from playtally.schemas import RAW_SONGS
 from playtally.sources import storage
 from tests.support import bag, final_plan, table
@@ -46,3 +46,7 @@ def assert_spread(spark, folder, monkeypatch):
 
 def test_listener_summaries_are_spread(assert_spread):
     assert_spread(listeners.listener_summaries)
+
+
+def test_nested_kpi_documents_are_spread(assert_spread):
+    assert_spread(daily.decimalize_nested_kpis)
