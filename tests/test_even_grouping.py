@@ -50,3 +50,7 @@ def test_listener_summaries_are_spread(assert_spread):
 
 def test_nested_kpi_documents_are_spread(assert_spread):
     assert_spread(daily.decimalize_nested_kpis)
+
+
+def test_daily_kpis_are_spread(assert_spread):
+    assert_spread(daily.genre_daily_kpis)
