@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_text, period_label, period_start, week_start
 from playtally.operators.kpis import MEASURES, time_per_listener
-from playtally.operators.listens import sum_tallies
+from playtally.operators.listens import listener_days, sum_tallies
+from playtally.operators.skew import spread
 
 GRAINS = ("day", "week", "month", "all")
 ALL_GENRES = ""
@@ -41,12 +42,9 @@ def genre_period_kpis(tallies: DataFrame) -> DataFrame:
     """The genre metrics by day, week, month and all time; an empty genre stands for all genres."""
     in_genre = Window.partitionBy("user_id", "track_genre").orderBy("listen_date")
     in_any_genre = Window.partitionBy("user_id").orderBy("listen_date", "track_genre")
-    visits = (
-        sum_tallies(tallies, "listen_date", "track_genre", "user_id")
-        .repartition("user_id")
-        .withColumns(
-            {"seen_in_genre": F.lag("listen_date").over(in_genre), "seen": F.lag("listen_date").over(in_any_genre)}
-        )
+    # Both windows share one shuffle by user. Of two such shuffles in a row Spark runs only the last.
+    visits = spread(listener_days(tallies).repartition("user_id"), "user_id").withColumns(
+        {"seen_in_genre": F.lag("listen_date").over(in_genre), "seen": F.lag("listen_date").over(in_any_genre)}
     )
 
     def first_in_period(grain: str, across: bool) -> Column:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from playtally.operators import skew
-from playtally.queries import daily, listeners
+from playtally.queries import daily, listeners, trends
 from playtally.schemas import RAW_SONGS
 from playtally.sources import storage
 from tests.support import bag, final_plan, table
@@ -54,3 +54,7 @@ def test_nested_kpi_documents_are_spread(assert_spread):
 
 def test_daily_kpis_are_spread(assert_spread):
     assert_spread(daily.genre_daily_kpis)
+
+
+def test_period_kpis_are_spread(assert_spread):
+    assert_spread(trends.genre_period_kpis)
