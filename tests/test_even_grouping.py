@@ -5,10 +5,10 @@ import re
 import pytest
 
 from playtally.operators import skew
-from playtally.queries import daily, listeners, trends
+from playtally.queries import daily, listeners, serving, trends
 from playtally.schemas import RAW_SONGS
 from playtally.sources import storage
-from tests.support import bag, final_plan, table
+from tests.support import bag, final_plan, table, work_of
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,13 @@ def test_daily_kpis_are_spread(assert_spread):
 
 def test_period_kpis_are_spread(assert_spread):
     assert_spread(trends.genre_period_kpis)
+
+
+def test_the_kpis_behind_a_lookup_are_spread(spark, folder, monkeypatch):
+    expected, found = bag(serving.lookup_genre_kpis(spark, str(folder))), []
+    size = sum(file.stat().st_size for file in folder.glob("plays.parquet/*.parquet"))
+    monkeypatch.setattr(skew, "SOURCE_BYTES_PER_TASK", size // (2 * spark.sparkContext.defaultParallelism))
+    work = work_of(spark, lambda: found.append(bag(serving.lookup_genre_kpis(spark, str(folder)))))
+    # Every listen is handed on, instead of being grouped in the task that scans it.
+    assert work.rows_moved > 20_000
+    assert expected and found == [expected]
