@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import day_text, period_label, period_start, week_start
 from playtally.operators.kpis import MEASURES, time_per_listener
-from playtally.operators.listens import listener_days, sum_tallies
+from playtally.operators.listens import listener_days
 from playtally.operators.skew import spread
 
 GRAINS = ("day", "week", "month", "all")
@@ -81,7 +81,7 @@ def rolling_genre_kpis(tallies: DataFrame, days: int = 7) -> DataFrame:
     """For every day on which a genre has listens, its metrics over the `days` days that end there."""
     by_user = Window.partitionBy("track_genre", "user_id").orderBy("listen_date")
     daily = (
-        sum_tallies(tallies, "listen_date", "track_genre", "user_id")
+        spread(listener_days(tallies), "track_genre", "user_id")
         .withColumn("latest_for", _days_until_next_visit(by_user, days))
         .groupBy("listen_date", "track_genre", "latest_for")
         .agg(

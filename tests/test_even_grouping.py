@@ -68,3 +68,7 @@ def test_the_kpis_behind_a_lookup_are_spread(spark, folder, monkeypatch):
     # Every listen is handed on, instead of being grouped in the task that scans it.
     assert work.rows_moved > 20_000
     assert expected and found == [expected]
+
+
+def test_rolling_kpis_are_spread(assert_spread):
+    assert_spread(trends.rolling_week_genre_kpis)
