@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import day_text
 from playtally.functions.numbers import average
 from playtally.operators.kpis import DAY_AND_GENRE
-from playtally.operators.listens import sum_tallies
+from playtally.operators.listens import listener_days
 from playtally.operators.periods import period_cells
 
 # 2^14 registers: at most 16 KiB per sketch and a standard error of 0.8%, so 5% is six of them.
@@ -69,7 +69,7 @@ def listening_time_quantiles(tallies: DataFrame) -> DataFrame:
     quantiles = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     estimates = F.percentile_approx("total_listening_time_ms", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        sum_tallies(tallies, *DAY_AND_GENRE, "user_id")
+        listener_days(tallies)
         .groupBy(*DAY_AND_GENRE)
         .agg(F.count("*").alias("unique_listeners"), estimates.alias("estimates"))
         .select(

@@ -72,3 +72,7 @@ def test_the_kpis_behind_a_lookup_are_spread(spark, folder, monkeypatch):
 
 def test_rolling_kpis_are_spread(assert_spread):
     assert_spread(trends.rolling_week_genre_kpis)
+
+
+def test_listening_time_quantiles_are_spread(assert_spread):
+    assert_spread(trends.approx_listening_time_quantiles)
