@@ -149,9 +149,9 @@ def listener_flows(tallies: DataFrame) -> DataFrame:
     """
     by_user = Window.partitionBy("track_genre", "user_id").orderBy("week_start")
     absence = F.datediff("week_start", F.lag("week_start").over(by_user))
+    visits = tallies.select("track_genre", "user_id", week_start("listen_date").alias("week_start"))
     weekly = (
-        tallies.select("track_genre", "user_id", week_start("listen_date").alias("week_start"))
-        .distinct()
+        spread(spread(visits, *visits.columns).distinct(), "track_genre", "user_id")
         .withColumn("absence", absence)
         .groupBy("week_start", "track_genre")
         .agg(

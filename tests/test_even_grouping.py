@@ -76,3 +76,7 @@ def test_rolling_kpis_are_spread(assert_spread):
 
 def test_listening_time_quantiles_are_spread(assert_spread):
     assert_spread(trends.approx_listening_time_quantiles)
+
+
+def test_listener_flows_are_spread(assert_spread):
+    assert_spread(listeners.genre_listener_flows)
