@@ -1,14 +1,18 @@
 """What keeping the listen store and its tallies shuffles and writes."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import skew
+from playtally.operators.leaders import LEADERS, leader_changes, leaders_among
 from playtally.operators.tallies import BY_SONG
 from playtally.plans.erasure import Erasure, erase_departed
 from playtally.plans.warehouse import Warehouse
 from playtally.schemas import RAW_SONGS
-from tests.support import bag, table, work_of
+from playtally.workspace import Scratch
+from tests.support import bag, final_plan, table, work_of
 
 PLAYS = 40_000
 FILES = [str(number) for number in range(4)]
@@ -51,3 +55,13 @@ def test_an_erasure_neither_shuffles_nor_recounts_the_listens_that_stay(spark, w
     assert moved < 8 * PLAYS
     assert erasures == [Erasure(listeners=200, listens=200, slices=2)]
     assert warehouse.store.read().count() == PLAYS - 200 and warehouse.audit().isEmpty()
+
+
+def test_a_large_change_of_songs_is_dealt_by_track_and_gives_the_true_leaders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "FACTS_PER_TASK", 2000)
+    songs, changes = (BY_SONG.net(BY_SONG.of(warehouse.store.read(files))) for files in (FILES[:2], FILES[2:]))
+    with Scratch(spark) as scratch, mock.patch.object(scratch, "keep_measured", wraps=scratch.keep_measured) as kept:
+        earlier = scratch.keep(leaders_among(songs))
+        added = leader_changes(changes, changes.count(), songs, earlier, scratch)
+        assert "Exchange hashpartitioning(track_id" in final_plan(kept.call_args.args[0])
+        assert bag(LEADERS.net(earlier, added)) == bag(leaders_among(BY_SONG.net(songs, changes)))
