@@ -9,9 +9,11 @@ from playtally.operators import skew
 from playtally.operators.leaders import LEADERS, leader_changes, leaders_among
 from playtally.operators.tallies import BY_SONG
 from playtally.plans.erasure import Erasure, erase_departed
+from playtally.plans.etl import EtlRun
 from playtally.plans.warehouse import Warehouse
 from playtally.schemas import RAW_SONGS
 from playtally.workspace import Scratch
+from tests.deployment import Deployment
 from tests.support import bag, final_plan, table, work_of
 
 PLAYS = 40_000
@@ -65,3 +67,14 @@ def test_a_large_change_of_songs_is_dealt_by_track_and_gives_the_true_leaders(sp
         added = leader_changes(changes, changes.count(), songs, earlier, scratch)
         assert "Exchange hashpartitioning(track_id" in final_plan(kept.call_args.args[0])
         assert bag(LEADERS.net(earlier, added)) == bag(leaders_among(BY_SONG.net(songs, changes)))
+
+
+def test_the_hits_of_a_large_catalog_are_found_without_parsing_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 200)
+    site = Deployment(spark, tmp_path)
+    site.land({f"{number}.csv": "user_id,track_id,listen_time\n" + "1,t1,2024-06-25\n" * 8000 for number in range(40)})
+    run = EtlRun(spark, site.config)
+    with Scratch(spark) as scratch:
+        inputs = run.validate(scratch)
+        assert work_of(spark, lambda: run.store(inputs)).rows_read < 2.5 * 40 * 8000
+    assert site.warehouse.store.read().count() == 40 * 8000
