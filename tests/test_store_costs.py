@@ -12,6 +12,7 @@ from playtally.plans.erasure import Erasure, erase_departed
 from playtally.plans.etl import EtlRun
 from playtally.plans.warehouse import Warehouse
 from playtally.schemas import RAW_SONGS
+from playtally.sources import storage
 from playtally.workspace import Scratch
 from tests.deployment import Deployment
 from tests.support import bag, final_plan, table, work_of
@@ -78,3 +79,10 @@ def test_the_hits_of_a_large_catalog_are_found_without_parsing_every_file(spark,
         inputs = run.validate(scratch)
         assert work_of(spark, lambda: run.store(inputs)).rows_read < 2.5 * 40 * 8000
     assert site.warehouse.store.read().count() == 40 * 8000
+
+
+def test_the_markers_of_replaced_slices_are_not_all_written_by_one_task(spark, warehouse):
+    store, cores = warehouse.store, spark.sparkContext.defaultParallelism
+    with mock.patch.object(storage, "replace_partitions") as written:
+        store.replace(store.read([]), spark.range(100 * cores).selectExpr("string(id) source_file"), regroup=False)
+    assert len(bag(written.call_args.args[0].select(F.spark_partition_id()))) == cores
