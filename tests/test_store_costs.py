@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,9 @@ def test_the_markers_of_replaced_slices_are_not_all_written_by_one_task(spark, w
     with mock.patch.object(storage, "replace_partitions") as written:
         store.replace(store.read([]), spark.range(100 * cores).selectExpr("string(id) source_file"), regroup=False)
     assert len(bag(written.call_args.args[0].select(F.spark_partition_id()))) == cores
+
+
+def test_listens_and_tallies_are_stored_densely(warehouse, tmp_path):
+    warehouse.views.settle()
+    files = [pq.read_metadata(file) for name in ("listens", "tallies") for file in (tmp_path / name).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
