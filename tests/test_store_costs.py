@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators import skew
+from playtally.operators import leaders, skew
 from playtally.operators.leaders import LEADERS, leader_changes, leaders_among
 from playtally.operators.tallies import BY_SONG
 from playtally.plans.erasure import Erasure, erase_departed
@@ -93,3 +93,25 @@ def test_listens_and_tallies_are_stored_densely(warehouse, tmp_path):
     warehouse.views.settle()
     files = [pq.read_metadata(file) for name in ("listens", "tallies") for file in (tmp_path / name).rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def song_tallies(spark, ids: range):
+    """One row per song of a large genre, of one whose songs all tie, and of one with fewer songs than places."""
+    return spark.range(ids.start, ids.stop, ids.step, 2).selectExpr(
+        "date'2024-06-25' listen_date",
+        "case when id < 6 then 'rare' when id < 300 then 'tied' else 'pop' end track_genre",
+        "string(id) track_id",
+        "if(id % 7 = 0, null, string(id % 11)) track_name",
+        "if(id < 300, 1, 1 + id % 997) listen_count",
+    )
+
+
+def test_a_first_load_sorts_only_the_songs_that_can_lead(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "_SMALL_BYTES_PER_CORE", 0)
+    songs = song_tallies(spark, range(PLAYS))
+    with Scratch(spark) as scratch, mock.patch.object(leaders, "top_per_group", wraps=leaders.top_per_group) as ranked:
+        found = bag(leaders.first_leaders(songs, scratch))
+        assert ranked.call_args.args[0].count() < 400
+    assert found == bag(leaders_among(songs))
+    warehouse.publish("first")
+    assert warehouse.audit().isEmpty()
