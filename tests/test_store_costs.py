@@ -115,3 +115,17 @@ def test_a_first_load_sorts_only_the_songs_that_can_lead(spark, warehouse, monke
     assert found == bag(leaders_among(songs))
     warehouse.publish("first")
     assert warehouse.audit().isEmpty()
+
+
+@pytest.mark.parametrize("withdraw_leaders", [False, True])
+def test_a_large_change_sorts_only_the_songs_that_reach_the_last_leader(spark, monkeypatch, withdraw_leaders):
+    monkeypatch.setattr(skew, "_SMALL_BYTES_PER_CORE", 0)
+    songs, changes = song_tallies(spark, range(0, PLAYS, 2)), song_tallies(spark, range(0, PLAYS, 3))
+    with Scratch(spark) as scratch:
+        earlier = scratch.keep(leaders_among(songs))
+        if withdraw_leaders:
+            changes = earlier.withColumn("listen_count", -F.col("listen_count"))
+        with mock.patch.object(leaders, "top_per_group", wraps=leaders.top_per_group) as ranked:
+            added = leader_changes(changes, changes.count(), songs, earlier, scratch)
+        assert ranked.call_args_list[0].args[0].count() < PLAYS / 8
+        assert bag(LEADERS.net(earlier, added)) == bag(leaders_among(BY_SONG.net(songs, changes)))
